@@ -102,7 +102,7 @@ def migrate_stored_documents(
         # In valid JSON, a line break is only ever white space.
         r"replace(document, '\n', ' ') AS document",
     )
-    Table(spark, f"{output}/requests").replace(bulk_requests(*pack_requests(pairs, ["doc_id"], request_size)))
+    Table(spark, f"{output}/requests", bulky=True).replace(bulk_requests(*pack_requests(pairs, ["doc_id"], request_size)))
     return migrated
 
 

@@ -12,7 +12,7 @@ from emberwatch.functions.times import utc_day
 from emberwatch.operators.documents import index_action
 from emberwatch.plans.grouping import aggregate, shared
 from emberwatch.session import cut_lineage
-from emberwatch.sinks.bulk import BulkLayout, write_bulk
+from emberwatch.sinks.bulk import BulkLayout, require_delivered, write_bulk
 from emberwatch.sinks.index import is_stored, is_worth_retrying
 from emberwatch.sinks.senders import Sender
 from emberwatch.sinks.tables import Table
@@ -107,8 +107,8 @@ def failed_documents(requests: DataFrame) -> DataFrame:
 def replay_failed_documents(requests: DataFrame, output: str, sender: Sender) -> DataFrame:
     """Resend the documents worth retrying, park the others in ``<output>/dead``, and return both."""
     failed = cut_lineage(failed_documents(requests))
-    _send_again(failed.where("disposition = 'retry'"), sender)
     Table(requests.sparkSession, f"{output}/dead").merge(failed.where("disposition = 'dead'"), ["request_id", "item_no"])
+    require_delivered(_send_again(failed.where("disposition = 'retry'"), sender))
     return failed.drop("url")
 
 

@@ -49,6 +49,11 @@ def number_in_text(json: str) -> str:
     return f"IF(contains('-0123456789', left({json}, 1)), try_cast({json} AS DOUBLE), NULL)"
 
 
+def json_string(text: str) -> str:
+    """Text as a JSON string, with its quotes. Null stays null."""
+    return f"IF({text} IS NULL, NULL, btrim(to_json(array({text})), '[]'))"
+
+
 def trimmed(json: str) -> str:
     """JSON text without the white space around it."""
     padded = f"ascii({json}) <= 32 OR NOT endswith({json}, '}}')"

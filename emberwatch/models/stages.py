@@ -38,8 +38,9 @@ def stage_workload_clusters(lines: DataFrame, centres_path: str, clusters: int =
     scaled = [f"coalesce({name} / {spread}D, 0)" for name, spread in spreads.first().asDict().items() if spread]
     if scaled:
         points = stages.selectExpr("*", f"array({', '.join(scaled)}) AS features")
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster_no").fit(points)
-        grouped = model.transform(points).drop("features")
+        # The block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, solver="row", predictionCol="cluster_no")
+        grouped = kmeans.fit(points).transform(points).drop("features")
     else:
         grouped = stages.selectExpr("*", "0 AS cluster_no")
     centres = aggregate(grouped, ["cluster_no"], "count(*) AS stage_attempts", *(f"avg({name}) AS {name}" for name in _FEATURES))

@@ -48,6 +48,7 @@ _FIELDS = (
     ("given_id", "STRING", ("ApplicationStart",), "App ID"),
     ("given_name", "STRING", ("ApplicationStart",), "App Name"),
     ("user_name", "STRING", ("ApplicationStart",), "User"),
+    ("spark_properties", "MAP<STRING, STRING>", ("EnvironmentUpdate",), "Spark Properties"),
     ("job_id", "BIGINT", JOB, "Job ID"),
     ("job_result", "STRING", ("JobEnd",), "Job Result/Result"),
     ("stage_ids", "ARRAY<BIGINT>", ("JobStart",), "Stage IDs"),

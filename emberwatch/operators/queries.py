@@ -222,6 +222,12 @@ def sink_settings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.validate_sink_settings(read_table(spark, data_dir, "app_configs"))
 
 
+def configs_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log's application id, name and host, as far as the log itself tells them."""
+    configs = settings.configs_from_logs(read_table(spark, data_dir, "event_lines"))
+    return configs.select("log_id", "app_id", "app_name", "driver_host")
+
+
 def periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second reports of every metric."""
     return reports.periodic_snapshots(read_table(spark, data_dir, "observations"))

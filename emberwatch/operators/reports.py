@@ -25,6 +25,7 @@ from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.quantiles import exact_quantiles
 from emberwatch.plans.scans import Fold, decayed_sum, hour_chunk, last_given, running, running_sum
+from emberwatch.session import cut_lineage
 from emberwatch.sources.tables import HAS_RATES, HAS_STATISTICS, QUANTILES, SERIES, STATISTICS
 
 TICK_MS = 5 * SECOND_MS
@@ -39,6 +40,7 @@ _TICK_END = f"(first_ms + {next_multiple('ms - first_ms', TICK_MS)})"
 
 # Wrapped in a struct, because a gauge that was set to null differs from one that was not set.
 _LATEST_GAUGE = "max_by(struct(value_json), struct(ms, update_id)) FILTER (WHERE kind = 'gauge')"
+_LEVEL_CHANGES = (f"sum({_STEP}) AS added", f"{_LATEST_GAUGE} AS set_to")
 
 _REPORT_KEY = (*SERIES, "report_ts")
 
@@ -78,34 +80,14 @@ def scheduled_reports(
     A schedule may begin in the middle of a series' life. ``previous`` then holds this function's row
     for the period before ``from_ms``, and ``updates`` need reach back only ``HORIZON_MS`` from that.
     """
-    timed = lookup(updates, schedule.selectExpr(*SERIES, "first_ms", "from_ms", "until_ms"), SERIES)
-    # A tick counts from the first report at or after its end.
-    ticks = timed.where(HAS_RATES).selectExpr("*", f"{next_multiple(f'{_TICK_END} - 1', period_ms)} AS report_ms")
-    rate_changes = aggregate(
-        ticks.where("report_ms BETWEEN from_ms AND until_ms"),
-        [*SERIES, "report_ms"],
-        *(f"sum({_share_of_rate(window, 'report_ms')}) AS added_{name}" for name, window in RATE_WINDOWS_MS.items()),
-    )
-    unreported = updates if previous is None else timed.where(f"ms >= from_ms - {period_ms}")
-    changes = [_level_changes(unreported, period_ms), rate_changes]
-    if previous is not None:
-        changes.append(
-            previous.selectExpr(
-                *SERIES,
-                "report_ms",
-                "total AS added",
-                "struct(value_json) AS set_to",
-                *(f"faded_{name} AS added_{name}" for name in RATE_WINDOWS_MS),
-            )
-        )
-    rates = {f"faded_{name}": decayed_sum(f"added_{name}", "report_ms", ms) for name, ms in RATE_WINDOWS_MS.items()}
-    levels = _carry_to_reports(schedule.selectExpr("*", f"{period_ms}L AS period_ms"), changes, **rates)
+    timed = _timed(updates, schedule)
     statistics = trailing_distributions(timed.where(HAS_STATISTICS), period_ms).drop("samples")
-    return merge_join(levels, statistics, [*SERIES, "report_ms"], "left")
+    return merge_join(_levels(timed, schedule, period_ms, previous), statistics, [*SERIES, "report_ms"], "left")
 
 
 def publish(reports: DataFrame) -> DataFrame:
     """Reports as users see them. Columns that a kind lacks are null, and idle statistics are 0."""
+    statistics = [name for name in STATISTICS if name in reports.columns]
     moving = []
     for name, window in RATE_WINDOWS_MS.items():
         # The sums fade up to the report, while a rate stands still after its last finished tick.
@@ -116,48 +98,46 @@ def publish(reports: DataFrame) -> DataFrame:
         "timestamp_millis(report_ms) AS report_ts",
         "value_json",
         "total",
-        *(f"IF({HAS_STATISTICS}, coalesce(double({name}), 0), NULL) AS {name}" for name in STATISTICS),
+        *(f"IF({HAS_STATISTICS}, coalesce(double({name}), 0), NULL) AS {name}" for name in statistics),
         f"IF({HAS_RATES}, total / ((report_ms - first_ms) / {SECOND_MS}), NULL) AS mean_rate",
         *moving,
     )
 
 
-def periodic_snapshots(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
-    """Report every series once per period."""
-    updates = usable_updates(observations)
-    schedule = report_schedule(series_spans(updates), period_ms)
-    return publish(scheduled_reports(distinct_rows(updates), schedule, period_ms))
+def periodic_snapshots(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS, series: str = "true") -> DataFrame:
+    """Report once per period every series that meets ``series``, a condition on name and kind."""
+    return publish(scheduled_reports(*_updates_and_schedule(observations, period_ms, series), period_ms))
 
 
 def gauge_values(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
     """Each gauge's latest value at every report."""
-    return periodic_snapshots(observations, period_ms).where("kind = 'gauge'").selectExpr(*_REPORT_KEY, "value_json")
+    return _without_statistics(observations, period_ms, "kind = 'gauge'").selectExpr(*_REPORT_KEY, "value_json")
 
 
 def running_counts(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
     """The lifetime count of each counter, histogram, meter and timer at every report."""
-    return periodic_snapshots(observations, period_ms).where("kind != 'gauge'").selectExpr(*_REPORT_KEY, "total")
+    return _without_statistics(observations, period_ms, "kind != 'gauge'").selectExpr(*_REPORT_KEY, "total")
+
+
+def mean_rates(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
+    """Each meter's and timer's count per second of its life, at every report."""
+    return _without_statistics(observations, period_ms, HAS_RATES).selectExpr(*_REPORT_KEY, "mean_rate")
+
+
+def moving_rates(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
+    """Each meter's and timer's 1-, 5- and 15-minute rate at every report."""
+    return _without_statistics(observations, period_ms, HAS_RATES).selectExpr(*_REPORT_KEY, *RATE_WINDOWS_MS)
 
 
 def distribution_stats(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
     """Minimum, maximum, mean and population deviation of recent values at every report."""
     moments = [name for name in STATISTICS if name not in QUANTILES]
-    return periodic_snapshots(observations, period_ms).where(HAS_STATISTICS).selectExpr(*_REPORT_KEY, *moments)
+    return periodic_snapshots(observations, period_ms, HAS_STATISTICS).selectExpr(*_REPORT_KEY, *moments)
 
 
 def distribution_quantiles(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
     """The six exact quantiles of recent values at every report."""
-    return periodic_snapshots(observations, period_ms).where(HAS_STATISTICS).selectExpr(*_REPORT_KEY, *QUANTILES)
-
-
-def mean_rates(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
-    """Each meter's and timer's count per second of its life, at every report."""
-    return periodic_snapshots(observations, period_ms).where(HAS_RATES).selectExpr(*_REPORT_KEY, "mean_rate")
-
-
-def moving_rates(observations: DataFrame, period_ms: int = DEFAULT_PERIOD_MS) -> DataFrame:
-    """Each meter's and timer's 1-, 5- and 15-minute rate at every report."""
-    return periodic_snapshots(observations, period_ms).where(HAS_RATES).selectExpr(*_REPORT_KEY, *RATE_WINDOWS_MS)
+    return periodic_snapshots(observations, period_ms, HAS_STATISTICS).selectExpr(*_REPORT_KEY, *QUANTILES)
 
 
 def snapshot_at(observations: DataFrame, instant: datetime) -> DataFrame:
@@ -191,9 +171,10 @@ def configured_period_reports(observations: DataFrame, configs: DataFrame) -> Da
     periods = lookup(spans, application_periods(configs), ["application_id"], "left").selectExpr(
         *SERIES, "first_ms", "last_ms", f"coalesce(period_ms, {DEFAULT_PERIOD_MS}) AS period_ms"
     )
-    schedule = report_schedule(periods.where("period_ms > 0"), "period_ms")
+    schedule = cut_lineage(report_schedule(periods.where("period_ms > 0"), "period_ms"))
     timed = lookup(updates.distinct(), schedule.selectExpr(*SERIES, "period_ms"), SERIES)
-    return _carry_to_reports(schedule, [_level_changes(timed, "period_ms")]).selectExpr(
+    changes = aggregate(timed, [*SERIES, f"{next_multiple('ms', 'period_ms')} AS report_ms"], *_LEVEL_CHANGES)
+    return _carry_to_reports(schedule, changes).selectExpr(
         *SERIES, "timestamp_millis(report_ms) AS report_ts", "period_ms", "value_json", "total"
     )
 
@@ -204,9 +185,9 @@ def decayed_distributions(
     """Histogram and timer statistics that favour recent values, for every period that has any."""
     updates = usable_updates(observations).where(HAS_STATISTICS).drop("value_json")
     schedule = series_spans(updates).selectExpr(
-        *SERIES, f"{next_multiple('first_ms', period_ms)} AS from_ms", f"{next_multiple('last_ms', period_ms)} AS until_ms"
+        "*", f"{next_multiple('first_ms', period_ms)} AS from_ms", f"{next_multiple('last_ms', period_ms)} AS until_ms"
     )
-    return trailing_distributions(lookup(distinct_rows(updates), schedule, SERIES), period_ms, decay).selectExpr(
+    return trailing_distributions(_timed(updates.distinct(), schedule), period_ms, decay).selectExpr(
         *SERIES, "timestamp_millis(report_ms) AS report_ts", "samples", *STATISTICS
     )
 
@@ -217,31 +198,57 @@ def _share_of_rate(window_ms: int, at_ms: str) -> str:
     return f"{_STEP} / {TICK_MS / SECOND_MS}D * {pull} * exp(({_TICK_END} - {at_ms}) / {window_ms})"
 
 
-def _level_changes(updates: DataFrame, period_ms: int | str) -> DataFrame:
-    """Per series and period with updates: what was ``added`` to a count, or what a gauge was ``set_to``."""
-    period = [*SERIES, f"{next_multiple('ms', period_ms)} AS report_ms"]
-    counts = aggregate(updates.where("kind != 'gauge'"), period, f"sum({_STEP}) AS added")
-    gauges = aggregate(updates.where("kind = 'gauge'"), period, f"{_LATEST_GAUGE} AS set_to")
-    return counts.unionByName(gauges, allowMissingColumns=True)
+def _updates_and_schedule(observations: DataFrame, period_ms: int, series: str) -> tuple[DataFrame, DataFrame]:
+    # Series that are not asked for still keep their process alive.
+    updates = usable_updates(observations)
+    schedule = report_schedule(series_spans(updates), period_ms)
+    return updates.where(series).distinct(), cut_lineage(schedule.where(series))
+
+
+def _without_statistics(observations: DataFrame, period_ms: int, series: str) -> DataFrame:
+    updates, schedule = _updates_and_schedule(observations, period_ms, series)
+    return publish(_levels(_timed(updates, schedule), schedule, period_ms))
+
+
+def _timed(updates: DataFrame, schedule: DataFrame) -> DataFrame:
+    return cut_lineage(lookup(updates, schedule.selectExpr(*SERIES, "first_ms", "from_ms", "until_ms"), SERIES))
+
+
+def _levels(timed: DataFrame, schedule: DataFrame, period_ms: int, previous: DataFrame | None = None) -> DataFrame:
+    """The gauge value, count and decayed rate sums of every scheduled report."""
+    # An update counts from the first report after it, and its tick from the first at or after the tick's end.
+    rated_ms = next_multiple(f"{_TICK_END} - 1", period_ms)
+    periods = aggregate(
+        timed,
+        [*SERIES, "from_ms", f"{next_multiple('ms', period_ms)} AS counted_ms", f"{rated_ms} AS rated_ms"],
+        *_LEVEL_CHANGES,
+        f"struct({', '.join(f'sum({_share_of_rate(ms, rated_ms)}) AS {name}' for name, ms in RATE_WINDOWS_MS.items())})"
+        " AS rates",
+    )
+    both = "stack(2, counted_ms, added, set_to, NULL, rated_ms, NULL, NULL, rates) AS (report_ms, added, set_to, rates)"
+    changes = periods.selectExpr(*SERIES, "from_ms", both).where(f"report_ms >= from_ms AND (rates IS NULL OR {HAS_RATES})")
+    if previous is not None:
+        faded = ", ".join(f"faded_{name} AS {name}" for name in RATE_WINDOWS_MS)
+        changes = changes.union(previous.selectExpr(*SERIES, "NULL", "report_ms", "total", "struct(value_json)", f"struct({faded})"))
+    rates = {f"faded_{name}": decayed_sum(f"rates.{name}", "report_ms", ms) for name, ms in RATE_WINDOWS_MS.items()}
+    return _carry_to_reports(schedule.selectExpr("*", f"{period_ms}L AS period_ms"), changes, **rates)
 
 
-def _carry_to_reports(schedule: DataFrame, changes: list[DataFrame], **folds: Fold) -> DataFrame:
+def _carry_to_reports(schedule: DataFrame, changes: DataFrame, **folds: Fold) -> DataFrame:
     """One row per scheduled report, with the count, gauge value and ``folds`` of the changes so far."""
     # A long life is spread over tasks in stretches before it is unrolled into reports.
     stretch_ms = f"period_ms * {sizes.CHUNK_ROWS}"
     stretches = schedule.selectExpr("*", f"explode(sequence(from_ms, until_ms, {stretch_ms})) AS start_ms")
-    rows = stretches.repartition(*SERIES, "start_ms").selectExpr(
+    due = stretches.repartition(*SERIES, "start_ms").selectExpr(
         *SERIES,
         "first_ms",
         "period_ms",
         f"explode(sequence(start_ms, least(until_ms, start_ms + {stretch_ms} - 1), period_ms)) AS report_ms",
         "true AS is_report",
     )
-    for change in changes:
-        rows = rows.unionByName(change, allowMissingColumns=True)
     # Changes have a null in is_report, which sorts them before the report of their period.
     carried = running(
-        rows,
+        due.unionByName(changes, allowMissingColumns=True),
         SERIES,
         hour_chunk("report_ms"),
         ["report_ms", "is_report"],

@@ -4,15 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from emberwatch.functions.quoting import literal
 from emberwatch.functions.times import DAY_MS, SECOND_MS
 from emberwatch.functions.units import DEFAULT_PERIOD, DEFAULT_UNIT, MAX_PERIOD, UNIT_NANOS, unit_nanos
+from emberwatch.operators.events import parse_events
 from emberwatch.plans.grouping import aggregate
+from emberwatch.plans.joins import merge_join
 from emberwatch.sinks.index import index_url
 
 _PERIOD = f"coalesce(sink_period, '{DEFAULT_PERIOD}')"
 _UNIT_NANOS = unit_nanos(f"coalesce(sink_unit, '{DEFAULT_UNIT}')")
 
 
+def configs_from_logs(lines: DataFrame, event_prefix: str | None = None, sink_prefix: str | None = None) -> DataFrame:
+    """An ``app_configs`` table made from the logs alone, for when no record of the settings exists.
+
+    The identity is the first that an application start gives, and ``driver_host`` is the host of the
+    first block manager called ``driver``. Targets are read from the logged Spark properties
+    ``<event_prefix>.host`` and so on, and ``<sink_prefix>.host`` and so on, if these prefixes are given.
+    """
+
+    def first(value: str) -> str:
+        return f"min_by({value}, seq) FILTER (WHERE {value} IS NOT NULL)"
+
+    def setting(prefix: str | None, name: str) -> str:
+        return first(f"spark_properties[{literal(f'{prefix}.{name}')}]") if prefix else "string(NULL)"
+
+    classes = ("ApplicationStart", "BlockManagerAdded", "EnvironmentUpdate")
+    events = parse_events(lines, classes, "given_id", "given_name", "executor_id", "host_name", "spark_properties")
+    return aggregate(
+        events.selectExpr("*", "IF(executor_id = 'driver', host_name, NULL) AS own_host"),
+        ["log_id"],
+        f"coalesce({first('given_id')}, log_id) AS app_id",
+        f"{first('given_name')} AS app_name",
+        f"coalesce({first('own_host')}, '') AS driver_host",
+        *(f"{setting(event_prefix, name)} AS event_{name}" for name in ("host", "port", "index")),
+        *(f"{setting(sink_prefix, name)} AS sink_{name}" for name in ("host", "port", "index", "period", "unit")),
+    )
+
+
 def validate_sink_settings(configs: DataFrame) -> DataFrame:
     """Resolve each log's metrics sink, or name the first ``problem`` that would keep it from starting.
 
@@ -34,6 +64,12 @@ def validate_sink_settings(configs: DataFrame) -> DataFrame:
     )
 
 
+def application_sinks(configs: DataFrame) -> DataFrame:
+    """Each application's metrics ``index_url``, as its latest attempt set it; null if that sink cannot start."""
+    attempts = merge_join(configs.select("log_id", "app_id"), validate_sink_settings(configs), ["log_id"])
+    return aggregate(attempts, ["app_id AS application_id"], "max_by(index_url, log_id) AS index_url")
+
+
 def application_periods(configs: DataFrame) -> DataFrame:
     """Each application's report period, as its latest attempt set it.
 

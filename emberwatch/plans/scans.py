@@ -51,6 +51,11 @@ def key_sum(value: str) -> Fold:
     return Fold(f"sum({value})", f"sum({{summary}}) OVER ({{chunks}} {_WHOLE})", "{carry}")
 
 
+def key_min(value: str) -> Fold:
+    """The least value over all rows of the key."""
+    return Fold(f"min({value})", f"min({{summary}}) OVER ({{chunks}} {_WHOLE})", "{carry}")
+
+
 def max_before(value: str) -> Fold:
     """The greatest value before this row."""
     return Fold(

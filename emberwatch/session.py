@@ -16,6 +16,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.compress", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -34,9 +37,15 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Every event log is a folder, and by default each would be listed by a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        # Adaptive execution describes the whole plan again after every stage.
+        "spark.sql.ui.explainMode": "simple",
     }
     if _is_local(spark):
         preferred["spark.sql.shuffle.partitions"] = str(cores)
+        # On a local disk, the default manager starts several processes for each file that it renames.
+        preferred["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

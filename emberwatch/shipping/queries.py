@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from emberwatch.functions.times import epoch_ms, format_timestamps
 from emberwatch.operators.documents import DocumentFormat
 from emberwatch.operators.event_documents import DOCUMENT_COLUMNS
-from emberwatch.operators.metric_documents import MetricSelection
+from emberwatch.operators.metric_documents import REPORT, MetricSelection
 from emberwatch.operators.queries import REPORT_INSTANT
 from emberwatch.session import scratch_folder
-from emberwatch.shipping import combined, events, metrics
+from emberwatch.shipping import combined, events, metrics, routing
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
+from emberwatch.sources.metric_files import as_snapshots, read_metric_snapshots
 from emberwatch.sources.tables import read_table, read_tables
 
 
@@ -33,7 +34,14 @@ def index_setup_and_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered and withheld per configured index, when indexes answer as ``index_targets`` says."""
     lines, configs, answers = read_tables(spark, data_dir, "event_lines", "app_configs", "index_targets")
     output = scratch_folder(spark, "routing")
-    return events.route_events(lines, configs, output, FolderSender(spark, output, answers))
+    return routing.route_events(lines, configs, output, FolderSender(spark, output, answers))
+
+
+def metric_sink_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered and withheld per configured sink, when indexes answer as ``index_targets`` says."""
+    readings, configs, answers = read_tables(spark, data_dir, "snapshots", "app_configs", "index_targets")
+    output = scratch_folder(spark, "routing")
+    return routing.route_metrics(readings, configs, output, FolderSender(spark, output, answers))
 
 
 def ship_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +52,19 @@ def ship_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sender.documents().selectExpr(*labels, "action_line", "document")
 
 
+def ship_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings in per-metric CSV files as they were delivered."""
+    files, configs = read_tables(spark, data_dir, "metric_files", "app_configs")
+    sender = FolderSender(spark, scratch_folder(spark, "metrics"))
+    metrics.ship_metrics(as_snapshots(read_metric_snapshots(files), configs), sender, DEFAULT_TARGET)
+    return sender.documents().selectExpr(*REPORT, "item_no", "kind", "metric_key", "document")
+
+
 def write_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal of a metrics delivery: each request's report, size and status."""
     sender = FolderSender(spark, scratch_folder(spark, "requests"))
     entries = metrics.ship_metrics(read_table(spark, data_dir, "snapshots"), sender, DEFAULT_TARGET)
-    report = (f"items[0].{name} AS {name}" for name in ("application_id", "executor_id", "host_name", "ts"))
+    report = (f"items[0].{name} AS {name}" for name in REPORT)
     return entries.selectExpr(*report, "url", "size(items) AS documents", "http_status", "failed")
 
 

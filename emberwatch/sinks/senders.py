@@ -21,6 +21,12 @@ class IndexSetupError(RuntimeError):
     """An index neither exists nor could be created."""
 
 
+def items_of(entries: DataFrame, stored: bool) -> DataFrame:
+    """The labels of the documents in journal entries that the index has taken, or of those that it has not."""
+    outcomes = entries.selectExpr("inline(arrays_zip(items, item_statuses))")
+    return outcomes.where(f"{is_stored('item_statuses')} IS {'TRUE' if stored else 'NOT TRUE'}").select("items.*")
+
+
 class Sender(ABC):
     """Sets up indexes and sends requests, recording both in tables below ``folder``.
 
@@ -31,7 +37,7 @@ class Sender(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.setups = Table(spark, f"{folder}/setups")
-        self.journal = Table(spark, f"{folder}/requests", ["portion"])
+        self.journal = Table(spark, f"{folder}/requests", ["portion"], bulky=True)
 
     @abstractmethod
     def probe_and_create(self, targets: DataFrame, mappings: str) -> DataFrame:
@@ -76,8 +82,7 @@ class Sender(ABC):
         partition = f"portion={portion}"
         if partition not in self.journal.partitions():
             return None
-        outcomes = self.journal.read([partition]).selectExpr("inline(arrays_zip(items, item_statuses))")
-        return outcomes.where(is_stored("item_statuses")).select("items.*")
+        return items_of(self.journal.read([partition]), stored=True)
 
 
 class FolderSender(Sender):

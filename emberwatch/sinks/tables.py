@@ -23,18 +23,28 @@ from pyspark.sql.types import StructType
 
 from emberwatch.plans.joins import lookup
 
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "10",
+    "parquet.page.size.row.check.max": "100",
+}
+
 
 class Table:
     """A Parquet table, optionally laid out by columns with few values, such as a day.
 
     A write that names the ``batch_id`` of a streaming portion is skipped if the table already has
     that portion, so a portion that is replayed after a failure changes nothing twice.
+
+    Rows are shuffled into few, even files per partition, unless they are ``bulky``. Such rows, as
+    whole request bodies, are written from where they are, in row groups small enough to read back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), bulky: bool = False):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
+        self.bulky = bulky
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -95,10 +105,10 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folders = [f"write={uuid.uuid4().hex}"]
-        if self.partition_by:
-            # Rebalancing gives each partition few files, and splits a large one over many tasks.
+        if self.partition_by and not self.bulky:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(f"{self.path}/data/{folders[0]}", partitionBy=list(self.partition_by))
+        writer = rows.write.options(**_SMALL_ROW_GROUPS) if self.bulky else rows.write
+        writer.parquet(f"{self.path}/data/{folders[0]}", partitionBy=list(self.partition_by))
         for column in self.partition_by:
             folders = [
                 f"{folder}/{name}"
@@ -159,6 +169,7 @@ class LiveTable:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), max_layers: int = 16
     ):
+        self.path = str(path)
         self.keys = tuple(keys)
         self.max_layers = max_layers
         self._layers = Table(spark, path, partition_by)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from emberwatch.session import tune
 
@@ -61,9 +62,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, at most ``max_files`` per portion."""
+    # By default, Spark passes over files that are a week older than the newest.
+    reader = tune(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear below ``folder``, at most ``max_files`` per portion."""
-    reader = tune(spark).readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """A stream of the Parquet files of table ``name`` that appear below ``folder``."""
+    return file_stream(spark, max_files).schema(SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)

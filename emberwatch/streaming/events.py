@@ -11,16 +11,19 @@ from emberwatch.functions.times import MINUTE_MS
 from emberwatch.operators.events import EXECUTOR, NOT_RESUBMITTED, SCHEDULER_CLASSES, SUCCEEDED, parse_events
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.sessions import mark_sessions
-from emberwatch.session import cut_lineage, tune
+from emberwatch.session import cut_lineage
 from emberwatch.sinks.tables import LiveTable, Table
 from emberwatch.sources.event_logs import number_lines, scan_event_files
+from emberwatch.sources.tables import file_stream
 from emberwatch.streaming.running import CATCH_UP, Pace, for_each_portion, stream_writer, without_copies
 
 _EVENT = ("log_id", "seq")
 _MEMBER = ("log_id", "is_job", "member_id")
 
 
-def event_log_folder_stream(spark: SparkSession, root: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def event_log_folder_stream(
+    spark: SparkSession, root: str, output: str, pace: Pace = CATCH_UP, max_files: int | None = None
+) -> StreamingQuery:
     """Append the scheduler events of each finished file below ``root`` to the table ``<output>/events``.
 
     A file is read once, so it must get its final name only when it is complete. ``line_no`` counts
@@ -33,9 +36,7 @@ def event_log_folder_stream(spark: SparkSession, root: str, output: str, pace: P
         events = lines.where(f"event_class IN ({literals(SCHEDULER_CLASSES)})")
         table.append(events.selectExpr("log_id", "file_no", "line_no", "event_class", "timestamp_millis(own_ms) AS event_ts"), batch_id)
 
-    # By default Spark passes over files that are a week older than the newest.
-    reader = tune(spark).readStream.option("maxFileAge", "36500d")
-    return stream_writer(scan_event_files(reader, root), output, pace).foreachBatch(load).start()
+    return stream_writer(scan_event_files(file_stream(spark, max_files), root), output, pace).foreachBatch(load).start()
 
 
 def application_status_stream(lines: DataFrame, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
