@@ -93,6 +93,7 @@ def drop_member(json_object: str, member: str) -> str:
 def object_with_payload(members: Mapping[str, str], key: str, payload: str) -> str:
     """A compact object: the string ``members`` in order, then ``key`` holding JSON text verbatim."""
     entries = ", ".join(f"{literal(name)}, {value}" for name, value in members.items())
-    # The key is written with a null, which is then trimmed off up to its colon.
-    opening = f"trim(TRAILING 'null}}' FROM to_json(map({entries}, {key}, NULL)))"
+    # The key is first written with a null, which is then cut off with the closing brace.
+    with_null = f"binary(to_json(map({entries}, {key}, NULL)))"
+    opening = f"string(substr({with_null}, 1, length({with_null}) - length('null}}')))"
     return f"concat({opening}, coalesce({payload}, 'null'), '}}')"

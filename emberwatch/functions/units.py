@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 # The units that settings may name, in nanoseconds.
 UNIT_NANOS = {
@@ -44,7 +45,7 @@ DEFAULT_PERIOD_MS = period_in_ms()
 def unit_nanos(unit: str) -> str:
     """The length of the unit that a column names in any letter case, null if it names none."""
     cases = " ".join(f"WHEN '{name}' THEN {nanos}L" for name, nanos in UNIT_NANOS.items())
-    return f"CASE lower({unit}) {cases} END"
+    return f"CASE translate({unit}, '{ascii_uppercase}', '{ascii_lowercase}') {cases} END"
 
 
 def convert_durations(nanos: str, unit: str = "milliseconds") -> str:

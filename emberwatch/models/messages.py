@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from emberwatch.functions.quoting import literal
-from emberwatch.operators.events import distinct_events
+from emberwatch.operators.events import failed_tasks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 from emberwatch.session import cut_lineage
@@ -39,13 +39,13 @@ def failure_message_templates(lines: DataFrame, min_variants: int = 3) -> DataFr
 
     A place becomes a slot once ``min_variants`` different words have been seen in it.
     """
-    fields = ("failed", "end_reason", "class_name", "description", "stack_trace", "host_name", "ingest_ts")
+    fields = ("end_reason", "class_name", "description", "stack_trace", "host_name", "ingest_ts")
     message = r"coalesce(description, regexp_extract(stack_trace, r'\A[\w.$]+: (.*)', 1), '')"
     masked = message
     for mask, form in _MASKS.items():
         masked = f"regexp_replace({masked}, {literal(form)}, '{mask}')"
     failures = cut_lineage(
-        distinct_events(lines, ["TaskEnd"], *fields, where="failed").selectExpr(
+        failed_tasks(lines, *fields).selectExpr(
             "coalesce(end_reason, '') AS reason",
             "coalesce(class_name, '') AS class_name",
             f"coalesce({_ROOT_CLASS}, class_name, '') AS root_class",

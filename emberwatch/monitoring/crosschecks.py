@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from emberwatch.functions.names import is_full_name, split_metric_names
 from emberwatch.monitoring.gauges import PROCESS, numeric_gauges
 from emberwatch.monitoring.heap import FRESH_MS, HEAP_USED
-from emberwatch.operators.events import IN_STAGE, NOT_RESUBMITTED, STAGE_ATTEMPT, distinct_events
+from emberwatch.operators.events import IN_STAGE, NOT_RESUBMITTED, STAGE_ATTEMPT, distinct_events, failed_tasks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.intervals import cells_of_intervals, cells_of_points
 from emberwatch.plans.joins import lookup, merge_join
@@ -18,7 +18,7 @@ _COMPLETED_TASKS = "executor.threadpool.completeTasks"
 
 def failed_task_heap_context(lines: DataFrame, configs: DataFrame, readings: DataFrame) -> DataFrame:
     """Every failed task with its executor's last heap reading from the minute before the failure."""
-    ends = distinct_events(lines, ["TaskEnd"], "failed", "executor_id", "end_reason", "finish_ms", "ingest_ts", where="failed")
+    ends = failed_tasks(lines, "executor_id", "end_reason", "finish_ms", "ingest_ts")
     failures = _with_application(ends, configs, "left").selectExpr(
         "*", "coalesce(nullif(finish_ms, 0), unix_millis(ingest_ts)) AS ms"
     )

@@ -81,15 +81,24 @@ def gauge_anomalies(
     lies just above 4, so that rounding cannot flag a score of exactly 4.
     """
     gauges = numeric_gauges(readings).selectExpr("metric_name", "ms", "value")
-    judged = look_back(gauges, ["metric_name"], hour_chunk("ms"), ["ms"], "value", history).where(
-        f"size(earlier) >= {min_history} AND array_min(earlier) < array_max(earlier)"
+    described = look_back(
+        gauges,
+        ["metric_name"],
+        hour_chunk("ms"),
+        ["ms"],
+        history,
+        earlier="count(*)",
+        lowest="min(value)",
+        highest="max(value)",
+        baseline="avg(value)",
+        deviation="stddev_pop(value)",
     )
-    scored = judged.selectExpr(
+    scored = described.where(f"earlier >= {min_history} AND lowest < highest").selectExpr(
         "metric_name",
         "timestamp_millis(ms) AS ts",
         "value AS gauge_value",
-        "aggregate(earlier, 0D, (total, x) -> total + x) / size(earlier) AS baseline",
-        "sqrt(aggregate(earlier, 0D, (total, x) -> total + (x - baseline) * (x - baseline)) / size(earlier)) AS deviation",
+        "baseline",
+        "deviation",
         "try_divide(value - baseline, deviation) AS z_score",
     )
-    return shared(scored).where(f"abs(z_score) > {threshold}")
+    return scored.where(f"abs(z_score) > {threshold}")

@@ -12,7 +12,7 @@ from emberwatch.operators.distributions import DEFAULT_DECAY
 from emberwatch.operators.events import SUCCEEDED, finished_tasks
 from emberwatch.operators.reports import usable_updates
 from emberwatch.plans.grouping import aggregate, distinct_rows
-from emberwatch.plans.joins import merge_join
+from emberwatch.plans.joins import lookup
 from emberwatch.sinks.tables import Table
 from emberwatch.sources.tables import HAS_STATISTICS, QUANTILES, SERIES
 
@@ -28,7 +28,6 @@ _TASK_QUANTILES = {"p50_ms": 0.5, "p75_ms": 0.75, "p95_ms": 0.95}
 
 # The sample size that metric libraries commonly keep per histogram.
 RESERVOIR_SIZE = 1028
-_RESERVOIR_LANES = 1024
 
 
 def approx_fleet_quantiles(observations: DataFrame) -> DataFrame:
@@ -105,17 +104,17 @@ def decaying_reservoir_sample(
     """
     updates = distinct_rows(usable_updates(observations).where(HAS_STATISTICS).drop("value_json"))
     uniform = f"(shiftrightunsigned(xxhash64({seed}, update_id), 32) + 0.5D) / {2**32}"
-    candidates = updates.selectExpr(
+    candidates = lookup(updates, aggregate(updates, SERIES, "count(*) AS updates"), SERIES).selectExpr(
         "*",
         f"{decay / SECOND_MS}D * ms - ln(-ln({uniform})) AS priority",
-        f"pmod(hash(update_id), {_RESERVOIR_LANES}) AS lane",
+        f"pmod(hash(update_id), ceil(sqrt(updates / {size}))) AS lane",
     )
-    # A busy series is thinned lane by lane before its best updates meet in one task.
+    # A busy series is thinned lane by lane first. Neither step sorts over sqrt(updates * size) rows together.
     for group in ((*SERIES, "lane"), SERIES):
         place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY priority DESC, update_id)"
         candidates = candidates.selectExpr("*", f"{place} AS place").where(f"place <= {size}").drop("place")
-    samples = aggregate(candidates, SERIES, "sort_array(collect_list(struct(update_id, amount))) AS drawn")
-    return merge_join(aggregate(updates, SERIES, "count(*) AS updates"), samples, SERIES).selectExpr(
+    drawn = "sort_array(collect_list(struct(update_id, amount))) AS drawn"
+    return aggregate(candidates, [*SERIES, "updates"], drawn).selectExpr(
         *SERIES, "updates", "size(drawn) AS sample_size", "drawn.update_id AS update_ids", "drawn.amount AS amounts"
     )
 

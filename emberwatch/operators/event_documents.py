@@ -45,6 +45,12 @@ DOCUMENT_COLUMNS = (
 )
 
 
+def event_key(event_class: str, form: DocumentFormat = LEGACY) -> str:
+    """The member under which a document holds its event: the class with a lower-case initial."""
+    key = event_class[0].lower() + event_class[1:]
+    return LEGACY_STAGE_KEY if form.legacy and key == STAGE_KEY else key
+
+
 def attach_application(events: DataFrame, configs: DataFrame) -> DataFrame:
     """Add ``application_id``, ``application_name`` and ``driver_host`` to distinct events.
 
@@ -74,12 +80,10 @@ def label_events(events: DataFrame, configs: DataFrame, form: DocumentFormat = L
     others name a host and an executor. What is unknown is empty, like the host of a removal.
     """
     central = f"event_class IN ({literals((*APPLICATION, *JOB, *STAGE))})"
-    key = "concat(lower(left(event_class, 1)), substr(event_class, 2))"
-    if form.legacy:
-        key = f"IF(event_class = 'StageCompleted', '{LEGACY_STAGE_KEY}', {key})"
+    keys = " ".join(f"WHEN '{name}' THEN '{event_key(name, form)}'" for name in SCHEDULER_CLASSES)
     return attach_application(events, configs).selectExpr(
         "* EXCEPT (own_ms, ingest_ts, host_name, executor_id, driver_host)",
-        f"{key} AS event_key",
+        f"CASE event_class {keys} END AS event_key",
         f"timestamp_millis({EVENT_MS}) AS event_ts",
         f"coalesce(IF({central}, driver_host, host_name), '') AS host_name",
         f"coalesce(IF({central}, 'driver', executor_id), '') AS executor_id",

@@ -8,7 +8,7 @@ those are parsed. A field that is missing, null or foreign to the class is null.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -133,12 +133,19 @@ def classify_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
 
 def candidate_lines(lines: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Skip, without parsing them, most lines that cannot be events of ``classes``."""
-    if set(classes) >= {"TaskStart", "TaskEnd"}:
-        return lines
-    # A letter of the class may also be spelt as an escape.
+    """Skip, without parsing them, lines that cannot be events of ``classes``.
+
+    Spark writes the class first, which settles most lines at once. Any other line is searched in
+    full for the class's name, or for an escape that could spell one of its letters.
+    """
+
+    def opens_as(names: Iterable[str]) -> str:
+        return " OR ".join(f"""startswith(line_text, '{{"Event":"{_CLASS_PREFIX}{name}"')""" for name in names) or "false"
+
+    others = [name for name in SCHEDULER_CLASSES if name not in classes]
     marks = [f'{name}"' for name in classes] + ["\\u00"]
-    return lines.where(" OR ".join(f"contains(line_text, {literal(mark)})" for mark in marks))
+    mentioned = " OR ".join(f"contains(line_text, {literal(mark)})" for mark in marks)
+    return lines.where(f"{opens_as(classes)} OR (NOT ({opens_as(others)}) AND ({mentioned}))") if others else lines
 
 
 def parse_events(lines: DataFrame, classes: Sequence[str], *columns: str, where: str = "true") -> DataFrame:
@@ -170,6 +177,12 @@ def finished_tasks(lines: DataFrame, *columns: str, where: str = "true") -> Data
     return ends.selectExpr("*", "finish_ms - launch_ms AS duration_ms")
 
 
+def failed_tasks(lines: DataFrame, *columns: str, where: str = "true") -> DataFrame:
+    """Distinct ends of failed tasks. Only lines that hold the word ``true`` need parsing."""
+    flagged = candidate_lines(lines, _TASK_END).where("contains(line_text, 'true')")
+    return distinct_events(flagged, _TASK_END, "failed", *columns, where=f"failed AND ({where})")
+
+
 def first_event(event_class: str, *columns: str) -> str:
     """An aggregate: ``columns``, as a struct, of the group's lowest-``seq`` event of a class."""
     return f"min_by(struct({', '.join(columns)}), seq) FILTER (WHERE event_class = '{event_class}')"

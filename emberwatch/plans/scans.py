@@ -127,12 +127,13 @@ def running(rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[st
     return chunked.join(carried.hint("merge"), place).selectExpr(*rows.columns, *results)
 
 
-def look_back(rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, count: int) -> DataFrame:
-    """Add ``earlier``: the non-null ``value`` of the up to ``count`` rows directly before, oldest first."""
-
-    def newest(values: str) -> str:
-        return f"reverse(slice(reverse({values}), 1, {count}))"
+def look_back(
+    rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], count: int, **measures: str
+) -> DataFrame:
+    """Add one column per measure: an aggregate over the up to ``count`` rows of the key directly before.
 
+    Each chunk borrows that many rows from the chunks before it.
+    """
     key_list, order_list = ", ".join(keys), ", ".join(order)
     place = [*keys, "_chunk"]
     frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
@@ -142,13 +143,19 @@ def look_back(rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[
     last_rows = chunked.selectExpr(
         "*", f"row_number() OVER (PARTITION BY {key_list}, _chunk ORDER BY {backwards}) AS _from_end"
     ).where(f"_from_end <= {count}")
-    tails = aggregate(last_rows, place, f"sort_array(collect_list(struct({order_list}, {value} AS _value))) AS _tail")
+    entry = f"struct({order_list}, struct({', '.join(rows.columns)}) AS _row)"
+    tails = aggregate(last_rows, place, f"collect_list({entry}) AS _tail")
     # Every chunk has a row, so that many chunks always reach far enough back.
-    earlier_tails = f"flatten(collect_list(_tail._value) OVER (PARTITION BY {key_list} ORDER BY _chunk {frame}))"
-    carried = tails.selectExpr(*place, f"{newest(earlier_tails)} AS _carry")
-    in_chunk = f"collect_list({value}) OVER (PARTITION BY {key_list}, _chunk ORDER BY {order_list} {frame})"
-    return chunked.join(carried.hint("merge"), place).selectExpr(
-        *rows.columns, f"{newest(f'concat(_carry, {in_chunk})')} AS earlier"
+    earlier = f"flatten(collect_list(_tail) OVER (PARTITION BY {key_list} ORDER BY _chunk {frame}))"
+    borrowed = tails.selectExpr("_chunk", f"slice(sort_array({earlier}, false), 1, {count}) AS _latest").selectExpr(
+        "inline(_latest._row)", "_chunk", "true AS _borrowed"
+    )
+    window = f"OVER (PARTITION BY {key_list}, _chunk ORDER BY {order_list} {frame})"
+    return (
+        chunked.unionByName(borrowed, allowMissingColumns=True)
+        .selectExpr("*", *(f"{measure} {window} AS {name}" for name, measure in measures.items()))
+        .where("_borrowed IS NULL")
+        .drop("_chunk", "_borrowed")
     )
 
 

@@ -4,7 +4,7 @@
 CHUNK_ROWS = 200_000
 
 # Updates of one series that may be held in one array; busier stretches are counted in bins.
-ARRAY_VALUES = 500_000
+ARRAY_VALUES = 1_000_000
 
 # Metrics on one side of a tile of a correlation matrix.
 TILE_METRICS = 128

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from emberwatch.functions.times import MINUTE_MS
-from emberwatch.operators.events import STAGE_ATTEMPT, distinct_events
+from emberwatch.operators.events import STAGE_ATTEMPT, failed_tasks
 from emberwatch.plans.components import connected_components
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
@@ -15,8 +15,7 @@ from emberwatch.session import cut_lineage
 
 def task_failure_causes(lines: DataFrame) -> DataFrame:
     """Failures by reason, exception and the first line of their message, with ``#`` for each number."""
-    fields = ("failed", "end_reason", "class_name", "description", "host_name", "ingest_ts")
-    causes = distinct_events(lines, ["TaskEnd"], *fields, where="failed").selectExpr(
+    causes = failed_tasks(lines, "end_reason", "class_name", "description", "host_name", "ingest_ts").selectExpr(
         "coalesce(end_reason, '') AS reason",
         "coalesce(class_name, '') AS class_name",
         r"regexp_replace(substring_index(coalesce(description, ''), '\n', 1), '[0-9]+', '#') AS message_pattern",
@@ -41,8 +40,7 @@ def failure_incidents(lines: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
     Failures are not linked pair by pair. Those of a host that follow each other within ``gap_ms``
     first collapse into a *burst*, and each failure then ties its burst to its stage attempt.
     """
-    fields = (*STAGE_ATTEMPT, "failed", "finish_ms", "host_name")
-    failures = distinct_events(lines, ["TaskEnd"], *fields, where="failed AND finish_ms > 0").selectExpr(
+    failures = failed_tasks(lines, *STAGE_ATTEMPT, "finish_ms", "host_name", where="finish_ms > 0").selectExpr(
         "*", f"finish_ms div {gap_ms} AS slot"
     )
     slots = aggregate(

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from emberwatch.functions.times import DAY_MS, MINUTE_MS, floor_to, utc_day
+from emberwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_day
 from emberwatch.operators.events import IN_STAGE, STAGE_ATTEMPT, SUCCEEDED, finished_tasks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.intervals import boundaries, split_at
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import hour_chunk, running, running_sum
 
 
 def host_health(lines: DataFrame) -> DataFrame:
@@ -51,18 +48,26 @@ def host_contention(lines: DataFrame) -> DataFrame:
     """How long each log's tasks ran beside tasks of other logs on the same host, summed over pairs.
 
     No pairs are formed. A task overlaps others by as much task time as the host accumulates between
-    its launch and its finish, less what its own log accumulates there.
+    its launch and its finish, less what its own log accumulates there. Tasks are cut at the full
+    hours, so every hour of a host can be swept on its own.
     """
-    tasks = finished_tasks(lines, "host_name", where="host_name IS NOT NULL AND launch_ms < finish_ms")
+
+    def accumulated(keys: str) -> str:
+        so_far = f"OVER (PARTITION BY {keys} ORDER BY at_ms ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        return f"(at_ms * sum(change) {so_far} - sum(change * at_ms) {so_far})"
+
     tenant = ("log_id", "host_name")
-    changes = aggregate(boundaries(tasks, tenant, "launch_ms", "finish_ms"), [*tenant, "at_ms"], "sum(change) AS change")
-    host_changes = aggregate(changes, ["host_name", "at_ms"], "sum(change) AS change")
-    with_anyone = lookup(changes, _accumulate(host_changes, ["host_name"]).drop("change"), ["host_name", "at_ms"])
-    terms = with_anyone.selectExpr(*tenant, "-change * accumulated AS term").union(
-        _accumulate(changes, tenant).selectExpr(*tenant, "change * accumulated AS term")
+    tasks = finished_tasks(lines, "host_name", where="host_name IS NOT NULL AND launch_ms < finish_ms")
+    pieces = split_at(tasks, "launch_ms", "finish_ms", HOUR_MS).selectExpr(
+        *tenant, f"{floor_to('launch_ms', HOUR_MS)} AS hour", "launch_ms - hour AS from_ms", "finish_ms - hour AS to_ms"
     )
+    changes = aggregate(
+        boundaries(pieces, [*tenant, "hour"], "from_ms", "to_ms"), [*tenant, "hour", "at_ms"], "sum(change) AS change"
+    )
+    foreign = f"{accumulated('hour, host_name')} - {accumulated('hour, host_name, log_id')}"
+    swept = changes.repartition("hour", "host_name").selectExpr("*", f"{foreign} AS foreign_ms")
+    overlaps = aggregate(swept, tenant, "sum(-change * foreign_ms) AS overlap_ms")
     totals = aggregate(tasks, tenant, "count(*) AS tasks", "sum(duration_ms) AS task_ms")
-    overlaps = aggregate(terms, tenant, "bigint(sum(term)) AS overlap_ms")
     return merge_join(totals, overlaps, tenant).selectExpr("*", "overlap_ms / task_ms AS mean_foreign_tasks")
 
 
@@ -84,16 +89,3 @@ def cluster_task_concurrency(lines: DataFrame) -> DataFrame:
         pieces, ["minute_start"], f"sum(finish_ms - launch_ms) / {MINUTE_MS} AS mean_tasks", "count(DISTINCT log_id) AS logs"
     )
     return merge_join(aggregate(levels, ["minute_start"], "max(level) AS peak_tasks"), usage, ["minute_start"])
-
-
-def _accumulate(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``accumulated``: the task time of the key up to ``at_ms``, exactly, as a decimal."""
-    swept = running(
-        changes,
-        keys,
-        hour_chunk("at_ms"),
-        ["at_ms"],
-        level=running_sum("change"),
-        moment=running_sum("change * CAST(at_ms AS DECIMAL(20, 0))"),
-    )
-    return swept.selectExpr(*changes.columns, "level * CAST(at_ms AS DECIMAL(20, 0)) - moment AS accumulated")

@@ -106,7 +106,8 @@ def run_regressions(lines: DataFrame, history: int = 5, min_history: int = 3, th
         )
     )
     name, order = ["application_name"], ["start_ts", "log_id"]
-    return look_back(with_chunks(runs, name, order), name, "chunk", order, "duration_ms", history).selectExpr(
+    chunked = with_chunks(runs, name, order)
+    return look_back(chunked, name, "chunk", order, history, earlier="collect_list(duration_ms)").selectExpr(
         *runs.columns,
         "size(earlier) AS earlier_runs",
         "get(sort_array(earlier), int(earlier_runs div 2)) AS baseline_ms",

@@ -53,7 +53,7 @@ def test_running_folds_equal_plain_windows(spark, tiny_chunks):
         "sum(v) OVER (PARTITION BY k)",
         "min(n) OVER (PARTITION BY k)",
     )
-    looked = scans.look_back(rows, ["k"], scans.sequence_chunk("n"), ["n"], "n", 5)
+    looked = scans.look_back(rows, ["k"], scans.sequence_chunk("n"), ["n"], 5, earlier="collect_list(n)")
     assert rows_of(looked) == rows_of(rows, "*", "collect_list(n) OVER (PARTITION BY k ORDER BY n ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)")
 
 
