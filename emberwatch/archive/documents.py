@@ -33,9 +33,12 @@ def restore_metric_readings(documents: DataFrame) -> DataFrame:
 
     A document does not say what kind of metric it holds, so ``shape`` tells what its payload looks like.
     """
-    metrics = _with_payload(documents.where(f"doc_type != '{EVENT_DOC_TYPE}'")).where("NOT is_variant_null(payload) AND payload IS NOT NULL")
-    summary = "IF(shape IN ('timer', 'histogram', 'meter'), payload, NULL)"
-    return metrics.selectExpr("*", f"{summary} AS summary", f"{string_value('members.timestamp')} AS time_text").selectExpr(
+    metrics = _with_payload(documents.where(f"doc_type != '{EVENT_DOC_TYPE}'")).selectExpr(
+        "*",
+        "IF(shape IN ('timer', 'histogram', 'meter'), payload, NULL) AS summary",
+        f"{string_value('members.timestamp')} AS time_text",
+    )
+    return metrics.where("payload IS NOT NULL AND NOT is_variant_null(payload)").selectExpr(
         "doc_id",
         "doc_type",
         "shape",
@@ -45,7 +48,10 @@ def restore_metric_readings(documents: DataFrame) -> DataFrame:
         f"{number_value('payload')} AS number_value",
         f"{number_value(_member('summary', 'count'), 'BIGINT')} AS total",
         *(f"{number_value(_member('summary', name))} AS {column}" for column, name in RATE_FIELDS.items()),
-        *(f"{number_value(_member('summary', name))} * {_SCALE} AS {column}" for column, name in STATISTIC_FIELDS.items()),
+        *(
+            f"{number_value(_member('summary', name))} * {_SCALE} AS {column}"
+            for column, name in STATISTIC_FIELDS.items()
+        ),
     )
 
 
@@ -60,7 +66,8 @@ def correct_documents(documents: DataFrame) -> DataFrame:
         return pa.array(map(_correct, texts.to_pylist(), histogram_names.to_pylist()), pa.string())
 
     def rescaled(name: str) -> str:
-        return f"IF(correction = 'rescaled', {number_value(_member('payload', name))} * {_SCALE}, NULL) AS histogram_{name}"
+        number = number_value(_member("payload", name))
+        return f"IF(correction = 'rescaled', {number} * {_SCALE}, NULL) AS histogram_{name}"
 
     judged = _with_payload(documents).selectExpr(
         *documents.columns,
@@ -70,7 +77,9 @@ def correct_documents(documents: DataFrame) -> DataFrame:
         rescaled("max"),
     )
     # Only the text of documents that change is handed to Python.
-    edited = corrected(F.expr("IF(correction != 'none', doc_json, NULL)"), F.expr("IF(correction = 'rescaled', doc_type, NULL)"))
+    edited = corrected(
+        F.expr("IF(correction != 'none', doc_json, NULL)"), F.expr("IF(correction = 'rescaled', doc_type, NULL)")
+    )
     return judged.withColumn("document", F.coalesce(edited, F.expr("IF(correction = 'none', doc_json, NULL)")))
 
 
@@ -88,7 +97,9 @@ def migrate_stored_documents(
     replaces all three, so nothing is corrected twice.
     """
     spark = documents.sparkSession
-    judged = cut_lineage(correct_documents(documents).withColumn("doc_json", F.expr("IF(correction IS NULL, doc_json, NULL)")))
+    judged = cut_lineage(
+        correct_documents(documents).withColumn("doc_json", F.expr("IF(correction IS NULL, doc_json, NULL)"))
+    )
     Table(spark, f"{output}/unreadable").replace(judged.where("correction IS NULL").selectExpr(*documents.columns))
     migrated = Table(spark, f"{output}/documents").replace(
         judged.where("correction IS NOT NULL").selectExpr(
@@ -102,7 +113,8 @@ def migrate_stored_documents(
         # In valid JSON, a line break is only ever white space.
         r"replace(document, '\n', ' ') AS document",
     )
-    Table(spark, f"{output}/requests", bulky=True).replace(bulk_requests(*pack_requests(pairs, ["doc_id"], request_size)))
+    requests = bulk_requests(*pack_requests(pairs, ["doc_id"], migrated.count(), request_size))
+    Table(spark, f"{output}/requests", bulky=True).replace(requests)
     return migrated
 
 

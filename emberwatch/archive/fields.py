@@ -59,9 +59,13 @@ def exact_term_facets(documents: DataFrame, top: int = 10) -> DataFrame:
 
     Spark applies the limit before the shuffle as well, so a field with countless terms overloads no task.
     """
-    counts = aggregate(_fields(documents, _terms, "term"), ["index_name", "field_path", "term"], "count(*) AS documents")
+    counts = aggregate(
+        _fields(documents, _terms, "term"), ["index_name", "field_path", "term"], "count(*) AS documents"
+    )
     rank = "row_number() OVER (PARTITION BY index_name, field_path ORDER BY documents DESC, term)"
-    return counts.selectExpr("index_name", "field_path", f"{rank} AS term_rank", "term", "documents").where(f"term_rank <= {top}")
+    return counts.selectExpr(
+        "index_name", "field_path", f"{rank} AS term_rank", "term", "documents"
+    ).where(f"term_rank <= {top}")
 
 
 def _fields(documents: DataFrame, facts: Callable[[dict], Iterator[tuple[str, str]]], name: str) -> DataFrame:

@@ -18,7 +18,9 @@ def unpack_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_failed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that were never confirmed, resent or parked."""
     output = scratch_folder(spark, "replay")
-    return requests.replay_failed_documents(read_table(spark, data_dir, "bulk_requests"), output, FolderSender(spark, output))
+    return requests.replay_failed_documents(
+        read_table(spark, data_dir, "bulk_requests"), output, FolderSender(spark, output)
+    )
 
 
 def migrate_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,9 @@ def failed_documents(requests: DataFrame) -> DataFrame:
 def replay_failed_documents(requests: DataFrame, output: str, sender: Sender) -> DataFrame:
     """Resend the documents worth retrying, park the others in ``<output>/dead``, and return both."""
     failed = cut_lineage(failed_documents(requests))
-    Table(requests.sparkSession, f"{output}/dead").merge(failed.where("disposition = 'dead'"), ["request_id", "item_no"])
+    Table(requests.sparkSession, f"{output}/dead").merge(
+        failed.where("disposition = 'dead'"), ["request_id", "item_no"]
+    )
     require_delivered(_send_again(failed.where("disposition = 'retry'"), sender))
     return failed.drop("url")
 
@@ -132,11 +134,13 @@ def _send_again(pairs: DataFrame, sender: Sender) -> DataFrame:
 
 def _split_bodies(requests: DataFrame) -> DataFrame:
     """Distinct requests with ``lines`` for their body. The last element is what follows the last line feed."""
-    return requests.dropDuplicates(["request_id"]).selectExpr("* EXCEPT (request_body)", r"split(request_body, '\n') AS lines")
+    return requests.dropDuplicates(["request_id"]).selectExpr(
+        "* EXCEPT (request_body)", r"split(request_body, '\n') AS lines"
+    )
 
 
 def _pairs(requests: DataFrame, *per_pair: str) -> DataFrame:
-    """One row per pair: ``item_no``, ``action_line``, ``document`` and ``per_pair``, SQL that may use the place ``i``."""
+    """One row per pair: ``item_no``, ``action_line``, ``document`` and ``per_pair``, SQL on the place ``i``."""
     members = ", ".join(["i AS item_no", "lines[2 * i] AS action_line", "lines[2 * i + 1] AS document", *per_pair])
     places = "sequence(0, int((size(lines) - 1) div 2) - 1)"
     return requests.selectExpr("*", f"inline(IF(size(lines) > 2, transform({places}, i -> struct({members})), NULL))")

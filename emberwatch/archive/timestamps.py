@@ -64,10 +64,14 @@ def repair_week_year_timestamps(documents: DataFrame, path: str) -> DataFrame:
 
     stored_columns = [*documents.columns, f"{utc_day('unix_millis(stored_ts)')} AS stored_day"]
     copy = Table(documents.sparkSession, path, ["stored_day"])
-    lacking = merge_join(documents, copy.read().select("doc_id"), ["doc_id"], "left_anti") if copy.exists() else documents
+    lacking = merge_join(
+        documents, copy.read().select("doc_id"), ["doc_id"], "left_anti"
+    ) if copy.exists() else documents
     copy.append(lacking.selectExpr(*stored_columns))
     repairs = cut_lineage(week_year_repairs(documents))
-    copy.merge(repairs.withColumn("doc_json", with_timestamp("doc_json", "new_text")).selectExpr(*stored_columns), ["doc_id"])
+    copy.merge(
+        repairs.withColumn("doc_json", with_timestamp("doc_json", "new_text")).selectExpr(*stored_columns), ["doc_id"]
+    )
     return repairs.selectExpr("doc_id", "old_text", "new_text", "repaired_ts")
 
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from emberwatch.archive import documents, requests, timestamps
 from emberwatch.cli.options import Run
+from emberwatch.models import tasks
 from emberwatch.monitoring import gauges, sketches
 from emberwatch.shipping import combined, events, metrics, routing
 from emberwatch.sinks.bulk import require_delivered
@@ -94,16 +95,16 @@ def store_documents(run: Run) -> None:
     combined.store_documents(run.table("event_lines"), run.table("snapshots"), run.output)
 
 
-@command()
+@command("buckets")
 def load_event_logs(run: Run) -> None:
     """Load the rolled event logs below a root folder into a table."""
-    event_logs.load_event_logs(run.spark, run.given.input, run.output)
+    event_logs.load_event_logs(run.spark, run.given.input, run.output, run.given.buckets)
 
 
-@command("raw")
+@command("raw", "buckets")
 def load_metric_files(run: Run) -> None:
     """Load per-metric CSV files into a table."""
-    metric_files.load_metric_files(run.metric_files(), run.output)
+    metric_files.load_metric_files(run.metric_files(), run.output, run.given.buckets)
 
 
 @command("days")
@@ -118,16 +119,34 @@ def summarise_durations(run: Run) -> None:
     sketches.store_duration_summaries(run.table("event_lines"), run.output)
 
 
+@command()
+def train_task_models(run: Run) -> None:
+    """Learn task failures and durations from all tasks, and save both models in a new folder."""
+    lines, configs = run.table("event_lines"), run.table("app_configs")
+    tasks.train_failure_model(tasks.failure_examples(lines, configs), f"{run.output}/failures")
+    tasks.train_duration_model(tasks.duration_examples(lines, configs), f"{run.output}/durations")
+
+
+@command("models")
+def score_tasks(run: Run) -> None:
+    """Write each task's failure probability and expected duration, by saved models, to a new folder."""
+    lines, configs = run.table("event_lines"), run.table("app_configs")
+    failures = tasks.score_failures(tasks.failure_examples(lines, configs), f"{run.given.models}/failures")
+    durations = tasks.score_durations(tasks.duration_examples(lines, configs), f"{run.given.models}/durations")
+    failures.write.parquet(f"{run.output}/failures")
+    durations.write.parquet(f"{run.output}/durations")
+
+
 @command()
 def unpack_requests(run: Run) -> None:
     """Store recorded bulk bodies as one row per document."""
     requests.store_unpacked(run.table("bulk_requests"), run.output)
 
 
-@command("sender")
+@command("prepared", "sender")
 def post_requests(run: Run) -> None:
     """Send recorded or prepared bulk bodies to their URLs."""
-    require_delivered(requests.post_bulk_requests(run.table("bulk_requests"), run.sender))
+    require_delivered(requests.post_bulk_requests(run.bodies(), run.sender))
 
 
 @command("sender")

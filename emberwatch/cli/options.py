@@ -19,7 +19,7 @@ from emberwatch.session import get_session, scratch_folder
 from emberwatch.sinks.http import DEFAULT_RETRIES, HttpSender, RetryPolicy
 from emberwatch.sinks.index import DEFAULT_HOST, DEFAULT_INDEX, DEFAULT_PORT, IndexTarget
 from emberwatch.sinks.senders import FolderSender, Sender
-from emberwatch.sinks.tables import Table
+from emberwatch.sinks.tables import DEFAULT_BUCKETS, Table
 from emberwatch.sources.event_logs import read_event_lines
 from emberwatch.sources.metric_files import as_snapshots, read_metric_folder, read_metric_snapshots
 from emberwatch.sources.tables import KINDS, read_table, stream_table
@@ -34,11 +34,15 @@ _GROUPS = {
         "--master": {"help": "Spark master, unless spark-submit sets it"},
     },
     "raw": {"--raw": {"action": "store_true", "help": "the input holds Spark's own log or CSV files, not tables"}},
-    "properties": {"--settings-prefix": {"help": "with --raw, read targets from the Spark properties PREFIX.host etc."}},
+    "properties": {
+        "--settings-prefix": {"help": "with --raw, read targets from the Spark properties PREFIX.host etc."}
+    },
     "default target": {"--host": {"default": DEFAULT_HOST}, "--port": {"default": DEFAULT_PORT}, **_INDEX},
     "required target": {"--host": {"required": True}, "--port": {"required": True}, **_INDEX},
     "sender": {
-        "--sender": {"choices": ("folder", "http"), "default": "folder", "help": "write bodies below --output, or post them"},
+        "--sender": {
+            "choices": ("folder", "http"), "default": "folder", "help": "write bodies below --output, or post them"
+        },
         "--attempts": {"type": int, "default": DEFAULT_RETRIES.attempts, "help": "tries per request over HTTP"},
         "--connections": {"type": int, "help": "most requests under way at once over HTTP"},
     },
@@ -58,14 +62,21 @@ _GROUPS = {
         "--exclude": {"nargs": "+", "default": (), "help": "drop metrics that begin like this"},
         "--full-names-only": {"action": "store_true"},
     },
-    "period": {"--period": {"default": DEFAULT_PERIOD}, "--unit": {"default": DEFAULT_UNIT, "help": "in any letter case"}},
-    "instant": {"--at": {"required": True, "type": datetime.fromisoformat, "help": "ISO time; UTC unless it has a zone"}},
+    "period": {
+        "--period": {"default": DEFAULT_PERIOD}, "--unit": {"default": DEFAULT_UNIT, "help": "in any letter case"}
+    },
+    "instant": {
+        "--at": {"required": True, "type": datetime.fromisoformat, "help": "ISO time; UTC unless it has a zone"}
+    },
     "days": {"--days": {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "by default all"}},
     "pace": {
         "--every": {"help": "keep running, with a portion this often, such as '30 seconds'"},
         "--lateness": {"help": "bound the state by dropping rows later than this, such as '2 days'"},
         "--max-files": {"type": int, "help": "most input files per portion"},
     },
+    "buckets": {"--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "parts in which a load is stored"}},
+    "prepared": {"--prepared": {"action": "store_true", "help": "the input is the output of another command"}},
+    "models": {"--models": {"required": True, "help": "the output of train-task-models"}},
     "query": {"name": {"help": "a function of any package's queries module"}},
 }
 
@@ -129,6 +140,12 @@ class Run:
         lines = staging.replace(read_event_lines(self.spark, self.given.input))
         return lines, configs_from_logs(lines, getattr(self.given, "settings_prefix", None))
 
+    def bodies(self) -> DataFrame:
+        """Bulk requests, as recorded or as another command wrote them to its folder."""
+        if self.given.prepared:
+            return Table(self.spark, f"{self.given.input}/requests").read()
+        return self.table("bulk_requests")
+
     def metric_files(self) -> DataFrame:
         """CSV metric files, from their table or from a folder of them."""
         return read_metric_folder(self.spark, self.given.input) if self.given.raw else self.table("metric_files")

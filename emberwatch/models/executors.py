@@ -17,7 +17,7 @@ from emberwatch.monitoring.heap import HEAP_MAX, HEAP_USED
 from emberwatch.operators.events import STAGE_ATTEMPT, SUCCEEDED, finished_tasks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import running, running_sum, with_chunks
+from emberwatch.plans.scans import numbered
 from emberwatch.sinks.tables import Table
 
 FEATURES = ("failure_rate", "slowdown", "gc_share", "fetch_wait_share", "mean_heap_fill", "peak_heap_fill")
@@ -50,7 +50,9 @@ class NormalBehaviour:
         terms = ["0D"]
         for variance, axis in zip(variances, axes.T, strict=True):
             if variance > 1e-12:
-                along = " + ".join(f"({weight}D) * {offset}" for weight, offset in zip(axis, self.offsets(), strict=True))
+                along = " + ".join(
+                    f"({weight}D) * {offset}" for weight, offset in zip(axis, self.offsets(), strict=True)
+                )
                 terms.append(f"pow({along}, 2) / {variance}D")
         return " + ".join(terms)
 
@@ -118,9 +120,9 @@ def rank_executors(features: DataFrame, normal: NormalBehaviour) -> DataFrame:
         f"anomaly_score > sqrt({_ANOMALOUS}) AS anomalous",
         f"IF(anomaly_score > 0, array_max(array({deviations})).feature, NULL) AS main_feature",
     )
-    order = ["calmness", *PROCESS]
-    chunked = with_chunks(scored.selectExpr("*", "-anomaly_score AS calmness", "true AS fleet"), ["fleet"], order)
-    return running(chunked, ["fleet"], "chunk", order, anomaly_rank=running_sum("1")).drop("calmness", "fleet", "chunk")
+    fleet = scored.selectExpr("*", "'all' AS fleet", "-anomaly_score AS calmness")
+    placed = numbered(fleet, ["fleet"], ["calmness", *PROCESS], "place")
+    return placed.selectExpr(*scored.columns, "place + 1 AS anomaly_rank")
 
 
 def _moments(features: DataFrame) -> NormalBehaviour:

@@ -15,12 +15,15 @@ from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 from emberwatch.session import cut_lineage
 
+_UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+_HEXADECIMAL = r"0x\p{XDigit}+|(?=\d*[a-f])(?=[a-f]*\d)[0-9a-f]{8,}"
+
 # Forms of values and what stands in for them. Earlier forms take precedence.
 _MASKS = {
     "<url>": r"\b[A-Za-z][\w+.-]{0,30}://[^\s,;)]+",
     "<text>": r""""[^"\n]*"|(?<!\w)'[^'\n]*'""",
     "<path>": r"(?<![\w/])/[^\s,;:()]+",
-    "<id>": r"\b(?:\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|0x\p{XDigit}+|(?=\d*[a-f])(?=[a-f]*\d)[0-9a-f]{8,})\b",
+    "<id>": rf"\b(?:{_UUID}|{_HEXADECIMAL})\b",
     "<host>": r"(?<![\w.-])(?:[a-z0-9-]++\.(?=\w)){2,}+[a-z0-9-]++(?!\w)(?::\d+)?",
     "<n>": r"(?<!\w)-\d+(?:\.\d+)?|\d+(?:\.\d+)?",
 }
@@ -84,5 +87,7 @@ def _learn_templates(patterns: DataFrame, min_variants: int) -> DataFrame:
     slots = aggregate(anchored, context, "count(DISTINCT word) AS variants").where(f"variants >= {min_variants}")
     kept = f"struct(place, IF(variants IS NULL, word, '{_SLOT}') AS word)"
     return aggregate(
-        lookup(words, slots, context, "left"), ["pattern_id"], f"concat_ws(' ', sort_array(collect_list({kept})).word) AS template"
+        lookup(
+            words, slots, context, "left"
+        ), ["pattern_id"], f"concat_ws(' ', sort_array(collect_list({kept})).word) AS template"
     )

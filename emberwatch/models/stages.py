@@ -34,7 +34,9 @@ def stage_workload_clusters(lines: DataFrame, centres_path: str, clusters: int =
     Each cluster's centre and size replace the table at ``centres_path``.
     """
     stages = cut_lineage(stage_features(lines))
-    spreads = stages.selectExpr(*(f"IF(min({name}) < max({name}), stddev_pop({name}), NULL) AS {name}" for name in _FEATURES))
+    spreads = stages.selectExpr(
+        *(f"IF(min({name}) < max({name}), stddev_pop({name}), NULL) AS {name}" for name in _FEATURES)
+    )
     scaled = [f"coalesce({name} / {spread}D, 0)" for name, spread in spreads.first().asDict().items() if spread]
     if scaled:
         points = stages.selectExpr("*", f"array({', '.join(scaled)}) AS features")
@@ -43,6 +45,8 @@ def stage_workload_clusters(lines: DataFrame, centres_path: str, clusters: int =
         grouped = kmeans.fit(points).transform(points).drop("features")
     else:
         grouped = stages.selectExpr("*", "0 AS cluster_no")
-    centres = aggregate(grouped, ["cluster_no"], "count(*) AS stage_attempts", *(f"avg({name}) AS {name}" for name in _FEATURES))
+    centres = aggregate(
+        grouped, ["cluster_no"], "count(*) AS stage_attempts", *(f"avg({name}) AS {name}" for name in _FEATURES)
+    )
     Table(lines.sparkSession, centres_path).replace(centres)
     return grouped

@@ -16,7 +16,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from emberwatch.functions.times import DAY_MS
-from emberwatch.operators.events import NOT_RESUBMITTED, READ_FIELDS, SUCCEEDED, TASK_BYTES, distinct_events, finished_tasks
+from emberwatch.operators.events import (
+    NOT_RESUBMITTED,
+    READ_FIELDS,
+    SUCCEEDED,
+    TASK_BYTES,
+    distinct_events,
+    finished_tasks,
+)
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 from emberwatch.session import cut_lineage
@@ -36,7 +43,9 @@ _LONGEST_TASK_MS = 365 * DAY_MS
 def failure_examples(lines: DataFrame, configs: DataFrame) -> DataFrame:
     """Ended tasks with their ``launch_ms``, what was known then, and the label ``failed``."""
     fields = ("end_reason", "launch_ms", "failed", "host_name", "locality", "attempt_no", "speculative")
-    ends = distinct_events(lines, ["TaskEnd"], *fields, where=f"{NOT_RESUBMITTED} AND launch_ms > 0 AND failed IS NOT NULL")
+    ends = distinct_events(
+        lines, ["TaskEnd"], *fields, where=f"{NOT_RESUBMITTED} AND launch_ms > 0 AND failed IS NOT NULL"
+    )
     named = _with_application_name(ends, configs).selectExpr("*", "string(attempt_no) AS attempt")
     return named.selectExpr("log_id", "seq", "launch_ms", "failed", *_LAUNCH_FEATURES)
 
@@ -44,7 +53,9 @@ def failure_examples(lines: DataFrame, configs: DataFrame) -> DataFrame:
 def train_failure_model(examples: DataFrame, path: str) -> None:
     """Fit a logistic regression and save it at the new ``path``. Without both labels it is a constant."""
     counts = cut_lineage(aggregate(examples, [*_LAUNCH_FEATURES, "double(failed) AS label"], "count(*) AS weight"))
-    seen = counts.selectExpr("coalesce(sum(weight), 0) AS tasks", "coalesce(sum(weight * label), 0) AS failures").first()
+    seen = counts.selectExpr(
+        "coalesce(sum(weight), 0) AS tasks", "coalesce(sum(weight * label), 0) AS failures"
+    ).first()
     if seen.failures in (0, seen.tasks):
         # Laplace's rule of succession: one more example of each label, and no features.
         smoothed = f"VALUES (1D, {seen.failures + 1}D), (0D, {seen.tasks - seen.failures + 1}D) AS t (label, weight)"

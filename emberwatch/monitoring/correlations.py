@@ -55,7 +55,9 @@ def gauge_correlations(readings: DataFrame, min_samples: int = 10) -> DataFrame:
         "value",
         "int(sign(tile - partner)) AS side",
     )
-    parts = walk_groups(placed, ["application_id", "shard", "low_tile", "high_tile"], ["metric"], _pair_moments, _MOMENTS)
+    parts = walk_groups(
+        placed, ["application_id", "shard", "low_tile", "high_tile"], ["metric"], _pair_moments, _MOMENTS
+    )
 
     per_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     shifts = (f"mean_{side} - sum(n * mean_{side}) {per_pair} / sum(n) {per_pair} AS shift_{side}" for side in "ab")
@@ -80,7 +82,11 @@ def _pair_moments(rows: Iterator[tuple]) -> Iterator[tuple]:
     sample_places: dict[str, int] = {}
     metric_places: dict[tuple[str, int], int] = {}
     cells = [
-        (sample_places.setdefault(sample, len(sample_places)), metric_places.setdefault((metric, side), len(metric_places)), value)
+        (
+            sample_places.setdefault(sample, len(sample_places)),
+            metric_places.setdefault((metric, side), len(metric_places)),
+            value,
+        )
         for sample, metric, value, side in rows
     ]
     row_places, column_places, values = zip(*cells, strict=True)
@@ -91,7 +97,9 @@ def _pair_moments(rows: Iterator[tuple]) -> Iterator[tuple]:
     for first, metric in enumerate(metrics):
         samples = matrix[~np.isnan(matrix[:, first])]
         common = ~np.isnan(samples)
-        partners = np.flatnonzero((np.arange(len(sides)) > first) & (np.array(sides) == -sides[first]) & common.any(axis=0))
+        partners = np.flatnonzero(
+            (np.arange(len(sides)) > first) & (np.array(sides) == -sides[first]) & common.any(axis=0)
+        )
         common = common[:, partners]
         both = np.stack(np.broadcast_arrays(samples[:, [first]], samples[:, partners]))
         counts = common.sum(axis=0)

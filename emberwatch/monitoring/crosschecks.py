@@ -68,14 +68,22 @@ def stage_heap_profile(lines: DataFrame, configs: DataFrame, readings: DataFrame
         "sum(heap_sum) / sum(samples) AS mean_heap",
     )
     return merge_join(attempts, profiles, STAGE_ATTEMPT, "left").selectExpr(
-        *STAGE_ATTEMPT, "coalesce(samples, 0) AS readings", "coalesce(reporting, 0) AS executors", "peak_heap", "mean_heap"
+        *STAGE_ATTEMPT,
+        "coalesce(samples, 0) AS readings",
+        "coalesce(reporting, 0) AS executors",
+        "peak_heap",
+        "mean_heap",
     )
 
 
 def executor_reconciliation(lines: DataFrame, configs: DataFrame, readings: DataFrame) -> DataFrame:
     """Which executors appear in events, in metrics or in both, and whether their task counts agree."""
-    events = distinct_events(lines, ("ExecutorAdded", "TaskEnd"), "executor_id", "end_reason", where="executor_id IS NOT NULL")
-    per_log = aggregate(events, ["log_id", "executor_id"], f"count_if(event_class = 'TaskEnd' AND {NOT_RESUBMITTED}) AS ends")
+    events = distinct_events(
+        lines, ("ExecutorAdded", "TaskEnd"), "executor_id", "end_reason", where="executor_id IS NOT NULL"
+    )
+    per_log = aggregate(
+        events, ["log_id", "executor_id"], f"count_if(event_class = 'TaskEnd' AND {NOT_RESUBMITTED}) AS ends"
+    )
     logged = _with_application(per_log, configs).selectExpr(*PROCESS, "ends")
     reporting = readings.where(is_full_name()).selectExpr(*split_metric_names()).drop("metric")
     counted = numeric_gauges(readings, _COMPLETED_TASKS).selectExpr(*PROCESS, "ms", "value")

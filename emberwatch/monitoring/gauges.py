@@ -31,7 +31,9 @@ def numeric_gauges(readings: DataFrame, *metrics: str) -> DataFrame:
         # Unlike the exact test, the test of the name's ending is pushed into the Parquet scan.
         endings = " OR ".join(f"endswith(metric_name, {literal(metric)})" for metric in metrics)
         gauges = gauges.where(f"({endings}) AND {metric_of()} IN ({literals(metrics)})")
-    numbers = gauges.selectExpr("metric_name", "reading_id", "unix_millis(ts) AS ms", f"{number_in_text('value_json')} AS value")
+    numbers = gauges.selectExpr(
+        "metric_name", "reading_id", "unix_millis(ts) AS ms", f"{number_in_text('value_json')} AS value"
+    )
     latest = aggregate(numbers.where("value IS NOT NULL"), ["metric_name", "ms"], "max_by(value, reading_id) AS value")
     return shared(latest).selectExpr("*", *split_metric_names())
 

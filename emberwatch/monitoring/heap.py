@@ -22,12 +22,9 @@ _FLAT_SLOPE = 0.001
 
 def heap_pressure_episodes(readings: DataFrame, high_fill: float = 0.9) -> DataFrame:
     """The stretches of consecutive samples in which a process's heap was at least ``high_fill`` full."""
-    pairs = aggregate(
-        numeric_gauges(readings, HEAP_USED, HEAP_MAX),
-        [*PROCESS, "ms"],
-        f"max(value) FILTER (WHERE metric = '{HEAP_USED}') / max(value) FILTER (WHERE metric = '{HEAP_MAX}' AND value > 0)"
-        " AS fill",
-    )
+    used = f"max(value) FILTER (WHERE metric = '{HEAP_USED}')"
+    limit = f"max(value) FILTER (WHERE metric = '{HEAP_MAX}' AND value > 0)"
+    pairs = aggregate(numeric_gauges(readings, HEAP_USED, HEAP_MAX), [*PROCESS, "ms"], f"{used} / {limit} AS fill")
     samples = shared(pairs).where("fill IS NOT NULL")
     # The samples of an episode are those with the same number of calm samples before them.
     numbered = running(samples, PROCESS, hour_chunk("ms"), ["ms"], episode=running_sum(f"int(fill < {high_fill}D)"))
@@ -47,7 +44,9 @@ def application_heap_timeline(readings: DataFrame, step_ms: int = 10 * SECOND_MS
     offers = (
         numeric_gauges(readings, HEAP_USED)
         .where(f"{first_point} < ms + {FRESH_MS}")
-        .selectExpr(*PROCESS, "ms", "value", f"explode(sequence({first_point}, ms + {FRESH_MS - 1}, {step_ms})) AS grid_ms")
+        .selectExpr(
+            *PROCESS, "ms", "value", f"explode(sequence({first_point}, ms + {FRESH_MS - 1}, {step_ms})) AS grid_ms"
+        )
     )
     return aggregate(
         aggregate(offers, [*PROCESS, "grid_ms"], "max_by(value, ms) AS value"),

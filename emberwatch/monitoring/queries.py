@@ -17,7 +17,9 @@ def gauge_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's task durations over the trailing week, estimated from stored daily summaries."""
     lines = read_table(spark, data_dir, "event_lines")
-    return sketches.trailing_duration_quantiles(sketches.store_duration_summaries(lines, scratch_folder(spark, "durations")))
+    return sketches.trailing_duration_quantiles(
+        sketches.store_duration_summaries(lines, scratch_folder(spark, "durations"))
+    )
 
 
 def approx_fleet_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

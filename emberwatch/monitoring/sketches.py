@@ -33,7 +33,11 @@ RESERVOIR_SIZE = 1028
 def approx_fleet_quantiles(observations: DataFrame) -> DataFrame:
     """Hourly quantiles of each histogram and timer over all processes, within 0.1 % in rank."""
     updates = usable_updates(observations).where(HAS_STATISTICS).selectExpr(
-        f"{metric_of()} AS metric", "kind", f"timestamp_millis({floor_to('ms', HOUR_MS)}) AS hour_start", "update_id", "amount"
+        f"{metric_of()} AS metric",
+        "kind",
+        f"timestamp_millis({floor_to('ms', HOUR_MS)}) AS hour_start",
+        "update_id",
+        "amount",
     )
     sketches = aggregate(
         updates.distinct(),

@@ -116,7 +116,9 @@ def _summarise_chunks(rule: BatchRule, batches: Iterator[pd.DataFrame]) -> Itera
     """Per place at which a chunk's first own batch may open: the batches closed, and the one left open."""
     for chunks in batches:
         summaries = []
-        for log_id, chunk, arrival, ends in zip(chunks.log_id, chunks.chunk, chunks.arrival_ms, chunks.ends, strict=True):
+        for log_id, chunk, arrival, ends in zip(
+            chunks.log_id, chunks.chunk, chunks.arrival_ms, chunks.ends, strict=True
+        ):
             size = len(arrival)
             closer = np.append(_batch_ends(arrival, ends, rule), size)
             closed = (closer < size).astype(np.int64)
@@ -126,7 +128,9 @@ def _summarise_chunks(rule: BatchRule, batches: Iterator[pd.DataFrame]) -> Itera
             ways_in = rule.max_events + 1
             left_open = last_opener[:ways_in]
             head = np.where(ends, _PAST_EVERY_DEADLINE, arrival)[: rule.max_events]
-            summaries.append((log_id, chunk, head, closed[:ways_in], size - left_open, np.append(arrival, 0)[left_open]))
+            summaries.append(
+                (log_id, chunk, head, closed[:ways_in], size - left_open, np.append(arrival, 0)[left_open])
+            )
         yield pd.DataFrame(summaries, columns=["log_id", "chunk", "head", "closed", "held", "opened"])
 
 

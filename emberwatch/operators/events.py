@@ -140,7 +140,9 @@ def candidate_lines(lines: DataFrame, classes: Sequence[str]) -> DataFrame:
     """
 
     def opens_as(names: Iterable[str]) -> str:
-        return " OR ".join(f"""startswith(line_text, '{{"Event":"{_CLASS_PREFIX}{name}"')""" for name in names) or "false"
+        return " OR ".join(
+            f"""startswith(line_text, '{{"Event":"{_CLASS_PREFIX}{name}"')""" for name in names
+        ) or "false"
 
     others = [name for name in SCHEDULER_CLASSES if name not in classes]
     marks = [f'{name}"' for name in classes] + ["\\u00"]
@@ -195,6 +197,7 @@ def last_event(event_class: str, *columns: str) -> str:
 
 def _struct_type(shape: dict) -> str:
     members = (
-        f"{identifier(name)}: {_struct_type(inner) if isinstance(inner, dict) else inner}" for name, inner in shape.items()
+        f"{identifier(name)}: {_struct_type(inner) if isinstance(inner, dict) else inner}"
+        for name, inner in shape.items()
     )
     return f"STRUCT<{', '.join(members)}>"

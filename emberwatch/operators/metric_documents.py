@@ -18,6 +18,7 @@ from emberwatch.functions.names import (
 from emberwatch.functions.quoting import literal, literals
 from emberwatch.functions.units import convert_durations, convert_rates
 from emberwatch.operators.documents import LEGACY, METRIC_ENVELOPE, DocumentFormat, index_action, render_documents
+from emberwatch.plans.scans import numbered
 from emberwatch.sources.tables import HAS_RATES, KINDS, RATES, STATISTICS
 
 # What a payload calls each rate and statistic, in the order in which it lists them after "count".
@@ -108,12 +109,11 @@ def published_numbers(kind: str, form: DocumentFormat = LEGACY) -> dict[str, str
 
 def metric_payload(form: DocumentFormat = LEGACY) -> str:
     """A reading's payload as JSON text: a gauge's value verbatim, a bare count, or an object."""
-    objects = []
+    cases = ["WHEN 'gauge' THEN value_json", "WHEN 'counter' THEN string(total)"]
     for kind in _SUMMARY_KINDS:
         members = ", ".join(f"'{name}', {value}" for name, value in published_numbers(kind, form).items())
-        objects.append(f"WHEN '{kind}' THEN to_json(named_struct({members}), map('ignoreNullFields', 'false'))")
-    payload = f"CASE kind WHEN 'gauge' THEN value_json WHEN 'counter' THEN CAST(total AS STRING) {' '.join(objects)} END"
-    return f"coalesce({payload}, 'null')"
+        cases.append(f"WHEN '{kind}' THEN to_json(named_struct({members}), map('ignoreNullFields', 'false'))")
+    return f"coalesce(CASE kind {' '.join(cases)} END, 'null')"
 
 
 def with_metric_documents(labelled: DataFrame, form: DocumentFormat = LEGACY) -> DataFrame:
@@ -134,18 +134,17 @@ def metric_documents(
 
 
 def assemble_report(labelled: DataFrame) -> DataFrame:
-    """Add ``item_no``: a distinct reading's place in its report, from 0, by kind, name and id.
-
-    However busy an application or a series is, a report holds only the metrics that one process
-    has in memory, so it can be sorted in one task.
-    """
-    order = f"array_position(array({literals(KINDS)}), kind), metric_name, reading_id"
-    return labelled.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(REPORT)} ORDER BY {order}) - 1 AS item_no")
+    """Add ``item_no``: a distinct reading's place in its report, from 0, by kind, name and id."""
+    ranked = labelled.selectExpr("*", f"array_position(array({literals(KINDS)}), kind) AS _kind_no")
+    placed = numbered(ranked, REPORT, ["_kind_no", "metric_name", "reading_id"], "_place")
+    return placed.selectExpr("* EXCEPT (_kind_no, _place)", "int(_place) AS item_no")
 
 
 def metric_bulk_lines(documents: DataFrame, form: DocumentFormat = LEGACY) -> DataFrame:
     """Add ``action_line``. In the legacy format it files the document under its metric as type."""
-    return documents.selectExpr("*", f"{index_action(_type='metric_key') if form.legacy else index_action()} AS action_line")
+    return documents.selectExpr(
+        "*", f"{index_action(_type='metric_key') if form.legacy else index_action()} AS action_line"
+    )
 
 
 def payload_fields(readings: DataFrame, form: DocumentFormat = LEGACY) -> DataFrame:
@@ -161,8 +160,12 @@ def payload_fields(readings: DataFrame, form: DocumentFormat = LEGACY) -> DataFr
         readings.where(f"kind IN ({literals(_SUMMARY_KINDS)})")
         .selectExpr("reading_id", "metric_name", "kind", "ts", "total", *RATES, *STATISTICS)
         .distinct()
-        .selectExpr("reading_id", "metric_name", "ts", f"posexplode(CASE kind {' '.join(lists)} END) AS (field_no, field)")
-        .selectExpr("reading_id", "field_no", "metric_name", "ts", "field.name AS field_name", "field.value AS field_value")
+        .selectExpr(
+            "reading_id", "metric_name", "ts", f"posexplode(CASE kind {' '.join(lists)} END) AS (field_no, field)"
+        )
+        .selectExpr(
+            "reading_id", "field_no", "metric_name", "ts", "field.name AS field_name", "field.value AS field_value"
+        )
     )
 
 

@@ -129,7 +129,9 @@ def filter_metrics(spark: SparkSession, data_dir: str, include: tuple[str, ...]
     return metric_steps.filter_metrics(readings, MetricSelection(include=include)).distinct()
 
 
-def metric_documents(spark: SparkSession, data_dir: str, selection: MetricSelection = metric_steps.ALL_METRICS) -> DataFrame:
+def metric_documents(
+    spark: SparkSession, data_dir: str, selection: MetricSelection = metric_steps.ALL_METRICS
+) -> DataFrame:
     """Every reading as a labelled document."""
     documents = metric_steps.metric_documents(read_table(spark, data_dir, "snapshots"), selection)
     return documents.selectExpr("reading_id", *REPORT, "kind", "metric_key", "document")
@@ -181,7 +183,9 @@ def assemble_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's time as documents spell it."""
-    return _distinct_readings(spark, data_dir, "ts").selectExpr("*", f"{times.format_timestamps('ts')} AS timestamp_text")
+    return _distinct_readings(spark, data_dir, "ts").selectExpr(
+        "*", f"{times.format_timestamps('ts')} AS timestamp_text"
+    )
 
 
 def split_metric_names(spark: SparkSession, data_dir: str) -> DataFrame:

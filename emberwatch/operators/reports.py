@@ -226,10 +226,14 @@ def _levels(timed: DataFrame, schedule: DataFrame, period_ms: int, previous: Dat
         " AS rates",
     )
     both = "stack(2, counted_ms, added, set_to, NULL, rated_ms, NULL, NULL, rates) AS (report_ms, added, set_to, rates)"
-    changes = periods.selectExpr(*SERIES, "from_ms", both).where(f"report_ms >= from_ms AND (rates IS NULL OR {HAS_RATES})")
+    changes = periods.selectExpr(*SERIES, "from_ms", both).where(
+        f"report_ms >= from_ms AND (rates IS NULL OR {HAS_RATES})"
+    )
     if previous is not None:
         faded = ", ".join(f"faded_{name} AS {name}" for name in RATE_WINDOWS_MS)
-        changes = changes.union(previous.selectExpr(*SERIES, "NULL", "report_ms", "total", "struct(value_json)", f"struct({faded})"))
+        changes = changes.union(
+            previous.selectExpr(*SERIES, "NULL", "report_ms", "total", "struct(value_json)", f"struct({faded})")
+        )
     rates = {f"faded_{name}": decayed_sum(f"rates.{name}", "report_ms", ms) for name, ms in RATE_WINDOWS_MS.items()}
     return _carry_to_reports(schedule.selectExpr("*", f"{period_ms}L AS period_ms"), changes, **rates)
 

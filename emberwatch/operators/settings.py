@@ -78,7 +78,9 @@ def application_periods(configs: DataFrame) -> DataFrame:
     """
     unit_ms = f"{_UNIT_NANOS} div {UNIT_NANOS['milliseconds']}"
     lengths = configs.selectExpr(
-        "app_id", "log_id", rf"IF({_PERIOD} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({_PERIOD} AS BIGINT), 0) * ({unit_ms}) AS ms"
+        "app_id",
+        "log_id",
+        rf"IF({_PERIOD} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({_PERIOD} AS BIGINT), 0) * ({unit_ms}) AS ms",
     )
     usable = f"IF(ms BETWEEN {SECOND_MS} AND {DAY_MS}, ms, 0)"
     return aggregate(lengths, ["app_id AS application_id"], f"max_by({usable}, log_id) AS period_ms")

@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     found = lookup(rows, leaders.selectExpr(f"node AS {column}", "component AS _leader"), [column], "left")
-    return found.selectExpr(*(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return found.selectExpr(
+        *(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
+    )
 
 
 def _offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -163,18 +163,34 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Add ``chunk`` for an order that offers no natural bound. Rows must be unique in key and order.
 
     About one row in ``sizes.CHUNK_ROWS``, picked by its hash, begins a new chunk. That balances
-    chunks however the rows are distributed, and a retried task draws the same borders. Small keys
-    rarely get a border at all. Rows find their chunk by binary search.
+    chunks however the rows are distributed, and a retried task draws the same borders.
     """
-    position = f"struct({', '.join(order)})"
+    borders = _borders_of_large_keys(rows, keys, order)
+    return rows.selectExpr("*", "0 AS chunk") if borders.isEmpty() else _between_borders(rows, keys, order, borders)
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``: each row's place in its key, from 0. Here, keys may be null."""
+    borders = _borders_of_large_keys(rows, keys, order)
+    if borders.isEmpty():
+        place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+        return rows.selectExpr("*", f"{place} - 1L AS {name}")
+    chunked = _between_borders(rows, keys, order, borders).selectExpr("*", f"struct({', '.join(keys)}) AS _key")
+    return running(chunked, ["_key"], "chunk", order, **{name: running_sum("1", before=True)}).drop("_key", "chunk")
+
+
+def _borders_of_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The sorted ``_borders`` of each key that draws several. Only the drawn rows are shuffled."""
     lowest_hashes = -(2**63) + 2**64 // sizes.CHUNK_ROWS - 1
-    borders = aggregate(
-        rows.where(f"xxhash64({', '.join([*keys, *order])}) <= {lowest_hashes}"),
-        keys,
-        f"sort_array(collect_list({position})) AS _borders",
-    )
+    drawn = rows.where(f"xxhash64({', '.join([*keys, *order])}) <= {lowest_hashes}")
+    borders = aggregate(drawn, keys, f"sort_array(collect_list(struct({', '.join(order)}))) AS _borders")
+    return borders.where("size(_borders) > 2")
+
+
+def _between_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str], borders: DataFrame) -> DataFrame:
+    """Add ``chunk``, the number of borders that a row has passed, by binary search."""
     probe = "passed + shiftleft(1, bit)"
     search = f"""aggregate(
         sequence(CAST(log2(size(_borders)) AS INT) + 1, 0, -1), 0,
-        (passed, bit) -> IF(get(_borders, {probe} - 1) <= {position}, {probe}, passed))"""
+        (passed, bit) -> IF(get(_borders, {probe} - 1) <= struct({', '.join(order)}), {probe}, passed))"""
     return lookup(rows, borders, keys, "left").selectExpr(*rows.columns, f"IF(_borders IS NULL, 0, {search}) AS chunk")

@@ -31,7 +31,9 @@ def walk_groups(
     width = len(group)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        incoming = (
+            row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        )
         outgoing = (
             (*key, *result)
             for key, members in groupby(incoming, lambda row: row[:width])

@@ -37,9 +37,16 @@ def ship_current_format(
     events = event_documents(lines, configs, form=CURRENT).selectExpr(
         _EVENT_ORIGIN, "event_key AS payload_key", "event_ts AS ts", "application_id", "document"
     )
-    maxima = " ".join(f"WHEN '{kind}' THEN {published_numbers(kind, CURRENT)['max']}" for kind in ("histogram", "timer"))
+    maxima = " ".join(
+        f"WHEN '{kind}' THEN {published_numbers(kind, CURRENT)['max']}" for kind in ("histogram", "timer")
+    )
     metrics = metric_documents(readings, form=CURRENT).selectExpr(
-        _METRIC_ORIGIN, "metric_key AS payload_key", "ts", "application_id", "document", f"CASE kind {maxima} END AS payload_max"
+        _METRIC_ORIGIN,
+        "metric_key AS payload_key",
+        "ts",
+        "application_id",
+        "document",
+        f"CASE kind {maxima} END AS payload_max",
     )
     documents = events.unionByName(metrics, allowMissingColumns=True).selectExpr(
         "*",
@@ -47,7 +54,7 @@ def ship_current_format(
         f"{literal(target.bulk_url())} AS url",
         f"{index_action(_id='origin')} AS action_line",
     )
-    return write_bulk(*pack_requests(documents, ["doc_id"], request_size), sender)
+    return write_bulk(*pack_requests(documents, ["doc_id"], lines.count() + readings.count(), request_size), sender)
 
 
 def store_documents(lines: DataFrame, readings: DataFrame, path: str) -> DataFrame:
@@ -73,4 +80,6 @@ def store_documents(lines: DataFrame, readings: DataFrame, path: str) -> DataFra
 
 def store_inventory(store: DataFrame) -> DataFrame:
     """How many documents of each type the store holds per day, and their span of time."""
-    return aggregate(store, ["doc_day", "doc_type"], "count(*) AS documents", "min(ts) AS first_ts", "max(ts) AS last_ts")
+    return aggregate(
+        store, ["doc_day", "doc_type"], "count(*) AS documents", "min(ts) AS first_ts", "max(ts) AS last_ts"
+    )

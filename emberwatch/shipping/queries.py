@@ -71,7 +71,9 @@ def write_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """JVM and executor gauges and counters, thread pools excepted, with the time under ``@timestamp``."""
     selection = MetricSelection(
-        kinds=("gauge", "counter"), include=("jvm.", "executor."), exclude=("executor.threadpool.",), full_names_only=True
+        kinds=("gauge", "counter"), include=("jvm.", "executor."), exclude=(
+            "executor.threadpool.",
+        ), full_names_only=True
     )
     sender = FolderSender(spark, scratch_folder(spark, "export"))
     readings = read_table(spark, data_dir, "snapshots")

@@ -81,7 +81,9 @@ def _deliver(
     outcomes = sender.set_up(documents.select("index_url").dropna().distinct(), form).select("index_url", "outcome")
     ready = outcomes.where("outcome != 'failed'")
     entries = write_bulk(lookup(documents, ready, ["index_url"], "left_semi").drop("index_url"), layout, sender)
-    refused = documents.join(items_of(entries, stored=False).select(*layout.identity), list(layout.identity), "left_semi")
+    refused = documents.join(
+        items_of(entries, stored=False).select(*layout.identity), list(layout.identity), "left_semi"
+    )
     waiting = withheld.replace(lookup(documents, ready, ["index_url"], "left_anti").unionByName(refused))
 
     totals = aggregate(documents, ["index_url"], sources, "count(*) AS documents")

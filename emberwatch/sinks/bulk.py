@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from emberwatch.operators.documents import index_action
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import merge_join
 from emberwatch.sinks.index import is_worth_retrying
 from emberwatch.sinks.senders import Sender
 
 DEFAULT_REQUEST_SIZE = 1000
+_REQUESTS_PER_LANE = 5
 
 
 class DeliveryError(RuntimeError):
@@ -35,13 +37,15 @@ def bulk_requests(documents: DataFrame, layout: BulkLayout) -> DataFrame:
     """One row per request: ``request_id``, ``url``, ``request_body`` and ``items``.
 
     ``documents`` needs ``url``, ``action_line`` and ``document``. Its other columns are kept in
-    ``items``, in the body's order, so that the journal says what each request held.
+    ``items``, in the body's order, so that the journal says what each request held. A request is
+    named after its first document.
     """
     labels = ", ".join(name for name in documents.columns if name not in ("url", "action_line", "document"))
-    entry = rf"struct({', '.join(layout.order)}, struct({labels}) AS item, concat(action_line, '\n', document, '\n') AS pair)"
-    request_id = ", ".join(f"coalesce(CAST({name} AS STRING), '')" for name in layout.request)
-    return aggregate(documents, ["url", *layout.request], f"sort_array(collect_list({entry})) AS entries").selectExpr(
-        f"concat_ws('/', {request_id}) AS request_id",
+    pair = r"concat(action_line, '\n', document, '\n')"
+    entries = f"sort_array(collect_list(struct({', '.join(layout.order)}, struct({labels}) AS item, {pair} AS pair)))"
+    request_id = _fingerprint([f"entries[0].item.{name} AS {name}" for name in layout.identity])
+    return aggregate(documents, [*layout.request, "url"], f"{entries} AS entries").selectExpr(
+        f"{request_id} AS request_id",
         "url",
         "concat_ws('', entries.pair) AS request_body",
         "entries.item AS items",
@@ -56,24 +60,24 @@ def write_bulk(documents: DataFrame, layout: BulkLayout, sender: Sender, portion
     stored = sender.stored_items(portion)
     if stored is not None:
         documents = merge_join(documents, stored.select(*layout.identity), layout.identity, "left_anti")
+    if sender.may_repeat:
+        documents = _with_ids(documents, layout.identity)
     return sender.send(bulk_requests(documents, layout), portion)
 
 
 def pack_requests(
-    documents: DataFrame, identity: Sequence[str], request_size: int = DEFAULT_REQUEST_SIZE
+    documents: DataFrame, identity: Sequence[str], at_most: int, request_size: int = DEFAULT_REQUEST_SIZE
 ) -> tuple[DataFrame, BulkLayout]:
-    """Fill requests with documents that may travel with any others of their ``url``.
+    """Fill requests with up to ``at_most`` documents that may travel with any others of their ``url``.
 
-    They are dealt evenly into one lane per shuffle partition, and each lane is cut into requests.
+    They are dealt evenly into lanes of a few requests' worth, and each lane is cut into requests.
     """
     if request_size < 1:
         raise ValueError("a request must have room for a document")
-    lanes = documents.sparkSession.conf.get("spark.sql.shuffle.partitions")
     keys = ", ".join(identity)
-    # Adding the URL's hash makes lanes, and with them request ids, differ between URLs.
-    packed = documents.selectExpr("*", f"shiftrightunsigned(xxhash64(url), 2) + pmod(xxhash64({keys}), {lanes}) AS lane").selectExpr(
-        "*", f"(row_number() OVER (PARTITION BY lane ORDER BY {keys}) - 1) div {request_size} AS request_no"
-    )
+    lane = f"pmod(xxhash64({keys}), {at_most // (_REQUESTS_PER_LANE * request_size) + 1})"
+    place = f"row_number() OVER (PARTITION BY lane, url ORDER BY {keys}) - 1"
+    packed = documents.selectExpr("*", f"{lane} AS lane").selectExpr("*", f"({place}) div {request_size} AS request_no")
     return packed, BulkLayout(identity, ["lane", "request_no"], identity)
 
 
@@ -85,3 +89,14 @@ def require_delivered(entries: DataFrame) -> None:
     unsettled = entries.where(f"failed OR exists(item_statuses, status -> {is_worth_retrying('status')})").count()
     if unsettled:
         raise DeliveryError(f"{unsettled} bulk requests were not fully delivered; see the sender's journal")
+
+
+def _with_ids(documents: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Give actions without an id one made from the document's identity, so that a repeat overwrites itself."""
+    action = index_action(_type="_given._type", _id=f"coalesce(_given._id, {_fingerprint(identity)})")
+    parsed = documents.selectExpr("*", "from_json(action_line, 'index MAP<STRING, STRING>').index AS _given")
+    return parsed.selectExpr("* EXCEPT (action_line, _given)", f"{action} AS action_line")
+
+
+def _fingerprint(columns: Sequence[str]) -> str:
+    return f"sha2(to_json(struct({', '.join(columns)}), map('timeZone', 'UTC')), 224)"

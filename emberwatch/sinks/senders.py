@@ -34,6 +34,9 @@ class Sender(ABC):
     portion 0, so a retry has to look at no more than its own earlier attempts.
     """
 
+    # A task that is lost after posting leaves no journal entry, and its retry posts again.
+    may_repeat = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.setups = Table(spark, f"{folder}/setups")
@@ -59,7 +62,8 @@ class Sender(ABC):
             "head_status",
             f"IF(head_status != 200, {literal(mappings)}, NULL) AS put_body",
             "put_status",
-            "CASE WHEN head_status = 200 THEN 'exists' WHEN put_status = 200 THEN 'created' ELSE 'failed' END AS outcome",
+            "CASE WHEN head_status = 200 THEN 'exists' WHEN put_status = 200 THEN 'created' ELSE 'failed' END"
+            " AS outcome",
             "current_timestamp() AS called_ts",
         )
         return self.setups.append(calls)
@@ -73,7 +77,10 @@ class Sender(ABC):
     def send(self, requests: DataFrame, portion: int = 0) -> DataFrame:
         """Send requests and return their journal entries. Any status but 200 marks one as ``failed``."""
         entries = self.post(requests).selectExpr(
-            "*", "http_status IS DISTINCT FROM 200 AS failed", "current_timestamp() AS sent_ts", f"{portion}L AS portion"
+            "*",
+            "http_status IS DISTINCT FROM 200 AS failed",
+            "current_timestamp() AS sent_ts",
+            f"{portion}L AS portion",
         )
         return self.journal.append(entries)
 
@@ -92,6 +99,9 @@ class FolderSender(Sender):
     in which an unlisted index does not answer. Without it, an index is created on first use.
     """
 
+    # Writing the journal is the delivery, and that happens completely or not at all.
+    may_repeat = False
+
     def __init__(self, spark: SparkSession, folder: str, answers: DataFrame | None = None):
         super().__init__(spark, folder)
         self.answers = answers

@@ -22,6 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberwatch.plans.joins import lookup
+from emberwatch.sources.tables import SOURCE_FILE
+
+# Into how many parts a table without a natural layout is hashed.
+DEFAULT_BUCKETS = 8
+
+_FOLDER_OF_ROW = f"regexp_extract({SOURCE_FILE}, '.*/data/(write=.*)/', 1)"
 
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": str(8 * 2**20),
@@ -65,44 +71,48 @@ class Table:
         current = self._current()
         if not current["number"]:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = [name for name in current["folders"] if partitions is None or _partition_of(name) in partitions]
-        return self._load(folders, StructType.fromJson(current["schema"]))
+        return self._load(self._folders(partitions), StructType.fromJson(current["schema"]))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, and return what was added as it is stored."""
-        if self.has_batch(batch_id):
-            return self._load([], rows.schema)
-        written = self._write(rows)
-        self._publish(rows.schema, written, (), batch_id)
+        written = []
+        if not self.has_batch(batch_id):
+            written = self._write(rows)
+            self._publish(rows.schema, written, (), batch_id)
         return self._load(written, rows.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as they are stored."""
-        self._publish(rows.schema, self._write(rows), self.partitions())
+        self._publish(rows.schema, self._write(rows), self._folders())
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions in which ``rows`` fall, and those named as ``emptied``."""
         written = self._write(rows)
-        self._publish(rows.schema, written, {*map(_partition_of, written), *emptied})
+        self._publish(rows.schema, written, self._folders({*map(_partition_of, written), *emptied}))
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of all stored rows with the same ``keys``.
+        """Add ``rows`` in place of all stored rows with the same ``keys``. A key must stay in its partition.
 
-        A key must stay in its partition. Only partitions that get new rows are read or rewritten.
+        Only the keys of the touched partitions are read, and only folders that lose rows are rewritten.
         """
-        written = self._write(rows)
-        touched = set(map(_partition_of, written)) & set(self.partitions())
-        if touched:
+        written, outdated = self._write(rows), []
+        if candidates := self._folders(set(map(_partition_of, written))):
             incoming = self._load(written, rows.schema).select(*keys).distinct()
-            written += self._write(lookup(self.read(touched), incoming, keys, "left_anti"))
-        self._publish(rows.schema, written, touched)
+            stored = self._load(candidates, rows.schema).selectExpr(*keys, f"{_FOLDER_OF_ROW} AS folder")
+            losing = lookup(stored, incoming, keys, "left_semi").select("folder").distinct()
+            if outdated := [row.folder for row in losing.collect()]:
+                written += self._write(lookup(self._load(outdated, rows.schema), incoming, keys, "left_anti"))
+        self._publish(rows.schema, written, outdated)
 
     def unused_folders(self) -> list[str]:
         """Writes that the current table no longer needs. Ask only while no job is writing."""
         used = {name.partition("/")[0] for name in self._current()["folders"]}
         return [f"{self.path}/data/{name}" for name in self._list("data") if name not in used]
 
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [name for name in self._current()["folders"] if partitions is None or _partition_of(name) in partitions]
+
     def _write(self, rows: DataFrame) -> list[str]:
         folders = [f"write={uuid.uuid4().hex}"]
         if self.partition_by and not self.bulky:
@@ -141,7 +151,7 @@ class Table:
             "number": current["number"] + 1,
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
             "schema": schema.jsonValue(),
-            "folders": [name for name in current["folders"] if _partition_of(name) not in replaced] + added,
+            "folders": sorted(set(current["folders"]).difference(replaced).union(added)),
         }
         draft = self._hadoop_path(f"{self.path}/versions/{uuid.uuid4().hex}.draft")
         final = self._hadoop_path(f"{self.path}/versions/{version['number']:012}.json")
@@ -167,7 +177,9 @@ class LiveTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), max_layers: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[
+            str
+        ], partition_by: Sequence[str] = (), max_layers: int = 16
     ):
         self.path = str(path)
         self.keys = tuple(keys)

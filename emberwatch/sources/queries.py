@@ -16,4 +16,6 @@ def read_metric_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_metric_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in per-metric CSV files, loaded into a table beside the rejected lines."""
-    return metric_files.load_metric_files(read_table(spark, data_dir, "metric_files"), scratch_folder(spark, "readings"))
+    return metric_files.load_metric_files(
+        read_table(spark, data_dir, "metric_files"), scratch_folder(spark, "readings")
+    )

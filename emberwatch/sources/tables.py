@@ -19,6 +19,9 @@ HAS_STATISTICS = "kind IN ('histogram', 'timer')"
 HAS_RATES = "kind IN ('meter', 'timer')"
 SERIES = ("metric_name", "kind")
 
+# The path of the file that a row was read from. Spark reports it as a URL, in which a plus is itself.
+SOURCE_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 SCHEMAS = {
     # One line of an application's event log. Rows equal in log_id and seq are copies.
     "event_lines": "log_id STRING, seq BIGINT, file_no INT, ingest_ts TIMESTAMP, line_text STRING",

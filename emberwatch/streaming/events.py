@@ -34,7 +34,10 @@ def event_log_folder_stream(
     def load(portion: DataFrame, batch_id: int) -> None:
         lines = number_lines(portion, ["log_id", "file_no"], ["own_ms"], keep_text=False)
         events = lines.where(f"event_class IN ({literals(SCHEDULER_CLASSES)})")
-        table.append(events.selectExpr("log_id", "file_no", "line_no", "event_class", "timestamp_millis(own_ms) AS event_ts"), batch_id)
+        table.append(
+            events.selectExpr("log_id", "file_no", "line_no", "event_class", "timestamp_millis(own_ms) AS event_ts"),
+            batch_id,
+        )
 
     return stream_writer(scan_event_files(file_stream(spark, max_files), root), output, pace).foreachBatch(load).start()
 
@@ -60,7 +63,9 @@ def application_status_stream(lines: DataFrame, output: str, pace: Pace = CATCH_
             "bigint(failed) AS failed_tasks",
             "ingest_ts AS last_seen_ts",
         ).unionByName(
-            changed.selectExpr("log_id", "IF(is_job, change, 0) AS running_jobs", "IF(is_job, 0, change) AS live_executors"),
+            changed.selectExpr(
+                "log_id", "IF(is_job, change, 0) AS running_jobs", "IF(is_job, 0, change) AS live_executors"
+            ),
             allowMissingColumns=True,
         )
         if statuses.exists():
@@ -99,7 +104,9 @@ def task_pairing_stream(lines: DataFrame, output: str, within: str = "1 hour", p
     """
 
     def events(event_class: str, *fields: str, where: str = "true") -> DataFrame:
-        parsed = parse_events(lines, [event_class], "ingest_ts", "task_id", *fields, where=f"task_id IS NOT NULL AND {where}")
+        parsed = parse_events(
+            lines, [event_class], "ingest_ts", "task_id", *fields, where=f"task_id IS NOT NULL AND {where}"
+        )
         return without_copies(parsed, _EVENT, "ingest_ts", pace)
 
     starts = events("TaskStart", "host_name", "launch_ms").alias("s")
@@ -142,7 +149,11 @@ def host_failure_alerts_stream(
         .agg(F.count("*").alias("task_ends"), F.count_if("failed").alias("failed_tasks"))
     )
     alerts = counts.where(f"failed_tasks >= {min_failures}").selectExpr(
-        "host_name", "window.start AS window_start", "task_ends", "failed_tasks", "failed_tasks / task_ends AS failure_rate"
+        "host_name",
+        "window.start AS window_start",
+        "task_ends",
+        "failed_tasks",
+        "failed_tasks / task_ends AS failure_rate",
     )
     return for_each_portion(alerts, _alert_table(lines.sparkSession, output).upsert, output, pace, "update")
 
@@ -152,7 +163,9 @@ def host_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
     return _alert_table(spark, output).read()
 
 
-def activity_sessions_stream(lines: DataFrame, output: str, gap_ms: int = MINUTE_MS, pace: Pace = CATCH_UP) -> StreamingQuery:
+def activity_sessions_stream(
+    lines: DataFrame, output: str, gap_ms: int = MINUTE_MS, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep each log's spells of task activity; read them with ``activity_sessions``.
 
     New events are merged with the stored sessions of their log, so a late event that bridges two
@@ -206,7 +219,9 @@ def _changed_members(events: DataFrame, members: LiveTable) -> DataFrame:
         "false AS was_alive",
     ).where("member_id IS NOT NULL")
     if members.exists():
-        sightings = sightings.unionByName(members.read(matching=sightings).selectExpr("*", "begun AND NOT ended AS was_alive"))
+        sightings = sightings.unionByName(
+            members.read(matching=sightings).selectExpr("*", "begun AND NOT ended AS was_alive")
+        )
     return aggregate(
         sightings,
         _MEMBER,

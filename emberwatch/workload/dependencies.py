@@ -36,16 +36,24 @@ def stage_critical_paths(lines: DataFrame) -> DataFrame:
     settled = []
     while True:
         chunked = pending.selectExpr("*", f"{sequence_chunk('stage_id')} AS chunk")
-        walked = cut_lineage(walk_groups(chunked, ["log_id", "chunk"], ["stage_id", "parent_id"], _extend_paths, results))
+        walked = cut_lineage(
+            walk_groups(chunked, ["log_id", "chunk"], ["stage_id", "parent_id"], _extend_paths, results)
+        )
         settled.append(walked.where("settled"))
         waiting = walked.where("NOT settled")
         if waiting.isEmpty():
             break
         news = settled[-1].selectExpr("log_id", "stage_id AS parent_id", "path_ms AS new_ms", "depth AS new_depth")
         pending = lookup(waiting, news, _PARENT, "left").selectExpr(
-            *_STAGE, "stage_ms", "parent_id", "coalesce(path_ms, new_ms) AS path_ms", "coalesce(depth, new_depth) AS depth"
+            *_STAGE,
+            "stage_ms",
+            "parent_id",
+            "coalesce(path_ms, new_ms) AS path_ms",
+            "coalesce(depth, new_depth) AS depth",
         )
-    return reduce(DataFrame.union, settled).selectExpr(*_STAGE, "stage_ms", "path_ms", "parent_id AS critical_parent", "depth")
+    return reduce(DataFrame.union, settled).selectExpr(
+        *_STAGE, "stage_ms", "path_ms", "parent_id AS critical_parent", "depth"
+    )
 
 
 def stage_failure_reach(lines: DataFrame) -> DataFrame:
@@ -72,7 +80,9 @@ def stage_failure_reach(lines: DataFrame) -> DataFrame:
             "failed_stage_id",
             "hops",
         )
-        steps = arrivals.unionByName(lookup(links, arrivals.select(*group).distinct(), group[:2]), allowMissingColumns=True)
+        steps = arrivals.unionByName(
+            lookup(links, arrivals.select(*group).distinct(), group[:2]), allowMissingColumns=True
+        )
         results = "failed_stage_id BIGINT, stage_id BIGINT, hops INT, leaves BOOLEAN"
         found.append(cut_lineage(walk_groups(steps, group, ["from_id", "child_id"], _spread_failures, results)))
         leaving = found[-1].where("leaves")
@@ -102,7 +112,11 @@ def _stage_graph(lines: DataFrame) -> DataFrame:
         "bool_or(failure_reason IS NULL) AS succeeded",
     )
     return merge_join(merge_join(stages, outcomes, _STAGE, "left"), links, _STAGE, "left").selectExpr(
-        *_STAGE, "parent_id", "coalesce(ran_ms, 0) AS stage_ms", "failed IS TRUE AS has_failed", "succeeded IS TRUE AS completed"
+        *_STAGE,
+        "parent_id",
+        "coalesce(ran_ms, 0) AS stage_ms",
+        "failed IS TRUE AS has_failed",
+        "succeeded IS TRUE AS completed",
     )
 
 

@@ -93,9 +93,13 @@ def executor_loss_impact(lines: DataFrame) -> DataFrame:
     stages = aggregate(
         interrupted, [*_EXECUTOR_KEY, "stage_id"], "count(*) AS tasks", "sum(removed_ms - launch_ms) AS lost_ms"
     )
-    losses = aggregate(stages, _EXECUTOR_KEY, "sum(tasks) AS tasks", "sum(lost_ms) AS lost", "count(stage_id) AS stages")
+    losses = aggregate(
+        stages, _EXECUTOR_KEY, "sum(tasks) AS tasks", "sum(lost_ms) AS lost", "count(stage_id) AS stages"
+    )
     job_stages = events.selectExpr("log_id", "job_id", "explode(stage_ids) AS stage_id").dropna().distinct()
-    jobs = aggregate(lookup(stages, job_stages, ["log_id", "stage_id"]), _EXECUTOR_KEY, "count(DISTINCT job_id) AS jobs")
+    jobs = aggregate(
+        lookup(stages, job_stages, ["log_id", "stage_id"]), _EXECUTOR_KEY, "count(DISTINCT job_id) AS jobs"
+    )
     return merge_join(merge_join(removals, losses, _EXECUTOR_KEY, "left"), jobs, _EXECUTOR_KEY, "left").selectExpr(
         *_EXECUTOR_KEY,
         "timestamp_millis(removed_ms) AS removed_ts",

@@ -28,10 +28,8 @@ def host_health(lines: DataFrame) -> DataFrame:
     )
     stages = aggregate(tasks.where(SUCCEEDED), STAGE_ATTEMPT, "count(*) AS all_successes", "sum(duration_ms) AS all_ms")
     all_days = f"OVER (PARTITION BY {', '.join(on_host)})"
-    compared = lookup(shares, stages, STAGE_ATTEMPT, "left").selectExpr(
-        "*",
-        f"nullif(try_divide(all_ms - sum(success_ms) {all_days}, all_successes - sum(successes) {all_days}), 0) AS peer_ms",
-    )
+    elsewhere = f"try_divide(all_ms - sum(success_ms) {all_days}, all_successes - sum(successes) {all_days})"
+    compared = lookup(shares, stages, STAGE_ATTEMPT, "left").selectExpr("*", f"nullif({elsewhere}, 0) AS peer_ms")
     compared_tasks = "sum(IF(peer_ms IS NULL, 0, successes))"
     return aggregate(
         compared,
@@ -78,14 +76,19 @@ def cluster_task_concurrency(lines: DataFrame) -> DataFrame:
     """
     tasks = finished_tasks(lines, where="launch_ms < finish_ms").selectExpr("log_id", "launch_ms", "finish_ms")
     # Cutting at days first keeps the list of pieces short even for an absurdly long task.
-    pieces = split_at(split_at(tasks, "launch_ms", "finish_ms", DAY_MS), "launch_ms", "finish_ms", MINUTE_MS).selectExpr(
+    days = split_at(tasks, "launch_ms", "finish_ms", DAY_MS)
+    pieces = split_at(days, "launch_ms", "finish_ms", MINUTE_MS).selectExpr(
         "*", f"timestamp_millis({floor_to('launch_ms', MINUTE_MS)}) AS minute_start"
     )
     changes = aggregate(
-        boundaries(pieces, ["minute_start"], "launch_ms", "finish_ms"), ["minute_start", "at_ms"], "sum(change) AS change"
+        boundaries(
+            pieces, ["minute_start"], "launch_ms", "finish_ms"
+        ), ["minute_start", "at_ms"], "sum(change) AS change"
     )
     levels = changes.selectExpr("minute_start", "sum(change) OVER (PARTITION BY minute_start ORDER BY at_ms) AS level")
     usage = aggregate(
-        pieces, ["minute_start"], f"sum(finish_ms - launch_ms) / {MINUTE_MS} AS mean_tasks", "count(DISTINCT log_id) AS logs"
+        pieces, [
+            "minute_start"
+        ], f"sum(finish_ms - launch_ms) / {MINUTE_MS} AS mean_tasks", "count(DISTINCT log_id) AS logs"
     )
     return merge_join(aggregate(levels, ["minute_start"], "max(level) AS peak_tasks"), usage, ["minute_start"])

@@ -10,7 +10,7 @@ from emberwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
 from emberwatch.operators.events import EVENT_MS, SCHEDULER_CLASSES, classify_lines, distinct_events
 from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import max_before, running, running_sum, sequence_chunk, with_chunks
+from emberwatch.plans.scans import max_before, numbered, running, sequence_chunk
 from emberwatch.session import cut_lineage
 
 _GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
@@ -56,14 +56,16 @@ def event_volume_rollup(lines: DataFrame) -> DataFrame:
     events = distinct_events(lines, SCHEDULER_CLASSES, "own_ms", "ingest_ts").selectExpr(
         "log_id", "event_class", "coalesce(nullif(own_ms, 0), unix_millis(ingest_ts)) AS ms"
     )
-    minutes = aggregate(events, ["log_id", "event_class", f"{floor_to('ms', MINUTE_MS)} AS minute_ms"], "count(*) AS events")
+    minutes = aggregate(
+        events, ["log_id", "event_class", f"{floor_to('ms', MINUTE_MS)} AS minute_ms"], "count(*) AS events"
+    )
     cells = ", ".join(
-        f"struct('{grain}' AS grain, timestamp_millis({floor_to('minute_ms', width)}) AS period_start, {name} AS event_class)"
+        f"struct('{grain}', timestamp_millis({floor_to('minute_ms', width)}), {name} AS class)"
         for grain, width in _GRAINS.items()
         for name in ("event_class", "'all'")
     )
     return aggregate(
-        minutes.selectExpr("log_id", "events", f"inline(array({cells}))"),
+        minutes.selectExpr("log_id", "events", f"inline(array({cells})) AS (grain, period_start, event_class)"),
         ["grain", "period_start", "event_class"],
         "sum(events) AS events",
         "count(DISTINCT log_id) AS logs",
@@ -93,8 +95,6 @@ def application_timeline(lines: DataFrame, configs: DataFrame, readings: DataFra
     entries = cut_lineage(happenings.unionByName(reports, allowMissingColumns=True)).selectExpr(
         "*", "log_id IS NULL AS is_report", "coalesce(log_id, executor_id) AS source"
     )
-    application, order = ["application_id"], ["entry_ts", "is_report", "source", "seq"]
-    chunked = with_chunks(entries, application, order)
-    return running(chunked, application, "chunk", order, entry_no=running_sum("1", before=True)).selectExpr(
+    return numbered(entries, ["application_id"], ["entry_ts", "is_report", "source", "seq"], "entry_no").selectExpr(
         "application_id", "entry_no", "entry_ts", "entry_kind", "executor_id", "log_id", "seq", "readings"
     )

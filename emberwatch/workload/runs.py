@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from emberwatch.operators.events import APPLICATION, JOB, classify_lines, distinct_events, first_event, last_event, parse_events
+from emberwatch.operators.events import (
+    APPLICATION,
+    JOB,
+    classify_lines,
+    distinct_events,
+    first_event,
+    last_event,
+    parse_events,
+)
 from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.scans import look_back, with_chunks
@@ -33,7 +41,9 @@ def application_runs(lines: DataFrame, configs: DataFrame) -> DataFrame:
             "coalesce(failed, job_result = 'JobFailed') AS failed",
         )
     )
-    subjects = aggregate(events, ["log_id", "event_class", "subject"], "count(*) AS events", "count_if(failed) AS failures")
+    subjects = aggregate(
+        events, ["log_id", "event_class", "subject"], "count(*) AS events", "count_if(failed) AS failures"
+    )
     counts = aggregate(
         subjects,
         ["log_id"],

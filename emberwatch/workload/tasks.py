@@ -43,12 +43,13 @@ def task_time_breakdown(lines: DataFrame) -> DataFrame:
         *(f"coalesce({phase}, 0) AS {phase}" for phase in phases),
         "IF(fetch_ms BETWEEN 1 AND finish_ms, finish_ms - fetch_ms, 0) AS getting_result_ms",
     )
+    unexplained = "duration_ms - deserialize_ms - run_ms - serialize_ms - getting_result_ms"
     return aggregate(
         tasks,
         ["log_id", "locality"],
         "count(*) AS tasks",
         *(f"sum({name}) AS {name}" for name in ("duration_ms", *phases, "getting_result_ms")),
-        "sum(greatest(duration_ms - deserialize_ms - run_ms - serialize_ms - getting_result_ms, 0)) AS scheduler_delay_ms",
+        f"sum(greatest({unexplained}, 0)) AS scheduler_delay_ms",
     )
 
 

@@ -124,7 +124,9 @@ def _event_members(random: Random, event_class: str, now: int) -> dict:
         times = ("Executor Deserialize Time", "Executor Run Time", "Result Serialization Time", "JVM GC Time")
         members["Task Metrics"] = {
             **{name: amount() for name in (*times, "Disk Bytes Spilled")},
-            "Shuffle Read Metrics": {name: amount() for name in ("Fetch Wait Time", "Remote Bytes Read", "Local Bytes Read")},
+            "Shuffle Read Metrics": {
+                name: amount() for name in ("Fetch Wait Time", "Remote Bytes Read", "Local Bytes Read")
+            },
             "Shuffle Write Metrics": {"Shuffle Bytes Written": amount()},
             "Input Metrics": {"Bytes Read": amount()},
             "Output Metrics": {"Bytes Written": amount()},
@@ -167,8 +169,14 @@ def _configs() -> list[dict]:
         ("a3", "a3", "c", "+5", None),
         ("run0", "a4", None, "999", "milliseconds"),
         ("run1", "a5", "", "25", "hours"),
-        *((f"c{n}", f"c{n}", "a", period, None) for n, period in enumerate(("0", "5\n", " 5", "", "٣", "9" * 30, "2147483648"))),
-        *((f"u{n}", f"u{n}", "a", "002147483647", unit) for n, unit in enumerate(("DAYS", "nanoseconds", "secs", " days", ""))),
+        *(
+            (f"c{n}", f"c{n}", "a", period, None)
+            for n, period in enumerate(("0", "5\n", " 5", "", "٣", "9" * 30, "2147483648"))
+        ),
+        *(
+            (f"u{n}", f"u{n}", "a", "002147483647", unit)
+            for n, unit in enumerate(("DAYS", "nanoseconds", "secs", " days", ""))
+        ),
     ]
     return [
         {
@@ -200,29 +208,43 @@ def _readings(random: Random) -> list[dict]:
         ('jvm.lätency "x"', "timer", ()),
     ]
     rows = []
-    for prefix, reports in (("a1.1.", 70), ("a1.2.", 30), ("a1.10.", 20), ("a1.driver.", 20), ("a2.1.", 20), ("..", 3), ("", 5)):
+    for prefix, reports in (
+        ("a1.1.", 70), ("a1.2.", 30), ("a1.10.", 20), ("a1.driver.", 20), ("a2.1.", 20), ("..", 3), ("", 5)
+    ):
         at = -120_000
         for _ in range(reports):
             at += random.choice((0, 1, 10_000, 10_000, 10_000, 10_000, 15_000, 25_000, 60_000, 700_000))
             for metric, kind, values in metrics:
-                numbers = {name: random.choice((None, float("nan"), 0.0, *[2e6, 1234.5] * 4)) for name in (*STATISTICS, *RATES)}
-                labels = {"host_name": random.choice(("h1", "h1", None)), "application_name": random.choice(("näme", None))}
-                content = {"value_json": random.choice(values)} if values else {"total": random.choice((None, 0, 5, 9)), **numbers}
+                numbers = {
+                    name: random.choice((None, float("nan"), 0.0, *[2e6, 1234.5] * 4)) for name in (*STATISTICS, *RATES)
+                }
+                labels = {
+                    "host_name": random.choice(("h1", "h1", None)), "application_name": random.choice(("näme", None))
+                }
+                content = {"value_json": random.choice(values)} if values else {
+                    "total": random.choice((None, 0, 5, 9)), **numbers
+                }
                 rows.append(reading(0, prefix + metric, kind, at, **labels, **content))
     ids = random.sample(range(-50, 10**6), len(rows))
-    return [{**row, "reading_id": reading_id} for row, reading_id in zip(rows, ids, strict=True) if random.random() < 0.95]
+    return [
+        {**row, "reading_id": reading_id} for row, reading_id in zip(rows, ids, strict=True) if random.random() < 0.95
+    ]
 
 
 def _updates(random: Random) -> list[dict]:
     series = [("g", "gauge"), ("c", "counter"), ("c", "meter"), ("h.size", "histogram"), ("t", "timer"), ("t", "timer")]
     rows = []
-    for prefix, count in (("a1.1.", 260), ("a1.driver.", 30), ("a2.1.", 40), ("a3.1.", 9), ("a4.1.", 9), ("none.1.", 20), ("", 9)):
+    for prefix, count in (
+        ("a1.1.", 260), ("a1.driver.", 30), ("a2.1.", 40), ("a3.1.", 9), ("a4.1.", 9), ("none.1.", 20), ("", 9)
+    ):
         at = -300_000
         for number in range(count):
             at += random.choice((0, 0, 1, 999, 4_000, 5_000, 10_000)) + {120: 400_000, 200: 7_500_000}.get(number, 0)
             metric, kind = random.choice(series)
             amount = random.choice((None, -3 if kind != "meter" else 3, 0, 1, 7, 7, 300, random.randrange(10**9)))
-            rows.append(update(0, prefix + metric, kind, at, amount, value_json=random.choice((None, "1", '"up"', "null"))))
+            rows.append(
+                update(0, prefix + metric, kind, at, amount, value_json=random.choice((None, "1", '"up"', "null")))
+            )
     ids = random.sample(range(10**6), len(rows))
     return [{**row, "update_id": update_id} for row, update_id in zip(rows, ids, strict=True)]
 
@@ -254,7 +276,19 @@ def _stored_documents(random: Random) -> list[dict]:
         {"inner": "2025-12-30T00:00:07.000+0000"},
     )
     payloads = (
-        *(1, 2.0, 1e-7, "2024-03-05", "", "Up ", True, None, [], {}, [[1, "x"], {"deep": [{"timestamp": 5}]}, 2.5, "x"]),
+        *(
+            1,
+            2.0,
+            1e-7,
+            "2024-03-05",
+            "",
+            "Up ",
+            True,
+            None,
+            [],
+            {},
+            [[1, "x"], {"deep": [{"timestamp": 5}]}, 2.5, "x"],
+        ),
         {"count": 3, "min": 1e-6, "max": 2, "mean": "NaN", "median": 0.5, "999th percentile": -1.5, "extra": 4},
         {"median": None, "count": "3"},
         {"count": 3, "mean rate": 1.5, "max": 0.25},
@@ -263,7 +297,9 @@ def _stored_documents(random: Random) -> list[dict]:
     texts = [None, None, "", "[1]", '{"timestamp":"2024"', '{"m":1} x', '{"m.deep":1,"no":"time"}']
     for time in times:
         for payload in random.sample(payloads, 3):
-            envelope = {"timestamp": time, "applicationId": random.choice(("a1", 5)), "executorId": f"e{random.randrange(14)}"}
+            envelope = {
+                "timestamp": time, "applicationId": random.choice(("a1", 5)), "executorId": f"e{random.randrange(14)}"
+            }
             texts.append(random.choice((compact, json.dumps))({**envelope, "m": payload}))
     texts += [compact({"note": "stageComleted", "stageComleted": {"stageComleted": 1}}), *random.choices(texts, k=20)]
     new_year = 1_735_689_600_000
@@ -286,7 +322,8 @@ def _requests() -> list[dict]:
         "cut",
         '{"index":{}}\n',
         pair * 3,
-        pair + '{"index":{"_type":"ä"}}\n{"applicationId":5}\n\n\n{"index":{"_type":3}}\n{"applicationId":"a\n{"index":{}}\n{"ap',
+        pair + '{"index":{"_type":"ä"}}\n{"applicationId":5}\n\n\n'
+        '{"index":{"_type":3}}\n{"applicationId":"a\n{"index":{}}\n{"ap',
     )
     items = [{"index": {"status": status, "error": {"type": "made_up"}}} for status in (429, 201, 400, None, 503)]
     answers = (

@@ -49,7 +49,9 @@ def event(event_class: str, members: dict | None = None) -> str:
     return compact({"Event": f"SparkListener{event_class}", **(members or {})})
 
 
-def task_event(event_class: str, info: dict, reason: dict | None = None, stage: int = 0, metrics: dict | None = None) -> str:
+def task_event(
+    event_class: str, info: dict, reason: dict | None = None, stage: int = 0, metrics: dict | None = None
+) -> str:
     members = {"Stage ID": stage, "Stage Attempt ID": 0, "Task Info": info}
     if event_class == "TaskEnd":
         members |= {"Task End Reason": reason or {"Reason": "Success"}, "Task Metrics": metrics}

@@ -37,9 +37,13 @@ class FakeIndex:
             refused = json.loads((folder / "refused").read_text())
             documents = body.split("\n")[1::2]
             stored = [document for document in documents if refused is None or refused not in document]
-            (folder / f"{method}-{uuid.uuid4().hex}").write_text(json.dumps({"url": url, "body": body, "stored": stored}))
+            (folder / f"{method}-{uuid.uuid4().hex}").write_text(
+                json.dumps({"url": url, "body": body, "stored": stored})
+            )
             if method == "HEAD" and not any(folder.glob("PUT-*")):
                 return 404, ""
-            return 200, json.dumps({"items": [{"index": {"status": 201 if text in stored else 429}} for text in documents]})
+            return 200, json.dumps(
+                {"items": [{"index": {"status": 201 if text in stored else 429}} for text in documents]}
+            )
 
         return HttpSender(spark, str(output), transport, RetryPolicy(attempts=2, pause_seconds=0), connections=2)

@@ -24,7 +24,9 @@ def stored(spark, *texts):
 
 def recorded(spark, body, *statuses):
     response = compact({"items": [{"index": {"status": status, "error": {"type": "made_up"}}} for status in statuses]})
-    request = {"request_id": 7, "sent_ts": 0, "url": "http://a:9200/spark//_bulk", "request_body": body, "http_status": 200}
+    request = {
+        "request_id": 7, "sent_ts": 0, "url": "http://a:9200/spark//_bulk", "request_body": body, "http_status": 200
+    }
     return table(spark, "bulk_requests", [{**request, "response_json": response}] * 2)
 
 
@@ -57,8 +59,12 @@ def test_migration_edits_only_the_key_and_the_statistics_and_reruns_alike(spark,
 
 def test_shipped_readings_are_restored_from_their_documents(spark, sample_dir):
     readings = read_table(spark, sample_dir, "snapshots").where("kind = 'timer'").distinct()
-    documents = metric_documents(readings).selectExpr("reading_id AS doc_id", "metric_key AS doc_type", "document AS doc_json")
-    expected = readings.selectExpr("reading_id AS doc_id", "ts", "total", *(f"nanvl({name}, NULL) AS {name}" for name in (*RATES, *STATISTICS)))
+    documents = metric_documents(readings).selectExpr(
+        "reading_id AS doc_id", "metric_key AS doc_type", "document AS doc_json"
+    )
+    expected = readings.selectExpr(
+        "reading_id AS doc_id", "ts", "total", *(f"nanvl({name}, NULL) AS {name}" for name in (*RATES, *STATISTICS))
+    )
     assert_same_rows(restore_metric_readings(documents).select(*expected.columns), expected)
 
 
@@ -74,19 +80,27 @@ def test_the_repaired_copy_changes_only_wrong_years(spark, tmp_path):
 def test_removed_doubles_point_to_the_kept_document(spark, tmp_path):
     remove_resent_documents(stored(spark, "{}", "{ }", "{}", None, None, "{}"), tmp_path)
     assert rows_of(Table(spark, tmp_path / "removed").read()) == [(2, 0), (5, 0)]
-    assert rows_of(Table(spark, tmp_path / "kept").read(), "doc_id", "doc_json") == [(0, "{}"), (1, "{ }"), (3, None), (4, None)]
+    assert rows_of(
+        Table(spark, tmp_path / "kept").read(), "doc_id", "doc_json"
+    ) == [(0, "{}"), (1, "{ }"), (3, None), (4, None)]
 
 
 def test_fields_are_found_at_any_depth_and_in_odd_text(spark):
-    documents = stored(spark, '{"a":' * 200 + "[[2.0]]" + "}" * 200, '{"n":NaN}', '{"s":"\\ud800x","big":' + "9" * 40 + "}")
-    assert rows_of(infer_field_types(documents), "field_path", "field_type") == [(".".join("a" * 200), "double"), ("big", "long"), ("s", "string")]
+    documents = stored(
+        spark, '{"a":' * 200 + "[[2.0]]" + "}" * 200, '{"n":NaN}', '{"s":"\\ud800x","big":' + "9" * 40 + "}"
+    )
+    assert rows_of(infer_field_types(documents), "field_path", "field_type") == [
+        (".".join("a" * 200), "double"), ("big", "long"), ("s", "string")
+    ]
     assert rows_of(exact_term_facets(documents), "term") == [("?x",)]
 
 
 def test_unpacking_sets_aside_what_is_no_whole_pair(spark, tmp_path):
     assert store_unpacked(recorded(spark, "a\nd\nlonely\ncut"), tmp_path).count() == 1
     unpaired = Table(spark, tmp_path / "unpaired_lines").read()
-    assert rows_of(unpaired, "request_id", "line_no", "reason", "line_text") == [(7, 2, "leftover", "lonely"), (7, 3, "cut_off", "cut")]
+    assert rows_of(
+        unpaired, "request_id", "line_no", "reason", "line_text"
+    ) == [(7, 2, "leftover", "lonely"), (7, 3, "cut_off", "cut")]
 
 
 def test_a_second_replay_adds_nothing(spark, tmp_path):

@@ -37,7 +37,12 @@ def test_an_executor_removal_has_an_empty_host(spark):
 
 
 def test_id_and_name_each_follow_the_last_start_that_gave_them(spark):
-    texts = [event("JobEnd"), event("ApplicationStart", {"App ID": "new"}), event("ApplicationStart", {"App Name": "b"}), event("JobEnd")]
+    texts = [
+        event("JobEnd"),
+        event("ApplicationStart", {"App ID": "new"}),
+        event("ApplicationStart", {"App Name": "b"}),
+        event("JobEnd"),
+    ]
     lines = [*(line(seq, text) for seq, text in enumerate(texts)), line(9, event("JobEnd"), log="unlisted")]
     assert rows_of(documents_of(spark, lines), "seq", "application_id", "application_name", "host_name") == [
         (0, "app-1", "job-1", "edge"),
@@ -55,7 +60,9 @@ def test_a_stage_without_a_time_takes_its_arrival_and_each_format_has_its_key(sp
 
 
 def test_a_class_spelt_with_escapes_and_a_field_of_another_type_still_make_an_event(spark):
-    lines = table(spark, "event_lines", [line(0, '{"Job ID":"x","Event":"SparkListenerJob\\u0045nd","Completion Time":5}')])
+    lines = table(
+        spark, "event_lines", [line(0, '{"Job ID":"x","Event":"SparkListenerJob\\u0045nd","Completion Time":5}')]
+    )
     assert rows_of(parse_events(lines, ["JobEnd"], "job_id", "own_ms")) == [("log", 0, "JobEnd", None, 5)]
     with pytest.raises(ValueError, match="no_such_field"):
         classify_lines(lines, ["no_such_field"])
@@ -70,8 +77,11 @@ def test_settings_are_read_from_logged_properties(spark):
 
 
 def test_a_gauge_is_filed_under_its_metric(spark):
-    gauge = reading(1, "app-1.2.jvm.heap.used", at=10_000, host_name="host-2", application_name="job-1", value_json="1024")
-    assert rows_of(metric_bulk_lines(metric_documents(table(spark, "snapshots", [gauge]))), "action_line", "document") == [
+    gauge = reading(
+        1, "app-1.2.jvm.heap.used", at=10_000, host_name="host-2", application_name="job-1", value_json="1024"
+    )
+    pairs = metric_bulk_lines(metric_documents(table(spark, "snapshots", [gauge])))
+    assert rows_of(pairs, "action_line", "document") == [
         (
             '{"index":{"_type":"jvm_heap_used"}}',
             '{"timestamp":"2025-03-07T00:00:10.000+0000","hostName":"host-2","applicationName":"job-1",'
@@ -90,8 +100,12 @@ def test_a_gauge_is_filed_under_its_metric(spark):
 )
 def test_the_format_decides_units_and_the_timestamp_field(spark, form, histogram_max, timer_max, rate):
     numbers = {"total": 3, "max_value": 2e6, "m1_rate": 0.5, "p50": float("nan")}
-    readings = table(spark, "snapshots", [reading(1, "a.1.h", "histogram", **numbers), reading(2, "when", "timer", **numbers)])
-    histogram, timer = (json.loads(text) for _, text in rows_of(metric_documents(readings, form=form), "reading_id", "document"))
+    readings = table(
+        spark, "snapshots", [reading(1, "a.1.h", "histogram", **numbers), reading(2, "when", "timer", **numbers)]
+    )
+    histogram, timer = (
+        json.loads(text) for _, text in rows_of(metric_documents(readings, form=form), "reading_id", "document")
+    )
     payload = timer["metric_when" if form.timestamp_field == "when" else "when"]
     assert next(iter(timer)) == form.timestamp_field
     assert (histogram["h"]["max"], payload["max"], payload["1-minute rate"]) == (histogram_max, timer_max, rate)

@@ -42,12 +42,15 @@ def test_timestamps_use_utc_and_the_calendar_year(spark):
 
 
 def test_optional_parts_of_a_timestamp_take_their_lowest_value(spark):
-    cases = {"1970": 0, "1970-01-02": 86_400_000, "1970-01-01T01+01": 0, "1970-01-01T00:00:00.0019Z": 1, "1970-02-30": None}
+    cases = {
+        "1970": 0, "1970-01-02": 86_400_000, "1970-01-01T01+01": 0, "1970-01-01T00:00:00.0019Z": 1, "1970-02-30": None
+    }
     assert evaluate(spark, f"unix_millis({times.parse_optional_time('text')})", cases) == list(cases.values())
 
 
 def test_metric_names_split_and_flatten(spark):
-    parts = f"array({names.application_of('text')}, {names.executor_of('text')}, {names.flatten_metric_names(names.metric_of('text'))})"
+    key = names.flatten_metric_names(names.metric_of("text"))
+    parts = f"array({names.application_of('text')}, {names.executor_of('text')}, {key})"
     cases = {
         "app-1.2.jvm.heap.used": ["app-1", "2", "jvm_heap_used"],
         "jvm.threads": [None, None, "jvm_threads"],
@@ -63,19 +66,35 @@ def test_units_convert_in_any_letter_case(spark):
     assert units.period_in_ms("+2", "MINUTES") == 120_000
 
 
-@pytest.mark.parametrize(("period", "unit"), [(0, "days"), ("2.5", "days"), ("1 ", "days"), (2**31, "days"), (1, "secs"), (5, "nanoseconds")])
+@pytest.mark.parametrize(
+    ("period", "unit"), [(0, "days"), ("2.5", "days"), ("1 ", "days"), (2**31, "days"), (1, "secs"), (5, "nanoseconds")]
+)
 def test_bad_periods_are_refused(period, unit):
     with pytest.raises(ValueError):
         units.period_in_ms(period, unit)
 
 
 def test_only_json_numbers_are_numeric(spark):
-    assert evaluate(spark, number_in_text("text"), ["-1", "2.5E-1", '"7"', '"NaN"', "true", "[1]", None]) == [-1, 0.25, *[None] * 5]
+    assert evaluate(
+        spark, number_in_text("text"), ["-1", "2.5E-1", '"7"', '"NaN"', "true", "[1]", None]
+    ) == [-1, 0.25, *[None] * 5]
 
 
 def test_only_one_complete_object_is_read(spark):
     # Corrupt text, made up for the test.
-    refused = ['{"a":1', '{"a":1}}', '{"a":1},{"a":1}', '{"a":1}]}', "{'a':1}", '{"a":NaN}', '{"a":1,}', '[{"a":1}]', "1", "", None]
+    refused = [
+        '{"a":1',
+        '{"a":1}}',
+        '{"a":1},{"a":1}',
+        '{"a":1}]}',
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":1,}',
+        '[{"a":1}]',
+        "1",
+        "",
+        None,
+    ]
     rows = spark.createDataFrame([(text,) for text in [' {"a":1} ', '{"a":"x","b":2}', *refused]], "text STRING")
     found = [row.found for row in with_json_object(rows, "text", "STRUCT<a: INT, b: INT>", "found").collect()]
     assert found == [(1, None), (None, 2), *[None] * len(refused)]
@@ -106,4 +125,6 @@ def test_editing_members_changes_only_what_is_asked(found, indent):
     text = json.dumps(found, indent=indent)
     assert edit_members(text, lambda name, value: (name, value)) == text
     edited = edit_members(text, lambda name, value: ("renamed", "1") if name == "a" else (name, value))
-    assert edited == json.dumps(dict(("renamed", 1) if name == "a" else (name, value) for name, value in found.items()), indent=indent)
+    assert edited == json.dumps(
+        dict(("renamed", 1) if name == "a" else (name, value) for name, value in found.items()), indent=indent
+    )

@@ -20,16 +20,26 @@ def items(*statuses):
 
 def test_only_documents_worth_retrying_are_sent_again():
     transport = Mock(side_effect=[(503, ""), items(201, 429, 400), items(201)])
-    assert post_body("url", BODY + "a4\ncut", transport, THREE_TRIES) == Outcome(200, 3, [201, 201, 400], [None, None, "made_up"])
+    assert post_body("url", BODY + "a4\ncut", transport, THREE_TRIES) == Outcome(
+        200, 3, [201, 201, 400], [None, None, "made_up"]
+    )
     assert [call.args[2] for call in transport.call_args_list] == [BODY, BODY, "a2\nd2\n"]
 
 
 @pytest.mark.parametrize(
     ("answer", "attempts", "status"),
-    [((None, "timeout"), 3, None), ((200, "<html>"), 3, None), ((200, '{"items":[5]}'), 3, None), ((500, ""), 3, 500), ((400, ""), 1, 400)],
+    [
+        ((None, "timeout"), 3, None),
+        ((200, "<html>"), 3, None),
+        ((200, '{"items":[5]}'), 3, None),
+        ((500, ""), 3, 500),
+        ((400, ""), 1, 400),
+    ],
 )
 def test_retries_are_bounded_and_nothing_counts_as_stored_without_its_item(answer, attempts, status):
-    assert post_body("url", BODY, Mock(return_value=answer), THREE_TRIES) == Outcome(answer[0], attempts, [status] * 3, [None] * 3)
+    assert post_body(
+        "url", BODY, Mock(return_value=answer), THREE_TRIES
+    ) == Outcome(answer[0], attempts, [status] * 3, [None] * 3)
 
 
 def test_the_transport_speaks_http(monkeypatch):

@@ -21,7 +21,9 @@ def lines_of(spark, texts):
 
 
 def ended(duration=100, reason=None, stage=0, metrics=None, **info):
-    return task_event("TaskEnd", {"Launch Time": START, "Finish Time": START + duration, **info}, reason, stage, metrics)
+    return task_event(
+        "TaskEnd", {"Launch Time": START, "Finish Time": START + duration, **info}, reason, stage, metrics
+    )
 
 
 def test_failures_are_predicted_for_held_out_tasks(spark, tmp_path):
@@ -51,12 +53,18 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, tmp_path):
         size, host = int(2 ** random.uniform(18, 31)), random.choice(("fast", "slow"))
         duration = (50 + size / 1e5) * (3 if host == "slow" else 1) * random.lognormvariate(0, 0.1)
         ends.append(ended(int(duration), metrics={"Input Metrics": {"Bytes Read": size}}, Host=host))
-    ends += [ended(), ended(metrics={"Input Metrics": {"Bytes Read": -5}}), ended(metrics={"Input Metrics": {"Bytes Read": 2**62}})]
+    ends += [
+        ended(),
+        ended(metrics={"Input Metrics": {"Bytes Read": -5}}),
+        ended(metrics={"Input Metrics": {"Bytes Read": 2**62}}),
+    ]
     examples = tasks.duration_examples(lines_of(spark, ends), table(spark, "app_configs"))
     assert tasks.train_duration_model(examples.where("seq < 1000"), path)
     scored = tasks.score_durations(examples.where("seq >= 1000"), path).toPandas()
     assert len(scored) == 503 and scored.expected_ms.between(1, 1e11).all()
-    error, baseline = (np.abs(np.log(guess / scored.duration_ms)).mean() for guess in (scored.expected_ms, scored.duration_ms.median()))
+    error, baseline = (
+        np.abs(np.log(guess / scored.duration_ms)).mean() for guess in (scored.expected_ms, scored.duration_ms.median())
+    )
     assert error < 0.2 * baseline
 
     assert not tasks.train_duration_model(examples.limit(0), str(tmp_path / "none"))
@@ -67,7 +75,9 @@ def test_planted_workload_types_are_found(spark, tmp_path):
     random = Random(3)
     types = [(10, 0), (10, 10**9), (10**5, 10**4)]
     metrics = [
-        {"Executor Run Time": int(run * random.uniform(1, 1.3)), "Input Metrics": {"Bytes Read": read}} for run, read in types * 30
+        {
+            "Executor Run Time": int(run * random.uniform(1, 1.3)), "Input Metrics": {"Bytes Read": read}
+        } for run, read in types * 30
     ]
     lines = lines_of(spark, [ended(stage=stage, metrics=measured) for stage, measured in enumerate(metrics)])
     assert len(set(rows_of(stage_workload_clusters(lines, tmp_path, clusters=3), "cluster_no", "input_feature"))) == 3
@@ -77,22 +87,28 @@ def test_planted_workload_types_are_found(spark, tmp_path):
 
 @pytest.mark.parametrize(("run_times", "clusters"), [((), 0), ((5, 5), 1), ((-5, 9), 2)])
 def test_too_few_stages_make_fewer_clusters(spark, tmp_path, run_times, clusters):
-    lines = lines_of(spark, [ended(stage=stage, metrics={"Executor Run Time": ms}) for stage, ms in enumerate(run_times)])
+    lines = lines_of(
+        spark, [ended(stage=stage, metrics={"Executor Run Time": ms}) for stage, ms in enumerate(run_times)]
+    )
     assert len(set(rows_of(stage_workload_clusters(lines, tmp_path), "cluster_no"))) == clusters
 
 
 def test_one_fault_has_one_template_whatever_its_values(spark):
     def failure(description, trace=None):
-        reason = {"Reason": "ExceptionFailure", "Class Name": "x.Fault", "Description": description, "Full Stack Trace": trace}
+        reason = {
+            "Reason": "ExceptionFailure", "Class Name": "x.Fault", "Description": description, "Full Stack Trace": trace
+        }
         return ended(reason=reason, Failed=True)
 
     ends = [ended(), ended(reason={}, Failed=True), failure("Disk is full"), failure("Disk is gone")]
     for number, word in enumerate(("ferry", "kiln", "loom")):
         ends.append(failure(f"No answer from {word}-{number}.grid.example:80{number} for /data/{word}/part-{number}"))
         ends.append(failure(f'Lease 0x{number}f of {word} ran out\n\tafter {number}.5 s in "{word} {number}"'))
-        trace = f"x.Fault: row {number}\n\tat a.Top.run(T.scala:1)\nCaused by: y.Root: z\n\tat {word}.Deep.read(D.scala:{number})"
+        trace = f"x.Fault: row {number}\n\tat a.Top.run(T.scala:1)\n"
+        trace += f"Caused by: y.Root: z\n\tat {word}.Deep.read(D.scala:{number})"
         ends.append(failure(None, trace))
-    assert rows_of(failure_message_templates(lines_of(spark, ends)), "template", "root_class", "origin", "failures") == [
+    faults = failure_message_templates(lines_of(spark, ends))
+    assert rows_of(faults, "template", "root_class", "origin", "failures") == [
         ("", "", "", 1),
         ("Disk is full", "x.Fault", "", 1),
         ("Disk is gone", "x.Fault", "", 1),
@@ -112,10 +128,14 @@ def test_planted_faults_lead_the_ranking_of_executors(spark, tmp_path, tiny_chun
         if executor != "silent":
             for metric, value in (("used", used), ("max", 1000)):
                 readings.append(reading(len(readings), f"log.{executor}.jvm.heap.{metric}", value_json=str(value)))
-    features = executors.executor_features(lines_of(spark, ends), table(spark, "app_configs"), table(spark, "snapshots", readings))
+    features = executors.executor_features(
+        lines_of(spark, ends), table(spark, "app_configs"), table(spark, "snapshots", readings)
+    )
     features = Table(spark, tmp_path / "features").replace(features)
     executors.fit_normal_behaviour(features).save(spark, tmp_path / "model")
-    ranked = executors.rank_executors(features, executors.NormalBehaviour.load(spark, tmp_path / "model")).sort("anomaly_rank").collect()
+    ranked = executors.rank_executors(
+        features, executors.NormalBehaviour.load(spark, tmp_path / "model")
+    ).sort("anomaly_rank").collect()
     assert [row.anomaly_rank for row in ranked] == list(range(1, 85))
     assert [row.anomalous for row in ranked] == [True] * 3 + [False] * 81
     causes = {row.executor_id: row.main_feature for row in ranked[:3]}
@@ -124,6 +144,11 @@ def test_planted_faults_lead_the_ranking_of_executors(spark, tmp_path, tiny_chun
 
 def test_templates_and_ranks_cover_awkward_tables_completely(spark, awkward_dir):
     from_sql = complete("SELECT count(*) AS failures FROM task_events WHERE failed")
-    assert_same_rows(queries.failure_message_templates(spark, awkward_dir).selectExpr("sum(failures) AS failures"), run_sql(awkward_dir, from_sql))
+    assert_same_rows(
+        queries.failure_message_templates(spark, awkward_dir).selectExpr("sum(failures) AS failures"),
+        run_sql(awkward_dir, from_sql),
+    )
     ranked = rows_of(queries.executor_anomaly_model(spark, awkward_dir), "anomaly_rank", "anomaly_score")
-    assert [score for _, score in ranked] == sorted((score for _, score in ranked if math.isfinite(score)), reverse=True) != []
+    assert [score for _, score in ranked] == sorted(
+        (score for _, score in ranked if math.isfinite(score)), reverse=True
+    ) != []

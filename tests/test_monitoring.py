@@ -28,10 +28,14 @@ def assert_ranks_close(values, estimates, quantiles, error):
 
 def test_fleet_quantiles_stay_within_their_rank_error(spark):
     random = Random(1)
-    groups = {"many": [int(random.lognormvariate(15, 2)) for _ in range(150_000)], "huge": [2**62 + 1, 2**62 + 3], "one": [-4]}
+    groups = {
+        "many": [int(random.lognormvariate(15, 2)) for _ in range(150_000)], "huge": [2**62 + 1, 2**62 + 3], "one": [-4]
+    }
     named = [(metric, amount) for metric, amounts in groups.items() for amount in amounts]
     updates = [update(n, f"a.{n % 9}.{metric}", "timer", n, amount) for n, (metric, amount) in enumerate(named)]
-    ignored = [update(-1, "short", "timer", 0, 1), update(-2, "a.1.one", "timer", 0), update(-3, "a.1.one", "meter", 0, 1)]
+    ignored = [
+        update(-1, "short", "timer", 0, 1), update(-2, "a.1.one", "timer", 0), update(-3, "a.1.one", "meter", 0, 1)
+    ]
     found = sketches.approx_fleet_quantiles(table(spark, "observations", updates + updates[-9:] + ignored)).collect()
     assert {row.metric: row.samples for row in found} == {metric: len(amounts) for metric, amounts in groups.items()}
     for row in found:
@@ -40,11 +44,19 @@ def test_fleet_quantiles_stay_within_their_rank_error(spark):
 
 def test_weekly_task_quantiles_come_from_daily_summaries_of_bounded_size(spark, tmp_path):
     random = Random(2)
-    days = {day: [random.randrange(1000 * (day + 1)) for _ in range(size)] for day, size in ((0, 20_000), (3, 5), (6, 900), (7, 40))}
+    days = {
+        day: [random.randrange(1000 * (day + 1)) for _ in range(size)]
+        for day, size in ((0, 20_000), (3, 5), (6, 900), (7, 40))
+    }
     for stored_days in ((0, 3), (3, 6, 7)):
         times = [(START + day * DAY, ms) for day in stored_days for ms in days[day]]
-        ends = [task_event("TaskEnd", {"Host": "h", "Launch Time": finish - ms, "Finish Time": finish}) for finish, ms in times]
-        sketches.store_duration_summaries(table(spark, "event_lines", [line(*pair) for pair in enumerate([*ends, None])]), tmp_path)
+        ends = [
+            task_event("TaskEnd", {"Host": "h", "Launch Time": finish - ms, "Finish Time": finish})
+            for finish, ms in times
+        ]
+        sketches.store_duration_summaries(
+            table(spark, "event_lines", [line(*pair) for pair in enumerate([*ends, None])]), tmp_path
+        )
     summaries = Table(spark, tmp_path).read()
     assert max(rows_of(summaries, "length(sketch)")) < (32_000,)
     found = rows_of(sketches.trailing_duration_quantiles(summaries))
@@ -57,7 +69,11 @@ def test_weekly_task_quantiles_come_from_daily_summaries_of_bounded_size(spark,
 def test_cardinalities_are_close_and_a_name_counts_once_over_the_days(spark):
     first_day = [reading(n, f"a{n % 50}.{n % 1000}.m{n}") for n in range(30_000)]
     second_day = [reading(-n, f"a{n % 50}.{n % 1000}.m{n}", at=DAY) for n in range(20_000, 40_000)]
-    found = rows_of(sketches.approx_series_cardinality(table(spark, "snapshots", [*first_day, *second_day, reading(-1, "short", at=2 * DAY)])))
+    found = rows_of(
+        sketches.approx_series_cardinality(
+            table(spark, "snapshots", [*first_day, *second_day, reading(-1, "short", at=2 * DAY)])
+        )
+    )
     expected = [(30_000, 1000, 50, 30_000), (20_000, 1000, 50, 40_000)]
     assert [row[1:] for row in found] == [pytest.approx(counts, rel=0.03) for counts in expected]
 
@@ -75,7 +91,9 @@ def test_the_reservoir_is_bounded_recent_and_independent_of_row_order(spark):
 
 def test_the_reservoir_draws_in_proportion_to_the_weights(spark):
     # 73.24 seconds make an update three times as heavy.
-    updates = [update(2 * n + newer, f"a.1.s{n}", "timer", 73_240 * newer, newer) for n in range(4000) for newer in (0, 1)]
+    updates = [
+        update(2 * n + newer, f"a.1.s{n}", "timer", 73_240 * newer, newer) for n in range(4000) for newer in (0, 1)
+    ]
     sample = sketches.decaying_reservoir_sample(table(spark, "observations", updates), size=1)
     assert rows_of(sample, "avg(amounts[0])") == [(pytest.approx(0.75, abs=0.025),)]
 

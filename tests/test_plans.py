@@ -30,7 +30,9 @@ def session_with(spark, settings):
 
 def test_running_folds_equal_plain_windows(spark, tiny_chunks):
     random = Random(1)
-    data = [(random.choice("aab"), n, random.choice((None, None, -2, 5, 9))) for n in random.sample(range(-60, 300), 150)]
+    data = [
+        (random.choice("aab"), n, random.choice((None, None, -2, 5, 9))) for n in random.sample(range(-60, 300), 150)
+    ]
     rows = spark.createDataFrame(data, "k STRING, n BIGINT, v BIGINT")
     folded = scans.running(
         rows,
@@ -54,7 +56,9 @@ def test_running_folds_equal_plain_windows(spark, tiny_chunks):
         "min(n) OVER (PARTITION BY k)",
     )
     looked = scans.look_back(rows, ["k"], scans.sequence_chunk("n"), ["n"], 5, earlier="collect_list(n)")
-    assert rows_of(looked) == rows_of(rows, "*", "collect_list(n) OVER (PARTITION BY k ORDER BY n ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)")
+    assert rows_of(looked) == rows_of(
+        rows, "*", "collect_list(n) OVER (PARTITION BY k ORDER BY n ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"
+    )
 
 
 def test_a_decayed_sum_stays_exact_over_weeks(spark):
@@ -62,7 +66,9 @@ def test_a_decayed_sum_stays_exact_over_weeks(spark):
     rows = spark.createDataFrame([("k", ms) for ms in times], "k STRING, ms BIGINT")
     folded = scans.running(rows, ["k"], scans.hour_chunk("ms"), ["ms"], faded=scans.decayed_sum("1e15", "ms", 900_000))
     for now, faded in rows_of(folded, "ms", "faded"):
-        assert faded == pytest.approx(sum(1e15 * math.exp((ms - now) / 900_000) for ms in times if ms <= now), rel=1e-12)
+        assert faded == pytest.approx(
+            sum(1e15 * math.exp((ms - now) / 900_000) for ms in times if ms <= now), rel=1e-12
+        )
 
 
 def test_hashed_borders_split_a_key_whose_rows_share_one_instant(spark, monkeypatch):
@@ -75,9 +81,15 @@ def test_hashed_borders_split_a_key_whose_rows_share_one_instant(spark, monkeypa
 
 def test_quantiles_take_the_value_at_their_rank(spark):
     random = Random(3)
-    groups = {"four": [1, 2, 3, 4], "one": [7], "wide": [-(2**63), 2**63 - 1, *(random.randrange(-999, 10**9) for _ in range(98))]}
+    groups = {
+        "four": [1, 2, 3, 4],
+        "one": [7],
+        "wide": [-(2**63), 2**63 - 1, *(random.randrange(-999, 10**9) for _ in range(98))],
+    }
     groups["tied"] = [5] * 70 + groups["wide"][:30]
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "k STRING, v BIGINT")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "k STRING, v BIGINT"
+    )
     expected = [
         (key, len(values), *(sorted(values)[len(values) * percent // 100] for percent in (29, 50)), max(values))
         for key, values in sorted(groups.items())
@@ -87,17 +99,26 @@ def test_quantiles_take_the_value_at_their_rank(spark):
 
 def test_cells_match_every_point_of_an_interval_exactly_once(spark):
     random = Random(4)
-    times = [random.choice((1, -1)) * 4096 * 32 ** random.randrange(5) * random.randrange(40) + random.randrange(-1, 2) for _ in range(300)]
+    times = [
+        random.choice((1, -1)) * 4096 * 32 ** random.randrange(5) * random.randrange(40) + random.randrange(-1, 2)
+        for _ in range(300)
+    ]
     spans = [(number, *sorted(random.choices(times, k=2))) for number in range(80)]
     points = cells_of_points(spark.createDataFrame([(ms,) for ms in times], "ms BIGINT"), "ms")
-    cells = cells_of_intervals(spark.createDataFrame([*spans, (99, 5, 4)], "n INT, low BIGINT, high BIGINT"), "low", "high")
+    cells = cells_of_intervals(
+        spark.createDataFrame([*spans, (99, 5, 4)], "n INT, low BIGINT, high BIGINT"), "low", "high"
+    )
     matched = cells.join(points, ["level", "cell"]).where("coalesce(exact_ms BETWEEN low AND high, true)")
-    assert rows_of(matched.groupBy("n").count()) == [(n, sum(low <= ms <= high for ms in times)) for n, low, high in spans]
+    assert rows_of(matched.groupBy("n").count()) == [
+        (n, sum(low <= ms <= high for ms in times)) for n, low, high in spans
+    ]
 
 
 def test_components_follow_long_chains_across_batches(spark):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
-    edges = [(f"chain{n}", f"chain{n + 1}") for n in range(200)] + [("star", f"star{n}") for n in range(50)] + [("lone", "lone")]
+    edges = [
+        (f"chain{n}", f"chain{n + 1}") for n in range(200)
+    ] + [("star", f"star{n}") for n in range(50)] + [("lone", "lone")]
     Random(5).shuffle(edges)
     labels = rows_of(connected_components(session.createDataFrame(edges, "a STRING, b STRING")))
     assert sorted(Counter(component for _, component in labels).values()) == [1, 51, 201]

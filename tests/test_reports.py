@@ -32,8 +32,14 @@ def timer_report(updates, at):
 
 def test_known_statistics_and_rates(spark):
     updates = [update(n, "a.1.h", "histogram", n, n) for n in (1, 2, 3, 4)]
-    updates += [update(5, "a.1.m", "meter", 0, 10), update(6, "a.1.m", "meter", 10_000, 5), update(7, "a.1.m", "meter", 15_000, 9)]
-    histogram, meter = snapshot_at(table(spark, "observations", updates * 2), datetime(2025, 3, 7, 0, 0, 15, tzinfo=UTC)).sort("kind").collect()
+    updates += [
+        update(5, "a.1.m", "meter", 0, 10),
+        update(6, "a.1.m", "meter", 10_000, 5),
+        update(7, "a.1.m", "meter", 15_000, 9),
+    ]
+    histogram, meter = snapshot_at(
+        table(spark, "observations", updates * 2), datetime(2025, 3, 7, 0, 0, 15, tzinfo=UTC)
+    ).sort("kind").collect()
     assert histogram[4:12] == pytest.approx((4, 1, 4, 2.5, 1.118034, 3, 4, 4))
     assert (meter.total, *meter[-4:]) == pytest.approx((15, 1, 1.772919, 1.950961, 1.983441))
     assert (histogram.m1_rate, meter.p50) == (None, None)
@@ -46,9 +52,15 @@ def test_any_period_equals_a_ticking_registry(spark, monkeypatch, period_ms, arr
     times = [random.randrange(-200, 200) * 1000 + random.choice((0, 137)) for _ in range(50)] + [650_000]
     updates = [(ms, random.choice((5, 10**9 + random.randrange(50), random.randrange(10**7)))) for ms in times]
     observations = table(spark, "observations", [update(n, "a.1.t", "timer", *pair) for n, pair in enumerate(updates)])
-    found = rows_of(periodic_snapshots(observations, period_ms), since_start("report_ts"), "* EXCEPT (metric_name, kind, report_ts, value_json)")
+    found = rows_of(
+        periodic_snapshots(observations, period_ms),
+        since_start("report_ts"),
+        "* EXCEPT (metric_name, kind, report_ts, value_json)",
+    )
     first, last = ((START + ms) // period_ms + 1 for ms in (min(times), max(times)))
-    assert found == [pytest.approx(timer_report(updates, n * period_ms - START), rel=1e-8) for n in range(first, last + 1)]
+    assert found == [
+        pytest.approx(timer_report(updates, n * period_ms - START), rel=1e-8) for n in range(first, last + 1)
+    ]
 
 
 def test_a_gauge_is_repeated_while_its_process_lives_and_can_be_set_to_null(spark):
@@ -60,16 +72,23 @@ def test_a_gauge_is_repeated_while_its_process_lives_and_can_be_set_to_null(spar
         update(5, "a.1.c", "counter", 90_000),
     ]
     reports = periodic_snapshots(table(spark, "observations", updates), series="kind = 'gauge'")
-    assert rows_of(reports, since_start("report_ts"), "value_json") == [(10_000, "2"), (20_000, "2"), (30_000, None), (40_000, None)]
+    assert rows_of(reports, since_start("report_ts"), "value_json") == [
+        (10_000, "2"), (20_000, "2"), (30_000, None), (40_000, None)
+    ]
 
 
 def test_arrays_and_bins_weigh_alike_and_equal_amounts_do_not_deviate(spark, monkeypatch):
     random = Random(1)
-    updates = [update(n, "a.1.varied", "timer", random.randrange(400_000), int(random.lognormvariate(12, 2))) for n in range(400)]
+    updates = [
+        update(n, "a.1.varied", "timer", random.randrange(400_000), int(random.lognormvariate(12, 2)))
+        for n in range(400)
+    ]
     updates += [update(1000 + n, "a.1.equal", "histogram", 777 * n, 123_456_789) for n in range(40)]
     observations = table(spark, "observations", updates)
     from_arrays = decayed_distributions(observations)
     monkeypatch.setattr(sizes, "ARRAY_VALUES", 0)
     from_bins = decayed_distributions(observations)
     assert_same_rows(from_bins, from_arrays)
-    assert set(rows_of(from_arrays.where("metric_name = 'a.1.equal'"), "mean_value", "stddev_value")) == {(123_456_789, 0)}
+    assert set(
+        rows_of(from_arrays.where("metric_name = 'a.1.equal'"), "mean_value", "stddev_value")
+    ) == {(123_456_789, 0)}

@@ -32,12 +32,14 @@ def test_events_go_out_one_body_per_batch_and_a_rerun_adds_only_news(spark, tmp_
     # A cut-off line, made up for the test, and an event that is not reported.
     others = [line(8, '{"Event":"Spark'), line(9, event("BlockUpdated"))]
     ship_events(table(spark, "event_lines", job_ends(0, 40_000, 40_001)[::-1] + others), configs, tmp_path, sender)
-    first, second = sender.journal.read().sort("request_id").collect()
+    first, second = sender.journal.read().sort("items.seq").collect()
     assert (first.url, first.http_status, first.failed) == ("http://localhost:9200/spark/spark_event/_bulk", 200, False)
     assert first.request_body.split("\n")[::2] == ['{"index":{}}', '{"index":{}}', ""]
     assert [job_ids(entry.request_body.split("\n")[1::2]) for entry in (first, second)] == [[0, 1], [2]]
 
-    again = ship_events(table(spark, "event_lines", job_ends(0, 40_000, 40_001, 40_002) + others), configs, tmp_path, sender)
+    again = ship_events(
+        table(spark, "event_lines", job_ends(0, 40_000, 40_001, 40_002) + others), configs, tmp_path, sender
+    )
     assert rows_of(again, "items.seq") == [([3],)]
     assert rows_of(sender.documents(), "seq") == [(0,), (1,), (2,), (3,)]
     assert rows_of(sender.setups.read(), "outcome") == [("created",), ("exists",)]
@@ -62,16 +64,23 @@ def test_nothing_is_sent_if_the_index_cannot_be_set_up(spark, tmp_path):
 def test_a_rerun_over_http_sends_exactly_what_the_index_lacks(spark, tmp_path):
     index = FakeIndex(tmp_path / "index")
     sender, target = index.sender(spark, tmp_path), IndexTarget("search.example", 9201)
-    readings = table(spark, "snapshots", [reading(1, "a.1.z"), reading(2, "a.1.b", "counter", total=4), reading(3, "a.2.z")])
+    readings = table(
+        spark, "snapshots", [reading(1, "a.1.z"), reading(2, "a.1.b", "counter", total=4), reading(3, "a.2.z")]
+    )
     index.refuse('"b":4')
     with pytest.raises(DeliveryError):
         require_delivered(metrics.ship_metrics(readings, sender, target))
-    assert rows_of(sender.journal.read(), "items.reading_id", "item_statuses", "attempts") == [([1, 2], [201, 429], 2), ([3], [201], 1)]
+    assert rows_of(
+        sender.journal.read(), "items.reading_id", "item_statuses", "attempts"
+    ) == [([1, 2], [201, 429], 2), ([3], [201], 1)]
 
     index.refuse(None)
     require_delivered(metrics.ship_metrics(readings, sender, target))
     assert len(index.stored()) == len(set(index.stored())) == 3
     assert {call["url"] for call in index.calls("POST")} == {"http://search.example:9201/spark/_bulk"}
+    actions = [json.loads(action)["index"] for call in index.calls("POST") for action in call["body"].splitlines()[::2]]
+    assert (len(actions), len({action["_id"] for action in actions})) == (5, 3)
+    assert {action["_type"] for action in actions} == {"b", "z"}
     assert (len(index.calls("HEAD")), len(index.calls("PUT"))) == (2, 1)
 
 
@@ -86,7 +95,9 @@ def test_withheld_events_are_delivered_by_a_later_run_without_their_input(spark,
     configs = table(spark, "app_configs", [{"log_id": "b", "app_id": "b", "driver_host": "edge", "event_host": "down"}])
     answers = table(spark, "index_targets", [{"index_url": DEFAULT_TARGET.url, "head_status": 200, "put_status": 400}])
     sender = FolderSender(spark, tmp_path, answers)
-    account = route_events(table(spark, "event_lines", job_ends(0, log="a") + job_ends(0, 1, log="b")), configs, tmp_path, sender)
+    account = route_events(
+        table(spark, "event_lines", job_ends(0, log="a") + job_ends(0, 1, log="b")), configs, tmp_path, sender
+    )
     assert rows_of(account) == [("http://down:9200/spark/", "failed", 1, 0, 2), (DEFAULT_TARGET.url, "exists", 1, 1, 0)]
     assert rows_of(sender.setups.read(), "put_body", "put_status") == [(None, None)] * 2
     assert rows_of(sender.documents(), "log_id") == [("a",)]
@@ -100,7 +111,9 @@ def test_withheld_events_are_delivered_by_a_later_run_without_their_input(spark,
 def test_documents_that_an_index_does_not_take_count_as_withheld(spark, tmp_path):
     index = FakeIndex(tmp_path / "index")
     index.refuse('"Job ID":1')
-    configs = table(spark, "app_configs", [{"log_id": "b", "app_id": "b", "driver_host": "", "event_host": "unreachable"}])
+    configs = table(
+        spark, "app_configs", [{"log_id": "b", "app_id": "b", "driver_host": "", "event_host": "unreachable"}]
+    )
     lines = table(spark, "event_lines", job_ends(0, 1, 2) + job_ends(0, log="b"))
     account = route_events(lines, configs, tmp_path, index.sender(spark, tmp_path))
     assert rows_of(account, "outcome", "delivered", "withheld") == [("created", 2, 1), ("failed", 0, 1)]
@@ -108,7 +121,9 @@ def test_documents_that_an_index_does_not_take_count_as_withheld(spark, tmp_path
 
 
 def test_the_current_format_has_ids_no_types_and_bounded_requests(spark, tmp_path, two_partitions):
-    lines = table(spark, "event_lines", [*job_ends(*range(9)), line(9, event("JobStart", {"Properties": {"a.b": "c"}}))])
+    lines = table(
+        spark, "event_lines", [*job_ends(*range(9)), line(9, event("JobStart", {"Properties": {"a.b": "c"}}))]
+    )
     sender = FolderSender(spark, tmp_path)
     readings = table(spark, "snapshots", [reading(1, "a.1.g")])
     entries = ship_current_format(lines, table(spark, "app_configs"), readings, sender, request_size=3).collect()
@@ -124,7 +139,9 @@ def test_a_rerun_replaces_the_reports_and_each_process_reports_in_one_body(spark
     sender = FolderSender(spark, tmp_path)
     updates = [update(1, "a.1.c", "counter", 0, 2, host_name="h"), update(2, "a.1.g", "gauge", 0, value_json="7")]
     for given in (updates, [*updates, update(3, "a.1.c", "counter", 60_000, 3)]):
-        reports = metrics.report_periodically(table(spark, "observations", given), tmp_path, sender, DEFAULT_TARGET, 1, "Minutes")
+        reports = metrics.report_periodically(
+            table(spark, "observations", given), tmp_path, sender, DEFAULT_TARGET, 1, "Minutes"
+        )
     assert rows_of(reports.where("kind = 'counter'"), "total") == [(2,), (5,)]
     assert rows_of(sender.journal.read(), "items.metric_key", "items.host_name") == [(["g", "c"], ["h", "h"])] * 2
     with pytest.raises(ValueError):
@@ -132,7 +149,9 @@ def test_a_rerun_replaces_the_reports_and_each_process_reports_in_one_body(spark
 
 
 def test_the_store_takes_overlapping_deliveries_and_leaves_other_days_alone(spark, tmp_path):
-    lines, readings = job_ends(0, DAY, DAY + 1, 2 * DAY), table(spark, "snapshots", [reading(1, "a.1.g", at=DAY, value_json="2.0")])
+    lines, readings = job_ends(0, DAY, DAY + 1, 2 * DAY), table(
+        spark, "snapshots", [reading(1, "a.1.g", at=DAY, value_json="2.0")]
+    )
     store_documents(table(spark, "event_lines", lines[:3]), readings, tmp_path)
     first_day = Table(spark, tmp_path).read(["doc_day=2025-03-07"]).inputFiles()
     for _ in range(2):

@@ -62,7 +62,9 @@ def feed_with_crash(feed, monkeypatch):
 
 def test_identities_survive_restarts_and_a_crash_doubles_no_event(spark, feed, feed_with_crash, output):
     sender = FolderSender(spark, output)
-    configs = table(spark, "app_configs", [{"log_id": "log", "app_id": "set", "app_name": "named", "driver_host": "edge"}])
+    configs = table(
+        spark, "app_configs", [{"log_id": "log", "app_id": "set", "app_name": "named", "driver_host": "edge"}]
+    )
     job = partial(shipping.ship_events_stream, configs=configs, sender=sender)
     first = [line(0, event("JobEnd")), line(1, event("ApplicationStart", {"App ID": "given"})), line(2, "no event")]
     feed(job, "event_lines", first)
@@ -96,7 +98,8 @@ def test_open_batches_carry_on_across_portions(spark, feed, feed_with_crash, out
     assert Table(spark, f"{output}/batches").read().isEmpty()
     feed_with_crash(job, "event_lines", lines[1:3], "logs")
     feed(job, "event_lines", lines)
-    assert rows_of(Table(spark, f"{output}/batches").read(), "batch_no", "first_seq", "last_seq", "events", "closed_by") == [
+    batches = Table(spark, f"{output}/batches").read()
+    assert rows_of(batches, "batch_no", "first_seq", "last_seq", "events", "closed_by") == [
         (0, 0, 2, 3, "count"),
         (1, 3, 4, 2, "deadline"),
     ]
@@ -105,21 +108,31 @@ def test_open_batches_carry_on_across_portions(spark, feed, feed_with_crash, out
 def test_reports_resume_and_a_late_update_revises_only_those_after_it(spark, feed, feed_with_crash, output):
     random, job = Random(1), metrics.periodic_metric_reports_stream
     updates = [
-        update(n, "a.1.m", random.choice(("timer", "meter", "gauge")), -600_123 + 9_000 * n, n, value_json=str(n)) for n in range(120)
+        update(
+            n, "a.1.m", random.choice(("timer", "meter", "gauge")), -600_123 + 9_000 * n, n, value_json=str(n)
+        ) for n in range(120)
     ]
     late = update(500, "a.1.m", "timer", 401_000, 5)
     feed(job, "observations", updates[:70])
     feed_with_crash(job, "observations", updates[60:], "series")
     feed(job, "observations", [late])
-    assert_same_rows(metrics.current_reports(spark, output), periodic_snapshots(table(spark, "observations", [*updates, late])))
+    assert_same_rows(
+        metrics.current_reports(spark, output), periodic_snapshots(table(spark, "observations", [*updates, late]))
+    )
     revised = Table(spark, f"{output}/reports").read().where("_batch = 2")
     assert rows_of(revised, "kind", f"report_ms - {START}") == [("timer", ms) for ms in range(410_000, 480_001, 10_000)]
 
 
 def test_an_older_reading_never_replaces_a_newer_one(spark, feed, output):
-    feed(metrics.latest_metrics_stream, "snapshots", [reading(5, "a.1.x", at=9), reading(6, "a.1.y", at=9), reading(7, "short")])
+    feed(
+        metrics.latest_metrics_stream,
+        "snapshots",
+        [reading(5, "a.1.x", at=9), reading(6, "a.1.y", at=9), reading(7, "short")],
+    )
     feed(metrics.latest_metrics_stream, "snapshots", [reading(8, "a.1.x", at=8), reading(9, "a.1.y", "counter", at=9)])
-    assert rows_of(metrics.latest_metrics(spark, output), "metric_name", "reading_id", "kind") == [("a.1.x", 5, "gauge"), ("a.1.y", 9, "counter")]
+    assert rows_of(
+        metrics.latest_metrics(spark, output), "metric_name", "reading_id", "kind"
+    ) == [("a.1.x", 5, "gauge"), ("a.1.y", 9, "counter")]
 
 
 def test_a_status_holds_when_ends_arrive_before_their_starts(spark, feed, feed_with_crash, output):
@@ -137,17 +150,24 @@ def test_a_status_holds_when_ends_arrive_before_their_starts(spark, feed, feed_w
     feed(events.application_status_stream, "event_lines", lines[6:])
     feed_with_crash(events.application_status_stream, "event_lines", lines[:7], "members")
     status = events.application_status(spark, output)
-    assert rows_of(status, "* EXCEPT (last_seen_ts)", since_start("last_seen_ts")) == [("log", "finished", "new", 1, 1, 1, 0, 11)]
+    assert rows_of(
+        status, "* EXCEPT (last_seen_ts)", since_start("last_seen_ts")
+    ) == [("log", "finished", "new", 1, 1, 1, 0, 11)]
 
 
 @pytest.mark.parametrize("lateness", [None, "2 days"])
 def test_waiting_starts_and_ends_find_their_partners(spark, feed, output, lateness):
     job = partial(events.task_pairing_stream, pace=Pace(lateness=lateness))
     starts = [line(task, task_event("TaskStart", {"Task ID": task, "Launch Time": 10})) for task in range(3)]
-    ends = [line(10 + task, task_event("TaskEnd", {"Task ID": task, "Finish Time": 4}), at) for task, at in enumerate((HOUR, HOUR + 1, -HOUR))]
+    ends = [
+        line(10 + task, task_event("TaskEnd", {"Task ID": task, "Finish Time": 4}), at)
+        for task, at in enumerate((HOUR, HOUR + 1, -HOUR))
+    ]
     feed(job, "event_lines", starts[:2] + ends[2:])
     feed(job, "event_lines", starts + ends)
-    assert rows_of(spark.read.parquet(f"{output}/pairs"), "start_seq", "end_seq", "duration_ms") == [(0, 10, -6), (2, 12, -6)]
+    assert rows_of(
+        spark.read.parquet(f"{output}/pairs"), "start_seq", "end_seq", "duration_ms"
+    ) == [(0, 10, -6), (2, 12, -6)]
 
 
 @pytest.mark.parametrize(("lateness", "task_ends"), [(None, 4), ("1 hour", 3)])
@@ -158,12 +178,16 @@ def test_a_late_task_revises_its_alerts_unless_lateness_is_bounded(spark, feed,
     job = partial(events.host_failure_alerts_stream, pace=Pace(lateness=lateness))
     feed(job, "event_lines", [end(0, 0, True), end(1, 0, True), end(2, 299_999, True), end(3, 9 * HOUR, False)])
     feed(job, "event_lines", [end(0, 0, True), end(4, 5, False)])
-    assert rows_of(events.host_failure_alerts(spark, output), since_start("window_start"), "task_ends", "failed_tasks") == [(0, task_ends, 3)]
+    assert rows_of(
+        events.host_failure_alerts(spark, output), since_start("window_start"), "task_ends", "failed_tasks"
+    ) == [(0, task_ends, 3)]
 
 
 def test_a_late_event_bridges_two_sessions(spark, feed, output):
     def sessions():
-        return rows_of(events.activity_sessions(spark, output), since_start("start_ts"), since_start("end_ts"), "task_starts")
+        return rows_of(
+            events.activity_sessions(spark, output), since_start("start_ts"), since_start("end_ts"), "task_starts"
+        )
 
     starts = [line(seq, task_event("TaskStart", {}), at) for seq, at in enumerate((0, 120_000, 180_001, 60_000))]
     feed(events.activity_sessions_stream, "event_lines", starts[:3])

@@ -21,6 +21,16 @@ def test_a_merge_replaces_by_key_and_leaves_other_partitions_untouched(spark, tm
     assert table.read(["day=1"]).inputFiles() == first_day
 
 
+def test_a_merge_of_new_keys_rewrites_nothing(spark, tmp_path):
+    table = Table(spark, tmp_path / "odd name+%")
+    table.merge(rows(spark, ("a", 1, 1)), ["k"])
+    before = set(table.read().inputFiles())
+    for value in (1, 2):
+        table.merge(rows(spark, ("b", 1, value)), ["k"])
+    assert before < set(table.read().inputFiles())
+    assert rows_of(table.read()) == [("a", 1, 1), ("b", 1, 2)]
+
+
 def test_a_failed_write_changes_nothing_and_nothing_is_ever_deleted(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     table = Table(spark, tmp_path)
@@ -58,7 +68,9 @@ def test_a_live_table_shows_each_key_from_its_last_portion_and_folds_its_layers(
 
 def test_intermediate_results_go_to_the_configured_folder_and_a_cluster_must_name_one():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
