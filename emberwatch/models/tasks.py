@@ -59,7 +59,7 @@ def train_failure_model(examples: DataFrame, path: str) -> None:
     if seen.failures in (0, seen.tasks):
         # Laplace's rule of succession: one more example of each label, and no features.
         smoothed = f"VALUES (1D, {seen.failures + 1}D), (0D, {seen.tasks - seen.failures + 1}D) AS t (label, weight)"
-        counts = counts.limit(0).unionByName(examples.sparkSession.sql(smoothed), allowMissingColumns=True)
+        counts = counts.where("false").unionByName(examples.sparkSession.sql(smoothed), allowMissingColumns=True)
     regression = LogisticRegression(
         weightCol="weight", regParam=2 / (seen.tasks + 1), standardization=False, maxIter=_MAX_STEPS, tol=1e-4
     )

@@ -7,7 +7,7 @@ published with one rename::
     <path>/data/write=<id>/[<column>=<value>/...]part-*.parquet
     <path>/versions/<number>.json
 
-Readers see the old table or the new one, never a mixture. Nothing is deleted; ``unused_folders``
+Readers see the old table or the new one, never a mixture. Nothing is deleted; ``unused_paths``
 tells housekeeping what may go. A table has one writer at a time.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberwatch.plans.joins import lookup
+from emberwatch.sinks.files import SharedFiles
 from emberwatch.sources.tables import SOURCE_FILE
 
 # Into how many parts a table without a natural layout is hashed.
@@ -51,8 +52,8 @@ class Table:
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
         self.bulky = bulky
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = SharedFiles(spark, self.path)
+        self._known = {"number": 0, "batch_id": -1, "folders": []}
 
     def exists(self) -> bool:
         """Whether anything has been written, even if it had no rows."""
@@ -105,27 +106,30 @@ class Table:
                 written += self._write(lookup(self._load(outdated, rows.schema), incoming, keys, "left_anti"))
         self._publish(rows.schema, written, outdated)
 
-    def unused_folders(self) -> list[str]:
-        """Writes that the current table no longer needs. Ask only while no job is writing."""
-        used = {name.partition("/")[0] for name in self._current()["folders"]}
-        return [f"{self.path}/data/{name}" for name in self._list("data") if name not in used]
+    def unused_paths(self) -> list[str]:
+        """The folders and versions that the current table no longer needs. Ask only while no job is writing."""
+        used = self._folders()
+        depth = used[0].count("/") if used else 0
+        folders = set(self._below(self._list("data"), depth)).difference(used)
+        versions = {f"{self.path}/versions/{name}" for name in self._list("versions")}
+        versions.discard(self._version_path(self._current()["number"]))
+        return sorted([*(f"{self.path}/data/{name}" for name in folders), *versions])
 
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
         return [name for name in self._current()["folders"] if partitions is None or _partition_of(name) in partitions]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folders = [f"write={uuid.uuid4().hex}"]
+        folder = f"write={uuid.uuid4().hex}"
         if self.partition_by and not self.bulky:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.options(**_SMALL_ROW_GROUPS) if self.bulky else rows.write
-        writer.parquet(f"{self.path}/data/{folders[0]}", partitionBy=list(self.partition_by))
-        for column in self.partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self._list(f"data/{folder}")
-                if name.startswith(f"{column}=")
-            ]
+        writer.parquet(f"{self.path}/data/{folder}", partitionBy=list(self.partition_by))
+        return self._below([folder], len(self.partition_by))
+
+    def _below(self, folders: list[str], depth: int) -> list[str]:
+        """The partition folders that lie ``depth`` levels below these."""
+        for _ in range(depth):
+            folders = [f"{folder}/{name}" for folder in folders for name in self._list(f"data/{folder}") if "=" in name]
         return folders
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -133,15 +137,19 @@ class Table:
         paths = [f"{self.path}/data/{name}" for name in folders]
         return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*schema.names)
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012}.json"
+
     def _current(self) -> dict:
-        versions = [name for name in self._list("versions") if name.endswith(".json")]
-        if not versions:
-            return {"number": 0, "batch_id": -1, "folders": []}
-        stream = self._files.open(self._hadoop_path(f"{self.path}/versions/{max(versions)}"))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        """The newest version. A stream makes many, so they are listed once and then followed by number."""
+        number = self._known["number"] or max(
+            (int(name.removesuffix(".json")) for name in self._list("versions") if name.endswith(".json")), default=0
+        )
+        while self._files.exists(self._version_path(number + 1)):
+            number += 1
+        if number != self._known["number"]:
+            self._known = json.loads(self._files.read(self._version_path(number)))
+        return self._known
 
     def _publish(
         self, schema: StructType, added: list[str], replaced: Collection[str], batch_id: int | None = None
@@ -153,19 +161,11 @@ class Table:
             "schema": schema.jsonValue(),
             "folders": sorted(set(current["folders"]).difference(replaced).union(added)),
         }
-        draft = self._hadoop_path(f"{self.path}/versions/{uuid.uuid4().hex}.draft")
-        final = self._hadoop_path(f"{self.path}/versions/{version['number']:012}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(version).encode()))
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another job is writing to {self.path}")
+        self._files.create_whole(self._version_path(version["number"]), json.dumps(version))
+        self._known = version
 
     def _list(self, folder: str) -> list[str]:
-        path = self._hadoop_path(f"{self.path}/{folder}")
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)] if self._files.exists(path) else []
+        return self._files.names(f"{self.path}/{folder}")
 
 
 class LiveTable:

@@ -42,7 +42,9 @@ def test_a_failed_write_changes_nothing_and_nothing_is_ever_deleted(spark, tmp_p
     assert rows_of(table.read()) == [("a", 1, 1)]
     assert rows_of(table.replace(rows(spark))) == []
     assert rows_of(old) == [("a", 1, 1)]
-    assert Path(old.inputFiles()[0]).parent.name in {Path(folder).name for folder in table.unused_folders()}
+    unused = {Path(path).name for path in table.unused_paths()}
+    assert unused >= {Path(old.inputFiles()[0]).parent.name, "000000000001.json"}
+    assert unused.isdisjoint({Path(table.read().inputFiles()[0]).parent.name, "000000000002.json"})
     assert (tmp_path / "notes.txt").exists()
 
 
