@@ -217,18 +217,18 @@ def _timed(updates: DataFrame, schedule: DataFrame) -> DataFrame:
 def _levels(timed: DataFrame, schedule: DataFrame, period_ms: int, previous: DataFrame | None = None) -> DataFrame:
     """The gauge value, count and decayed rate sums of every scheduled report."""
     # An update counts from the first report after it, and its tick from the first at or after the tick's end.
-    rated_ms = next_multiple(f"{_TICK_END} - 1", period_ms)
+    # Kinds without rates have no ticks, so a gauge is set at most once per period.
+    counted_ms = next_multiple("ms", period_ms)
+    rated_ms = f"IF({HAS_RATES}, {next_multiple(f'{_TICK_END} - 1', period_ms)}, NULL)"
+    shares = ", ".join(f"sum({_share_of_rate(ms, rated_ms)}) AS {name}" for name, ms in RATE_WINDOWS_MS.items())
     periods = aggregate(
         timed,
-        [*SERIES, "from_ms", f"{next_multiple('ms', period_ms)} AS counted_ms", f"{rated_ms} AS rated_ms"],
+        [*SERIES, "from_ms", f"{counted_ms} AS counted_ms", f"{rated_ms} AS rated_ms"],
         *_LEVEL_CHANGES,
-        f"struct({', '.join(f'sum({_share_of_rate(ms, rated_ms)}) AS {name}' for name, ms in RATE_WINDOWS_MS.items())})"
-        " AS rates",
+        f"struct({shares}) AS rates",
     )
     both = "stack(2, counted_ms, added, set_to, NULL, rated_ms, NULL, NULL, rates) AS (report_ms, added, set_to, rates)"
-    changes = periods.selectExpr(*SERIES, "from_ms", both).where(
-        f"report_ms >= from_ms AND (rates IS NULL OR {HAS_RATES})"
-    )
+    changes = periods.selectExpr(*SERIES, "from_ms", both).where("report_ms >= from_ms")
     if previous is not None:
         faded = ", ".join(f"faded_{name} AS {name}" for name in RATE_WINDOWS_MS)
         changes = changes.union(

@@ -77,6 +77,16 @@ def test_a_gauge_is_repeated_while_its_process_lives_and_can_be_set_to_null(spar
     ]
 
 
+def test_the_latest_gauge_value_of_a_period_wins_however_rows_are_partitioned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # The last two updates share a period, but their ticks end in different periods.
+    changes = list(enumerate((2_500, 16_900, 17_900)))
+    updates = [update(3 * n + i, f"a.1.g{n}", "gauge", at, value_json=str(i)) for n in range(40) for i, at in changes]
+    reports = periodic_snapshots(table(session, "observations", updates))
+    assert set(rows_of(reports, since_start("report_ts"), "value_json")) == {(10_000, "0"), (20_000, "2")}
+
+
 def test_arrays_and_bins_weigh_alike_and_equal_amounts_do_not_deviate(spark, monkeypatch):
     random = Random(1)
     updates = [
