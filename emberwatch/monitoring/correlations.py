@@ -1,6 +1,6 @@
 """Which gauges move together within an application.
 
-Readings are never paired as rows. Each task lays a bounded share of an application's readings out
+Readings are never paired as rows. Each task lays a bounded share of a process's readings out
 as a matrix of samples by metrics and reduces it to one set of moments per pair of metrics. Spark
 then merges the moments. Many samples are split into *shards*, and many metrics into *tiles*.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from emberwatch.monitoring.gauges import numeric_gauges
+from emberwatch.monitoring.gauges import PROCESS, numeric_gauges
 from emberwatch.plans import sizes
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
@@ -32,32 +32,27 @@ def gauge_correlations(readings: DataFrame, min_samples: int = 10) -> DataFrame:
 
     It is null if either gauge is constant over their common samples.
     """
-    gauges = numeric_gauges(readings).selectExpr("application_id", "metric", "executor_id", "ms", "value")
+    gauges = numeric_gauges(readings).selectExpr(*PROCESS, "metric", "ms", "value")
     shapes = aggregate(
         gauges,
-        ["application_id"],
+        PROCESS,
         f"ceil(count(*) / {sizes.CHUNK_ROWS}) AS shards",
         f"ceil(count(DISTINCT metric) / {sizes.TILE_METRICS}) AS tiles",
     )
-    dealt = lookup(gauges, shapes, ["application_id"]).selectExpr(
-        "*",
-        "pmod(xxhash64(executor_id, ms), shards) AS shard",
-        "pmod(xxhash64(metric), tiles) AS tile",
-        "explode(sequence(0L, tiles - 1)) AS partner",
+    dealt = lookup(gauges, shapes, PROCESS).selectExpr(
+        "*", "pmod(xxhash64(metric), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS partner"
     )
     placed = dealt.selectExpr(
-        "application_id",
-        "shard",
+        *PROCESS,
+        "pmod(xxhash64(ms), shards) AS shard",
         "least(tile, partner) AS low_tile",
         "greatest(tile, partner) AS high_tile",
-        "concat(ms, ' ', executor_id) AS sample",
+        "ms",
         "metric",
         "value",
         "int(sign(tile - partner)) AS side",
     )
-    parts = walk_groups(
-        placed, ["application_id", "shard", "low_tile", "high_tile"], ["metric"], _pair_moments, _MOMENTS
-    )
+    parts = walk_groups(placed, [*PROCESS, "shard", "low_tile", "high_tile"], ["metric"], _pair_moments, _MOMENTS)
 
     per_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     shifts = (f"mean_{side} - sum(n * mean_{side}) {per_pair} / sum(n) {per_pair} AS shift_{side}" for side in "ab")
@@ -74,32 +69,31 @@ def gauge_correlations(readings: DataFrame, min_samples: int = 10) -> DataFrame:
     )
 
 
-def _pair_moments(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The moments of each pair of metrics over their common samples, from rows sorted by metric.
-
-    Metrics pair up if their sides cancel: both are 0 within a tile, and -1 and 1 across two tiles.
-    """
-    sample_places: dict[str, int] = {}
-    metric_places: dict[tuple[str, int], int] = {}
+def _as_matrix(rows: Iterator[tuple]) -> tuple[np.ndarray, tuple[str, ...], np.ndarray]:
+    """Values by time and metric, NaN where there is none, with each column's metric and side."""
+    times: dict[int, int] = {}
+    columns: dict[tuple[str, int], int] = {}
     cells = [
-        (
-            sample_places.setdefault(sample, len(sample_places)),
-            metric_places.setdefault((metric, side), len(metric_places)),
-            value,
-        )
-        for sample, metric, value, side in rows
+        (times.setdefault(ms, len(times)), columns.setdefault((metric, side), len(columns)), value)
+        for ms, metric, value, side in rows
     ]
     row_places, column_places, values = zip(*cells, strict=True)
-    matrix = np.full((len(sample_places), len(metric_places)), np.nan)
+    matrix = np.full((len(times), len(columns)), np.nan)
     matrix[row_places, column_places] = values
-    metrics, sides = zip(*metric_places, strict=True)
+    metrics, sides = zip(*columns, strict=True)
+    return matrix, metrics, np.array(sides)
 
+
+def _pair_moments(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The moments of each pair of metrics over their common samples, from rows sorted by metric.
+
+    Metrics pair up if their sides cancel: both are 0 within a tile, and -1 and 1 across two tiles.
+    """
+    matrix, metrics, sides = _as_matrix(rows)
     for first, metric in enumerate(metrics):
         samples = matrix[~np.isnan(matrix[:, first])]
         common = ~np.isnan(samples)
-        partners = np.flatnonzero(
-            (np.arange(len(sides)) > first) & (np.array(sides) == -sides[first]) & common.any(axis=0)
-        )
+        partners = np.flatnonzero((np.arange(len(sides)) > first) & (sides == -sides[first]) & common.any(axis=0))
         common = common[:, partners]
         both = np.stack(np.broadcast_arrays(samples[:, [first]], samples[:, partners]))
         counts = common.sum(axis=0)

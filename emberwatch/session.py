@@ -27,7 +27,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in settings that suit telemetry. They affect speed only, and set values are kept."""
+    """Fill in settings that suit telemetry. They change no result, and values that are set are kept."""
     cores = spark.sparkContext.defaultParallelism
     preferred = {
         # Telemetry compresses over tenfold and is costly to parse, so a few stored megabytes are
@@ -41,6 +41,7 @@ def tune(spark: SparkSession) -> SparkSession:
     }
     if _is_local(spark):
         preferred["spark.sql.shuffle.partitions"] = str(cores)
+        preferred["spark.sql.files.maxPartitionBytes"] = "16m"
         # On a local disk, the default manager starts several processes for each file that it renames.
         preferred["spark.sql.streaming.checkpointFileManagerClass"] = (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

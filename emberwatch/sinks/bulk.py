@@ -55,11 +55,12 @@ def bulk_requests(documents: DataFrame, layout: BulkLayout) -> DataFrame:
 def write_bulk(documents: DataFrame, layout: BulkLayout, sender: Sender, portion: int = 0) -> DataFrame:
     """Send those distinct ``documents`` that the journal does not show as stored; return the new entries.
 
-    The check is by document, so it holds when later input moves the borders between requests.
+    The check is by document and URL, so it holds when later input moves the borders between requests.
     """
     stored = sender.stored_items(portion)
     if stored is not None:
-        documents = merge_join(documents, stored.select(*layout.identity), layout.identity, "left_anti")
+        delivery = [*layout.identity, "url"]
+        documents = merge_join(documents, stored.select(*delivery), delivery, "left_anti").select(*documents.columns)
     if sender.may_repeat:
         documents = _with_ids(documents, layout.identity)
     return sender.send(bulk_requests(documents, layout), portion)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import http.client
 import json
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import asdict, dataclass
@@ -56,13 +57,18 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often a request is tried in all, and the first pause between tries, which then doubles."""
+    """How often a request is tried in all, and the first pause between tries, which then doubles.
+
+    After ``patience`` requests in a row without any answer, a task stops calling that URL. Its
+    remaining requests there are recorded as unanswered, for the next run.
+    """
 
     attempts: int = 4
     pause_seconds: float = 0.5
+    patience: int = 3
 
     def __post_init__(self) -> None:
-        if self.attempts < 1 or self.pause_seconds < 0:
+        if min(self.attempts, self.patience) < 1 or self.pause_seconds < 0:
             raise ValueError("a request needs at least one attempt and a pause that is not negative")
 
 
@@ -80,7 +86,7 @@ class Outcome:
     item_errors: list[str | None]
 
 
-def post_body(url: str, body: str, transport: Transport, retries: RetryPolicy) -> Outcome:
+def post_body(url: str, body: str, transport: Transport, retries: RetryPolicy, given_up: bool = False) -> Outcome:
     """Post the whole line pairs of one body, then again only those that are worth another try.
 
     These are documents without an answer, or with status 429 or 500 and above. One that was stored
@@ -90,7 +96,7 @@ def post_body(url: str, body: str, transport: Transport, retries: RetryPolicy) -
     pairs = [f"{action}\n{document}\n" for action, document in zip(lines[::2], lines[1::2], strict=False)]
     outcome = Outcome(None, 0, [None] * len(pairs), [None] * len(pairs))
     pending = list(range(len(pairs)))
-    while pending and outcome.attempts < retries.attempts:
+    while pending and not given_up and outcome.attempts < retries.attempts:
         if outcome.attempts:
             time.sleep(retries.pause_seconds * 2 ** (outcome.attempts - 1))
         outcome.attempts += 1
@@ -113,9 +119,14 @@ def post_requests(
     kept = [field for field in requests.schema if field.name != "request_body"]
 
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        silences: Counter[str] = Counter()
         for batch in batches:
-            calls = zip(batch["url"], batch["request_body"], strict=True)
-            outcomes = [asdict(post_body(url.as_py(), body.as_py(), transport, retries)) for url, body in calls]
+            outcomes = []
+            for url, body in zip(batch["url"].to_pylist(), batch["request_body"], strict=True):
+                outcome = post_body(url, body.as_py(), transport, retries, given_up=silences[url] >= retries.patience)
+                if outcome.attempts:
+                    silences[url] = silences[url] + 1 if outcome.http_status is None else 0
+                outcomes.append(asdict(outcome))
             result = batch.drop_columns(["request_body"])
             for field, column in zip(_OUTCOME, pa.RecordBatch.from_pylist(outcomes, _OUTCOME).columns, strict=True):
                 result = result.append_column(field, column)

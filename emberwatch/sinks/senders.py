@@ -22,9 +22,11 @@ class IndexSetupError(RuntimeError):
 
 
 def items_of(entries: DataFrame, stored: bool) -> DataFrame:
-    """The labels of the documents in journal entries that the index has taken, or of those that it has not."""
-    outcomes = entries.selectExpr("inline(arrays_zip(items, item_statuses))")
-    return outcomes.where(f"{is_stored('item_statuses')} IS {'TRUE' if stored else 'NOT TRUE'}").select("items.*")
+    """The URL and labels of the documents in journal entries that the index has taken, or has not."""
+    outcomes = entries.selectExpr("url", "inline(arrays_zip(items, item_statuses))")
+    return outcomes.where(
+        f"{is_stored('item_statuses')} IS {'TRUE' if stored else 'NOT TRUE'}"
+    ).select("url", "items.*")
 
 
 class Sender(ABC):
@@ -85,7 +87,7 @@ class Sender(ABC):
         return self.journal.append(entries)
 
     def stored_items(self, portion: int = 0) -> DataFrame | None:
-        """The labels of a portion's documents that the index has taken; None if nothing was sent."""
+        """The URL and labels of a portion's documents that the index has taken; None if nothing was sent."""
         partition = f"portion={portion}"
         if partition not in self.journal.partitions():
             return None

@@ -43,7 +43,7 @@ class Table:
     A write that names the ``batch_id`` of a streaming portion is skipped if the table already has
     that portion, so a portion that is replayed after a failure changes nothing twice.
 
-    Rows are shuffled into few, even files per partition, unless they are ``bulky``. Such rows, as
+    Rows are shuffled into few, even files per partition, unless they are ``bulky``. Those, such as
     whole request bodies, are written from where they are, in row groups small enough to read back.
     """
 
@@ -155,11 +155,14 @@ class Table:
         self, schema: StructType, added: list[str], replaced: Collection[str], batch_id: int | None = None
     ) -> None:
         current = self._current()
+        kept = set(current["folders"]).difference(replaced)
+        if kept and StructType.fromJson(current["schema"]).simpleString() != schema.simpleString():
+            raise ValueError(f"{self.path} holds rows with other columns; give each job its own output folder")
         version = {
             "number": current["number"] + 1,
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
             "schema": schema.jsonValue(),
-            "folders": sorted(set(current["folders"]).difference(replaced).union(added)),
+            "folders": sorted(kept.union(added)),
         }
         self._files.create_whole(self._version_path(version["number"]), json.dumps(version))
         self._known = version

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from emberwatch.operators.documents import CURRENT, DocumentFormat
-from emberwatch.sinks.http import HttpTransport, Outcome, RetryPolicy, post_body
+from emberwatch.sinks.http import HttpTransport, Outcome, RetryPolicy, post_body, post_requests
 from emberwatch.sinks.index import IndexTarget, index_mappings
 
 BODY = "a1\nd1\na2\nd2\na3\nd3\n"
@@ -42,6 +42,18 @@ def test_retries_are_bounded_and_nothing_counts_as_stored_without_its_item(answe
     ) == Outcome(answer[0], attempts, [status] * 3, [None] * 3)
 
 
+def test_a_task_gives_up_on_a_silent_server_but_not_on_others(spark):
+    requests = spark.createDataFrame(
+        [(n, ("up", "down")[n % 2], BODY) for n in range(8)], "n INT, url STRING, request_body STRING"
+    )
+    answers = {"up": items(201, 201, 201), "down": (None, "timeout")}
+    posted = post_requests(
+        requests.coalesce(1), lambda _, url, body: answers[url], RetryPolicy(2, 0, patience=2)
+    ).collect()
+    assert [row.attempts for row in posted] == [1, 2, 1, 2, 1, 0, 1, 0]
+    assert posted[-1].item_statuses == [None] * 3
+
+
 def test_the_transport_speaks_http(monkeypatch):
     socket = Mock(makefile=lambda *_: io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\n{}"))
     monkeypatch.setattr(http.client.HTTPConnection, "connect", lambda connection: setattr(connection, "sock", socket))

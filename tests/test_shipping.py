@@ -84,6 +84,13 @@ def test_a_rerun_over_http_sends_exactly_what_the_index_lacks(spark, tmp_path):
     assert (len(index.calls("HEAD")), len(index.calls("PUT"))) == (2, 1)
 
 
+def test_a_second_index_gets_its_own_copy(spark, tmp_path):
+    sender, readings = FolderSender(spark, tmp_path), table(spark, "snapshots", [reading(1, "a.1.g")])
+    for index in ("first", "second"):
+        metrics.ship_metrics(readings, sender, IndexTarget("a", 1, index))
+    assert rows_of(sender.documents(), "url") == [("http://a:1/first/_bulk",), ("http://a:1/second/_bulk",)]
+
+
 def test_an_oversized_report_continues_in_further_requests(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(metrics, "MAX_REPORT_DOCUMENTS", 2)
     readings = table(spark, "snapshots", [reading(n, f"a.1.g{n}") for n in range(5)])

@@ -52,6 +52,12 @@ def test_a_partitioned_table_without_rows_keeps_its_schema(spark, tmp_path):
     assert Table(spark, tmp_path, ["day"]).replace(rows(spark)).dtypes == rows(spark).dtypes
 
 
+def test_rows_of_another_shape_are_not_mixed_in(spark, tmp_path):
+    Table(spark, tmp_path).append(rows(spark, ("a", 1, 1)))
+    with pytest.raises(ValueError, match="other columns"):
+        Table(spark, tmp_path).append(spark.range(1))
+
+
 def test_a_portion_is_written_once(spark, tmp_path):
     for batch_id in (0, 0, 1, 0):
         Table(spark, tmp_path).append(rows(spark, ("a", 1, batch_id)), batch_id)
