@@ -18,6 +18,7 @@ from emberwatch.operators.events import STAGE_ATTEMPT, SUCCEEDED, finished_tasks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.scans import numbered
+from emberwatch.session import cut_lineage
 from emberwatch.sinks.tables import Table
 
 FEATURES = ("failure_rate", "slowdown", "gc_share", "fetch_wait_share", "mean_heap_fill", "peak_heap_fill")
@@ -120,7 +121,7 @@ def rank_executors(features: DataFrame, normal: NormalBehaviour) -> DataFrame:
         f"anomaly_score > sqrt({_ANOMALOUS}) AS anomalous",
         f"IF(anomaly_score > 0, array_max(array({deviations})).feature, NULL) AS main_feature",
     )
-    fleet = scored.selectExpr("*", "'all' AS fleet", "-anomaly_score AS calmness")
+    fleet = cut_lineage(scored.selectExpr("*", "'all' AS fleet", "-anomaly_score AS calmness"))
     placed = numbered(fleet, ["fleet"], ["calmness", *PROCESS], "place")
     return placed.selectExpr(*scored.columns, "place + 1 AS anomaly_rank")
 

@@ -8,10 +8,11 @@ from emberwatch.functions.names import is_full_name, split_metric_names
 from emberwatch.monitoring.gauges import PROCESS, numeric_gauges
 from emberwatch.monitoring.heap import FRESH_MS, HEAP_USED
 from emberwatch.operators.events import IN_STAGE, NOT_RESUBMITTED, STAGE_ATTEMPT, distinct_events, failed_tasks
+from emberwatch.plans.chunks import hourly
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.intervals import cells_of_intervals, cells_of_points
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import hour_chunk, last_given, running
+from emberwatch.plans.scans import last_given, running
 
 _COMPLETED_TASKS = "executor.threadpool.completeTasks"
 
@@ -28,7 +29,7 @@ def failed_task_heap_context(lines: DataFrame, configs: DataFrame, readings: Dat
     heap = numeric_gauges(readings, HEAP_USED).selectExpr(*moment, "false AS asked", "struct(ms, value) AS reading")
     timeline = heap.unionByName(asked, allowMissingColumns=True)
     answers = (
-        running(timeline, PROCESS, hour_chunk("ms"), ["ms", "asked"], latest=last_given("reading"))
+        running(timeline, PROCESS, hourly("ms"), ["ms", "asked"], latest=last_given("reading"))
         .where(f"asked AND ms - latest.ms <= {FRESH_MS}")
         .selectExpr(*moment, "timestamp_millis(latest.ms) AS reading_ts", "latest.value AS heap_used")
     )

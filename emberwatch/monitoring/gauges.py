@@ -11,8 +11,9 @@ from emberwatch.functions.json_text import number_in_text
 from emberwatch.functions.names import is_full_name, metric_of, split_metric_names
 from emberwatch.functions.quoting import literal, literals
 from emberwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_day
+from emberwatch.plans.chunks import hourly
 from emberwatch.plans.grouping import aggregate, shared
-from emberwatch.plans.scans import hour_chunk, look_back
+from emberwatch.plans.scans import look_back
 from emberwatch.sinks.tables import Table
 
 PROCESS = ("application_id", "executor_id")
@@ -86,7 +87,7 @@ def gauge_anomalies(
     described = look_back(
         gauges,
         ["metric_name"],
-        hour_chunk("ms"),
+        hourly("ms"),
         ["ms"],
         history,
         earlier="count(*)",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from emberwatch.functions.times import MINUTE_MS, SECOND_MS, next_multiple
 from emberwatch.monitoring.gauges import PROCESS, numeric_gauges
+from emberwatch.plans.chunks import hourly
 from emberwatch.plans.grouping import aggregate, shared
 from emberwatch.plans.joins import lookup
-from emberwatch.plans.scans import hour_chunk, running, running_sum
+from emberwatch.plans.scans import running, running_sum
 
 HEAP_USED = "jvm.heap.used"
 HEAP_MAX = "jvm.heap.max"
@@ -27,7 +28,7 @@ def heap_pressure_episodes(readings: DataFrame, high_fill: float = 0.9) -> DataF
     pairs = aggregate(numeric_gauges(readings, HEAP_USED, HEAP_MAX), [*PROCESS, "ms"], f"{used} / {limit} AS fill")
     samples = shared(pairs).where("fill IS NOT NULL")
     # The samples of an episode are those with the same number of calm samples before them.
-    numbered = running(samples, PROCESS, hour_chunk("ms"), ["ms"], episode=running_sum(f"int(fill < {high_fill}D)"))
+    numbered = running(samples, PROCESS, hourly("ms"), ["ms"], episode=running_sum(f"int(fill < {high_fill}D)"))
     return aggregate(
         numbered.where(f"fill >= {high_fill}D"),
         [*PROCESS, "episode"],

@@ -8,10 +8,11 @@ from emberwatch.functions.names import clashes_with_envelope, flatten_metric_nam
 from emberwatch.functions.times import MINUTE_MS, SECOND_MS, floor_to
 from emberwatch.functions.units import convert_durations
 from emberwatch.monitoring.gauges import PROCESS
+from emberwatch.plans.chunks import hourly
 from emberwatch.plans.grouping import aggregate, distinct_rows, shared
 from emberwatch.plans.joins import lookup
 from emberwatch.plans.quantiles import exact_quantiles
-from emberwatch.plans.scans import hour_chunk, last_given, max_before, running
+from emberwatch.plans.scans import last_given, max_before, running
 from emberwatch.session import cut_lineage
 from emberwatch.sources.tables import SERIES
 
@@ -50,7 +51,7 @@ def counter_increases(readings: DataFrame) -> DataFrame:
     counted = readings.where(f"kind != 'gauge' AND total IS NOT NULL AND {is_full_name()}")
     totals = shared(aggregate(counted, [*SERIES, "unix_millis(ts) AS ms"], "max_by(total, reading_id) AS total"))
     paired = running(
-        totals, SERIES, hour_chunk("ms"), ["ms"], earlier_ms=max_before("ms"), earlier=last_given("total", before=True)
+        totals, SERIES, hourly("ms"), ["ms"], earlier_ms=max_before("ms"), earlier=last_given("total", before=True)
     )
     return paired.where("earlier IS NOT NULL").selectExpr(
         *SERIES,
@@ -90,7 +91,7 @@ def missed_reports(readings: DataFrame, factor: float = 1.5) -> DataFrame:
     times = distinct_rows(
         readings.where(is_full_name()).selectExpr(*split_metric_names(), "unix_millis(ts) AS ms").drop("metric")
     )
-    paired = running(times, PROCESS, hour_chunk("ms"), ["ms"], earlier_ms=max_before("ms"))
+    paired = running(times, PROCESS, hourly("ms"), ["ms"], earlier_ms=max_before("ms"))
     gaps = cut_lineage(paired.where("earlier_ms IS NOT NULL").selectExpr(*PROCESS, "ms", "ms - earlier_ms AS gap_ms"))
     usual = exact_quantiles(gaps, PROCESS, "gap_ms", {"usual_ms": 0.5})
     return (

@@ -1,7 +1,7 @@
 """Cutting each application's events into bulk batches.
 
-Where a batch opens depends on where the one before it closed, yet no task reads a whole log. A
-batch that runs into a chunk of the log ends within the chunk's first ``max_events`` rows, so a chunk
+Where a batch opens depends on where the one before it closed, yet no task reads a long log whole.
+A batch that runs into a chunk of the log ends within the chunk's first ``max_events`` rows, so a chunk
 can be entered in only that many ways:
 
 1. Every chunk works out, in parallel, how it ends for each way of entering it.
@@ -19,9 +19,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from emberwatch.plans.chunks import WHOLE_KEYS, Chunking
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import merge_join
-from emberwatch.plans.scans import sequence_chunk
 
 # An application end closes its batch just as an event past every deadline would.
 _PAST_EVERY_DEADLINE = 2**62
@@ -52,23 +52,26 @@ class BatchRule:
 DEFAULT_RULE = BatchRule()
 
 
-def assign_bulk_batches(events: DataFrame, rule: BatchRule = DEFAULT_RULE) -> DataFrame:
+def assign_bulk_batches(events: DataFrame, chunks: Chunking, rule: BatchRule = DEFAULT_RULE) -> DataFrame:
     """Number the batches of each log from 0, in ``seq`` order.
 
     ``events`` needs ``log_id``, ``seq``, ``event_class`` and ``ingest_ts``, and may hold copies. The
     result has one row per event: ``log_id``, ``seq``, ``arrival_ms``, ``ends`` and ``batch_no``.
     """
     event = "struct(seq, unix_millis(ingest_ts) AS arrival_ms, event_class = 'ApplicationEnd' AS ends)"
-    chunks = aggregate(
-        events, ["log_id", f"{sequence_chunk('seq')} AS chunk"], f"sort_array(collect_set({event})) AS events"
+    rows = aggregate(
+        chunks(events), ["log_id", "_chunk AS chunk"], f"sort_array(collect_set({event})) AS events"
     ).selectExpr("log_id", "chunk", "events.seq", "events.arrival_ms", "events.ends")
-    entries = (
-        chunks.mapInPandas(partial(_summarise_chunks, rule), _SUMMARY)
-        .repartition("log_id")
-        .sortWithinPartitions("log_id", "chunk")
-        .mapInPandas(partial(_chain_chunks, rule), _ENTRY)
-    )
-    entered = merge_join(chunks, entries, ["log_id", "chunk"], "left")
+    if chunks is WHOLE_KEYS:
+        entered = rows.selectExpr("*", "0L AS first_batch", "0L AS inherited")
+    else:
+        entries = (
+            rows.mapInPandas(partial(_summarise_chunks, rule), _SUMMARY)
+            .repartition("log_id")
+            .sortWithinPartitions("log_id", "chunk")
+            .mapInPandas(partial(_chain_chunks, rule), _ENTRY)
+        )
+        entered = merge_join(rows, entries, ["log_id", "chunk"], "left")
     return entered.mapInPandas(partial(_number_events, rule), _NUMBERED).selectExpr(
         "log_id", "inline(arrays_zip(seq, arrival_ms, ends, batch_no))"
     )

@@ -21,9 +21,11 @@ from emberwatch.operators.events import (
     STAGE,
     candidate_lines,
     distinct_events,
+    log_chunks,
 )
+from emberwatch.plans.chunks import Chunking
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import last_given, running, sequence_chunk
+from emberwatch.plans.scans import last_given, running
 
 # The fields of an event that its labels are made from.
 LABEL_FIELDS = ("own_ms", "host_name", "executor_id", "given_id", "given_name")
@@ -51,7 +53,7 @@ def event_key(event_class: str, form: DocumentFormat = LEGACY) -> str:
     return LEGACY_STAGE_KEY if form.legacy and key == STAGE_KEY else key
 
 
-def attach_application(events: DataFrame, configs: DataFrame) -> DataFrame:
+def attach_application(events: DataFrame, configs: DataFrame, chunks: Chunking) -> DataFrame:
     """Add ``application_id``, ``application_name`` and ``driver_host`` to distinct events.
 
     Id and name are each as an application start of the log last gave them (``given_id``,
@@ -60,7 +62,7 @@ def attach_application(events: DataFrame, configs: DataFrame) -> DataFrame:
     known = running(
         events,
         ["log_id"],
-        sequence_chunk("seq"),
+        chunks,
         ["seq"],
         last_id=last_given("given_id"),
         last_name=last_given("given_name"),
@@ -73,7 +75,7 @@ def attach_application(events: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
-def label_events(events: DataFrame, configs: DataFrame, form: DocumentFormat = LEGACY) -> DataFrame:
+def label_events(events: DataFrame, configs: DataFrame, chunks: Chunking, form: DocumentFormat = LEGACY) -> DataFrame:
     """Give distinct events with ``ingest_ts`` and the ``LABEL_FIELDS`` their key, time and envelope.
 
     Application, job and stage events happen in the application's own process, ``driver``. The
@@ -81,7 +83,7 @@ def label_events(events: DataFrame, configs: DataFrame, form: DocumentFormat = L
     """
     central = f"event_class IN ({literals((*APPLICATION, *JOB, *STAGE))})"
     keys = " ".join(f"WHEN '{name}' THEN '{event_key(name, form)}'" for name in SCHEDULER_CLASSES)
-    return attach_application(events, configs).selectExpr(
+    return attach_application(events, configs, chunks).selectExpr(
         "* EXCEPT (own_ms, ingest_ts, host_name, executor_id, driver_host)",
         f"CASE event_class {keys} END AS event_key",
         f"timestamp_millis({EVENT_MS}) AS event_ts",
@@ -113,7 +115,7 @@ def event_documents(
 ) -> DataFrame:
     """One labelled document per distinct event of ``classes``."""
     events = distinct_events(lines, sorted({*classes, "ApplicationStart"}), "ingest_ts", *LABEL_FIELDS)
-    labels = label_events(events, configs, form).where(f"event_class IN ({literals(classes)})")
+    labels = label_events(events, configs, log_chunks(lines), form).where(f"event_class IN ({literals(classes)})")
     return with_documents(labels, candidate_lines(lines, classes), form).selectExpr(*DOCUMENT_COLUMNS)
 
 

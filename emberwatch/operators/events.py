@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from emberwatch.functions.json_text import string_value, with_json_object
 from emberwatch.functions.quoting import identifier, literal, literals
+from emberwatch.plans.chunks import Chunking, drawn_chunks
 from emberwatch.plans.grouping import distinct_rows
 
 APPLICATION = ("ApplicationStart", "ApplicationEnd")
@@ -185,6 +186,11 @@ def failed_tasks(lines: DataFrame, *columns: str, where: str = "true") -> DataFr
     return distinct_events(flagged, _TASK_END, "failed", *columns, where=f"failed AND ({where})")
 
 
+def log_chunks(lines: DataFrame) -> Chunking:
+    """How to split the long logs among these lines or events for work in ``seq`` order."""
+    return drawn_chunks(lines, ["log_id"], ["seq"])
+
+
 def first_event(event_class: str, *columns: str) -> str:
     """An aggregate: ``columns``, as a struct, of the group's lowest-``seq`` event of a class."""
     return f"min_by(struct({', '.join(columns)}), seq) FILTER (WHERE event_class = '{event_class}')"

@@ -33,7 +33,7 @@ def attach_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application id and name in force at every scheduler event."""
     lines, configs = read_tables(spark, data_dir, "event_lines", "app_configs")
     events = parsing.distinct_events(lines, SCHEDULER_CLASSES, "given_id", "given_name")
-    return event_steps.attach_application(events, configs).drop("driver_host")
+    return event_steps.attach_application(events, configs, parsing.log_chunks(lines)).drop("driver_host")
 
 
 def event_documents(spark: SparkSession, data_dir: str, classes: tuple[str, ...] = SCHEDULER_CLASSES) -> DataFrame:
@@ -115,7 +115,8 @@ def event_bulk_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_bulk_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk batch of every scheduler event."""
     lines = read_table(spark, data_dir, "event_lines")
-    return batching.assign_bulk_batches(parsing.parse_events(lines, SCHEDULER_CLASSES, "ingest_ts"))
+    events = parsing.parse_events(lines, SCHEDULER_CLASSES, "ingest_ts")
+    return batching.assign_bulk_batches(events, parsing.log_chunks(lines))
 
 
 def event_bulk_batches(spark: SparkSession, data_dir: str) -> DataFrame:

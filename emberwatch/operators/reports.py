@@ -21,10 +21,11 @@ from emberwatch.functions.units import DEFAULT_PERIOD_MS
 from emberwatch.operators.distributions import DEFAULT_DECAY, HORIZON_MS, trailing_distributions
 from emberwatch.operators.settings import application_periods
 from emberwatch.plans import sizes
+from emberwatch.plans.chunks import hourly
 from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.quantiles import exact_quantiles
-from emberwatch.plans.scans import Fold, decayed_sum, hour_chunk, last_given, running, running_sum
+from emberwatch.plans.scans import Fold, decayed_sum, last_given, running, running_sum
 from emberwatch.session import cut_lineage
 from emberwatch.sources.tables import HAS_RATES, HAS_STATISTICS, QUANTILES, SERIES, STATISTICS
 
@@ -254,7 +255,7 @@ def _carry_to_reports(schedule: DataFrame, changes: DataFrame, **folds: Fold) ->
     carried = running(
         due.unionByName(changes, allowMissingColumns=True),
         SERIES,
-        hour_chunk("report_ms"),
+        hourly("report_ms"),
         ["report_ms", "is_report"],
         counted=running_sum("added"),
         gauge=last_given("set_to"),

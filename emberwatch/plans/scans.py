@@ -1,9 +1,8 @@
 """Running totals, ranks and look-backs within a key, without sorting the key in one task.
 
-``Window.partitionBy(key)`` sends a whole key to one task. Here a key's rows are split into
-*chunks*: consecutive stretches of its order, such as an hour or a range of sequence numbers.
-Windows run inside chunks, and a second window over one summary row per chunk tells each chunk what
-came before it. Keys and chunk numbers must not be null.
+``Window.partitionBy(key)`` sends a whole key to one task. Here windows run inside the chunks of a
+key, and a second window over one summary row per chunk tells each chunk what came before it. Keys
+must not be null.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from emberwatch.functions.times import HOUR_MS
-from emberwatch.plans import sizes
+from emberwatch.plans.chunks import WHOLE_KEYS, Chunking, drawn_chunks
 from emberwatch.plans.grouping import aggregate
-from emberwatch.plans.joins import lookup
+from emberwatch.plans.joins import merge_join
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -28,8 +27,8 @@ class Fold:
     """An aggregate over a key's ordered rows, as three SQL templates.
 
     ``summary`` aggregates one chunk. ``carry`` combines the column ``{summary}`` of other chunks
-    over the window ``{chunks}``. ``result`` combines ``{carry}`` with the window ``{rows}`` inside
-    the chunk.
+    over the window ``{chunks}``. ``result`` combines ``{carry}``, which may be null, with the window
+    ``{rows}`` inside the chunk.
     """
 
     summary: str
@@ -48,12 +47,20 @@ def running_sum(value: str, before: bool = False) -> Fold:
 
 def key_sum(value: str) -> Fold:
     """The sum over all rows of the key."""
-    return Fold(f"sum({value})", f"sum({{summary}}) OVER ({{chunks}} {_WHOLE})", "{carry}")
+    return Fold(
+        f"sum({value})",
+        f"sum({{summary}}) OVER ({{chunks}} {_WHOLE})",
+        f"coalesce({{carry}}, sum({value}) OVER ({{rows}} {_WHOLE}))",
+    )
 
 
 def key_min(value: str) -> Fold:
     """The least value over all rows of the key."""
-    return Fold(f"min({value})", f"min({{summary}}) OVER ({{chunks}} {_WHOLE})", "{carry}")
+    return Fold(
+        f"min({value})",
+        f"min({{summary}}) OVER ({{chunks}} {_WHOLE})",
+        f"coalesce({{carry}}, min({value}) OVER ({{rows}} {_WHOLE}))",
+    )
 
 
 def max_before(value: str) -> Fold:
@@ -77,7 +84,7 @@ def last_given(value: str, before: bool = False) -> Fold:
 def decayed_sum(value: str, ms: str, lifetime_ms: int) -> Fold:
     """The sum up to this row, each value shrunk by ``exp(-age / lifetime_ms)``.
 
-    It needs ``hour_chunk(ms)`` and a lifetime of ten seconds or more: values are scaled to the start
+    It needs ``hourly(ms)`` and a lifetime of ten seconds or more: values are scaled to the start
     of their hour, which keeps the exponents finite. Hours over a hundred lifetimes back weigh less
     than 1e-43 and are not visited.
     """
@@ -95,18 +102,8 @@ def decayed_sum(value: str, ms: str, lifetime_ms: int) -> Fold:
     )
 
 
-def sequence_chunk(number: str) -> str:
-    """Chunks for a number that is unique within its key, which bounds their rows."""
-    return f"({number} div {sizes.CHUNK_ROWS})"
-
-
-def hour_chunk(ms: str) -> str:
-    """Chunks for a key with one row per millisecond at most, which bounds their rows."""
-    return f"({ms} div {HOUR_MS})"
-
-
-def running(rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], **folds: Fold) -> DataFrame:
-    """Add one column per fold, computed per key in ``order``. ``chunk`` must never fall along it."""
+def running(rows: DataFrame, keys: Sequence[str], chunks: Chunking, order: Sequence[str], **folds: Fold) -> DataFrame:
+    """Add one column per fold, computed per key in ``order``."""
     key_list, order_list = ", ".join(keys), ", ".join(order)
     clauses = {
         "order": order_list if len(order) == 1 else f"struct({order_list})",
@@ -115,82 +112,59 @@ def running(rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[st
     }
     summaries, carries, results = [], [], []
     for name, fold in folds.items():
-        slots = {**clauses, "summary": f"_summary_{name}", "carry": f"_carry_{name}"}
-        summaries.append(f"{fold.summary.format(**slots)} AS {slots['summary']}")
-        carries.append(f"{fold.carry.format(**slots)} AS {slots['carry']}")
+        slots = {
+            **clauses, "summary": f"_summary_{name}", "carry": "NULL" if chunks is WHOLE_KEYS else f"_carry_{name}"
+        }
+        summaries.append(f"{fold.summary.format(**slots)} AS _summary_{name}")
+        carries.append(f"{fold.carry.format(**slots)} AS _carry_{name}")
         results.append(f"{fold.result.format(**slots)} AS {name}")
 
-    place = [*keys, "_chunk"]
-    chunked = rows.selectExpr("*", f"{chunk} AS _chunk")
-    carried = aggregate(chunked, place, *summaries).selectExpr(*place, *carries)
-    # The window needs the rows sorted by chunk anyway, so a merge join adds no shuffle for them.
-    return chunked.join(carried.hint("merge"), place).selectExpr(*rows.columns, *results)
+    chunked = chunks(rows)
+    if chunks is not WHOLE_KEYS:
+        place = [*keys, "_chunk"]
+        # The window needs the rows sorted by chunk anyway, so a merge join adds no shuffle for them.
+        chunked = merge_join(chunked, aggregate(chunked, place, *summaries).selectExpr(*place, *carries), place)
+    return chunked.selectExpr(*rows.columns, *results)
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], count: int, **measures: str
+    rows: DataFrame, keys: Sequence[str], chunks: Chunking, order: Sequence[str], count: int, **measures: str
 ) -> DataFrame:
-    """Add one column per measure: an aggregate over the up to ``count`` rows of the key directly before.
-
-    Each chunk borrows that many rows from the chunks before it.
-    """
-    key_list, order_list = ", ".join(keys), ", ".join(order)
-    place = [*keys, "_chunk"]
-    frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
-    backwards = ", ".join(f"{column} DESC" for column in order)
-
-    chunked = rows.selectExpr("*", f"{chunk} AS _chunk")
-    last_rows = chunked.selectExpr(
-        "*", f"row_number() OVER (PARTITION BY {key_list}, _chunk ORDER BY {backwards}) AS _from_end"
-    ).where(f"_from_end <= {count}")
-    entry = f"struct({order_list}, struct({', '.join(rows.columns)}) AS _row)"
-    tails = aggregate(last_rows, place, f"collect_list({entry}) AS _tail")
-    # Every chunk has a row, so that many chunks always reach far enough back.
-    earlier = f"flatten(collect_list(_tail) OVER (PARTITION BY {key_list} ORDER BY _chunk {frame}))"
-    borrowed = tails.selectExpr("_chunk", f"slice(sort_array({earlier}, false), 1, {count}) AS _latest").selectExpr(
-        "inline(_latest._row)", "_chunk", "true AS _borrowed"
-    )
-    window = f"OVER (PARTITION BY {key_list}, _chunk ORDER BY {order_list} {frame})"
-    return (
-        chunked.unionByName(borrowed, allowMissingColumns=True)
-        .selectExpr("*", *(f"{measure} {window} AS {name}" for name, measure in measures.items()))
-        .where("_borrowed IS NULL")
-        .drop("_chunk", "_borrowed")
-    )
-
-
-def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``chunk`` for an order that offers no natural bound. Rows must be unique in key and order.
-
-    About one row in ``sizes.CHUNK_ROWS``, picked by its hash, begins a new chunk. That balances
-    chunks however the rows are distributed, and a retried task draws the same borders.
-    """
-    borders = _borders_of_large_keys(rows, keys, order)
-    return rows.selectExpr("*", "0 AS chunk") if borders.isEmpty() else _between_borders(rows, keys, order, borders)
+    """Add one column per measure: an aggregate over the up to ``count`` rows of the key directly before."""
+    chunked = chunks(rows).selectExpr("*", "false AS _borrowed")
+    if chunks is not WHOLE_KEYS:
+        chunked = chunked.unionByName(_borrowed_rows(chunked, keys, order, count, rows.columns))
+    window = f"OVER (PARTITION BY {', '.join(keys)}, _chunk ORDER BY {', '.join(order)} {_last(count)})"
+    measured = chunked.selectExpr("*", *(f"{measure} {window} AS {name}" for name, measure in measures.items()))
+    return measured.where("NOT _borrowed").drop("_chunk", "_borrowed")
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: each row's place in its key, from 0. Here, keys may be null."""
-    borders = _borders_of_large_keys(rows, keys, order)
-    if borders.isEmpty():
+    chunks = drawn_chunks(rows, keys, order)
+    if chunks is WHOLE_KEYS:
         place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
         return rows.selectExpr("*", f"{place} - 1L AS {name}")
-    chunked = _between_borders(rows, keys, order, borders).selectExpr("*", f"struct({', '.join(keys)}) AS _key")
-    return running(chunked, ["_key"], "chunk", order, **{name: running_sum("1", before=True)}).drop("_key", "chunk")
+    keyed = rows.selectExpr("*", f"struct({', '.join(keys)}) AS _key")
+    return running(keyed, ["_key"], chunks, order, **{name: running_sum("1", before=True)}).drop("_key")
 
 
-def _borders_of_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The sorted ``_borders`` of each key that draws several. Only the drawn rows are shuffled."""
-    lowest_hashes = -(2**63) + 2**64 // sizes.CHUNK_ROWS - 1
-    drawn = rows.where(f"xxhash64({', '.join([*keys, *order])}) <= {lowest_hashes}")
-    borders = aggregate(drawn, keys, f"sort_array(collect_list(struct({', '.join(order)}))) AS _borders")
-    return borders.where("size(_borders) > 2")
+def _last(count: int) -> str:
+    return f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
 
 
-def _between_borders(rows: DataFrame, keys: Sequence[str], order: Sequence[str], borders: DataFrame) -> DataFrame:
-    """Add ``chunk``, the number of borders that a row has passed, by binary search."""
-    probe = "passed + shiftleft(1, bit)"
-    search = f"""aggregate(
-        sequence(CAST(log2(size(_borders)) AS INT) + 1, 0, -1), 0,
-        (passed, bit) -> IF(get(_borders, {probe} - 1) <= struct({', '.join(order)}), {probe}, passed))"""
-    return lookup(rows, borders, keys, "left").selectExpr(*rows.columns, f"IF(_borders IS NULL, 0, {search}) AS chunk")
+def _borrowed_rows(
+    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, columns: Sequence[str]
+) -> DataFrame:
+    """For each chunk, copies of the ``count`` rows before it."""
+    key_list, backwards = ", ".join(keys), ", ".join(f"{column} DESC" for column in order)
+    last_rows = chunked.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {key_list}, _chunk ORDER BY {backwards}) AS _from_end"
+    ).where(f"_from_end <= {count}")
+    entry = f"struct({', '.join(order)}, struct({', '.join(columns)}) AS _row)"
+    tails = aggregate(last_rows, [*keys, "_chunk"], f"collect_list({entry}) AS _tail")
+    # Every chunk has a row, so that many chunks always reach far enough back.
+    earlier = f"flatten(collect_list(_tail) OVER (PARTITION BY {key_list} ORDER BY _chunk {_last(count)}))"
+    return tails.selectExpr("_chunk", f"slice(sort_array({earlier}, false), 1, {count}) AS _latest").selectExpr(
+        "inline(_latest._row)", "_chunk", "true AS _borrowed"
+    )

@@ -17,28 +17,26 @@ from pyspark.sql import DataFrame
 
 from emberwatch.operators.events import distinct_events
 from emberwatch.plans import sizes
+from emberwatch.plans.chunks import drawn_chunks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import sequence_chunk
 from emberwatch.plans.walks import walk_groups
 from emberwatch.session import cut_lineage
 
 _STAGE = ("log_id", "stage_id")
 _PARENT = ("log_id", "parent_id")
+_CHUNK = ("log_id", "_chunk")
 
 
 def stage_critical_paths(lines: DataFrame) -> DataFrame:
     """Per stage: the longest time in which a chain of parents reaches it, through which parent, and its depth."""
-    pending = _stage_graph(lines).selectExpr(
-        *_STAGE, "stage_ms", "parent_id", "bigint(NULL) AS path_ms", "int(NULL) AS depth"
-    )
+    graph = cut_lineage(_stage_graph(lines))
+    chunks = drawn_chunks(graph, ["log_id"], ["stage_id"])
+    pending = graph.selectExpr(*_STAGE, "stage_ms", "parent_id", "bigint(NULL) AS path_ms", "int(NULL) AS depth")
     results = "stage_id BIGINT, stage_ms BIGINT, parent_id BIGINT, path_ms BIGINT, depth INT, settled BOOLEAN"
     settled = []
     while True:
-        chunked = pending.selectExpr("*", f"{sequence_chunk('stage_id')} AS chunk")
-        walked = cut_lineage(
-            walk_groups(chunked, ["log_id", "chunk"], ["stage_id", "parent_id"], _extend_paths, results)
-        )
+        walked = cut_lineage(walk_groups(chunks(pending), _CHUNK, ["stage_id", "parent_id"], _extend_paths, results))
         settled.append(walked.where("settled"))
         waiting = walked.where("NOT settled")
         if waiting.isEmpty():
@@ -60,31 +58,23 @@ def stage_failure_reach(lines: DataFrame) -> DataFrame:
     """Per failed stage, every stage that depends on it, the fewest steps between them, and whether it completed."""
     graph = cut_lineage(_stage_graph(lines))
     stages = graph.selectExpr(*_STAGE, "has_failed", "completed").distinct()
-    links = graph.where("parent_id IS NOT NULL").selectExpr(
-        "log_id",
-        f"{sequence_chunk('parent_id')} AS chunk",
-        "parent_id AS from_id",
-        "stage_id AS child_id",
-        f"{sequence_chunk('stage_id')} != chunk AS leaves",
+    chunks = drawn_chunks(graph, ["log_id"], ["stage_id"])
+    # A link is walked in the chunk of its parent.
+    downwards = chunks(graph.where("parent_id IS NOT NULL")).selectExpr(
+        "log_id", "parent_id AS stage_id", "stage_id AS child_id", "_chunk AS child_chunk"
     )
+    links = chunks(downwards).selectExpr(*_CHUNK, "stage_id", "child_id", "child_chunk != _chunk AS leaves")
     frontier = stages.where("has_failed").selectExpr(*_STAGE, "stage_id AS failed_stage_id", "0 AS hops")
-    group = ["log_id", "chunk", "lane"]
+    # Lanes share out the failed stages that reach a chunk, so that no task follows more than a few.
+    lane = f"dense_rank() OVER (PARTITION BY log_id, _chunk ORDER BY failed_stage_id) div {sizes.SEARCH_SOURCES}"
+    group = [*_CHUNK, "lane"]
     found = []
     while True:
-        # Lanes share out the failed stages, so that no task follows more than a few of them.
-        arrivals = frontier.selectExpr(
-            "log_id",
-            f"{sequence_chunk('stage_id')} AS chunk",
-            f"failed_stage_id div {sizes.SEARCH_SOURCES} AS lane",
-            "stage_id AS from_id",
-            "failed_stage_id",
-            "hops",
-        )
-        steps = arrivals.unionByName(
-            lookup(links, arrivals.select(*group).distinct(), group[:2]), allowMissingColumns=True
-        )
+        arrivals = chunks(frontier).selectExpr(*_CHUNK, f"{lane} AS lane", "stage_id", "failed_stage_id", "hops")
+        needed_links = lookup(links, arrivals.select(*group).distinct(), _CHUNK)
+        steps = arrivals.unionByName(needed_links, allowMissingColumns=True)
         results = "failed_stage_id BIGINT, stage_id BIGINT, hops INT, leaves BOOLEAN"
-        found.append(cut_lineage(walk_groups(steps, group, ["from_id", "child_id"], _spread_failures, results)))
+        found.append(cut_lineage(walk_groups(steps, group, ["stage_id", "child_id"], _spread_failures, results)))
         leaving = found[-1].where("leaves")
         if leaving.isEmpty():
             break

@@ -12,12 +12,14 @@ from emberwatch.operators.events import (
     NOT_RESUBMITTED,
     distinct_events,
     first_event,
+    log_chunks,
     parse_events,
 )
+from emberwatch.plans.chunks import hourly
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.intervals import split_at
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import hour_chunk, last_given, max_before, running, running_sum, sequence_chunk
+from emberwatch.plans.scans import last_given, max_before, running, running_sum
 
 _EXECUTOR_KEY = ("log_id", "executor_id")
 _LIFE_FIELDS = ("executor_id", "own_ms", "host_name", "cores", "removed_reason")
@@ -51,7 +53,7 @@ def executor_utilization(lines: DataFrame) -> DataFrame:
         "sum(to_ms - from_ms) AS task_ms",
     )
     # A task is new busy time only beyond the point that earlier tasks reach.
-    swept = running(starts, _EXECUTOR_KEY, hour_chunk("from_ms"), ["from_ms"], reached=max_before("to_ms"))
+    swept = running(starts, _EXECUTOR_KEY, hourly("from_ms"), ["from_ms"], reached=max_before("to_ms"))
     usage = aggregate(
         swept,
         _EXECUTOR_KEY,
@@ -148,12 +150,12 @@ def block_manager_memory(lines: DataFrame) -> DataFrame:
         "int(event_class = 'BlockManagerAdded') AS live",
         "coalesce(max_memory, 0) AS memory",
     )
-    chunk = sequence_chunk("seq")
-    changes = running(events, _EXECUTOR_KEY, chunk, ["seq"], was=last_given("struct(live, memory)", before=True))
+    chunks = log_chunks(lines)
+    changes = running(events, _EXECUTOR_KEY, chunks, ["seq"], was=last_given("struct(live, memory)", before=True))
     return running(
         changes,
         ["log_id"],
-        chunk,
+        chunks,
         ["seq"],
         live_managers=running_sum("live - coalesce(was.live, 0)"),
         total_memory=running_sum("memory - coalesce(was.memory, 0)"),

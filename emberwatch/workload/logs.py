@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from emberwatch.functions.names import application_of, executor_of, is_full_name
 from emberwatch.functions.quoting import literals
 from emberwatch.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
-from emberwatch.operators.events import EVENT_MS, SCHEDULER_CLASSES, classify_lines, distinct_events
+from emberwatch.operators.events import EVENT_MS, SCHEDULER_CLASSES, classify_lines, distinct_events, log_chunks
 from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import max_before, numbered, running, sequence_chunk
+from emberwatch.plans.scans import max_before, numbered, running
 from emberwatch.session import cut_lineage
 
 _GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
@@ -23,7 +23,7 @@ def event_log_audit(lines: DataFrame) -> DataFrame:
     )
     is_reported = f"event_class IN ({literals(SCHEDULER_CLASSES)})"
     contents = aggregate(
-        running(distinct, ["log_id"], sequence_chunk("seq"), ["seq"], latest_before=max_before("own_ms")),
+        running(distinct, ["log_id"], log_chunks(lines), ["seq"], latest_before=max_before("own_ms")),
         ["log_id"],
         "count_if(event_class IS NULL) AS unreadable",
         f"count_if({is_reported}) AS reported",

@@ -13,9 +13,10 @@ from emberwatch.operators.events import (
     last_event,
     parse_events,
 )
+from emberwatch.plans.chunks import drawn_chunks
 from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.plans.scans import look_back, with_chunks
+from emberwatch.plans.scans import look_back
 from emberwatch.session import cut_lineage
 
 
@@ -116,8 +117,8 @@ def run_regressions(lines: DataFrame, history: int = 5, min_history: int = 3, th
         )
     )
     name, order = ["application_name"], ["start_ts", "log_id"]
-    chunked = with_chunks(runs, name, order)
-    return look_back(chunked, name, "chunk", order, history, earlier="collect_list(duration_ms)").selectExpr(
+    chunks = drawn_chunks(runs, name, order)
+    return look_back(runs, name, chunks, order, history, earlier="collect_list(duration_ms)").selectExpr(
         *runs.columns,
         "size(earlier) AS earlier_runs",
         "get(sort_array(earlier), int(earlier_runs div 2)) AS baseline_ms",

@@ -18,6 +18,7 @@ from emberwatch.operators.events import (
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.quantiles import exact_quantiles
+from emberwatch.session import cut_lineage
 
 _TASK_TOTALS = {
     "task_ends": "1",
@@ -78,7 +79,7 @@ def straggler_tasks(lines: DataFrame, factor: float = 1.5) -> DataFrame:
 
     ``data_bound`` says that the task also read that much more, so its host is not to blame.
     """
-    tasks = _successes(lines, "task_id", "host_name")
+    tasks = _successes(lines, "seq", "task_id", "host_name")
     medians = _spread(tasks).selectExpr(*STAGE_ATTEMPT, "median_ms", "median_bytes")
     return (
         lookup(tasks, medians, STAGE_ATTEMPT)
@@ -99,7 +100,7 @@ def straggler_tasks(lines: DataFrame, factor: float = 1.5) -> DataFrame:
 
 def _successes(lines: DataFrame, *columns: str) -> DataFrame:
     tasks = finished_tasks(lines, *STAGE_ATTEMPT, *READ_FIELDS, *columns, where=f"{SUCCEEDED} AND {IN_STAGE}")
-    return tasks.selectExpr("*", f"{TASK_BYTES} AS task_bytes")
+    return cut_lineage(tasks.selectExpr(*STAGE_ATTEMPT, *columns, "duration_ms", f"{TASK_BYTES} AS task_bytes"))
 
 
 def _spread(tasks: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def _event_lines(random: Random) -> list[dict]:
         at, seq = -120_000, -3
         for _ in range(size):
             at += random.choice(_STEPS_MS) + (3_600_000 if random.random() < 0.004 else 0)
-            seq += random.choice((1, 1, 1, 2, 40))
+            seq += random.choice((1, 1, 1, 2, 10**11))
             junk = random.random() < 0.06
             text = random.choice(_NOT_EVENTS) if junk else _event_text(random, random.choice(classes), START + at)
             rows.append(line(seq, text, at + random.choice((0, 0, 1)), log))

@@ -11,7 +11,7 @@ from emberwatch.operators.event_documents import event_documents
 from emberwatch.operators.events import SCHEDULER_CLASSES, classify_lines, parse_events
 from emberwatch.operators.metric_documents import MetricSelection, metric_bulk_lines, metric_documents
 from emberwatch.operators.settings import configs_from_logs
-from emberwatch.plans import sizes
+from emberwatch.plans.chunks import WHOLE_KEYS, chunks_by
 from tests.builders import START, event, line, reading, since_start, table
 from tests.comparing import rows_of
 
@@ -22,8 +22,9 @@ def documents_of(spark, lines, **options):
     return event_documents(table(spark, "event_lines", lines), table(spark, "app_configs", CONFIGS), **options)
 
 
-def batches_of(spark, lines, rule):
-    return assign_bulk_batches(parse_events(table(spark, "event_lines", lines), SCHEDULER_CLASSES, "ingest_ts"), rule)
+def batches_of(spark, lines, chunks, rule):
+    events = parse_events(table(spark, "event_lines", lines), SCHEDULER_CLASSES, "ingest_ts")
+    return assign_bulk_batches(events, chunks, rule)
 
 
 def test_an_executor_removal_has_an_empty_host(spark):
@@ -123,14 +124,13 @@ def test_bad_settings_are_refused():
             make()
 
 
-@pytest.mark.parametrize("chunk_rows", [300, 1002, 200_000])
-def test_batches_close_by_count_deadline_and_end(spark, monkeypatch, chunk_rows):
-    monkeypatch.setattr(sizes, "CHUNK_ROWS", chunk_rows)
+@pytest.mark.parametrize("chunks", [chunks_by("seq div 300"), chunks_by("seq div 1002"), WHOLE_KEYS])
+def test_batches_close_by_count_deadline_and_end(spark, chunks):
     job = event("JobEnd")
     lines = [line(seq, job, log="burst") for seq in range(2005)]
     lines += [line(seq, job, at, "slow") for seq, at in enumerate((0, 10_000, 30_000, 30_001, 30_002, 70_000, 70_001))]
     lines += [line(0, job, 9, "short"), line(1, event("ApplicationEnd"), 4, "short")]
-    batches = describe_batches(batches_of(spark, lines, BatchRule()))
+    batches = describe_batches(batches_of(spark, lines, chunks, BatchRule()))
     assert rows_of(batches, "log_id", "batch_no", "events", "closed_by", "wait_ms") == [
         ("burst", 0, 1002, "count", 0),
         ("burst", 1, 1002, "count", 0),
@@ -143,7 +143,7 @@ def test_batches_close_by_count_deadline_and_end(spark, monkeypatch, chunk_rows)
 
 
 @pytest.mark.parametrize("rule", [BatchRule(1, 0), BatchRule(4, 50), BatchRule(7, 25), BatchRule(20, 200)])
-def test_chunked_batching_equals_one_pass_over_each_log(spark, tiny_chunks, rule):
+def test_chunked_batching_equals_one_pass_over_each_log(spark, rule):
     random = Random(rule.max_events)
     lines, expected = [], []
     for log in "abcdefgh":
@@ -156,4 +156,5 @@ def test_chunked_batching_equals_one_pass_over_each_log(spark, tiny_chunks, rule
             held.append(at)
             if ends or len(held) == rule.max_events or at - held[0] > rule.deadline_ms:
                 batch_no, held = batch_no + 1, []
-    assert rows_of(batches_of(spark, lines + lines[::3], rule), "log_id", "seq", "batch_no") == expected
+    assigned = batches_of(spark, lines + lines[::3], chunks_by("seq div 7"), rule)
+    assert rows_of(assigned, "log_id", "seq", "batch_no") == expected

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from emberwatch.plans import scans, sizes
+from emberwatch.plans.chunks import WHOLE_KEYS, chunks_by, drawn_chunks, hourly
 from emberwatch.plans.components import connected_components
 from emberwatch.plans.grouping import aggregate, distinct_rows
 from emberwatch.plans.intervals import cells_of_intervals, cells_of_points
@@ -28,7 +29,8 @@ def session_with(spark, settings):
     return session
 
 
-def test_running_folds_equal_plain_windows(spark, tiny_chunks):
+@pytest.mark.parametrize("chunks", [chunks_by("n div 7"), WHOLE_KEYS], ids=["chunked", "whole"])
+def test_running_folds_equal_plain_windows(spark, chunks):
     random = Random(1)
     data = [
         (random.choice("aab"), n, random.choice((None, None, -2, 5, 9))) for n in random.sample(range(-60, 300), 150)
@@ -37,7 +39,7 @@ def test_running_folds_equal_plain_windows(spark, tiny_chunks):
     folded = scans.running(
         rows,
         ["k"],
-        scans.sequence_chunk("n"),
+        chunks,
         ["n"],
         total=scans.running_sum("v"),
         top=scans.max_before("v"),
@@ -55,7 +57,7 @@ def test_running_folds_equal_plain_windows(spark, tiny_chunks):
         "sum(v) OVER (PARTITION BY k)",
         "min(n) OVER (PARTITION BY k)",
     )
-    looked = scans.look_back(rows, ["k"], scans.sequence_chunk("n"), ["n"], 5, earlier="collect_list(n)")
+    looked = scans.look_back(rows, ["k"], chunks, ["n"], 5, earlier="collect_list(n)")
     assert rows_of(looked) == rows_of(
         rows, "*", "collect_list(n) OVER (PARTITION BY k ORDER BY n ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"
     )
@@ -64,19 +66,30 @@ def test_running_folds_equal_plain_windows(spark, tiny_chunks):
 def test_a_decayed_sum_stays_exact_over_weeks(spark):
     times = sorted({0, 3_599_999, 3_600_000, 3_700_000, *Random(2).sample(range(20 * 86_400_000), 300)})
     rows = spark.createDataFrame([("k", ms) for ms in times], "k STRING, ms BIGINT")
-    folded = scans.running(rows, ["k"], scans.hour_chunk("ms"), ["ms"], faded=scans.decayed_sum("1e15", "ms", 900_000))
+    folded = scans.running(rows, ["k"], hourly("ms"), ["ms"], faded=scans.decayed_sum("1e15", "ms", 900_000))
     for now, faded in rows_of(folded, "ms", "faded"):
         assert faded == pytest.approx(
             sum(1e15 * math.exp((ms - now) / 900_000) for ms in times if ms <= now), rel=1e-12
         )
 
 
-def test_hashed_borders_split_a_key_whose_rows_share_one_instant(spark, monkeypatch):
+@pytest.mark.parametrize(("spread", "broadcast_borders"), [("id", 1000), ("id * id * id * 1000", 0)])
+def test_drawn_chunks_are_few_and_small_whatever_the_gaps(spark, monkeypatch, capsys, spread, broadcast_borders):
     monkeypatch.setattr(sizes, "CHUNK_ROWS", 100)
-    rows = spark.range(10_000).selectExpr("'hot' AS k", "0 AS ms", "id")
-    chunks = [chunk for _, chunk in rows_of(scans.with_chunks(rows, ["k"], ["ms", "id"]), "id", "chunk")]
+    monkeypatch.setattr(sizes, "BROADCAST_BORDERS", broadcast_borders)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = session.range(10_000).selectExpr("IF(id < 0, id, NULL) AS k", "0 AS ms", f"{spread} AS n")
+    chunked = drawn_chunks(rows.union(rows), ["k"], ["ms", "n"])(rows)
+    chunks = [chunk for _, chunk in rows_of(chunked, "n", "_chunk")]
     assert chunks == sorted(chunks)
-    assert max(Counter(chunks).values()) < 1_000
+    assert max(Counter(chunks).values()) < 300 and len(set(chunks)) < 150
+    plan = final_plan(chunked, capsys)
+    assert ("BroadcastHashJoin" in plan) == (broadcast_borders > 0)
+    assert "- Project" not in plan, "the search left the generated code"
+
+
+def test_small_keys_are_not_split(spark):
+    assert drawn_chunks(spark.range(100_000).selectExpr("id div 100 AS k", "id"), ["k"], ["id"]) is WHOLE_KEYS
 
 
 def test_quantiles_take_the_value_at_their_rank(spark):
