@@ -17,7 +17,8 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = get_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

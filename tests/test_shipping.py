@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from emberwatch.shipping import metrics
 from emberwatch.shipping.combined import ship_current_format, store_documents
@@ -84,6 +85,24 @@ def test_a_rerun_over_http_sends_exactly_what_the_index_lacks(spark, tmp_path):
     assert (len(index.calls("HEAD")), len(index.calls("PUT"))) == (2, 1)
 
 
+def test_a_task_that_is_lost_after_posting_repeats_its_ids_and_is_recorded_once(spark, tmp_path):
+    index = FakeIndex(tmp_path / "index")
+    sender = index.sender(spark, tmp_path)
+    deliver = sender.transport
+
+    def dying_at_first(method, url, body):
+        answer = deliver(method, url, body)
+        if method == "POST" and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+        return answer
+
+    sender.transport = dying_at_first
+    entries = ship_events(table(spark, "event_lines", job_ends(0, 1)), table(spark, "app_configs"), tmp_path, sender)
+    first, second = index.calls("POST")
+    assert first == second and first["body"].count('{"index":{"_id":') == 2
+    assert rows_of(entries, "items.seq", "item_statuses") == [([0, 1], [201, 201])]
+
+
 def test_a_second_index_gets_its_own_copy(spark, tmp_path):
     sender, readings = FolderSender(spark, tmp_path), table(spark, "snapshots", [reading(1, "a.1.g")])
     for index in ("first", "second"):
