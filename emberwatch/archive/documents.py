@@ -69,7 +69,7 @@ def correct_documents(documents: DataFrame) -> DataFrame:
         number = number_value(_member("payload", name))
         return f"IF(correction = 'rescaled', {number} * {_SCALE}, NULL) AS histogram_{name}"
 
-    judged = _with_payload(documents).selectExpr(
+    checked = _with_payload(documents).selectExpr(
         *documents.columns,
         f"""CASE WHEN members IS NULL THEN NULL WHEN map_contains_key(members, '{LEGACY_STAGE_KEY}') THEN 'renamed'
                  WHEN shape = 'histogram' THEN 'rescaled' ELSE 'none' END AS correction""",
@@ -80,7 +80,7 @@ def correct_documents(documents: DataFrame) -> DataFrame:
     edited = corrected(
         F.expr("IF(correction != 'none', doc_json, NULL)"), F.expr("IF(correction = 'rescaled', doc_type, NULL)")
     )
-    return judged.withColumn("document", F.coalesce(edited, F.expr("IF(correction = 'none', doc_json, NULL)")))
+    return checked.withColumn("document", F.coalesce(edited, F.expr("IF(correction = 'none', doc_json, NULL)")))
 
 
 def migrate_stored_documents(
@@ -97,12 +97,12 @@ def migrate_stored_documents(
     replaces all three, so nothing is corrected twice.
     """
     spark = documents.sparkSession
-    judged = cut_lineage(
+    checked = cut_lineage(
         correct_documents(documents).withColumn("doc_json", F.expr("IF(correction IS NULL, doc_json, NULL)"))
     )
-    Table(spark, f"{output}/unreadable").replace(judged.where("correction IS NULL").selectExpr(*documents.columns))
+    Table(spark, f"{output}/unreadable").replace(checked.where("correction IS NULL").selectExpr(*documents.columns))
     migrated = Table(spark, f"{output}/documents").replace(
-        judged.where("correction IS NOT NULL").selectExpr(
+        checked.where("correction IS NOT NULL").selectExpr(
             "doc_id", "index_name", "correction", "histogram_mean", "histogram_max", "document"
         )
     )

@@ -1,4 +1,4 @@
--- What migration does to each document. The edited text is checked by a round trip instead.
+-- What migration does to each document. The edited text is checked on cases worked out by hand.
 SELECT doc_id, index_name,
        CASE WHEN list_contains(json_keys(j), 'stageComleted') THEN 'renamed'
             WHEN shape = 'histogram' THEN 'rescaled' ELSE 'none' END AS correction,

@@ -17,6 +17,7 @@ from emberwatch.plans import sizes
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 from emberwatch.plans.walks import walk_groups
+from emberwatch.session import cut_lineage
 
 _PAIR = ("application_id", "metric_a", "metric_b")
 _MOMENTS = "metric_a STRING, metric_b STRING, n BIGINT, products DOUBLE, " + ", ".join(
@@ -32,7 +33,11 @@ def gauge_correlations(readings: DataFrame, min_samples: int = 10) -> DataFrame:
 
     It is null if either gauge is constant over their common samples.
     """
-    gauges = numeric_gauges(readings).selectExpr(*PROCESS, "metric", "ms", "value")
+    numeric = numeric_gauges(readings).selectExpr(*PROCESS, "metric", "ms", "value")
+    # A pair cannot have more samples than either of its metrics, so rare metrics need no pairing.
+    metric = ["application_id", "metric"]
+    frequent = aggregate(numeric, metric, "count(*) AS readings").where(f"readings >= {min_samples}")
+    gauges = cut_lineage(lookup(numeric, frequent, metric, "left_semi"))
     shapes = aggregate(
         gauges,
         PROCESS,
