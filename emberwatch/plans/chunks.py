@@ -63,7 +63,7 @@ def drawn_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     total, most = borders.selectExpr("sum(size(_borders))", "max(size(_borders))").first()
     if not total:
         return WHOLE_KEYS
-    if total <= sizes.BROADCAST_BORDERS:
+    if total <= sizes.BROADCAST_ENTRIES:
         borders = borders.hint("broadcast")
 
     # A binary search, written out step by step. It then runs in the join's generated code, which

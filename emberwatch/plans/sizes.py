@@ -12,5 +12,5 @@ TILE_METRICS = 128
 # Failed stages whose dependants one task follows.
 SEARCH_SOURCES = 64
 
-# Chunk borders that are sent to every executor. More than these are joined by a shuffle.
-BROADCAST_BORDERS = 500_000
+# Chunk borders or file offsets that are sent to every executor. More than these are joined by a shuffle.
+BROADCAST_ENTRIES = 500_000

@@ -76,7 +76,7 @@ def test_a_decayed_sum_stays_exact_over_weeks(spark):
 @pytest.mark.parametrize(("spread", "broadcast_borders"), [("id", 1000), ("id * id * id * 1000", 0)])
 def test_drawn_chunks_are_few_and_small_whatever_the_gaps(spark, monkeypatch, capsys, spread, broadcast_borders):
     monkeypatch.setattr(sizes, "CHUNK_ROWS", 100)
-    monkeypatch.setattr(sizes, "BROADCAST_BORDERS", broadcast_borders)
+    monkeypatch.setattr(sizes, "BROADCAST_ENTRIES", broadcast_borders)
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = session.range(10_000).selectExpr("IF(id < 0, id, NULL) AS k", "0 AS ms", f"{spread} AS n")
     chunked = drawn_chunks(rows.union(rows), ["k"], ["ms", "n"])(rows)
