@@ -1,27 +1,87 @@
-"""Changing single members of a JSON object while all its other text stays as it is."""
+"""Reading JSON of any size and depth in Python, and changing single members while all other text stays."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from decimal import Decimal
+from typing import NamedTuple, NoReturn
 
+_BLANKS = re.compile(r"[ \t\r\n]*")
 _BETWEEN_TOKENS = re.compile(r"[ \t\r\n,:]*")
 
 
-def edit_members(text: str, edit: Callable[[str, str], tuple[str, str]]) -> str:
-    """Apply ``edit`` to the name and the value's text of each top-level member of a valid object."""
-    decode = json.JSONDecoder().raw_decode
-    pieces = []
-    copied = 0
+class Member(NamedTuple):
+    """A member of an object, and where its name and its value stand in the text."""
+
+    name: str
+    value: object
+    name_span: slice
+    value_span: slice
+
+
+def read_object(text: str | None) -> dict | None:
+    """The text's object, with ``Decimal`` for integers; None unless the text is exactly one complete JSON object."""
+    try:
+        value, end = _read_value(text or "", _BLANKS.match(text or "").end())
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) and _BLANKS.fullmatch(text, end) else None
+
+
+def members(text: str) -> Iterator[Member]:
+    """The top-level members of a valid object."""
     at = _BETWEEN_TOKENS.match(text, text.index("{") + 1).end()
     while text[at] != "}":
-        name, name_end = decode(text, at)
+        name, name_end = _read_value(text, at)
         value_start = _BETWEEN_TOKENS.match(text, name_end).end()
-        value_end = decode(text, value_start)[1]
-        new_name, new_value = edit(name, text[value_start:value_end])
-        spelling = text[at:name_end] if new_name == name else json.dumps(new_name, ensure_ascii=False)
-        pieces += [text[copied:at], spelling, text[name_end:value_start], new_value]
-        copied = value_end
+        value, value_end = _read_value(text, value_start)
+        yield Member(name, value, slice(at, name_end), slice(value_start, value_end))
         at = _BETWEEN_TOKENS.match(text, value_end).end()
+
+
+def edit_members(text: str, edit: Callable[[str, str], tuple[str, str]]) -> str:
+    """Apply ``edit`` to the name and the value's text of each top-level member of a valid object."""
+    pieces, copied = [], 0
+    for name, _, name_span, value_span in members(text):
+        new_name, new_value = edit(name, text[value_span])
+        spelling = text[name_span] if new_name == name else json.dumps(new_name, ensure_ascii=False)
+        pieces += [text[copied : name_span.start], spelling, text[name_span.stop : value_span.start], new_value]
+        copied = value_span.stop
     return "".join(pieces) + text[copied:]
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _read_value(text: str, at: int) -> tuple[object, int]:
+    """The value that starts ``at`` that place, and where it ends. Unlike ``int``, ``Decimal`` takes any length."""
+    decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).raw_decode
+    try:
+        return decode(text, at)
+    except RecursionError:
+        return _read_deep(text, at, decode)
+
+
+def _read_deep(text: str, at: int, decode: Callable[[str, int], tuple[object, int]]) -> tuple[object, int]:
+    """Read an array or object one level at a time. Each is decoded with ``[]`` in place of those inside it."""
+    unclosed: list[tuple[list[str], list[object]]] = []
+    for token in re.compile(r'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])').finditer(text, at):
+        if token[1]:
+            if unclosed:
+                unclosed[-1][0].append(text[at : token.start()] + "[]")
+            unclosed.append(([], []))
+            at = token.start()
+        elif token[2]:
+            spelled, inner = unclosed.pop()
+            value = decode("".join(spelled) + text[at : token.end()], 0)[0]
+            places = value if isinstance(value, dict) else range(len(value))
+            for place, filling in zip([place for place in places if value[place] == []], inner, strict=True):
+                value[place] = filling
+            at = token.end()
+            if not unclosed:
+                return value, at
+            unclosed[-1][1].append(value)
+    raise ValueError("the text ends inside a value")

@@ -7,21 +7,21 @@ document's fields. Counting, ranking and comparing them is left to Spark.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
-from typing import NoReturn
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberwatch.archive.editing import read_object
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 from emberwatch.session import cut_lineage
 
 # The one member that the mappings make a date. All other strings are exact terms.
 _DATE_MEMBER = "timestamp"
-_TYPE_NAMES = {dict: "object", str: "string", bool: "boolean", int: "long", float: "double"}
+_TYPE_NAMES = {dict: "object", str: "string", bool: "boolean", Decimal: "long", float: "double"}
 
 
 def infer_field_types(documents: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def _fields(documents: DataFrame, facts: Callable[[dict], Iterator[tuple[str, st
 
     @F.arrow_udf("ARRAY<ARRAY<STRING>>")
     def list_facts(texts: pa.Array) -> pa.Array:
-        found = (set(facts(_read_object(text))) for text in texts.to_pylist())
+        found = (set(facts(read_object(text) or {})) for text in texts.to_pylist())
         # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
         encoded = [[[part.encode(errors="replace") for part in fact] for fact in some] for some in found]
         return pa.array(encoded, pa.list_(pa.list_(pa.string())))
@@ -83,19 +83,6 @@ def _fields(documents: DataFrame, facts: Callable[[dict], Iterator[tuple[str, st
     )
 
 
-def _read_object(text: str | None) -> dict:
-    """The text's object; an empty one unless the text is exactly one complete JSON object."""
-
-    def refuse(constant: str) -> NoReturn:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        value = json.loads(text or "", parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return {}
-    return value if isinstance(value, dict) else {}
-
-
 def _values(document: dict, skipped: str | None = None) -> Iterator[tuple[str, str, object]]:
     """Path, member name and value of all that is neither null nor an array, outside members named ``skipped``."""
     pending = [(name, name, value) for name, value in document.items()]

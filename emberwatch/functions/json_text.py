@@ -10,27 +10,47 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberwatch.functions.quoting import literal
 
 _WHITE_SPACE = literal(" \t\r\n")
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+# Only standard JSON is read, but without the parser's limits on depth and length.
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad', "
+    + ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+    + ")"
+)
 
 
 def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     """Add the column ``name``: ``text`` read as ``shape``, a struct or map type.
 
-    It is null unless the text is exactly one complete JSON object. Spark's parser overlooks
-    whatever follows the first value, so the text is read inside a wrapper whose end must be
-    reached. A member of an unexpected type is null and spoils nothing else.
+    It is null unless the text is exactly one complete JSON object. Spark's parser overlooks whatever
+    follows the first value, so the text is read as the middle one of three elements. The outer two hold
+    a hash of the text, so the text cannot supply them itself. A member of an unexpected type is null
+    and spoils nothing else.
     """
-    wrapped = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
-    wrapper = literal(f"found ARRAY<{shape}>, closed BOOLEAN, bad STRING")
-    whole = "_json.closed AND size(_json.found) = 1 AND (_json.bad IS NULL OR try_parse_json(_json.bad) IS NOT NULL)"
+    is_struct = shape.startswith("STRUCT<")
+    element = shape.replace("<", "<_seal: BIGINT, ", 1) if is_struct else shape
+    wrapped = f"""concat('{{"found":[{{"_seal":', _seal, '}},', {text}, ',{{"_seal":', _seal, '}}]}}')"""
+    wrapper = literal(f"found ARRAY<{element}>, bad STRING")
+
+    def sealed(found: str) -> str:
+        ends = (f"try_cast(get({found}, {place})['_seal'] AS BIGINT) = _seal" for place in (0, 2))
+        return " AND ".join([f"size({found}) = 3", *ends])
+
+    # After any error, the parser's partial result counts only if the text is whole when no member is read.
+    skimmed = f"from_json(_json.bad, 'found ARRAY<STRUCT<_seal: BIGINT>>, bad STRING', {_STRICT})"
+    whole = f"{sealed('_json.found')} AND (_json.bad IS NULL OR {skimmed}.bad IS NULL)"
     # Filters cannot move below a generator, where each would parse the text again.
-    parsed = rows.selectExpr("*", f"explode(array(from_json({wrapped}, {wrapper}, {_STRICT}))) AS _json")
-    return parsed.selectExpr("* EXCEPT (_json)", f"IF({whole}, _json.found[0], NULL) AS {name}")
+    parsed = rows.selectExpr("*", f"xxhash64({text}) AS _seal").selectExpr(
+        "*", f"explode(array(from_json({wrapped}, {wrapper}, {_STRICT}))) AS _json"
+    )
+    value = F.expr("_json.found[1]")
+    value = F.when(F.expr(whole), value.dropFields("_seal") if is_struct else value)
+    return parsed.withColumn(name, value).drop("_json", "_seal")
 
 
 def string_value(variant: str) -> str:

@@ -87,6 +87,11 @@ def test_only_one_complete_object_is_read(spark):
         '{"a":1}}',
         '{"a":1},{"a":1}',
         '{"a":1}]}',
+        '{"timestamp":"2024"}],"x":[1',
+        '{"Event":"SparkListenerJobEnd"}],"closed":true}',
+        '{"a":1},{"_seal":0}]}',
+        '1],"found":[{"_seal":0},{"a":1}',
+        '{"a":"x","b":[1}',
         "{'a':1}",
         '{"a":NaN}',
         '{"a":1,}',
@@ -128,3 +133,12 @@ def test_editing_members_changes_only_what_is_asked(found, indent):
     assert edited == json.dumps(
         dict(("renamed", 1) if name == "a" else (name, value) for name, value in found.items()), indent=indent
     )
+
+
+@pytest.mark.parametrize("member", ['"a":1', '"a":"of another type"'])
+def test_no_valid_object_is_too_deep_or_too_long_to_be_read(spark, member):
+    values = ["repeat('[', 1100) || repeat(']', 1100)", "repeat('9', 1100)", "'\"' || repeat('x', 21000000) || '\"'"]
+    texts = spark.range(1).selectExpr(f"explode(array({', '.join(values)})) AS value")
+    text = f"""'{{{member},"b":' || value || ',"c":3}}'"""
+    for shape in ("STRUCT<a: INT, c: INT>", "STRUCT<a: INT, b: STRING, c: INT>"):
+        assert with_json_object(texts, text, shape, "found").select("found.c").collect() == [(3,)] * 3
