@@ -10,17 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from emberwatch.monitoring.gauges import PROCESS, numeric_gauges
 from emberwatch.plans import sizes
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
-from emberwatch.plans.walks import walk_groups
 from emberwatch.session import cut_lineage
 
 _PAIR = ("application_id", "metric_a", "metric_b")
-_MOMENTS = "metric_a STRING, metric_b STRING, n BIGINT, products DOUBLE, " + ", ".join(
+_MOMENTS = "application_id STRING, metric_a STRING, metric_b STRING, n BIGINT, products DOUBLE, " + ", ".join(
     f"{moment}_{side} DOUBLE" for moment in ("mean", "squares", "low", "high") for side in "ab"
 )
 
@@ -57,7 +58,9 @@ def gauge_correlations(readings: DataFrame, min_samples: int = 10) -> DataFrame:
         "value",
         "int(sign(tile - partner)) AS side",
     )
-    parts = walk_groups(placed, [*PROCESS, "shard", "low_tile", "high_tile"], ["metric"], _pair_moments, _MOMENTS)
+    tile = [*PROCESS, "shard", "low_tile", "high_tile"]
+    tiles = aggregate(placed.repartition(*tile), tile, "collect_list(struct(ms, metric, value, side)) AS cells")
+    parts = tiles.mapInArrow(_tile_moments, _MOMENTS)
 
     per_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
     shifts = (f"mean_{side} - sum(n * mean_{side}) {per_pair} / sum(n) {per_pair} AS shift_{side}" for side in "ab")
@@ -74,44 +77,49 @@ def gauge_correlations(readings: DataFrame, min_samples: int = 10) -> DataFrame:
     )
 
 
-def _as_matrix(rows: Iterator[tuple]) -> tuple[np.ndarray, tuple[str, ...], np.ndarray]:
-    """Values by time and metric, NaN where there is none, with each column's metric and side."""
-    times: dict[int, int] = {}
-    columns: dict[tuple[str, int], int] = {}
-    cells = [
-        (times.setdefault(ms, len(times)), columns.setdefault((metric, side), len(columns)), value)
-        for ms, metric, value, side in rows
-    ]
-    row_places, column_places, values = zip(*cells, strict=True)
-    matrix = np.full((len(times), len(columns)), np.nan)
-    matrix[row_places, column_places] = values
-    metrics, sides = zip(*columns, strict=True)
-    return matrix, metrics, np.array(sides)
+def _tile_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of each pair of metrics of each tile."""
+    names = [column.split()[0] for column in _MOMENTS.split(", ")]
+    for tiles in batches:
+        for application_id, cells in zip(tiles["application_id"], tiles["cells"], strict=True):
+            matrix, metrics, sides = _as_matrix(cells.values)
+            found = zip(*(_pair_moments(matrix, sides, first) for first in range(len(metrics))), strict=True)
+            firsts, partners, counts, moments = (np.concatenate(arrays, axis=-1) for arrays in found)
+            pairs = [pa.repeat(application_id, len(counts)), metrics.take(firsts), metrics.take(partners)]
+            yield pa.record_batch([*pairs, counts, *moments], names=names)
 
 
-def _pair_moments(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The moments of each pair of metrics over their common samples, from rows sorted by metric.
+def _as_matrix(cells: pa.StructArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Values by time and metric, NaN where there is none, with each column's metric and side. Metrics ascend."""
+    ms, metric, value, side = cells.flatten()
+    metrics = metric.unique().sort()
+    columns = pc.index_in(metric, metrics).to_numpy()
+    times, rows = np.unique(ms.to_numpy(), return_inverse=True)
+    matrix, sides = np.full((len(times), len(metrics)), np.nan), np.empty(len(metrics), int)
+    matrix[rows, columns], sides[columns] = value.to_numpy(), side.to_numpy()
+    return matrix, metrics, sides
+
+
+def _pair_moments(matrix: np.ndarray, sides: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    """The column ``first``, its later partners, and their counts and moments over their common samples.
 
     Metrics pair up if their sides cancel: both are 0 within a tile, and -1 and 1 across two tiles.
     """
-    matrix, metrics, sides = _as_matrix(rows)
-    for first, metric in enumerate(metrics):
-        samples = matrix[~np.isnan(matrix[:, first])]
-        common = ~np.isnan(samples)
-        partners = np.flatnonzero((np.arange(len(sides)) > first) & (sides == -sides[first]) & common.any(axis=0))
-        common = common[:, partners]
-        both = np.stack(np.broadcast_arrays(samples[:, [first]], samples[:, partners]))
-        counts = common.sum(axis=0)
-        means = both.sum(axis=1, where=common) / counts
-        centred = np.where(common, both - means[:, None, :], 0)
-        moments = np.vstack(
-            [
-                centred.prod(axis=0).sum(axis=0),
-                means,
-                (centred**2).sum(axis=1),
-                both.min(axis=1, where=common, initial=np.inf),
-                both.max(axis=1, where=common, initial=-np.inf),
-            ]
-        )
-        for partner, count, numbers in zip(partners, counts.tolist(), moments.T.tolist(), strict=True):
-            yield metric, metrics[partner], count, *numbers
+    samples = matrix[~np.isnan(matrix[:, first])]
+    common = ~np.isnan(samples)
+    partners = np.flatnonzero((np.arange(len(sides)) > first) & (sides == -sides[first]) & common.any(axis=0))
+    common = common[:, partners]
+    both = np.stack(np.broadcast_arrays(samples[:, [first]], samples[:, partners]))
+    counts = common.sum(axis=0)
+    means = both.sum(axis=1, where=common) / counts
+    centred = np.where(common, both - means[:, None, :], 0)
+    moments = np.vstack(
+        [
+            centred.prod(axis=0).sum(axis=0),
+            means,
+            (centred**2).sum(axis=1),
+            both.min(axis=1, where=common, initial=np.inf),
+            both.max(axis=1, where=common, initial=-np.inf),
+        ]
+    )
+    return np.full(len(partners), first), partners, counts, moments

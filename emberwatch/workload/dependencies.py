@@ -1,27 +1,27 @@
 """The graph of dependent stages: its longest chains, and how far failures reach.
 
 A parent always has a lower id than its child, so walking a log's stages by id visits parents first.
-The ids are cut into chunks that are walked in parallel, and what crosses a border is handed on in
-the next pass. The number of passes is thus the number of borders that one chain crosses, not the
-chain's length.
+The ids are cut into chunks, and each chunk is walked once, in the *wave* after the last chunk that it
+depends on. What crosses a border waits in a table that is laid out by the wave that needs it. The
+number of waves is the number of borders that one chain crosses, and each reads only its own rows.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from emberwatch.operators.events import distinct_events
 from emberwatch.plans import sizes
-from emberwatch.plans.chunks import drawn_chunks
+from emberwatch.plans.chunks import WHOLE_KEYS, drawn_chunks
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.walks import walk_groups
-from emberwatch.session import cut_lineage
+from emberwatch.session import cut_lineage, scratch_folder
+from emberwatch.sinks.tables import Table
 
 _STAGE = ("log_id", "stage_id")
 _PARENT = ("log_id", "parent_id")
@@ -30,57 +30,80 @@ _CHUNK = ("log_id", "_chunk")
 
 def stage_critical_paths(lines: DataFrame) -> DataFrame:
     """Per stage: the longest time in which a chain of parents reaches it, through which parent, and its depth."""
-    graph = cut_lineage(_stage_graph(lines))
-    chunks = drawn_chunks(graph, ["log_id"], ["stage_id"])
-    pending = graph.selectExpr(*_STAGE, "stage_ms", "parent_id", "bigint(NULL) AS path_ms", "int(NULL) AS depth")
-    results = "stage_id BIGINT, stage_ms BIGINT, parent_id BIGINT, path_ms BIGINT, depth INT, settled BOOLEAN"
-    settled = []
-    while True:
-        walked = cut_lineage(walk_groups(chunks(pending), _CHUNK, ["stage_id", "parent_id"], _extend_paths, results))
-        settled.append(walked.where("settled"))
-        waiting = walked.where("NOT settled")
-        if waiting.isEmpty():
-            break
-        news = settled[-1].selectExpr("log_id", "stage_id AS parent_id", "path_ms AS new_ms", "depth AS new_depth")
-        pending = lookup(waiting, news, _PARENT, "left").selectExpr(
-            *_STAGE,
-            "stage_ms",
-            "parent_id",
-            "coalesce(path_ms, new_ms) AS path_ms",
-            "coalesce(depth, new_depth) AS depth",
-        )
-    return reduce(DataFrame.union, settled).selectExpr(
-        *_STAGE, "stage_ms", "path_ms", "parent_id AS critical_parent", "depth"
-    )
+    graph, waves = _with_waves(cut_lineage(_stage_graph(lines)))
+    link = (*_CHUNK, "stage_id", "stage_ms", "parent_id")
+    inner = graph.where("parent_chunk = _chunk")
+    inbox = _by_wave(inner.selectExpr(*link, "bigint(NULL) AS path_ms", "int(NULL) AS depth", "wave"))
+    crossing = _by_wave(graph.where("parent_chunk != _chunk").selectExpr(*link, "wave AS due", "parent_wave AS wave"))
+    paths = Table(lines.sparkSession, scratch_folder(lines.sparkSession, "paths"))
+    results = "stage_id BIGINT, stage_ms BIGINT, path_ms BIGINT, critical_parent BIGINT, depth INT"
+    for wave in ([f"wave={number}"] for number in range(waves)):
+        links = inbox.read(wave).drop("wave")
+        walked = paths.append(walk_groups(links, _CHUNK, ["stage_id", "parent_id"], _extend_paths, results))
+        if crossing.partitions().keys() & wave:
+            news = walked.selectExpr("log_id", "stage_id AS parent_id", "path_ms", "depth")
+            inbox.append(lookup(crossing.read(wave), news, _PARENT).selectExpr(*link, "path_ms", "depth", "due AS wave"))
+    return paths.read().drop("_chunk")
 
 
 def stage_failure_reach(lines: DataFrame) -> DataFrame:
     """Per failed stage, every stage that depends on it, the fewest steps between them, and whether it completed."""
-    graph = cut_lineage(_stage_graph(lines))
-    stages = graph.selectExpr(*_STAGE, "has_failed", "completed").distinct()
-    chunks = drawn_chunks(graph, ["log_id"], ["stage_id"])
+    graph, waves = _with_waves(cut_lineage(_stage_graph(lines)))
+    stages = cut_lineage(graph.select(*_CHUNK, "stage_id", "wave", "has_failed", "completed").distinct())
     # A link is walked in the chunk of its parent.
-    downwards = chunks(graph.where("parent_id IS NOT NULL")).selectExpr(
-        "log_id", "parent_id AS stage_id", "stage_id AS child_id", "_chunk AS child_chunk"
+    downwards = graph.where("parent_id IS NOT NULL").selectExpr(
+        "log_id",
+        "parent_chunk AS _chunk",
+        "parent_id AS stage_id",
+        "stage_id AS child_id",
+        "parent_chunk != _chunk AS leaves",
+        "parent_wave AS wave",
     )
-    links = chunks(downwards).selectExpr(*_CHUNK, "stage_id", "child_id", "child_chunk != _chunk AS leaves")
-    frontier = stages.where("has_failed").selectExpr(*_STAGE, "stage_id AS failed_stage_id", "0 AS hops")
+    links, arrival = _by_wave(downwards), (*_CHUNK, "stage_id", "failed_stage_id", "hops", "wave")
+    inbox = _by_wave(stages.where("has_failed").selectExpr("*", "stage_id AS failed_stage_id", "0 AS hops").select(*arrival))
+    found = Table(lines.sparkSession, scratch_folder(lines.sparkSession, "reach"))
     # Lanes share out the failed stages that reach a chunk, so that no task follows more than a few.
     lane = f"dense_rank() OVER (PARTITION BY log_id, _chunk ORDER BY failed_stage_id) div {sizes.SEARCH_SOURCES}"
-    group = [*_CHUNK, "lane"]
-    found = []
-    while True:
-        arrivals = chunks(frontier).selectExpr(*_CHUNK, f"{lane} AS lane", "stage_id", "failed_stage_id", "hops")
-        needed_links = lookup(links, arrivals.select(*group).distinct(), _CHUNK)
+    group, results = [*_CHUNK, "lane"], "failed_stage_id BIGINT, stage_id BIGINT, hops INT, leaves BOOLEAN"
+    for wave in ([f"wave={number}"] for number in range(waves)):
+        arrivals = inbox.read(wave).selectExpr(*_CHUNK, f"{lane} AS lane", "stage_id", "failed_stage_id", "hops")
+        needed_links = lookup(links.read(wave).drop("wave"), arrivals.select(*group).distinct(), _CHUNK)
         steps = arrivals.unionByName(needed_links, allowMissingColumns=True)
-        results = "failed_stage_id BIGINT, stage_id BIGINT, hops INT, leaves BOOLEAN"
-        found.append(cut_lineage(walk_groups(steps, group, ["stage_id", "child_id"], _spread_failures, results)))
-        leaving = found[-1].where("leaves")
-        if leaving.isEmpty():
-            break
-        frontier = aggregate(leaving, [*_STAGE, "failed_stage_id"], "min(hops) AS hops")
-    reach = aggregate(reduce(DataFrame.union, found), ["log_id", "failed_stage_id", "stage_id"], "min(hops) AS hops")
-    return lookup(reach, stages.drop("has_failed"), _STAGE)
+        walked = found.append(walk_groups(steps, group, ["stage_id", "child_id"], _spread_failures, results))
+        if found.version() < waves:
+            leaving = aggregate(walked.where("leaves"), [*_STAGE, "failed_stage_id"], "min(hops) AS hops")
+            inbox.append(lookup(leaving, stages, _STAGE).select(*arrival))
+    reach = found.read().where("NOT leaves").select("log_id", "failed_stage_id", "stage_id", "hops")
+    return lookup(reach, stages.select(*_STAGE, "completed"), _STAGE)
+
+
+def _with_waves(graph: DataFrame) -> tuple[DataFrame, int]:
+    """Add the ``_chunk`` and ``wave`` of each stage, and ``parent_chunk`` and ``parent_wave``; and count the waves."""
+    chunks = drawn_chunks(graph, ["log_id"], ["stage_id"])
+    if chunks is WHOLE_KEYS:
+        return graph.selectExpr("*", "0L AS _chunk", "0L AS parent_chunk", "0 AS wave", "0 AS parent_wave"), 1
+    as_parents = graph.selectExpr("* EXCEPT (stage_id)", "stage_id AS child_id", "nvl(parent_id, stage_id) AS stage_id")
+    renamed = {"child_id": "stage_id", "_chunk": "parent_chunk"}
+    placed = chunks(chunks(as_parents).drop("stage_id").withColumnsRenamed(renamed))
+    borders = placed.select(*_CHUNK, "parent_chunk").distinct()
+    waves = cut_lineage(walk_groups(borders, ["log_id"], ["_chunk"], _number_waves, "_chunk BIGINT, wave INT"))
+    of_parents = waves.toDF("log_id", "parent_chunk", "parent_wave")
+    numbered = lookup(lookup(placed, waves, _CHUNK), of_parents, ["log_id", "parent_chunk"])
+    return cut_lineage(numbered), waves.selectExpr("max(wave) + 1").first()[0]
+
+
+def _by_wave(rows: DataFrame) -> Table:
+    table = Table(rows.sparkSession, scratch_folder(rows.sparkSession, "waves"), ["wave"])
+    table.append(rows)
+    return table
+
+
+def _number_waves(borders: Iterator[tuple]) -> Iterator[tuple]:
+    """The wave of each chunk of a log, from the pairs of a chunk and one that it depends on."""
+    waves: dict[int, int] = {}
+    for chunk, own in groupby(borders, lambda border: border[0]):
+        waves[chunk] = max((waves[earlier] + 1 for _, earlier in own if earlier != chunk), default=0)
+        yield chunk, waves[chunk]
 
 
 def _stage_graph(lines: DataFrame) -> DataFrame:
@@ -111,16 +134,13 @@ def _stage_graph(lines: DataFrame) -> DataFrame:
 
 
 def _extend_paths(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Settle the stages of a chunk whose parents are all known; hand back the links of the others."""
+    """Settle the stages of a chunk. A link from another chunk brings its parent's path and depth along."""
     known: dict[int | None, tuple[int, int]] = {None: (0, -1)}
     for (stage, stage_ms), links in groupby(rows, lambda row: row[:2]):
         parents = [(parent, *known.get(parent, (path_ms, depth))) for _, _, parent, path_ms, depth in links]
-        if any(path_ms is None for _, path_ms, _ in parents):
-            yield from ((stage, stage_ms, *parent, False) for parent in parents)
-        else:
-            critical, longest_ms, _ = max(parents, key=lambda parent: parent[1])
-            known[stage] = (stage_ms + longest_ms, 1 + max(depth for _, _, depth in parents))
-            yield stage, stage_ms, critical, *known[stage], True
+        critical, longest_ms, _ = max(parents, key=lambda parent: parent[1])
+        known[stage] = path_ms, depth = stage_ms + longest_ms, 1 + max(depth for _, _, depth in parents)
+        yield stage, stage_ms, path_ms, critical, depth
 
 
 def _spread_failures(rows: Iterator[tuple]) -> Iterator[tuple]:
