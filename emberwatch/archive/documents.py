@@ -58,7 +58,7 @@ def restore_metric_readings(documents: DataFrame) -> DataFrame:
 def correct_documents(documents: DataFrame) -> DataFrame:
     """Add the ``correction`` that each document needs and the corrected ``document``, both null if it is unreadable.
 
-    The misspelt stage key is renamed, or a histogram is scaled back. All other text stays verbatim.
+    The misspelt stage key is renamed, and a histogram is scaled back. All other text stays verbatim.
     """
 
     @F.arrow_udf("STRING")
@@ -75,12 +75,12 @@ def correct_documents(documents: DataFrame) -> DataFrame:
                  WHEN shape = 'histogram' THEN 'rescaled' ELSE 'none' END AS correction""",
         rescaled("mean"),
         rescaled("max"),
+        "IF(shape = 'histogram', doc_type, NULL) AS _histogram",
     )
     # Only the text of documents that change is handed to Python.
-    edited = corrected(
-        F.expr("IF(correction != 'none', doc_json, NULL)"), F.expr("IF(correction = 'rescaled', doc_type, NULL)")
-    )
-    return checked.withColumn("document", F.coalesce(edited, F.expr("IF(correction = 'none', doc_json, NULL)")))
+    edited = corrected(F.expr("IF(correction != 'none', doc_json, NULL)"), "_histogram")
+    unchanged = F.expr("IF(correction = 'none', doc_json, NULL)")
+    return checked.withColumn("document", F.coalesce(edited, unchanged)).drop("_histogram")
 
 
 def migrate_stored_documents(
@@ -106,23 +106,39 @@ def migrate_stored_documents(
             "doc_id", "index_name", "correction", "histogram_mean", "histogram_max", "document"
         )
     )
-    pairs = migrated.selectExpr(
+    pairs = reindexing_pairs(migrated, index_url(literal(host), literal(str(port)), "index_name"))
+    requests = Table(spark, f"{output}/requests", bulky=True)
+    packed = pack_requests(pairs, ["doc_id"], migrated.count(), request_size)
+    requests.replace(bulk_requests(*packed, run=f"{requests.path} {requests.version()}"))
+    return migrated
+
+
+def reindexing_pairs(documents: DataFrame, index: str) -> DataFrame:
+    """Corrected documents addressed to ``index``, the SQL for its URL, with their id and without a type."""
+    return documents.selectExpr(
         "doc_id",
-        f"concat({index_url(literal(host), literal(str(port)), 'index_name')}, '{bulk_path()}') AS url",
+        f"concat({index}, '{bulk_path()}') AS url",
         f"{index_action(_id='doc_id')} AS action_line",
         # In valid JSON, a line break is only ever white space.
         r"replace(document, '\n', ' ') AS document",
     )
-    requests = bulk_requests(*pack_requests(pairs, ["doc_id"], migrated.count(), request_size))
-    Table(spark, f"{output}/requests", bulky=True).replace(requests)
-    return migrated
 
 
 def remove_resent_documents(documents: DataFrame, output: str) -> DataFrame:
     """Keep the earliest of each set of identical documents, and return the sets.
 
-    Below ``output`` go the tables ``kept`` and ``removed``, the latter with each ``kept_doc_id``. Texts
-    are compared by their SHA-256, so they are not shuffled. A document without text equals no other.
+    Below ``output`` go the tables ``kept`` and ``removed``, the latter with each ``kept_doc_id``.
+    """
+    sets, doubles = identical_documents(documents)
+    removed = Table(documents.sparkSession, f"{output}/removed").replace(doubles)
+    Table(documents.sparkSession, f"{output}/kept").replace(documents.join(removed, "doc_id", "left_anti"))
+    return sets.selectExpr("kept_doc_id AS doc_id", "index_name", "doc_type", "copies", "last_stored_ts")
+
+
+def identical_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets of identical documents, and the ``doc_id`` and ``kept_doc_id`` of all but the earliest of each.
+
+    Texts are compared by their SHA-256, so they are not shuffled. A document without text equals no other.
     """
     same = ["index_name", "doc_type", "fingerprint"]
     prints = cut_lineage(
@@ -136,9 +152,7 @@ def remove_resent_documents(documents: DataFrame, output: str) -> DataFrame:
         "max(stored_ts) AS last_stored_ts",
     )
     doubles = lookup(prints, sets.where("copies > 1"), same).where("doc_id != kept_doc_id")
-    removed = Table(documents.sparkSession, f"{output}/removed").replace(doubles.selectExpr("doc_id", "kept_doc_id"))
-    Table(documents.sparkSession, f"{output}/kept").replace(documents.join(removed, "doc_id", "left_anti"))
-    return sets.selectExpr("kept_doc_id AS doc_id", "index_name", "doc_type", "copies", "last_stored_ts")
+    return sets, doubles.select("doc_id", "kept_doc_id")
 
 
 def _member(variant: str, name: str) -> str:
@@ -157,13 +171,11 @@ def _with_payload(documents: DataFrame) -> DataFrame:
 
 
 def _correct(text: str | None, histogram_name: str | None) -> str | None:
-    if text is None:
-        return None
-    if histogram_name is None:
-        return edit_members(text, lambda name, value: (STAGE_KEY if name == LEGACY_STAGE_KEY else name, value))
-    return edit_members(
-        text, lambda name, value: (name, edit_members(value, _rescale) if name == histogram_name else value)
-    )
+    def correct(name: str, value: str) -> tuple[str, str]:
+        scaled = edit_members(value, _rescale) if name == histogram_name else value
+        return STAGE_KEY if name == LEGACY_STAGE_KEY else name, scaled
+
+    return None if text is None else edit_members(text, correct)
 
 
 def _rescale(name: str, value: str) -> tuple[str, str]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberwatch.archive import documents, fields, requests, timestamps
+from emberwatch.archive import documents, fields, reindexing, requests, restoring, timestamps
 from emberwatch.session import scratch_folder
 from emberwatch.sinks.senders import FolderSender
-from emberwatch.sources.tables import read_table
+from emberwatch.sources.tables import read_table, read_tables
 
 
 def unpack_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,19 @@ def migrate_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.migrate_stored_documents(stored, scratch_folder(spark, "migration"))
 
 
+def reindex_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every document when the archive moved to a server that answers as ``index_targets`` says."""
+    stored, answers = read_tables(spark, data_dir, "stored_documents", "index_targets")
+    output = scratch_folder(spark, "reindexed")
+    return reindexing.reindex_archive(stored, output, FolderSender(spark, output, answers))
+
+
+def restore_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's event log, rebuilt from its stored documents."""
+    stored = read_table(spark, data_dir, "stored_documents")
+    return restoring.restore_event_logs(stored, scratch_folder(spark, "restored"))
+
+
 def remove_resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document for each set of identical ones."""
     stored = read_table(spark, data_dir, "stored_documents")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from emberwatch.functions.json_text import string_value, with_json_object
 from emberwatch.functions.times import utc_day
-from emberwatch.operators.documents import index_action
+from emberwatch.operators.documents import LEGACY, DocumentFormat, index_action
 from emberwatch.plans.grouping import aggregate, shared
+from emberwatch.plans.joins import lookup, merge_join
+from emberwatch.plans.sizes import CHUNK_ROWS
 from emberwatch.session import cut_lineage
 from emberwatch.sinks.bulk import BulkLayout, require_delivered, write_bulk
 from emberwatch.sinks.index import is_stored, is_worth_retrying
@@ -20,9 +22,11 @@ from emberwatch.sinks.tables import Table
 # URLs read http://<host>:<port>/<index>/<type>/_bulk, and the type may be empty or left out.
 _URL_INDEX = "split_part(url, '/', 4)"
 _URL_TYPE = "IF(split_part(url, '/', 6) = '', NULL, nullif(split_part(url, '/', 5), ''))"
+_INDEX_URL = "substring_index(url, '/', 4) || '/' AS index_url"
 
+_PAIR_COUNT = r"int((octet_length(request_body) - octet_length(replace(request_body, '\n'))) div 2)"
 _RESPONSE = "STRUCT<items: ARRAY<STRUCT<index: STRUCT<status: INT, error: STRUCT<type: STRING>>>>>"
-_AS_RECORDED = BulkLayout(identity=("source_id", "item_no"), request=("source_id",), order=("item_no",))
+_AS_RECORDED = BulkLayout(("source_id", "item_no"), request=("source_id",), order=("item_no",), stretch="stretch")
 
 
 def unpack_bulk_requests(requests: DataFrame) -> DataFrame:
@@ -62,13 +66,12 @@ def bulk_delivery_audit(requests: DataFrame) -> DataFrame:
     A request answered with anything but 200 has all its documents *refused*. Under 200, each is
     *stored* or *rejected* by its own item. Without a readable answer it is *unconfirmed*.
     """
-    pairs = r"int((octet_length(request_body) - octet_length(replace(request_body, '\n'))) div 2)"
     counted = _with_answers(requests).selectExpr(
         "request_id",
         f"{_URL_INDEX} AS index_name",
         f"{utc_day('unix_millis(sent_ts)')} AS sent_day",
         "http_status",
-        f"{pairs} AS documents",
+        f"{_PAIR_COUNT} AS documents",
         "array_compact(slice(coalesce(answers.status, array()), 1, documents)) AS statuses",
     )
     # Copies are dropped only now, when each request has shrunk to a few numbers.
@@ -104,27 +107,71 @@ def failed_documents(requests: DataFrame) -> DataFrame:
     return pairs.where(f"{is_stored('status')} IS NOT TRUE")
 
 
-def replay_failed_documents(requests: DataFrame, output: str, sender: Sender) -> DataFrame:
-    """Resend the documents worth retrying, park the others in ``<output>/dead``, and return both."""
+def replay_failed_documents(
+    requests: DataFrame, output: str, sender: Sender, form: DocumentFormat = LEGACY
+) -> DataFrame:
+    """Resend the documents worth retrying, park the others in ``<output>/dead``, and return both.
+
+    Their indexes are set up first, for documents of ``form``, and nothing is sent unless all are ready.
+    """
     failed = cut_lineage(failed_documents(requests))
     Table(requests.sparkSession, f"{output}/dead").merge(
         failed.where("disposition = 'dead'"), ["request_id", "item_no"]
     )
-    require_delivered(_send_again(failed.where("disposition = 'retry'"), sender))
+    due = failed.where("disposition = 'retry'").selectExpr("*", "0L AS piece_no")
+    sender.require_indexes(due.selectExpr(_INDEX_URL).distinct(), form)
+    require_delivered(_send_again(due, sender))
     return failed.drop("url")
 
 
-def post_bulk_requests(requests: DataFrame, sender: Sender) -> DataFrame:
-    """Send the whole pairs of prepared or recorded bodies to their URLs, and return the journal entries."""
-    return _send_again(_pairs(_split_bodies(requests.selectExpr("request_id", "url", "request_body"))), sender)
+def post_bulk_requests(requests: DataFrame, output: str, sender: Sender, form: DocumentFormat = LEGACY) -> DataFrame:
+    """Send prepared or recorded bodies to their URLs, and account for every request.
+
+    Each index is set up first, for documents of ``form``; ``setup`` tells how that went. Where it
+    fails, nothing is posted to that index. Of a request's ``documents``, the account counts those
+    ``stored`` by this or an earlier run, those ``rejected`` for good, and those still ``outstanding``.
+    Lines that make no whole pair go to the table ``<output>/unpaired_lines``.
+    """
+    pieces = _as_pieces(requests).selectExpr("request_id", "piece_no", "url", "request_body", _INDEX_URL)
+    Table(requests.sparkSession, f"{output}/unpaired_lines").replace(unpaired_lines(pieces))
+    setups = sender.set_up(pieces.select("index_url").distinct(), form).selectExpr("index_url", "outcome AS setup")
+    ready = lookup(pieces, setups.where("setup != 'failed'"), ["index_url"], "left_semi")
+    entries = _send_again(_pairs(_split_bodies(ready)), sender)
+
+    def having(condition: str) -> str:
+        return f"sum(size(filter(item_statuses, status -> {condition})))"
+
+    posted = aggregate(
+        entries,
+        ["items[0].source_id AS request_id"],
+        "max(http_status) AS http_status",
+        "max(attempts) AS attempts",
+        f"{having(is_worth_retrying('status'))} AS unanswered",
+        f"{having(is_stored('status') + ' IS NOT TRUE')} AS missing",
+    )
+    counted = pieces.selectExpr("* EXCEPT (request_body)", f"{_PAIR_COUNT} AS pairs").distinct()
+    sizes = aggregate(counted, ["request_id", "url", "index_url"], "sum(pairs) AS documents")
+    return lookup(merge_join(sizes, posted, ["request_id"], "left"), setups, ["index_url"]).selectExpr(
+        "request_id",
+        "url",
+        "setup",
+        "coalesce(attempts, 0) AS attempts",
+        "http_status",
+        "documents",
+        "IF(setup = 'failed', 0, documents - coalesce(missing, 0)) AS stored",
+        "coalesce(missing - unanswered, 0) AS rejected",
+        "documents - stored - rejected AS outstanding",
+    )
 
 
 def _send_again(pairs: DataFrame, sender: Sender) -> DataFrame:
     """Send pairs under ids made from their place, unless they have one, so that no attempt can double them."""
-    doc_id = f"coalesce({string_value('action.index._id')}, concat('request:', request_id, ':', item_no))"
+    place = "piece_no + item_no"
+    doc_id = f"coalesce({string_value('action.index._id')}, concat('request:', request_id, ':', {place}))"
     documents = _with_doc_type(pairs).selectExpr(
         "request_id AS source_id",
-        "item_no",
+        f"{place} AS item_no",
+        f"({place}) div {CHUNK_ROWS} AS stretch",
         "url",
         f"{index_action(_type='action_type', _id=doc_id)} AS action_line",
         "document",
@@ -132,11 +179,15 @@ def _send_again(pairs: DataFrame, sender: Sender) -> DataFrame:
     return write_bulk(documents, _AS_RECORDED, sender)
 
 
+def _as_pieces(requests: DataFrame) -> DataFrame:
+    """A recorded request is its own only piece."""
+    return requests if "piece_no" in requests.columns else requests.selectExpr("*", "0L AS piece_no")
+
+
 def _split_bodies(requests: DataFrame) -> DataFrame:
-    """Distinct requests with ``lines`` for their body. The last element is what follows the last line feed."""
-    return requests.dropDuplicates(["request_id"]).selectExpr(
-        "* EXCEPT (request_body)", r"split(request_body, '\n') AS lines"
-    )
+    """Distinct pieces with ``lines`` for their body. The last element is what follows the last line feed."""
+    distinct = _as_pieces(requests).dropDuplicates(["request_id", "piece_no"])
+    return distinct.selectExpr("* EXCEPT (request_body)", r"split(request_body, '\n') AS lines")
 
 
 def _pairs(requests: DataFrame, *per_pair: str) -> DataFrame:

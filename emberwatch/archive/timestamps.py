@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.archive.editing import edit_members
@@ -29,8 +29,8 @@ def parse_document_timestamps(documents: DataFrame) -> DataFrame:
     return parsed.selectExpr("doc_id", f"{status} AS status", "parsed_ts")
 
 
-def week_year_repairs(documents: DataFrame) -> DataFrame:
-    """The documents whose timestamp was printed with the week-based year, with ``old_text`` and ``new_text``.
+def with_repaired_year(documents: DataFrame) -> DataFrame:
+    """Add the timestamp as ``old_text``, and as ``new_text`` its repair if it was printed with the week-based year.
 
     The week that holds New Year belongs to one year as a whole, so its last days of December come
     out a year late, or its first days of January a year early.
@@ -39,16 +39,20 @@ def week_year_repairs(documents: DataFrame) -> DataFrame:
     ahead_ms = f"unix_millis({parse_full_timestamp('old_text')}) - unix_millis(stored_ts)"
     shift = f"""CASE WHEN {day} BETWEEN '12-26' AND '12-31' AND {ahead_ms} > {_A_YEAR_OFF_MS} THEN -1
                      WHEN {day} BETWEEN '01-01' AND '01-03' AND {ahead_ms} < -{_A_YEAR_OFF_MS} THEN 1 END"""
-    texts = shared(_with_timestamp_text(documents).drop("envelope"))
-    return (
-        texts.selectExpr("*", f"{shift} AS shift")
-        .where("shift IS NOT NULL")
-        .selectExpr(
-            "* EXCEPT (shift)",
-            "concat(format_string('%04d', int(left(old_text, 4)) + shift), substr(old_text, 5)) AS new_text",
-            f"{parse_full_timestamp('new_text')} AS repaired_ts",
-        )
-    )
+    repaired = "concat(format_string('%04d', int(left(old_text, 4)) + shift), substr(old_text, 5))"
+    texts = shared(_with_timestamp_text(documents).drop("envelope")).selectExpr("*", f"{shift} AS shift")
+    return texts.selectExpr("* EXCEPT (shift)", f"IF(shift IS NULL, NULL, {repaired}) AS new_text")
+
+
+def with_timestamp(document: str) -> Column:
+    """The column ``document`` with ``new_text`` as its timestamp, where there is one. Only those go to Python."""
+
+    @F.arrow_udf("STRING")
+    def edited(texts: pa.Array, timestamps: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), timestamps.to_pylist(), strict=True)
+        return pa.array([text and _set_timestamp(text, timestamp) for text, timestamp in pairs], pa.string())
+
+    return F.coalesce(edited(F.expr(f"IF(new_text IS NULL, NULL, {document})"), "new_text"), document)
 
 
 def repair_week_year_timestamps(documents: DataFrame, path: str) -> DataFrame:
@@ -57,22 +61,14 @@ def repair_week_year_timestamps(documents: DataFrame, path: str) -> DataFrame:
     The copy is laid out by day of storing. It first gains the documents that it lacks. The repairs
     are then merged in by ``doc_id``, which rewrites only the days around New Year.
     """
-
-    @F.arrow_udf("STRING")
-    def with_timestamp(texts: pa.Array, timestamps: pa.Array) -> pa.Array:
-        return pa.array(map(_set_timestamp, texts.to_pylist(), timestamps.to_pylist()), pa.string())
-
     stored_columns = [*documents.columns, f"{utc_day('unix_millis(stored_ts)')} AS stored_day"]
-    copy = Table(documents.sparkSession, path, ["stored_day"])
-    lacking = merge_join(
-        documents, copy.read().select("doc_id"), ["doc_id"], "left_anti"
-    ) if copy.exists() else documents
+    copy, lacking = Table(documents.sparkSession, path, ["stored_day"]), documents
+    if copy.exists():
+        lacking = merge_join(documents, copy.read().select("doc_id"), ["doc_id"], "left_anti")
     copy.append(lacking.selectExpr(*stored_columns))
-    repairs = cut_lineage(week_year_repairs(documents))
-    copy.merge(
-        repairs.withColumn("doc_json", with_timestamp("doc_json", "new_text")).selectExpr(*stored_columns), ["doc_id"]
-    )
-    return repairs.selectExpr("doc_id", "old_text", "new_text", "repaired_ts")
+    repairs = cut_lineage(with_repaired_year(documents).where("new_text IS NOT NULL"))
+    copy.merge(repairs.withColumn("doc_json", with_timestamp("doc_json")).selectExpr(*stored_columns), ["doc_id"])
+    return repairs.selectExpr("doc_id", "old_text", "new_text", f"{parse_full_timestamp('new_text')} AS repaired_ts")
 
 
 def _with_timestamp_text(documents: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from emberwatch.cli.commands import COMMANDS
 from emberwatch.cli.options import Run, add_options
 from emberwatch.sinks.bulk import DeliveryError
 from emberwatch.sinks.senders import IndexSetupError
+from emberwatch.sources.event_logs import UndecodableLogError
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Bad settings exit with 2 before Spark starts, and a failed delivery with 1."""
+    """Run one command. Bad settings exit with 2 before Spark starts, and a failed delivery or a damaged log with 1."""
     parser = argparse.ArgumentParser(prog="emberwatch", description="Ship, store and analyse Spark telemetry.")
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     try:
         COMMANDS[given.command].job(run)
-    except (IndexSetupError, DeliveryError) as error:
+    except (IndexSetupError, DeliveryError, UndecodableLogError) as error:
         print(f"emberwatch: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from emberwatch.archive import documents, requests, timestamps
+from pyspark.sql import DataFrame
+
+from emberwatch.archive import documents, reindexing, requests, restoring, timestamps
 from emberwatch.cli.options import Run
 from emberwatch.models import tasks
 from emberwatch.monitoring import gauges, sketches
-from emberwatch.shipping import combined, events, metrics, routing
-from emberwatch.sinks.bulk import require_delivered
+from emberwatch.shipping import combined, events, metrics, reports, routing
+from emberwatch.sinks.bulk import DeliveryError, require_delivered
+from emberwatch.sinks.tables import Table
 from emberwatch.sources import event_logs, metric_files
 from emberwatch.streaming import events as event_streams
 from emberwatch.streaming import metrics as metric_streams
@@ -37,14 +40,14 @@ def command(*options: str) -> Callable[[Job], Job]:
     return register
 
 
-@command("raw", "default target", "sender", "format", "batches")
+@command("raw", "prepared", "default target", "sender", "format", "batches")
 def ship_events(run: Run) -> None:
     """Deliver scheduler events to one index."""
     lines, configs = run.lines_and_configs()
     require_delivered(events.ship_events(lines, configs, run.output, run.sender, run.target, run.form, run.rule))
 
 
-@command("raw", "properties", "sender", "format", "batches")
+@command("raw", "prepared", "properties", "sender", "format", "batches")
 def route_events(run: Run) -> None:
     """Deliver each application's events to its own index."""
     routing.route_events(*run.lines_and_configs(), run.output, run.sender, run.form, run.rule).show(truncate=False)
@@ -80,13 +83,27 @@ def ship_current_format(run: Run) -> None:
 def report(run: Run) -> None:
     """Compute, store and deliver periodic reports from metric updates."""
     period, unit = run.given.period, run.given.unit
-    metrics.report_periodically(run.table("observations"), run.output, run.sender, run.target, period, unit, run.form)
+    reports.report_periodically(run.table("observations"), run.output, run.sender, run.target, period, unit, run.form)
 
 
 @command("instant", "default target", "sender", "format")
 def report_once(run: Run) -> None:
     """Compute, store and deliver one report at a chosen instant."""
-    metrics.report_on_demand(run.table("observations"), run.given.at, run.output, run.sender, run.target, run.form)
+    reports.report_on_demand(run.table("observations"), run.given.at, run.output, run.sender, run.target, run.form)
+
+
+@command("sender", "format")
+def route_reports(run: Run) -> None:
+    """Report each application's metrics at its own period, and deliver them to its own index."""
+    tables = map(run.table, ("observations", "app_configs"))
+    account = reports.report_as_configured(*tables, run.output, run.sender, run.form)
+    account.groupBy("index_url", "delivered").count().show(truncate=False)
+
+
+@command("raw", "prepared", "properties")
+def derive_settings(run: Run) -> None:
+    """Write an app_configs table to a new folder, from what the event logs tell of themselves."""
+    run.configs_from(run.lines()).write.parquet(run.output)
 
 
 @command()
@@ -101,6 +118,13 @@ def load_event_logs(run: Run) -> None:
     event_logs.load_event_logs(run.spark, run.given.input, run.output, run.given.buckets)
 
 
+@command("buckets")
+def load_history(run: Run) -> None:
+    """Load all logs of a history folder, in any layout and codec, and account for every file."""
+    event_logs.load_history_folder(run.spark, run.given.input, run.output, run.given.buckets)
+    Table(run.spark, f"{run.output}/files").read().groupBy("state").count().show()
+
+
 @command("raw", "buckets")
 def load_metric_files(run: Run) -> None:
     """Load per-metric CSV files into a table."""
@@ -143,16 +167,17 @@ def unpack_requests(run: Run) -> None:
     requests.store_unpacked(run.table("bulk_requests"), run.output)
 
 
-@command("prepared", "sender")
+@command("prepared", "sender", "format")
 def post_requests(run: Run) -> None:
     """Send recorded or prepared bulk bodies to their URLs."""
-    require_delivered(requests.post_bulk_requests(run.bodies(), run.sender))
+    account = requests.post_bulk_requests(run.bodies(), run.output, run.sender, run.form)
+    _require_none(account.where("outstanding > 0 OR http_status != 200"), "bulk requests were not fully delivered")
 
 
-@command("sender")
+@command("sender", "format")
 def replay_failed(run: Run) -> None:
     """Resend the recorded documents that are worth retrying, and park the other failures."""
-    requests.replay_failed_documents(run.table("bulk_requests"), run.output, run.sender)
+    requests.replay_failed_documents(run.table("bulk_requests"), run.output, run.sender, run.form)
 
 
 @command("default target")
@@ -161,6 +186,20 @@ def migrate(run: Run) -> None:
     documents.migrate_stored_documents(run.table("stored_documents"), run.output, run.target.host, run.target.port)
 
 
+@command("default target", "sender")
+def reindex(run: Run) -> None:
+    """Move stored documents to a present-day server, corrected and without doubles."""
+    stored = run.table("stored_documents")
+    account = reindexing.reindex_archive(stored, run.output, run.sender, run.target.host, run.target.port)
+    _require_none(account.where("outcome = 'withheld'"), "documents are withheld for a later run")
+
+
+@command()
+def restore_logs(run: Run) -> None:
+    """Rebuild each application's event log from its stored documents."""
+    restoring.restore_event_logs(run.table("stored_documents"), run.output)
+
+
 @command()
 def remove_resent(run: Run) -> None:
     """Store the stored documents without their doubles."""
@@ -187,6 +226,23 @@ def stream_events(run: Run) -> None:
     ).awaitTermination()
 
 
+@command("settings", "default target", "sender", "format", "watching")
+def stream_log_folder(run: Run) -> None:
+    """Watch a folder of Spark's event logs, and deliver the scheduler events of each finished file."""
+    shipping_streams.ship_log_folder_stream(
+        run.given.input, run.recorded_configs(), run.output, run.sender, run.target, run.form, run.pace
+    ).awaitTermination()
+
+
+@command("period", "required target", "sender", "format", "pace")
+def stream_and_send_reports(run: Run) -> None:
+    """Deliver periodic reports from metric updates as they arrive, and again where late ones change them."""
+    period = (run.given.period, run.given.unit)
+    metric_streams.ship_periodic_reports_stream(
+        run.stream("observations"), run.output, run.sender, run.target, *period, run.form, run.pace
+    ).awaitTermination()
+
+
 @command("required target", "sender", "format", "selection", "pace")
 def stream_metrics(run: Run) -> None:
     """Deliver metric readings as they arrive."""
@@ -216,12 +272,10 @@ def stream_latest_metrics(run: Run) -> None:
     metric_streams.latest_metrics_stream(run.stream("snapshots"), run.output, run.pace).awaitTermination()
 
 
-@command("pace")
+@command("watching")
 def stream_event_logs(run: Run) -> None:
     """Load each finished event-log file below a root folder once."""
-    event_streams.event_log_folder_stream(
-        run.spark, run.given.input, run.output, run.pace, run.given.max_files
-    ).awaitTermination()
+    event_streams.event_log_folder_stream(run.spark, run.given.input, run.output, run.pace).awaitTermination()
 
 
 @command("pace")
@@ -246,3 +300,8 @@ def stream_host_alerts(run: Run) -> None:
 def stream_sessions(run: Run) -> None:
     """Keep each application's spells of task activity."""
     event_streams.activity_sessions_stream(run.stream("event_lines"), run.output, pace=run.pace).awaitTermination()
+
+
+def _require_none(rows: DataFrame, complaint: str) -> None:
+    if count := rows.count():
+        raise DeliveryError(f"{count} {complaint}")

@@ -14,7 +14,7 @@ from emberwatch.functions.units import DEFAULT_PERIOD, DEFAULT_UNIT, period_in_m
 from emberwatch.operators.batching import DEFAULT_RULE, BatchRule
 from emberwatch.operators.documents import LEGACY, DocumentFormat
 from emberwatch.operators.metric_documents import MetricSelection
-from emberwatch.operators.settings import configs_from_logs
+from emberwatch.operators.settings import EVENT_PREFIX, configs_from_logs
 from emberwatch.session import get_session, scratch_folder
 from emberwatch.sinks.http import DEFAULT_RETRIES, HttpSender, RetryPolicy
 from emberwatch.sinks.index import DEFAULT_HOST, DEFAULT_INDEX, DEFAULT_PORT, IndexTarget
@@ -22,10 +22,11 @@ from emberwatch.sinks.senders import FolderSender, Sender
 from emberwatch.sinks.tables import DEFAULT_BUCKETS, Table
 from emberwatch.sources.event_logs import read_event_lines
 from emberwatch.sources.metric_files import as_snapshots, read_metric_folder, read_metric_snapshots
-from emberwatch.sources.tables import KINDS, read_table, stream_table
+from emberwatch.sources.tables import KINDS, SCHEMAS, read_table, stream_table
 from emberwatch.streaming.running import Pace
 
 _INDEX = {"--index": {"default": DEFAULT_INDEX}}
+_EVERY = {"--every": {"help": "keep running, with a portion this often, such as '30 seconds'"}}
 
 _GROUPS = {
     "common": {
@@ -35,8 +36,10 @@ _GROUPS = {
     },
     "raw": {"--raw": {"action": "store_true", "help": "the input holds Spark's own log or CSV files, not tables"}},
     "properties": {
-        "--settings-prefix": {"help": "with --raw, read targets from the Spark properties PREFIX.host etc."}
+        "--settings-prefix": {"default": EVENT_PREFIX, "help": "logs name the events' target in PREFIX.host etc."},
+        "--sink-prefix": {"help": "the same for metrics; by default they follow the logs' metrics configuration"},
     },
+    "settings": {"--configs": {"help": "an app_configs table, for what the logs do not tell"}},
     "default target": {"--host": {"default": DEFAULT_HOST}, "--port": {"default": DEFAULT_PORT}, **_INDEX},
     "required target": {"--host": {"required": True}, "--port": {"required": True}, **_INDEX},
     "sender": {
@@ -69,8 +72,9 @@ _GROUPS = {
         "--at": {"required": True, "type": datetime.fromisoformat, "help": "ISO time; UTC unless it has a zone"}
     },
     "days": {"--days": {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "by default all"}},
+    "watching": _EVERY,
     "pace": {
-        "--every": {"help": "keep running, with a portion this often, such as '30 seconds'"},
+        **_EVERY,
         "--lateness": {"help": "bound the state by dropping rows later than this, such as '2 days'"},
         "--max-files": {"type": int, "help": "most input files per portion"},
     },
@@ -106,7 +110,7 @@ class Run:
         if "kinds" in given:
             self.selection = MetricSelection(given.kinds, given.include, given.exclude, given.full_names_only)
         if "every" in given:
-            self.pace = Pace(given.every, given.lateness)
+            self.pace = Pace(given.every, getattr(given, "lateness", None))
         if "period" in given:
             period_in_ms(given.period, given.unit)
         if "name" in given:
@@ -132,18 +136,33 @@ class Run:
         """The files that appear in an input table's folder."""
         return stream_table(self.spark, f"{self.given.input}/{name}.parquet", name, self.given.max_files)
 
+    def lines(self) -> DataFrame:
+        """Event lines, from their table, from raw event logs or from the output of ``load-history``."""
+        if self.given.prepared:
+            return Table(self.spark, f"{self.given.input}/lines").read().drop("event_class")
+        if self.given.raw:
+            staging = Table(self.spark, scratch_folder(self.spark, "lines"))
+            return staging.replace(read_event_lines(self.spark, self.given.input))
+        return self.table("event_lines")
+
+    def configs_from(self, lines: DataFrame) -> DataFrame:
+        """The settings that the logs tell of themselves."""
+        prefixes = (self.given.settings_prefix, self.given.sink_prefix) if "sink_prefix" in self.given else ()
+        return configs_from_logs(lines, *prefixes)
+
     def lines_and_configs(self) -> tuple[DataFrame, DataFrame]:
-        """Event lines with their applications' settings, from tables or from raw event logs."""
-        if not self.given.raw:
-            return self.table("event_lines"), self.table("app_configs")
-        staging = Table(self.spark, scratch_folder(self.spark, "lines"))
-        lines = staging.replace(read_event_lines(self.spark, self.given.input))
-        return lines, configs_from_logs(lines, getattr(self.given, "settings_prefix", None))
+        """Event lines with their applications' settings, which only a folder of tables has on record."""
+        lines = self.lines()
+        return lines, self.configs_from(lines) if self.given.raw or self.given.prepared else self.table("app_configs")
+
+    def recorded_configs(self) -> DataFrame:
+        """The settings in the table that ``--configs`` names; none without it."""
+        return self.spark.read.schema(SCHEMAS["app_configs"]).parquet(*filter(None, [self.given.configs]))
 
     def bodies(self) -> DataFrame:
         """Bulk requests, as recorded or as another command wrote them to its folder."""
         if self.given.prepared:
-            return Table(self.spark, f"{self.given.input}/requests").read()
+            return FolderSender(self.spark, self.given.input).bodies()
         return self.table("bulk_requests")
 
     def metric_files(self) -> DataFrame:

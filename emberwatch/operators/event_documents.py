@@ -24,7 +24,7 @@ from emberwatch.operators.events import (
     log_chunks,
 )
 from emberwatch.plans.chunks import Chunking
-from emberwatch.plans.joins import lookup, merge_join
+from emberwatch.plans.joins import lookup
 from emberwatch.plans.scans import last_given, running
 
 # The fields of an event that its labels are made from.
@@ -103,11 +103,19 @@ def strip_properties(events: DataFrame) -> DataFrame:
     )
 
 
-def with_documents(labels: DataFrame, lines: DataFrame, form: DocumentFormat = LEGACY) -> DataFrame:
-    """Add ``document`` to labelled events, taking each payload from its line."""
-    texts = lines.selectExpr("log_id", "seq", "line_text").dropDuplicates(["log_id", "seq"])
-    payloads = strip_properties(merge_join(labels, texts, ["log_id", "seq"]))
-    return render_documents(payloads, EVENT_ENVELOPE, "event_ts", "event_key", form).drop("event_class")
+def with_documents(labels: DataFrame, lines: DataFrame, chunks: Chunking, form: DocumentFormat = LEGACY) -> DataFrame:
+    """Add ``document`` and ``_chunk`` to distinct labelled events, taking each payload from its line.
+
+    Labels and lines are sorted together, so a line finds its label in the row before it and its copies
+    find none. Unlike a join, this leaves each chunk of a log in one task, where its bodies can be built.
+    """
+    both = labels.selectExpr("log_id", "seq", "struct(* EXCEPT (log_id, seq)) AS _label").unionByName(
+        lines.selectExpr("log_id", "seq", "line_text", "true AS _is_line"), allowMissingColumns=True
+    )
+    before = "lag(_label) OVER (PARTITION BY log_id, _chunk ORDER BY seq, _is_line)"
+    met = chunks(both).selectExpr("log_id", "seq", "_chunk", "line_text", f"{before} AS _found")
+    labelled = met.where("_found IS NOT NULL").selectExpr("* EXCEPT (_found)", "_found.*")
+    return render_documents(strip_properties(labelled), EVENT_ENVELOPE, "event_ts", "event_key", form).drop("event_class")
 
 
 def event_documents(
@@ -115,8 +123,9 @@ def event_documents(
 ) -> DataFrame:
     """One labelled document per distinct event of ``classes``."""
     events = distinct_events(lines, sorted({*classes, "ApplicationStart"}), "ingest_ts", *LABEL_FIELDS)
-    labels = label_events(events, configs, log_chunks(lines), form).where(f"event_class IN ({literals(classes)})")
-    return with_documents(labels, candidate_lines(lines, classes), form).selectExpr(*DOCUMENT_COLUMNS)
+    chunks = log_chunks(lines)
+    labels = label_events(events, configs, chunks, form).where(f"event_class IN ({literals(classes)})")
+    return with_documents(labels, candidate_lines(lines, classes), chunks, form).selectExpr(*DOCUMENT_COLUMNS)
 
 
 def event_bulk_lines(documents: DataFrame) -> DataFrame:

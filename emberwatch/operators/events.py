@@ -27,7 +27,7 @@ BLOCK_MANAGER = ("BlockManagerAdded", "BlockManagerRemoved")
 # The classes that become documents. Environment, block, unpersist, metrics and SQL events do not.
 SCHEDULER_CLASSES = (*APPLICATION, *JOB, *STAGE, *TASK, *EXECUTOR, *BLOCK_MANAGER)
 
-_CLASS_PREFIX = "SparkListener"
+CLASS_PREFIX = "SparkListener"
 _TASK_END = ("TaskEnd",)
 
 # Where Spark's event JSON keeps each field: column, type, the classes that have it there, path.
@@ -124,8 +124,8 @@ def classify_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
     # Any JSON value can be read as text, so names without the usual prefix get their type checked.
     checked = string_value("from_json(IF(_object.Event IS NULL, NULL, line_text), 'Event VARIANT').Event")
-    usual = f"substr(_object.Event, {len(_CLASS_PREFIX) + 1})"
-    event_class = f"CASE WHEN startswith(_object.Event, '{_CLASS_PREFIX}') THEN {usual} ELSE {checked} END"
+    usual = f"substr(_object.Event, {len(CLASS_PREFIX) + 1})"
+    event_class = f"CASE WHEN startswith(_object.Event, '{CLASS_PREFIX}') THEN {usual} ELSE {checked} END"
     # The generator keeps these two expressions from being copied into every field and filter.
     events = with_json_object(lines, "line_text", _struct_type(shape), "_object").selectExpr(
         "* EXCEPT (_object)", f"inline(array(struct(_object, {event_class}))) AS (_event, event_class)"
@@ -142,7 +142,7 @@ def candidate_lines(lines: DataFrame, classes: Sequence[str]) -> DataFrame:
 
     def opens_as(names: Iterable[str]) -> str:
         return " OR ".join(
-            f"""startswith(line_text, '{{"Event":"{_CLASS_PREFIX}{name}"')""" for name in names
+            f"""startswith(line_text, '{{"Event":"{CLASS_PREFIX}{name}"')""" for name in names
         ) or "false"
 
     others = [name for name in SCHEDULER_CLASSES if name not in classes]

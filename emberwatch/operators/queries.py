@@ -233,6 +233,11 @@ def configs_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return configs.select("log_id", "app_id", "app_name", "driver_host")
 
 
+def imported_log_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity and the event and metric targets of each imported log, as its own properties tell them."""
+    return settings.configs_from_logs(read_table(spark, data_dir, "imported_lines"))
+
+
 def periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second reports of every metric."""
     return reports.periodic_snapshots(read_table(spark, data_dir, "observations"))

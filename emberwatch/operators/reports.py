@@ -14,6 +14,7 @@ import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberwatch.functions.names import application_of, is_full_name, process_of
 from emberwatch.functions.times import MINUTE_MS, SECOND_MS, epoch_ms, next_multiple
@@ -44,6 +45,10 @@ _LATEST_GAUGE = "max_by(struct(value_json), struct(ms, update_id)) FILTER (WHERE
 _LEVEL_CHANGES = (f"sum({_STEP}) AS added", f"{_LATEST_GAUGE} AS set_to")
 
 _REPORT_KEY = (*SERIES, "report_ts")
+_UPDATES = "count(*) AS updates"
+
+# What the documents of a report take from the updates of its process.
+PROCESS_LABELS = ("host_name", "application_name")
 
 
 def usable_updates(observations: DataFrame, *columns: str) -> DataFrame:
@@ -53,9 +58,21 @@ def usable_updates(observations: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def series_spans(updates: DataFrame) -> DataFrame:
-    """The time of each series' first and last update, ``first_ms`` and ``last_ms``."""
-    return aggregate(updates, SERIES, "min(ms) AS first_ms", "max(ms) AS last_ms")
+def series_spans(updates: DataFrame, *measures: str) -> DataFrame:
+    """The time of each series' first and last update, ``first_ms`` and ``last_ms``, and any further ``measures``."""
+    return aggregate(updates, SERIES, "min(ms) AS first_ms", "max(ms) AS last_ms", *measures)
+
+
+def labelled_spans(updates: DataFrame) -> DataFrame:
+    """``series_spans`` with the number of ``updates``, and the first sighting of each of the ``PROCESS_LABELS``."""
+    sighting = "min(struct(ms, update_id, {0} AS label)) FILTER (WHERE {0} IS NOT NULL) AS {0}"
+    return series_spans(updates, _UPDATES, *map(sighting.format, PROCESS_LABELS))
+
+
+def process_labels(spans: DataFrame) -> DataFrame:
+    """Each ``process`` of ``labelled_spans`` with its labels, as the earliest of its updates gave each."""
+    labels = (f"min({name}).label AS {name}" for name in PROCESS_LABELS)
+    return aggregate(spans, [f"{process_of()} AS process"], *labels)
 
 
 def report_schedule(spans: DataFrame, period_ms: int | str) -> DataFrame:
@@ -74,18 +91,26 @@ def report_schedule(spans: DataFrame, period_ms: int | str) -> DataFrame:
 
 
 def scheduled_reports(
-    updates: DataFrame, schedule: DataFrame, period_ms: int, previous: DataFrame | None = None
+    updates: DataFrame, schedule: DataFrame, period_ms: int | str, previous: DataFrame | None = None
 ) -> DataFrame:
     """The reports of a ``schedule`` from distinct ``updates``, before ``publish`` tidies them.
 
-    A schedule may begin in the middle of a series' life. ``previous`` then holds this function's row
-    for the period before ``from_ms``, and ``updates`` need reach back only ``HORIZON_MS`` from that.
+    ``period_ms`` is a number or a column of the schedule. A schedule may begin in the middle of a
+    series' life. ``previous`` then holds this function's row for the period before ``from_ms``, and only
+    the updates since ``HORIZON_MS`` before that row are used. Its column ``updates`` bounds their number.
     """
-    timed = _timed(updates, schedule)
-    statistics = trailing_distributions(timed.where(HAS_STATISTICS), period_ms).drop("samples")
+    timed = _timed(updates, schedule, period_ms)
+    most = schedule.selectExpr("coalesce(max(updates), 0)").first()[0]
+    statistics = trailing_distributions(timed.where(HAS_STATISTICS), most_updates=most).drop("samples")
     return merge_join(_levels(timed, schedule, period_ms, previous), statistics, [*SERIES, "report_ms"], "left")
 
 
+def reports_of_spans(observations: DataFrame, spans: DataFrame, period_ms: int | str) -> DataFrame:
+    """All reports of the series in stored ``spans``, whose ``period_ms`` is a number or one of their columns."""
+    schedule = cut_lineage(report_schedule(spans, period_ms))
+    return publish(scheduled_reports(usable_updates(observations).distinct(), schedule, period_ms))
+
+
 def publish(reports: DataFrame) -> DataFrame:
     """Reports as users see them. Columns that a kind lacks are null, and idle statistics are 0."""
     statistics = [name for name in STATISTICS if name in reports.columns]
@@ -188,7 +213,7 @@ def decayed_distributions(
     schedule = series_spans(updates).selectExpr(
         "*", f"{next_multiple('first_ms', period_ms)} AS from_ms", f"{next_multiple('last_ms', period_ms)} AS until_ms"
     )
-    return trailing_distributions(_timed(updates.distinct(), schedule), period_ms, decay).selectExpr(
+    return trailing_distributions(_timed(updates.distinct(), schedule, period_ms), decay).selectExpr(
         *SERIES, "timestamp_millis(report_ms) AS report_ts", "samples", *STATISTICS
     )
 
@@ -202,20 +227,24 @@ def _share_of_rate(window_ms: int, at_ms: str) -> str:
 def _updates_and_schedule(observations: DataFrame, period_ms: int, series: str) -> tuple[DataFrame, DataFrame]:
     # Series that are not asked for still keep their process alive.
     updates = usable_updates(observations)
-    schedule = report_schedule(series_spans(updates), period_ms)
+    schedule = report_schedule(cut_lineage(series_spans(updates, _UPDATES)), period_ms)
     return updates.where(series).distinct(), cut_lineage(schedule.where(series))
 
 
 def _without_statistics(observations: DataFrame, period_ms: int, series: str) -> DataFrame:
     updates, schedule = _updates_and_schedule(observations, period_ms, series)
-    return publish(_levels(_timed(updates, schedule), schedule, period_ms))
+    return publish(_levels(_timed(updates, schedule, period_ms), schedule, period_ms))
 
 
-def _timed(updates: DataFrame, schedule: DataFrame) -> DataFrame:
-    return cut_lineage(lookup(updates, schedule.selectExpr(*SERIES, "first_ms", "from_ms", "until_ms"), SERIES))
+def _timed(updates: DataFrame, schedule: DataFrame, period_ms: int | str) -> DataFrame:
+    """The updates that their own series' reports need, with its schedule."""
+    times = schedule.selectExpr(*SERIES, "first_ms", "from_ms", "until_ms", f"bigint({period_ms}) AS period_ms")
+    return cut_lineage(lookup(updates, times, SERIES).where(f"ms >= from_ms - period_ms - {HORIZON_MS}"))
 
 
-def _levels(timed: DataFrame, schedule: DataFrame, period_ms: int, previous: DataFrame | None = None) -> DataFrame:
+def _levels(
+    timed: DataFrame, schedule: DataFrame, period_ms: int | str, previous: DataFrame | None = None
+) -> DataFrame:
     """The gauge value, count and decayed rate sums of every scheduled report."""
     # An update counts from the first report after it, and its tick from the first at or after the tick's end.
     # Kinds without rates have no ticks, so a gauge is set at most once per period.
@@ -236,7 +265,7 @@ def _levels(timed: DataFrame, schedule: DataFrame, period_ms: int, previous: Dat
             previous.selectExpr(*SERIES, "NULL", "report_ms", "total", "struct(value_json)", f"struct({faded})")
         )
     rates = {f"faded_{name}": decayed_sum(f"rates.{name}", "report_ms", ms) for name, ms in RATE_WINDOWS_MS.items()}
-    return _carry_to_reports(schedule.selectExpr("*", f"{period_ms}L AS period_ms"), changes, **rates)
+    return _carry_to_reports(schedule.withColumn("period_ms", F.expr(f"bigint({period_ms})")), changes, **rates)
 
 
 def _carry_to_reports(schedule: DataFrame, changes: DataFrame, **folds: Fold) -> DataFrame:

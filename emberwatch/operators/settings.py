@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberwatch.functions.quoting import literal
 from emberwatch.functions.times import DAY_MS, SECOND_MS
@@ -12,35 +13,47 @@ from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import merge_join
 from emberwatch.sinks.index import index_url
 
+# The Spark properties that name the events' target, and the word in the class of a sink for the same index.
+EVENT_PREFIX = "spark.elasticsearch"
+_SINK_CLASS = "elasticsearch"
+_SINK_OPTIONS = ("host", "port", "index", "period", "unit")
+
 _PERIOD = f"coalesce(sink_period, '{DEFAULT_PERIOD}')"
 _UNIT_NANOS = unit_nanos(f"coalesce(sink_unit, '{DEFAULT_UNIT}')")
 
 
-def configs_from_logs(lines: DataFrame, event_prefix: str | None = None, sink_prefix: str | None = None) -> DataFrame:
-    """An ``app_configs`` table made from the logs alone, for when no record of the settings exists.
+def configs_from_logs(lines: DataFrame, event_prefix: str = EVENT_PREFIX, sink_prefix: str | None = None) -> DataFrame:
+    """An ``app_configs`` row for every log, made from the logs alone, for when no record of the settings exists.
 
-    The identity is the first that an application start gives, and ``driver_host`` is the host of the
-    first block manager called ``driver``. Targets are read from the logged Spark properties
-    ``<event_prefix>.host`` and so on, and ``<sink_prefix>.host`` and so on, if these prefixes are given.
+    Each setting is the first that the log's Spark properties give. The identity falls back on the
+    application start and on the first block manager called ``driver``, and at last on the log's id.
+    Events go to ``<event_prefix>.host`` and so on. Metrics go to ``<sink_prefix>.host`` and so on. Without
+    that prefix, they go to the first sink, by name, that the metrics configuration gives a search-index
+    class, for the driver or else for executors; options of the instance override those for ``*``.
     """
 
     def first(value: str) -> str:
         return f"min_by({value}, seq) FILTER (WHERE {value} IS NOT NULL)"
 
-    def setting(prefix: str | None, name: str) -> str:
-        return first(f"spark_properties[{literal(f'{prefix}.{name}')}]") if prefix else "string(NULL)"
+    def setting(name: str) -> str:
+        return first(f"spark_properties[{literal(name)}]")
+
+    def sink_setting(option: str) -> str:
+        return setting(f"{sink_prefix}.{option}") if sink_prefix else f"({first('sink')}).{option}"
 
     classes = ("ApplicationStart", "BlockManagerAdded", "EnvironmentUpdate")
     events = parse_events(lines, classes, "given_id", "given_name", "executor_id", "host_name", "spark_properties")
-    return aggregate(
-        events.selectExpr("*", "IF(executor_id = 'driver', host_name, NULL) AS own_host"),
+    told = aggregate(
+        events.selectExpr("*", "IF(executor_id = 'driver', host_name, NULL) AS own_host", f"{_first_sink()} AS sink"),
         ["log_id"],
-        f"coalesce({first('given_id')}, log_id) AS app_id",
-        f"{first('given_name')} AS app_name",
-        f"coalesce({first('own_host')}, '') AS driver_host",
-        *(f"{setting(event_prefix, name)} AS event_{name}" for name in ("host", "port", "index")),
-        *(f"{setting(sink_prefix, name)} AS sink_{name}" for name in ("host", "port", "index", "period", "unit")),
+        f"coalesce({setting('spark.app.id')}, {first('given_id')}) AS app_id",
+        f"coalesce({setting('spark.app.name')}, {first('given_name')}) AS app_name",
+        f"coalesce({setting('spark.driver.host')}, {first('own_host')}) AS driver_host",
+        *(f"{setting(f'{event_prefix}.{name}')} AS event_{name}" for name in ("host", "port", "index")),
+        *(f"{sink_setting(option)} AS sink_{option}" for option in _SINK_OPTIONS),
     )
+    every_log = merge_join(lines.select("log_id").distinct(), told, ["log_id"], "left")
+    return every_log.withColumns({"app_id": F.nvl("app_id", "log_id"), "driver_host": F.nvl("driver_host", F.lit(""))})
 
 
 def validate_sink_settings(configs: DataFrame) -> DataFrame:
@@ -84,3 +97,35 @@ def application_periods(configs: DataFrame) -> DataFrame:
     )
     usable = f"IF(ms BETWEEN {SECOND_MS} AND {DAY_MS}, ms, 0)"
     return aggregate(lengths, ["app_id AS application_id"], f"max_by({usable}, log_id) AS period_ms")
+
+
+def reporting_settings(configs: DataFrame) -> DataFrame:
+    """Each application's ``period_ms`` and ``index_url`` by its latest attempt, or a null URL and the ``problem``."""
+    targets = aggregate(
+        configs, ["app_id AS application_id"], "max_by(struct(sink_host, sink_port, sink_index), log_id) AS latest"
+    )
+    return merge_join(targets, application_periods(configs), ["application_id"]).selectExpr(
+        "application_id",
+        "period_ms",
+        """CASE WHEN latest.sink_host IS NULL THEN 'no_host' WHEN latest.sink_port IS NULL THEN 'no_port'
+                WHEN period_ms = 0 THEN 'bad_period' END AS problem""",
+        f"IF(problem IS NULL, {index_url('latest.sink_host', 'latest.sink_port', 'latest.sink_index')}, NULL)"
+        " AS index_url",
+    )
+
+
+def _first_sink() -> str:
+    """SQL for the options, as a struct, of the first search-index sink in ``spark_properties``; null if none."""
+
+    def option(name: str) -> str:
+        own, shared = (
+            f"spark_properties[concat_ws('.', 'spark.metrics.conf', {instance}, 'sink', name, '{name}')]"
+            for instance in ("instance", "'*'")
+        )
+        return f"'{name}', coalesce({own}, {shared})"
+
+    names = "sort_array(transform(filter(map_keys(spark_properties), key -> key LIKE 'spark.metrics.conf.%.class'),"
+    names += " key -> split_part(key, '.', 6)))"
+    options = f"named_struct({', '.join(map(option, ('class', *_SINK_OPTIONS)))})"
+    sinks = f"flatten(transform(array('driver', 'executor'), instance -> transform({names}, name -> {options})))"
+    return f"get(filter({sinks}, found -> contains(lower(found.class), '{_SINK_CLASS}')), 0)"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def mark_sessions(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+def mark_sessions(spans: DataFrame, keys: Sequence[str], gap_ms: int | str) -> DataFrame:
     """Add ``session_ms``, the start of the session of each span ``[start_ms, end_ms]``.
 
     A key's spans share a session while they overlap or lie at most ``gap_ms`` apart. Aggregate events

@@ -14,8 +14,9 @@ from emberwatch.operators.documents import DocumentFormat
 from emberwatch.operators.event_documents import DOCUMENT_COLUMNS
 from emberwatch.operators.metric_documents import REPORT, MetricSelection
 from emberwatch.operators.queries import REPORT_INSTANT
+from emberwatch.plans.grouping import aggregate
 from emberwatch.session import scratch_folder
-from emberwatch.shipping import combined, events, metrics, routing
+from emberwatch.shipping import combined, events, metrics, reports, routing
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sources.metric_files import as_snapshots, read_metric_snapshots
@@ -65,15 +66,17 @@ def write_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     sender = FolderSender(spark, scratch_folder(spark, "requests"))
     entries = metrics.ship_metrics(read_table(spark, data_dir, "snapshots"), sender, DEFAULT_TARGET)
     report = (f"items[0].{name} AS {name}" for name in REPORT)
-    return entries.selectExpr(*report, "url", "size(items) AS documents", "http_status", "failed")
+    measures = ("int(sum(size(items))) AS documents", "max(http_status) AS http_status", "bool_or(failed) AS failed")
+    return aggregate(entries, ["request_id", *report, "url"], *measures).drop("request_id")
 
 
 def filtered_metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """JVM and executor gauges and counters, thread pools excepted, with the time under ``@timestamp``."""
     selection = MetricSelection(
-        kinds=("gauge", "counter"), include=("jvm.", "executor."), exclude=(
-            "executor.threadpool.",
-        ), full_names_only=True
+        kinds=("gauge", "counter"),
+        include=("jvm.", "executor."),
+        exclude=("executor.threadpool.",),
+        full_names_only=True,
     )
     sender = FolderSender(spark, scratch_folder(spark, "export"))
     readings = read_table(spark, data_dir, "snapshots")
@@ -85,14 +88,22 @@ def periodic_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second reports of every metric, stored and delivered."""
     output = scratch_folder(spark, "reports")
     observations = read_table(spark, data_dir, "observations")
-    return metrics.report_periodically(observations, output, FolderSender(spark, output), DEFAULT_TARGET)
+    return reports.report_periodically(observations, output, FolderSender(spark, output), DEFAULT_TARGET)
 
 
 def metric_report_on_demand(spark: SparkSession, data_dir: str, instant: datetime = REPORT_INSTANT) -> DataFrame:
     """One report of every metric at ``instant``, stored and delivered."""
     output = scratch_folder(spark, "report")
     observations = read_table(spark, data_dir, "observations")
-    return metrics.report_on_demand(observations, instant, output, FolderSender(spark, output), DEFAULT_TARGET)
+    return reports.report_on_demand(observations, instant, output, FolderSender(spark, output), DEFAULT_TARGET)
+
+
+def ship_configured_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application's reports at its own period, and whether its own index took them."""
+    observations, configs, answers = read_tables(spark, data_dir, "observations", "app_configs", "index_targets")
+    output = scratch_folder(spark, "reports")
+    account = reports.report_as_configured(observations, configs, output, FolderSender(spark, output, answers))
+    return account.select("metric_name", "kind", "report_ts", "index_url", "delivered", "value_json", "total", "p50")
 
 
 def ship_current_format(spark: SparkSession, data_dir: str) -> DataFrame:

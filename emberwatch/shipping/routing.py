@@ -7,18 +7,23 @@ The other indexes are not held up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from emberwatch.operators.batching import DEFAULT_RULE, BatchRule
 from emberwatch.operators.documents import LEGACY, DocumentFormat
 from emberwatch.operators.event_documents import with_documents
+from emberwatch.operators.events import log_chunks
 from emberwatch.operators.metric_documents import label_readings
 from emberwatch.operators.settings import application_sinks
+from emberwatch.plans import sizes
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup, merge_join
-from emberwatch.session import scratch_folder
+from emberwatch.session import cut_lineage
 from emberwatch.shipping.events import ONE_REQUEST_PER_BATCH, address_events, label_and_batch
-from emberwatch.shipping.metrics import address_reports, one_request_per_report
+from emberwatch.shipping.metrics import ONE_REQUEST_PER_REPORT, address_reports
 from emberwatch.sinks.bulk import BulkLayout, write_bulk
 from emberwatch.sinks.index import index_url
 from emberwatch.sinks.senders import Sender, items_of
@@ -37,12 +42,21 @@ def route_events(
 
     Settings that a log leaves out take their defaults.
     """
-    routes = configs.selectExpr("log_id", "event_host", "event_port", "event_index")
-    labels = lookup(label_and_batch(lines, configs, output, form, rule), routes, ["log_id"], "left").selectExpr(
-        "*", f"{index_url('event_host', 'event_port', 'event_index')} AS index_url"
+    routes, chunks = configs.selectExpr("log_id", "event_host", "event_port", "event_index"), log_chunks(lines)
+    labels = label_and_batch(lines, configs, chunks, output, form, rule)
+    routed = lookup(labels, routes, ["log_id"], "left").selectExpr(
+        *labels.columns, f"{index_url('event_host', 'event_port', 'event_index')} AS index_url"
     )
-    documents = address_events(with_documents(labels, lines, form), "index_url", form)
-    return _deliver(documents, ONE_REQUEST_PER_BATCH, lines, "count(DISTINCT log_id) AS logs", output, sender, form)
+
+    def render(some: DataFrame) -> DataFrame:
+        return address_events(with_documents(some, lines_of(some), chunks, form), "index_url", form)
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        logs = cut_lineage(some.select("log_id").distinct())
+        few = logs.count() <= sizes.BROADCAST_ENTRIES
+        return lookup(lines, logs.hint("broadcast"), ["log_id"], "left_semi") if few else lines
+
+    return _deliver(routed, render, ONE_REQUEST_PER_BATCH, "count(DISTINCT log_id) AS logs", output, sender, form)
 
 
 def route_metrics(
@@ -54,40 +68,43 @@ def route_metrics(
     are accounted for under a null index with the outcome ``unconfigured``.
     """
     labelled = lookup(label_readings(readings.distinct(), form), application_sinks(configs), ["application_id"], "left")
-    documents = address_reports(labelled, "index_url", form)
+    render = partial(address_reports, index="index_url", form=form)
     sources = "count(DISTINCT application_id) AS applications"
-    return _deliver(documents, one_request_per_report(["reading_id"]), readings, sources, output, sender, form)
+    return _deliver(labelled, render, ONE_REQUEST_PER_REPORT, sources, output, sender, form)
 
 
 def _deliver(
-    documents: DataFrame,
+    labels: DataFrame,
+    render: Callable[[DataFrame], DataFrame],
     layout: BulkLayout,
-    given: DataFrame,
     sources: str,
     output: str,
     sender: Sender,
     form: DocumentFormat,
 ) -> DataFrame:
-    """Send or withhold ``documents``, and those withheld earlier that the ``given`` input does not repeat."""
-    spark = documents.sparkSession
-    needed = dict.fromkeys([*layout.identity, *layout.request, *layout.order])
-    documents = documents.selectExpr(*needed, "index_url", "url", "action_line", "document")
-    withheld = Table(spark, f"{output}/withheld")
-    if withheld.exists():
-        waiting = merge_join(withheld.read(), given.select(*layout.identity), layout.identity, "left_anti")
-        documents = documents.unionByName(waiting)
-    documents = Table(spark, scratch_folder(spark, "routed")).replace(documents)
-
-    outcomes = sender.set_up(documents.select("index_url").dropna().distinct(), form).select("index_url", "outcome")
+    """Send or withhold the documents of ``labels``, and those withheld earlier that they do not repeat.
+
+    Decisions are made on the narrow labels. ``render`` turns some of them into addressed documents.
+    """
+    identity, counted = list(layout.identity), [*layout.request, "index_url"]
+    columns = dict.fromkeys([*identity, *counted, *layout.order, layout.stretch, "url", "action_line", "document"])
+    labels, withheld = cut_lineage(labels), Table(labels.sparkSession, f"{output}/withheld")
+    earlier = [merge_join(withheld.read(), labels.select(*identity), identity, "left_anti")] if withheld.exists() else []
+
+    def documents(choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, map(choose, earlier), render(choose(labels)).select(*columns))
+
+    everything = reduce(DataFrame.union, (rows.select(*counted) for rows in [labels, *earlier]))
+    totals = cut_lineage(aggregate(everything, ["index_url"], sources, "count(*) AS documents"))
+    outcomes = sender.set_up(totals.select("index_url").dropna(), form).select("index_url", "outcome")
     ready = outcomes.where("outcome != 'failed'")
-    entries = write_bulk(lookup(documents, ready, ["index_url"], "left_semi").drop("index_url"), layout, sender)
-    refused = documents.join(
-        items_of(entries, stored=False).select(*layout.identity), list(layout.identity), "left_semi"
-    )
-    waiting = withheld.replace(lookup(documents, ready, ["index_url"], "left_anti").unionByName(refused))
+    due = documents(lambda rows: lookup(rows, ready, ["index_url"], "left_semi"))
+    refused = items_of(write_bulk(due.drop("index_url"), layout, sender), stored=False).select(*identity)
+
+    def undelivered(rows: DataFrame) -> DataFrame:
+        return lookup(rows, ready, ["index_url"], "left_anti").unionByName(rows.join(refused, identity, "left_semi"))
 
-    totals = aggregate(documents, ["index_url"], sources, "count(*) AS documents")
-    kept_back = aggregate(waiting, ["index_url"], "count(*) AS kept_back")
+    kept_back = aggregate(withheld.replace(documents(undelivered)), ["index_url"], "count(*) AS kept_back")
     return lookup(lookup(totals, kept_back, ["index_url"], "left"), outcomes, ["index_url"], "left").selectExpr(
         "index_url",
         "coalesce(outcome, 'unconfigured') AS outcome",

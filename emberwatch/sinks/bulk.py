@@ -1,14 +1,24 @@
-"""From documents to bulk requests, each document delivered once."""
+"""From documents to bulk requests, each document delivered once.
+
+A request may be of any size, so its body is never one value. It is a run of *pieces*: rows of bounded
+size that share a ``request_id`` and are ordered by ``piece_no``. Most requests have one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from emberwatch.functions.quoting import literal
 from emberwatch.operators.documents import index_action
-from emberwatch.plans.grouping import aggregate
+from emberwatch.plans import sizes
 from emberwatch.plans.joins import merge_join
 from emberwatch.sinks.index import is_worth_retrying
 from emberwatch.sinks.senders import Sender
@@ -16,6 +26,9 @@ from emberwatch.sinks.senders import Sender
 DEFAULT_REQUEST_SIZE = 1000
 _REQUESTS_PER_LANE = 5
 
+# Whether a journal entry failed or has an item that is worth retrying.
+UNSETTLED = f"(failed OR exists(item_statuses, status -> {is_worth_retrying('status')}))"
+
 
 class DeliveryError(RuntimeError):
     """Requests went unanswered or were turned away. Running again sends what is still missing."""
@@ -25,45 +38,68 @@ class DeliveryError(RuntimeError):
 class BulkLayout:
     """Which columns identify a document, which its request, and which order a request's documents.
 
-    The request columns must bound a request's size, because its body is one value.
+    One task builds a request. Where that could be too much, ``stretch`` names a column that never falls
+    along the order, and each of its values is built apart.
     """
 
     identity: Sequence[str]
     request: Sequence[str]
     order: Sequence[str]
+    stretch: str | None = None
 
 
-def bulk_requests(documents: DataFrame, layout: BulkLayout) -> DataFrame:
-    """One row per request: ``request_id``, ``url``, ``request_body`` and ``items``.
+def bulk_requests(documents: DataFrame, layout: BulkLayout, run: str = "") -> DataFrame:
+    """One row per piece: ``request_id``, ``piece_no``, ``url``, ``request_body`` and ``items``.
 
     ``documents`` needs ``url``, ``action_line`` and ``document``. Its other columns are kept in
     ``items``, in the body's order, so that the journal says what each request held. A request is
-    named after its first document.
+    named after its request columns, its URL and ``run``.
     """
-    labels = ", ".join(name for name in documents.columns if name not in ("url", "action_line", "document"))
-    pair = r"concat(action_line, '\n', document, '\n')"
-    entries = f"sort_array(collect_list(struct({', '.join(layout.order)}, struct({labels}) AS item, {pair} AS pair)))"
-    request_id = _fingerprint([f"entries[0].item.{name} AS {name}" for name in layout.identity])
-    return aggregate(documents, [*layout.request, "url"], f"{entries} AS entries").selectExpr(
-        f"{request_id} AS request_id",
+    stretch = [layout.stretch] if layout.stretch else []
+    labels = [name for name in documents.columns if name not in ("url", "action_line", "document", *stretch)]
+    builder = [*layout.request, "url", *stretch]
+    place = f"row_number() OVER (PARTITION BY {', '.join(builder)} ORDER BY {', '.join(layout.order)}) - 1"
+    arranged = documents.selectExpr("*", f"{place} AS _place").sortWithinPartitions(*builder, *layout.order)
+    pairs = arranged.selectExpr(
+        "_place = 0 AS opens",
+        f"shiftleft(bigint({layout.stretch or 0}), 32) + _place AS piece_no",
         "url",
-        "concat_ws('', entries.pair) AS request_body",
-        "entries.item AS items",
+        r"concat(action_line, '\n', document, '\n') AS request_body",
+        f"struct({', '.join(labels)}) AS item",
     )
+    shape = pairs.selectExpr("piece_no", "url", "request_body", "array(IF(opens, item, NULL)) AS items").schema
+    name = [*(f"items[0].{column} AS {column}" for column in layout.request), "url", f"{literal(run)} AS run"]
+    pieces = pairs.mapInArrow(partial(_join_pairs, sizes.PIECE_BYTES), shape.toNullable())
+    return pieces.selectExpr(f"{_fingerprint(name)} AS request_id", "*")
 
 
 def write_bulk(documents: DataFrame, layout: BulkLayout, sender: Sender, portion: int = 0) -> DataFrame:
-    """Send those distinct ``documents`` that the journal does not show as stored; return the new entries.
+    """Send those distinct ``documents`` that the journal does not show as stored; return the new entries."""
+    return send_documents(unsent(documents, layout, sender, portion), layout, sender, portion)
+
+
+def unsent(documents: DataFrame, layout: BulkLayout, sender: Sender, portion: int = 0) -> DataFrame:
+    """Those ``documents``, or labels of documents, that the journal does not show as stored at their ``url``.
 
-    The check is by document and URL, so it holds when later input moves the borders between requests.
+    The check is by document, so it holds when later input moves the borders between requests. Ids grow
+    with time, so only entries whose range of ids meets that of ``documents`` are read.
     """
-    stored = sender.stored_items(portion)
-    if stored is not None:
-        delivery = [*layout.identity, "url"]
-        documents = merge_join(documents, stored.select(*delivery), delivery, "left_anti").select(*documents.columns)
+    if not sender.has_sent(portion):
+        return documents
+    low, high = documents.agg(F.min(layout.identity[0]), F.max(layout.identity[0])).first()
+    stored = sender.stored_items(portion, (F.col("first_key") <= F.lit(high)) & (F.col("last_key") >= F.lit(low)))
+    delivery = [*layout.identity, "url"]
+    return merge_join(documents, stored.select(*delivery), delivery, "left_anti").select(*documents.columns)
+
+
+def send_documents(documents: DataFrame, layout: BulkLayout, sender: Sender, portion: int = 0) -> DataFrame:
+    """Send all ``documents`` and return their journal entries."""
     if sender.may_repeat:
-        documents = _with_ids(documents, layout.identity)
-    return sender.send(bulk_requests(documents, layout), portion)
+        documents = with_ids(documents, layout.identity)
+    keys = f"items.{layout.identity[0]}"
+    requests = bulk_requests(documents, layout, str(sender.journal.version()))
+    ranged = requests.selectExpr("*", f"array_min({keys}) AS first_key", f"array_max({keys}) AS last_key")
+    return sender.send(ranged, portion)
 
 
 def pack_requests(
@@ -87,12 +123,13 @@ def require_delivered(entries: DataFrame) -> None:
 
     Documents that the index rejects for good raise nothing. The journal keeps their status.
     """
-    unsettled = entries.where(f"failed OR exists(item_statuses, status -> {is_worth_retrying('status')})").count()
-    if unsettled:
-        raise DeliveryError(f"{unsettled} bulk requests were not fully delivered; see the sender's journal")
+    unsettled = entries.where(UNSETTLED).select("request_id")
+    if unsettled.count():
+        count = unsettled.distinct().count()
+        raise DeliveryError(f"{count} bulk requests were not fully delivered; see the sender's journal")
 
 
-def _with_ids(documents: DataFrame, identity: Sequence[str]) -> DataFrame:
+def with_ids(documents: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Give actions without an id one made from the document's identity, so that a repeat overwrites itself."""
     action = index_action(_type="_given._type", _id=f"coalesce(_given._id, {_fingerprint(identity)})")
     parsed = documents.selectExpr("*", "from_json(action_line, 'index MAP<STRING, STRING>').index AS _given")
@@ -101,3 +138,14 @@ def _with_ids(documents: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 def _fingerprint(columns: Sequence[str]) -> str:
     return f"sha2(to_json(struct({', '.join(columns)}), map('timeZone', 'UTC')), 224)"
+
+
+def _join_pairs(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join consecutive pairs of lines. A piece ends with its request or its batch, or after about ``piece_bytes``."""
+    for pairs in batches:
+        filled = np.cumsum(pc.binary_length(pairs["request_body"]).to_numpy()) // piece_bytes
+        starts = np.flatnonzero(pairs["opens"].to_numpy(zero_copy_only=False) | (np.diff(filled, prepend=-1) > 0))
+        bounds = np.append(starts, len(pairs)).astype(np.int32)
+        bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, pairs["request_body"]), "")
+        pieces = pairs.select(["piece_no", "url"]).take(starts).append_column("request_body", bodies)
+        yield pieces.append_column("items", pa.ListArray.from_arrays(bounds, pairs["item"]))

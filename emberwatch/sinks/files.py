@@ -37,3 +37,9 @@ class SharedFiles:
             stream.write(bytearray(text.encode()))
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"another job has just written {path}")
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not taken yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{source} could not be moved to {target}")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import http.client
 import json
 import time
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from itertools import accumulate, batched, groupby, pairwise
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -18,8 +18,13 @@ from pyspark.sql.types import StructType
 
 from emberwatch.sinks.senders import Sender
 
-# Takes method, URL and body. Returns the status, or None if no answer came, and the response.
-Transport = Callable[[str, str, str], tuple[int | None, str]]
+# The status, or None if no answer came, and the response.
+Answer = tuple[int | None, str]
+
+# Takes the method, the URL and the consecutive parts of the body.
+Transport = Callable[[str, str, Sequence[str]], Answer]
+
+_PARTS_PER_WRITE = 100
 
 _OUTCOME = pa.schema(
     [
@@ -39,8 +44,9 @@ class HttpTransport:
     connect_seconds: float = 1.0
     answer_seconds: float = 60.0
 
-    def __call__(self, method: str, url: str, body: str) -> tuple[int | None, str]:
+    def __call__(self, method: str, url: str, body: Sequence[str]) -> Answer:
         content_type = "application/x-ndjson" if method == "POST" else "application/json"
+        headers = {"Content-Length": sum(len(part.encode()) for part in body), "Content-Type": content_type}
         try:
             address = urlsplit(url)
             connect = http.client.HTTPSConnection if address.scheme == "https" else http.client.HTTPConnection
@@ -48,7 +54,8 @@ class HttpTransport:
                 connection.connect()
                 connection.sock.settimeout(self.answer_seconds)
                 path = quote(address.path.replace("//", "/"), safe="/%")
-                connection.request(method, path, body.encode() or None, {"Content-Type": content_type})
+                writes = ("".join(parts).encode() for parts in batched(body, _PARTS_PER_WRITE))
+                connection.request(method, path, writes, headers)
                 response = connection.getresponse()
                 return response.status, response.read().decode(errors="replace")
         except (OSError, ValueError, http.client.HTTPException) as error:
@@ -57,18 +64,13 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often a request is tried in all, and the first pause between tries, which then doubles.
-
-    After ``patience`` requests in a row without any answer, a task stops calling that URL. Its
-    remaining requests there are recorded as unanswered, for the next run.
-    """
+    """How often a request is tried in all, and the first pause between tries, which then doubles."""
 
     attempts: int = 4
     pause_seconds: float = 0.5
-    patience: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.attempts, self.patience) < 1 or self.pause_seconds < 0:
+        if self.attempts < 1 or self.pause_seconds < 0:
             raise ValueError("a request needs at least one attempt and a pause that is not negative")
 
 
@@ -86,21 +88,24 @@ class Outcome:
     item_errors: list[str | None]
 
 
-def post_body(url: str, body: str, transport: Transport, retries: RetryPolicy, given_up: bool = False) -> Outcome:
-    """Post the whole line pairs of one body, then again only those that are worth another try.
+def post_body(
+    url: str, pieces: Iterable[str], transport: Transport, retries: RetryPolicy, first_answer: Answer | None = None
+) -> Outcome:
+    """Post the whole line pairs of ``pieces`` as one body, then again only those that are worth another try.
 
     These are documents without an answer, or with status 429 or 500 and above. One that was stored
-    although its answer got lost arrives twice, unless its action carries an id.
+    although its answer got lost arrives twice, unless its action carries an id. A request that has been
+    tried once before resumes from its ``first_answer``.
     """
-    lines = body.split("\n")[:-1]
-    pairs = [f"{action}\n{document}\n" for action, document in zip(lines[::2], lines[1::2], strict=False)]
+    pairs = [pair for piece in pieces for pair in _whole_pairs(piece)]
     outcome = Outcome(None, 0, [None] * len(pairs), [None] * len(pairs))
     pending = list(range(len(pairs)))
-    while pending and not given_up and outcome.attempts < retries.attempts:
+    while pending and outcome.attempts < retries.attempts:
         if outcome.attempts:
             time.sleep(retries.pause_seconds * 2 ** (outcome.attempts - 1))
+        known = None if outcome.attempts else first_answer
         outcome.attempts += 1
-        outcome.http_status, response = transport("POST", url, "".join(pairs[place] for place in pending))
+        outcome.http_status, response = known or transport("POST", url, [pairs[place] for place in pending])
         answers = _item_answers(response) if outcome.http_status == 200 else iter(())
         unanswered = (None if outcome.http_status == 200 else outcome.http_status, None)
         for place in pending:
@@ -110,29 +115,38 @@ def post_body(url: str, body: str, transport: Transport, retries: RetryPolicy, g
 
 
 def post_requests(
-    requests: DataFrame, transport: Transport = DEFAULT_TRANSPORT, retries: RetryPolicy = DEFAULT_RETRIES
+    requests: DataFrame,
+    transport: Transport = DEFAULT_TRANSPORT,
+    retries: RetryPolicy = DEFAULT_RETRIES,
+    connections: int | None = None,
 ) -> DataFrame:
-    """Post each ``request_body`` to its ``url``, and replace the body by the columns of an ``Outcome``.
+    """Post each request's pieces as one body, and replace each ``request_body`` by its share of the ``Outcome``.
 
-    Each partition posts one request at a time. Every evaluation posts again, so store the result.
+    Requests may have a ``first_answer``, a struct of status and response. Each task posts one request
+    at a time, and every request gets all its tries. Every evaluation posts again, so store the result.
     """
-    kept = [field for field in requests.schema if field.name != "request_body"]
+    kept = [field for field in requests.schema if field.name not in ("request_body", "first_answer")]
+    names = [field.name for field in kept]
+
+    def post_one(pieces: pa.Table) -> pa.Table:
+        bodies = pieces["request_body"].to_pylist()
+        known = pieces["first_answer"][0].as_py() if "first_answer" in pieces.column_names else None
+        outcome = post_body(pieces["url"][0].as_py(), bodies, transport, retries, known and tuple(known.values()))
+        shares = [
+            (outcome.http_status, outcome.attempts, outcome.item_statuses[start:end], outcome.item_errors[start:end])
+            for start, end in pairwise(accumulate((body.count("\n") // 2 for body in bodies), initial=0))
+        ]
+        columns = pa.record_batch(list(zip(*shares, strict=True)), schema=_OUTCOME).columns
+        return pa.table([*pieces.select(names).columns, *columns], names=[*names, *_OUTCOME.names])
 
     def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        silences: Counter[str] = Counter()
-        for batch in batches:
-            outcomes = []
-            for url, body in zip(batch["url"].to_pylist(), batch["request_body"], strict=True):
-                outcome = post_body(url, body.as_py(), transport, retries, given_up=silences[url] >= retries.patience)
-                if outcome.attempts:
-                    silences[url] = silences[url] + 1 if outcome.http_status is None else 0
-                outcomes.append(asdict(outcome))
-            result = batch.drop_columns(["request_body"])
-            for field, column in zip(_OUTCOME, pa.RecordBatch.from_pylist(outcomes, _OUTCOME).columns, strict=True):
-                result = result.append_column(field, column)
-            yield result
-
-    return requests.mapInArrow(post_all, StructType([*kept, *from_arrow_schema(_OUTCOME)]))
+        pieces = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for _, own in groupby(pieces, lambda piece: piece["request_id"][0].as_py()):
+            yield from post_one(pa.Table.from_batches(own)).to_batches()
+
+    dealt = requests.repartition(connections, "request_id") if connections else requests.repartition("request_id")
+    arranged = dealt.sortWithinPartitions("request_id", "piece_no")
+    return arranged.mapInArrow(post_all, StructType([*kept, *from_arrow_schema(_OUTCOME)]))
 
 
 class HttpSender(Sender):
@@ -161,17 +175,20 @@ class HttpSender(Sender):
             for batch in batches:
                 calls = []
                 for url in batch["index_url"].to_pylist():
-                    found = transport("HEAD", url, "")[0]
-                    created = None if found in (None, 200) else transport("PUT", url, mappings)[0]
+                    found = transport("HEAD", url, [])[0]
+                    created = None if found in (None, 200) else transport("PUT", url, [mappings])[0]
                     calls.append({"index_url": url, "head_status": found, "put_status": created})
                 yield pa.RecordBatch.from_pylist(calls, _SETUP)
 
         return targets.mapInArrow(call_all, from_arrow_schema(_SETUP))
 
     def post(self, requests: DataFrame) -> DataFrame:
-        if self.connections:
-            requests = requests.repartition(self.connections, "url", "request_id")
-        return post_requests(requests, self.transport, self.retries)
+        return post_requests(requests, self.transport, self.retries, self.connections)
+
+
+def _whole_pairs(piece: str) -> list[str]:
+    lines = piece.split("\n")[:-1]
+    return [f"{action}\n{document}\n" for action, document in zip(lines[::2], lines[1::2], strict=False)]
 
 
 def _worth_retrying(status: int | None) -> bool:

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from emberwatch.functions.quoting import literal
 from emberwatch.operators.documents import LEGACY, DocumentFormat
 from emberwatch.plans.joins import lookup
 from emberwatch.sinks.index import IndexTarget, index_mappings, is_stored
-from emberwatch.sinks.tables import Table
+from emberwatch.sinks.tables import LiveTable, Table
 
 
 class IndexSetupError(RuntimeError):
@@ -32,8 +32,9 @@ def items_of(entries: DataFrame, stored: bool) -> DataFrame:
 class Sender(ABC):
     """Sets up indexes and sends requests, recording both in tables below ``folder``.
 
-    The journal is laid out by ``portion``. A stream numbers its portions and a batch job has only
-    portion 0, so a retry has to look at no more than its own earlier attempts.
+    The ``journal`` has an entry per piece of a request, and is laid out by ``portion``. A stream numbers
+    its portions and a batch job has only portion 0, so a retry has to look at no more than its own
+    earlier attempts. Requests that may be revised are kept in ``revisions``, in their last version.
     """
 
     # A task that is lost after posting leaves no journal entry, and its retry posts again.
@@ -43,6 +44,7 @@ class Sender(ABC):
         self.spark = spark
         self.setups = Table(spark, f"{folder}/setups")
         self.journal = Table(spark, f"{folder}/requests", ["portion"], bulky=True)
+        self.revisions = LiveTable(spark, f"{folder}/revisions", ["day", "request_id"], ["day"], bulky=True)
 
     @abstractmethod
     def probe_and_create(self, targets: DataFrame, mappings: str) -> DataFrame:
@@ -54,7 +56,7 @@ class Sender(ABC):
 
     @abstractmethod
     def post(self, requests: DataFrame) -> DataFrame:
-        """Send each ``request_body`` to its ``url``, and add ``http_status`` and ``item_statuses``."""
+        """Send the pieces of each request as one body, and add ``http_status``, ``attempts`` and ``item_statuses``."""
 
     def set_up(self, targets: DataFrame, form: DocumentFormat = LEGACY) -> DataFrame:
         """Prepare each distinct ``index_url`` once. Its ``outcome`` is exists, created or failed."""
@@ -70,28 +72,37 @@ class Sender(ABC):
         )
         return self.setups.append(calls)
 
+    def require_indexes(self, targets: DataFrame, form: DocumentFormat = LEGACY) -> None:
+        """Prepare each distinct ``index_url``, and raise ``IndexSetupError`` if that fails for one."""
+        if call := self.set_up(targets, form).where("outcome = 'failed'").first():
+            raise IndexSetupError(
+                f"{call.index_url} is not ready: probe {call.head_status}, creation {call.put_status}"
+            )
+
     def require_index(self, target: IndexTarget, form: DocumentFormat = LEGACY) -> None:
         """Prepare one index, and raise ``IndexSetupError`` if that fails."""
-        call = self.set_up(self.spark.sql(f"SELECT {literal(target.url)} AS index_url"), form).first()
-        if call.outcome == "failed":
-            raise IndexSetupError(f"{target.url} is not ready: probe {call.head_status}, creation {call.put_status}")
+        self.require_indexes(self.spark.sql(f"SELECT {literal(target.url)} AS index_url"), form)
 
     def send(self, requests: DataFrame, portion: int = 0) -> DataFrame:
         """Send requests and return their journal entries. Any status but 200 marks one as ``failed``."""
-        entries = self.post(requests).selectExpr(
-            "*",
-            "http_status IS DISTINCT FROM 200 AS failed",
-            "current_timestamp() AS sent_ts",
-            f"{portion}L AS portion",
-        )
-        return self.journal.append(entries)
+        return self.journal.append(self._posted(requests).selectExpr("*", f"{portion}L AS portion"))
+
+    def revise(self, requests: DataFrame) -> DataFrame:
+        """Like ``send``, for requests that take the place of earlier ones of their ``request_id`` and ``day``."""
+        return self.revisions.upsert(self._posted(requests))
 
-    def stored_items(self, portion: int = 0) -> DataFrame | None:
-        """The URL and labels of a portion's documents that the index has taken; None if nothing was sent."""
-        partition = f"portion={portion}"
-        if partition not in self.journal.partitions():
-            return None
-        return items_of(self.journal.read([partition]), stored=True)
+    def has_sent(self, portion: int = 0) -> bool:
+        """Whether the journal has entries of that portion."""
+        return f"portion={portion}" in self.journal.partitions()
+
+    def stored_items(self, portion: int, among: Column) -> DataFrame:
+        """The URL and labels of the documents that the index has taken, ``among`` some entries of a portion."""
+        return items_of(self.journal.read([f"portion={portion}"]).where(among), stored=True)
+
+    def _posted(self, requests: DataFrame) -> DataFrame:
+        return self.post(requests).selectExpr(
+            "*", "http_status IS DISTINCT FROM 200 AS failed", "current_timestamp() AS sent_ts"
+        )
 
 
 class FolderSender(Sender):
@@ -121,13 +132,18 @@ class FolderSender(Sender):
         return answered.selectExpr("index_url", "head_status", "IF(head_status != 200, put_status, NULL) AS put_status")
 
     def post(self, requests: DataFrame) -> DataFrame:
-        return requests.selectExpr("*", "200 AS http_status", "array_repeat(201, size(items)) AS item_statuses")
+        statuses = "array_repeat(201, size(items)) AS item_statuses"
+        return requests.selectExpr("*", "200 AS http_status", "1 AS attempts", statuses)
+
+    def bodies(self) -> DataFrame:
+        """The pieces of the written bodies; of revised ones, the last version."""
+        return self.revisions.read() if self.revisions.exists() else self.journal.read()
 
     def documents(self) -> DataFrame:
-        """Every document in the written bodies, with its labels, ``action_line``, ``request_id`` and ``url``."""
+        """Every document in the ``bodies``, with its labels, ``action_line``, ``request_id`` and ``url``."""
         pairs = "transform(items, (item, i) -> struct(item, lines[2 * i] AS action_line, lines[2 * i + 1] AS document))"
         return (
-            self.journal.read()
+            self.bodies()
             .selectExpr("request_id", "url", "items", r"split(request_body, '\n') AS lines")
             .selectExpr("request_id", "url", f"inline({pairs})")
             .selectExpr("item.*", "action_line", "document", "request_id", "url")

@@ -2,9 +2,10 @@
 
 Overwriting a folder deletes the old rows before the new ones are in place, and cannot read what it
 replaces. Here every write goes to a new folder, and a small list of the current folders is then
-published with one rename::
+published with one rename. Where that list would grow long, it names only what changed since an
+earlier version::
 
-    <path>/data/write=<id>/[<column>=<value>/...]part-*.parquet
+    <path>/data/write=<tier>-<id>/[<column>=<value>/...]part-*.parquet
     <path>/versions/<number>.json
 
 Readers see the old table or the new one, never a mixture. Nothing is deleted; ``unused_paths``
@@ -15,8 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +29,9 @@ from emberwatch.sources.tables import SOURCE_FILE
 # Into how many parts a table without a natural layout is hashed.
 DEFAULT_BUCKETS = 8
 
+# How many folders a version names before later ones build on it.
+LISTED_FOLDERS = 256
+
 _FOLDER_OF_ROW = f"regexp_extract({SOURCE_FILE}, '.*/data/(write=.*)/', 1)"
 
 _SMALL_ROW_GROUPS = {
@@ -38,7 +42,10 @@ _SMALL_ROW_GROUPS = {
 
 
 class Table:
-    """A Parquet table, optionally laid out by columns with few values, such as a day.
+    """A Parquet table, optionally laid out by columns with few values, such as a day, and by buckets of keys.
+
+    Like a stream's own state, a table with ``bucket_by`` gets one bucket per shuffle partition of the
+    session that first fills it, and keeps that number.
 
     A write that names the ``batch_id`` of a streaming portion is skipped if the table already has
     that portion, so a portion that is replayed after a failure changes nothing twice.
@@ -47,17 +54,32 @@ class Table:
     whole request bodies, are written from where they are, in row groups small enough to read back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), bulky: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        bulky: bool = False,
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = tuple(partition_by)
         self.bulky = bulky
+        self.bucket_by = tuple(bucket_by)
+        self._levels = [*partition_by, *(["key_bucket"] if bucket_by else [])]
         self._files = SharedFiles(spark, self.path)
-        self._known = {"number": 0, "batch_id": -1, "folders": []}
+        # The newest version with those that it builds on, oldest first, and the folders that they come to.
+        self._chain: list[dict] = []
+        self._live: list[str] = []
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current()["number"]
 
     def exists(self) -> bool:
         """Whether anything has been written, even if it had no rows."""
-        return self._current()["number"] > 0
+        return self.version() > 0
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether that streaming portion has been written."""
@@ -65,7 +87,12 @@ class Table:
 
     def partitions(self) -> Counter[str]:
         """The number of current folders per partition, which is named like ``day=2025-03-03``."""
-        return Counter(map(_partition_of, self._current()["folders"]))
+        return Counter(map(_partition_of, self._folders()))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions in which ``rows`` would fall."""
+        places = self._with_buckets(rows).select(*self._levels).distinct().collect()
+        return {"/".join(f"{level}={place[level]}" for level in self._levels) for place in places}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
@@ -92,39 +119,66 @@ class Table:
         written = self._write(rows)
         self._publish(rows.schema, written, self._folders({*map(_partition_of, written), *emptied}))
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str], emptied: DataFrame | None = None) -> None:
         """Add ``rows`` in place of all stored rows with the same ``keys``. A key must stay in its partition.
 
-        Only the keys of the touched partitions are read, and only folders that lose rows are rewritten.
+        Keys in ``emptied`` lose their rows even if they get no new ones. Only the keys of the touched
+        partitions are read, and only folders that lose rows are rewritten.
         """
         written, outdated = self._write(rows), []
-        if candidates := self._folders(set(map(_partition_of, written))):
-            incoming = self._load(written, rows.schema).select(*keys).distinct()
+        touched, incoming = set(map(_partition_of, written)), self._load(written, rows.schema).select(*keys)
+        if emptied is not None:
+            touched, incoming = touched | self.partitions_of(emptied), incoming.union(emptied.select(*keys))
+        if candidates := self._folders(touched):
+            incoming = incoming.distinct()
             stored = self._load(candidates, rows.schema).selectExpr(*keys, f"{_FOLDER_OF_ROW} AS folder")
             losing = lookup(stored, incoming, keys, "left_semi").select("folder").distinct()
             if outdated := [row.folder for row in losing.collect()]:
                 written += self._write(lookup(self._load(outdated, rows.schema), incoming, keys, "left_anti"))
         self._publish(rows.schema, written, outdated)
 
+    def compact(self, max_folders: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Where a partition has more than ``max_folders`` of a tier, ``fold`` them into one of the next tier.
+
+        A row is thus rewritten only a logarithmic number of times.
+        """
+        tiers = defaultdict(list)
+        for name in self._folders():
+            tiers[_tier_of(name), _partition_of(name)].append(name)
+        if crowded := [name for names in tiers.values() if len(names) > max_folders for name in names]:
+            tier, schema = min(map(_tier_of, crowded)), StructType.fromJson(self._current()["schema"])
+            chosen = [name for name in crowded if _tier_of(name) == tier]
+            self._publish(schema, self._write(fold(self._load(chosen, schema)), tier + 1), chosen)
+            self.compact(max_folders, fold)
+
     def unused_paths(self) -> list[str]:
         """The folders and versions that the current table no longer needs. Ask only while no job is writing."""
         used = self._folders()
         depth = used[0].count("/") if used else 0
         folders = set(self._below(self._list("data"), depth)).difference(used)
         versions = {f"{self.path}/versions/{name}" for name in self._list("versions")}
-        versions.discard(self._version_path(self._current()["number"]))
+        versions -= {self._version_path(version["number"]) for version in self._chain}
         return sorted([*(f"{self.path}/data/{name}" for name in folders), *versions])
 
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        return [name for name in self._current()["folders"] if partitions is None or _partition_of(name) in partitions]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write={uuid.uuid4().hex}"
-        if self.partition_by and not self.bulky:
-            rows = rows.hint("rebalance", *self.partition_by)
+        self._current()
+        return [name for name in self._live if partitions is None or _partition_of(name) in partitions]
+
+    def _with_buckets(self, rows: DataFrame) -> DataFrame:
+        """A bucket is named like ``3of8``, so the table's own folders tell how many it has."""
+        if not self.bucket_by:
+            return rows
+        folders = self._folders()
+        count = folders[0].rpartition("of")[2] if folders else self.spark.conf.get("spark.sql.shuffle.partitions")
+        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.bucket_by)}), {count}) || 'of{count}' AS key_bucket")
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        folder, rows = f"write={tier}-{uuid.uuid4().hex}", self._with_buckets(rows)
+        if self._levels and not self.bulky:
+            rows = rows.hint("rebalance", *self._levels)
         writer = rows.write.options(**_SMALL_ROW_GROUPS) if self.bulky else rows.write
-        writer.parquet(f"{self.path}/data/{folder}", partitionBy=list(self.partition_by))
-        return self._below([folder], len(self.partition_by))
+        writer.parquet(f"{self.path}/data/{folder}", partitionBy=self._levels)
+        return self._below([folder], len(self._levels))
 
     def _below(self, folders: list[str], depth: int) -> list[str]:
         """The partition folders that lie ``depth`` levels below these."""
@@ -142,30 +196,52 @@ class Table:
 
     def _current(self) -> dict:
         """The newest version. A stream makes many, so they are listed once and then followed by number."""
-        number = self._known["number"] or max(
+        known = self._chain[-1]["number"] if self._chain else 0
+        number = known or max(
             (int(name.removesuffix(".json")) for name in self._list("versions") if name.endswith(".json")), default=0
         )
         while self._files.exists(self._version_path(number + 1)):
             number += 1
-        if number != self._known["number"]:
-            self._known = json.loads(self._files.read(self._version_path(number)))
-        return self._known
+        if number != known:
+            chain = []
+            while number:
+                chain.append(json.loads(self._files.read(self._version_path(number))))
+                number = chain[-1]["base"]
+            self._adopt(chain[::-1])
+        return self._chain[-1] if self._chain else {"number": 0, "batch_id": -1}
+
+    def _adopt(self, chain: list[dict]) -> None:
+        live: set[str] = set()
+        for version in chain:
+            live.difference_update(version["removed"])
+            live.update(version["added"])
+        self._chain, self._live = chain, sorted(live)
 
     def _publish(
         self, schema: StructType, added: list[str], replaced: Collection[str], batch_id: int | None = None
     ) -> None:
         current = self._current()
-        kept = set(current["folders"]).difference(replaced)
+        kept = set(self._live).difference(replaced)
         if kept and StructType.fromJson(current["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"{self.path} holds rows with other columns; give each job its own output folder")
+        lengths = [len(version["added"]) + len(version["removed"]) for version in self._chain]
+        if len(kept) < LISTED_FOLDERS or sum(lengths) > 2 * len(kept):
+            older, added, replaced = [], [*kept, *added], ()
+        elif lengths[-1] < LISTED_FOLDERS:
+            older, added = self._chain[:-1], [*kept.intersection(current["added"]), *added]
+            replaced = [*current["removed"], *replaced]
+        else:
+            older = self._chain
         version = {
             "number": current["number"] + 1,
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
             "schema": schema.jsonValue(),
-            "folders": sorted(kept.union(added)),
+            "base": older[-1]["number"] if older else 0,
+            "added": sorted(added),
+            "removed": sorted(replaced),
         }
         self._files.create_whole(self._version_path(version["number"]), json.dumps(version))
-        self._known = version
+        self._adopt([*older, version])
 
     def _list(self, folder: str) -> list[str]:
         return self._files.names(f"{self.path}/{folder}")
@@ -174,20 +250,25 @@ class Table:
 class LiveTable:
     """A table that a stream keeps current by key.
 
-    A portion only appends its changed rows, so it costs what it changes and not what the table
-    holds. Readers take each key's rows from the last portion that had the key. A partition that has
-    gathered more than ``max_layers`` portions is folded into one.
+    A portion only appends its changed rows, and readers take each key's rows from the last portion that
+    had the key. If the table is laid out by some of its keys, a portion reads and folds only the
+    partitions that it touches. More than ``max_layers`` layers of like age are folded into one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[
-            str
-        ], partition_by: Sequence[str] = (), max_layers: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        max_layers: int = 8,
+        bulky: bool = False,
     ):
         self.path = str(path)
         self.keys = tuple(keys)
         self.max_layers = max_layers
-        self._layers = Table(spark, path, partition_by)
+        self._layers = Table(spark, path, partition_by, bulky, bucket_by)
 
     def exists(self) -> bool:
         """Whether any portion has been written."""
@@ -197,19 +278,22 @@ class LiveTable:
         """Whether that portion has been written."""
         return self._layers.has_batch(batch_id)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` in place of earlier rows with the same keys, once per portion."""
-        self._layers.append(rows.selectExpr("*", f"{batch_id}L AS _batch"), batch_id)
-        crowded = [name for name, layers in self._layers.partitions().items() if layers > self.max_layers]
-        if crowded:
-            self._layers.replace_partitions(self._newest(self._layers.read(crowded)))
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store ``rows`` in place of earlier rows with the same keys, once per portion; return what was stored."""
+        written = self._layers.append(rows.selectExpr("*", f"{self._layers.version()}L AS _batch"), batch_id)
+        self._layers.compact(self.max_layers, self._newest)
+        return written.drop("_batch")
 
-    def read(self, matching: DataFrame | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that share its key columns with one of its rows."""
-        rows = self._layers.read(partitions)
-        if matching is not None:
+        if matching is None:
+            rows = self._layers.read()
+        else:
             shared_keys = [key for key in self.keys if key in matching.columns]
-            rows = lookup(rows, matching.select(*shared_keys).distinct(), shared_keys, "left_semi")
+            wanted = matching.select(*shared_keys)
+            layout = {*self._layers.partition_by, *self._layers.bucket_by}
+            partitions = self._layers.partitions_of(wanted) if layout and layout <= set(shared_keys) else None
+            rows = lookup(self._layers.read(partitions), wanted.distinct(), shared_keys, "left_semi")
         if max(self._layers.partitions().values(), default=0) > 1:
             rows = self._newest(rows)
         return rows.drop("_batch")
@@ -221,3 +305,7 @@ class LiveTable:
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _tier_of(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])

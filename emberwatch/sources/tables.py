@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from emberwatch.session import tune
-
 # The kinds of metric, in the order in which a report lists them.
 KINDS = ("gauge", "counter", "histogram", "meter", "timer")
 
@@ -22,9 +20,13 @@ SERIES = ("metric_name", "kind")
 # The path of the file that a row was read from. Spark reports it as a URL, in which a plus is itself.
 SOURCE_FILE = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
+_LINE = "log_id STRING, seq BIGINT, file_no INT, ingest_ts TIMESTAMP, line_text STRING"
+
 SCHEMAS = {
     # One line of an application's event log. Rows equal in log_id and seq are copies.
-    "event_lines": "log_id STRING, seq BIGINT, file_no INT, ingest_ts TIMESTAMP, line_text STRING",
+    "event_lines": _LINE,
+    # The same, of applications whose settings nobody recorded.
+    "imported_lines": _LINE,
     # The identity and the event and metric targets that one log's application started with.
     "app_configs": (
         "log_id STRING, app_id STRING, app_name STRING, driver_host STRING, "
@@ -57,7 +59,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -68,7 +70,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader that takes every new file, at most ``max_files`` per portion."""
     # By default, Spark passes over files that are a week older than the newest.
-    reader = tune(spark).readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 

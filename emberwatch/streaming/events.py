@@ -7,39 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberwatch.functions.quoting import literals
-from emberwatch.functions.times import MINUTE_MS
+from emberwatch.functions.times import MINUTE_MS, utc_day
 from emberwatch.operators.events import EXECUTOR, NOT_RESUBMITTED, SCHEDULER_CLASSES, SUCCEEDED, parse_events
 from emberwatch.plans.grouping import aggregate
+from emberwatch.plans.joins import lookup
 from emberwatch.plans.sessions import mark_sessions
 from emberwatch.session import cut_lineage
 from emberwatch.sinks.tables import LiveTable, Table
-from emberwatch.sources.event_logs import number_lines, scan_event_files
-from emberwatch.sources.tables import file_stream
-from emberwatch.streaming.running import CATCH_UP, Pace, for_each_portion, stream_writer, without_copies
+from emberwatch.sources.event_logs import decoded_lines
+from emberwatch.sources.log_files import LogFile, file_table
+from emberwatch.streaming.running import CATCH_UP, Pace, for_each_portion, stream_writer, watch_log_folder, without_copies
 
 _EVENT = ("log_id", "seq")
 _MEMBER = ("log_id", "is_job", "member_id")
 
 
-def event_log_folder_stream(
-    spark: SparkSession, root: str, output: str, pace: Pace = CATCH_UP, max_files: int | None = None
-) -> StreamingQuery:
+def event_log_folder_stream(spark: SparkSession, root: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append the scheduler events of each finished file below ``root`` to the table ``<output>/events``.
 
-    A file is read once, so it must get its final name only when it is complete. ``line_no`` counts
-    within the file, because files may appear in any order.
+    A file is read once, when neither its name nor its log's marker says that it may still grow.
+    ``line_no`` counts within the file, because files may appear in any order. A compacted file counts as
+    the file whose number it has, so it is passed over if that one has been loaded.
     """
     table = Table(spark, f"{output}/events")
-
-    def load(portion: DataFrame, batch_id: int) -> None:
-        lines = number_lines(portion, ["log_id", "file_no"], ["own_ms"], keep_text=False)
+    loaded = LiveTable(spark, f"{output}/files", ["log_id", "file_no"], bucket_by=["log_id"])
+
+    def load(listing: list[LogFile], batch_id: int) -> None:
+        finished = [file for file in listing if not file.growing]
+        # The portion's files are recorded first, so that a second attempt takes the same ones.
+        listed = file_table(spark, finished).select(*loaded.keys)
+        news = lookup(listed, loaded.read(matching=listed), loaded.keys, "left_anti") if loaded.exists() else listed
+        loaded.upsert(news.selectExpr("*", f"{batch_id}L AS portion"), batch_id)
+        own = set(loaded.read(matching=listed).where(f"portion = {batch_id}").select(*loaded.keys).collect())
+        lines = decoded_lines(spark, [file for file in finished if (file.log_id, file.file_no) in own], ["own_ms"])
         events = lines.where(f"event_class IN ({literals(SCHEDULER_CLASSES)})")
         table.append(
             events.selectExpr("log_id", "file_no", "line_no", "event_class", "timestamp_millis(own_ms) AS event_ts"),
             batch_id,
         )
 
-    return stream_writer(scan_event_files(file_stream(spark, max_files), root), output, pace).foreachBatch(load).start()
+    return watch_log_folder(spark, root, load, output, pace)
 
 
 def application_status_stream(lines: DataFrame, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -49,7 +56,7 @@ def application_status_stream(lines: DataFrame, output: str, pace: Pace = CATCH_
     ``<output>/members``. A status therefore holds only counts, and an end may precede its start.
     """
     statuses = _status_table(lines.sparkSession, output)
-    members = LiveTable(lines.sparkSession, f"{output}/members", _MEMBER)
+    members = LiveTable(lines.sparkSession, f"{output}/members", _MEMBER, bucket_by=_MEMBER)
 
     def update(portion: DataFrame, batch_id: int) -> None:
         if members.has_batch(batch_id):
@@ -154,13 +161,14 @@ def host_failure_alerts_stream(
         "task_ends",
         "failed_tasks",
         "failed_tasks / task_ends AS failure_rate",
+        f"{utc_day('unix_millis(window.start)')} AS day",
     )
     return for_each_portion(alerts, _alert_table(lines.sparkSession, output).upsert, output, pace, "update")
 
 
 def host_failure_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that ``host_failure_alerts_stream`` keeps below ``output``."""
-    return _alert_table(spark, output).read()
+    return _alert_table(spark, output).read().drop("day")
 
 
 def activity_sessions_stream(
@@ -168,15 +176,15 @@ def activity_sessions_stream(
 ) -> StreamingQuery:
     """Keep each log's spells of task activity; read them with ``activity_sessions``.
 
-    New events are merged with the stored sessions of their log, so a late event that bridges two
-    sessions leaves one.
+    New events are merged with the stored sessions of their log and day, so a late event that bridges
+    two sessions leaves one. Sessions that run over midnight are joined when they are read.
     """
     table = _session_table(lines.sparkSession, output)
 
     def merge(portion: DataFrame, batch_id: int) -> None:
         spans = aggregate(
             portion.selectExpr("*", "unix_millis(ingest_ts) AS ms"),
-            ["log_id", f"ms div {gap_ms} AS slot"],
+            [f"{utc_day('ms')} AS day", "log_id", f"{gap_ms}L AS gap_ms", f"ms div {gap_ms} AS slot"],
             "min(ms) AS start_ms",
             "max(ms) AS end_ms",
             "count_if(event_class = 'TaskStart') AS task_starts",
@@ -185,13 +193,7 @@ def activity_sessions_stream(
         ).drop("slot")
         if table.exists():
             spans = spans.unionByName(table.read(matching=portion))
-        sessions = aggregate(
-            mark_sessions(spans, ["log_id"], gap_ms),
-            ["log_id", "session_ms AS start_ms"],
-            "max(end_ms) AS end_ms",
-            *(f"sum({name}) AS {name}" for name in ("task_starts", "task_ends", "failed_tasks")),
-        )
-        table.upsert(sessions, batch_id)
+        table.upsert(_joined_sessions(spans, ["day", "log_id"]), batch_id)
 
     events = parse_events(lines, ("TaskStart", "TaskEnd"), "ingest_ts", "failed")
     return for_each_portion(without_copies(events, _EVENT, "ingest_ts", pace), merge, output, pace)
@@ -199,11 +201,20 @@ def activity_sessions_stream(
 
 def activity_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The sessions that ``activity_sessions_stream`` keeps below ``output``."""
-    return _session_table(spark, output).read().selectExpr(
+    return _joined_sessions(_session_table(spark, output).read(), ["log_id"]).selectExpr(
         "log_id",
         "timestamp_millis(start_ms) AS start_ts",
         "timestamp_millis(end_ms) AS end_ts",
-        "* EXCEPT (log_id, start_ms, end_ms)",
+        "* EXCEPT (log_id, gap_ms, start_ms, end_ms)",
+    )
+
+
+def _joined_sessions(spans: DataFrame, keys: list[str]) -> DataFrame:
+    return aggregate(
+        mark_sessions(spans, keys, "gap_ms"),
+        [*keys, "gap_ms", "session_ms AS start_ms"],
+        "max(end_ms) AS end_ms",
+        *(f"sum({name}) AS {name}" for name in ("task_starts", "task_ends", "failed_tasks")),
     )
 
 
@@ -232,12 +243,12 @@ def _changed_members(events: DataFrame, members: LiveTable) -> DataFrame:
 
 
 def _status_table(spark: SparkSession, output: str) -> LiveTable:
-    return LiveTable(spark, f"{output}/status", ["log_id"])
+    return LiveTable(spark, f"{output}/status", ["log_id"], bucket_by=["log_id"])
 
 
 def _alert_table(spark: SparkSession, output: str) -> LiveTable:
-    return LiveTable(spark, f"{output}/alerts", ["host_name", "window_start"])
+    return LiveTable(spark, f"{output}/alerts", ["day", "host_name", "window_start"], ["day"])
 
 
 def _session_table(spark: SparkSession, output: str) -> LiveTable:
-    return LiveTable(spark, f"{output}/sessions", ["log_id"])
+    return LiveTable(spark, f"{output}/sessions", ["day", "log_id"], ["day"], ["log_id"])

@@ -50,7 +50,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             for host, head, put in (("localhost", 404, 200), ("a", 200, 400), ("b", None, 200), ("c", 404, 201))
         ],
     }
-    for name, rows in tables.items():
+    for name, rows in (tables | {"imported_lines": tables["event_lines"]}).items():
         write_table(folder / f"{name}.parquet", name, rows)
 
 

@@ -31,7 +31,8 @@ class FakeIndex:
     def sender(self, spark: SparkSession, output: Path) -> HttpSender:
         folder = self.folder
 
-        def transport(method: str, url: str, body: str) -> tuple[int | None, str]:
+        def transport(method: str, url: str, parts: list[str]) -> tuple[int | None, str]:
+            body = "".join(parts)
             if "unreachable" in url:
                 return None, "no route"
             refused = json.loads((folder / "refused").read_text())

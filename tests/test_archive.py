@@ -4,13 +4,18 @@ import json
 
 from emberwatch.archive.documents import migrate_stored_documents, remove_resent_documents, restore_metric_readings
 from emberwatch.archive.fields import exact_term_facets, infer_field_types
+from emberwatch.archive.editing import read_object
+from emberwatch.archive.fields import infer_field_types
+from emberwatch.archive.reindexing import reindex_archive
 from emberwatch.archive.requests import post_bulk_requests, replay_failed_documents, store_unpacked
+from emberwatch.archive.restoring import restore_event_logs
 from emberwatch.archive.timestamps import repair_week_year_timestamps
 from emberwatch.operators.metric_documents import metric_documents
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sinks.tables import Table
+from emberwatch.sources.event_logs import read_event_log
 from emberwatch.sources.tables import RATES, STATISTICS, read_table
-from tests.builders import compact, table
+from tests.builders import compact, event, table
 from tests.comparing import assert_same_rows, rows_of
 from tests.fake_index import FakeIndex
 
@@ -49,7 +54,9 @@ def test_migration_edits_only_the_key_and_the_statistics_and_reruns_alike(spark,
     assert rows_of(Table(spark, tmp_path / "unreadable").read(), "doc_id", "doc_json") == [(3, '{"m":{"median":')]
 
     index = FakeIndex(tmp_path / "index")
-    post_bulk_requests(Table(spark, tmp_path / "requests").read(), index.sender(spark, tmp_path / "posted"))
+    posted = tmp_path / "posted"
+    post_bulk_requests(Table(spark, tmp_path / "requests").read(), posted, index.sender(spark, posted))
+    assert [call["url"] for call in index.calls("PUT")] == ["http://new.example:9201/old/"]
     calls = index.calls("POST")
     assert {call["url"] for call in calls} == {"http://new.example:9201/old/_bulk"}
     actions = sorted(action for call in calls for action in call["body"].split("\n")[:-1:2])
@@ -115,3 +122,68 @@ def test_a_second_replay_adds_nothing(spark, tmp_path):
         )
     ]
     assert rows_of(Table(spark, tmp_path / "dead").read(), "item_no", "status", "error_type") == [(2, 400, "made_up")]
+
+
+def test_posting_accounts_for_every_request_and_sets_unpaired_lines_aside(spark, tmp_path):
+    index = FakeIndex(tmp_path / "index")
+    index.refuse("busy")
+    # Bodies that are cut off on purpose.
+    bodies = [("a", '{"index":{}}\n{}\n{"index":{}}\n{"busy":1}\n{"ind'), ("a", "lonely\n"), ("unreachable", "{}\n{}\n")]
+    rows = [{"request_id": n, "url": f"http://{host}:1/i//_bulk", "request_body": body} for n, (host, body) in enumerate(bodies)]
+    account = post_bulk_requests(table(spark, "bulk_requests", rows * 2), tmp_path, index.sender(spark, tmp_path))
+    assert rows_of(account, "request_id", "setup", "attempts", "documents", "stored", "outstanding") == [
+        (0, "created", 2, 2, 1, 1),
+        (1, "created", 0, 0, 0, 0),
+        (2, "failed", 0, 1, 0, 1),
+    ]
+    assert rows_of(Table(spark, tmp_path / "unpaired_lines").read(), "request_id", "line_text") == [(0, '{"ind'), (1, "lonely")]
+
+
+def test_no_valid_document_is_too_deep_or_too_long_to_have_fields(spark):
+    deep = "[" * 20_000 + '{"x":[],"y":"]"}' + "]" * 20_000
+    types = infer_field_types(stored(spark, f'{{"big":{"9" * 4400},"deep":{deep}}}'))
+    assert rows_of(types, "field_path", "field_type") == [("big", "long"), ("deep.y", "string")]
+    assert [read_object(f'{{"deep":{text}}}') for text in (deep[:-1], deep.replace(",", ""), deep + "]")] == [None] * 3
+
+
+def test_reindexing_corrects_delivers_once_and_keeps_what_an_index_cannot_take(spark, tmp_path):
+    old = '{"timestamp":"2025-12-30T00:00:07.000+0100","stageComleted":1.50,"m":{"median":0.5}}'
+    # The third text is cut off on purpose.
+    documents = stored(spark, old, old, '{"m":', "{}").selectExpr(
+        "doc_id", "IF(doc_id = 3, 'closed', index_name) AS index_name", "doc_type", "stored_ts", "doc_json"
+    )
+    answers = table(spark, "index_targets", [{"index_url": "http://new:1/old/", "head_status": 404, "put_status": 200}])
+    account = reindex_archive(documents, tmp_path, FolderSender(spark, tmp_path, answers), "new", 1)
+    assert rows_of(account, "doc_id", "setup", "outcome", "document") == [
+        (0, "created", "delivered", old.replace("2025", "2024").replace("Coml", "Compl").replace("0.5", "500000.0")),
+        (1, "created", "double", None),
+        (2, "created", "unreadable", None),
+        (3, "failed", "withheld", None),
+    ]
+    assert rows_of(Table(spark, tmp_path / "unreadable").read(), "doc_id") == [(2,)]
+
+    sender = FolderSender(spark, tmp_path)
+    reindex_archive(documents.where("doc_id < 3"), tmp_path, sender, "new", 1)
+    assert rows_of(sender.documents(), "action_line") == [('{"index":{"_id":"0"}}',), ('{"index":{"_id":"3"}}',)]
+    assert Table(spark, tmp_path / "withheld").read().isEmpty()
+
+
+def test_restored_logs_can_be_read_back_and_a_rerun_replaces_only_its_own(spark, tmp_path, tiny_chunks):
+    def restore(*texts):
+        return restore_event_logs(stored(spark, *texts).selectExpr("doc_id", "'spark_event' AS doc_type", "stored_ts", "doc_json"), tmp_path)
+
+    def document(application, *events):
+        return f'{{"applicationId":"{application}",' + ",".join(f'"k{n}" : {text}' for n, text in enumerate(events)) + "}"
+
+    timeless = '{"Event": "SparkListenerJobEnd", "Completion Time":0, "x":1.50}'
+    ends = [event("JobEnd", {"Completion Time": ms}) for ms in range(1, 11)]
+    unusable = ["{", document("", timeless), document("a", event("LogStart")), document("a", timeless, timeless)]
+    restored = restore(*(document("a", text) for text in [ends[4], timeless, *ends[::-1]]), document("b/c", timeless), *unusable)
+    in_order = [*ends[:5], timeless, *ends[5:]]
+    assert rows_of(restored.where("copies > 1"), "line_no", "doc_id", "copies") == [(4, 0, 2)]
+    assert rows_of(read_event_log(spark, f"{tmp_path}/logs").where("log_id = 'a'"), "line_no", "line_text") == list(enumerate(in_order))
+    reasons = [reason for _, reason in rows_of(Table(spark, tmp_path / "unusable").read(), "doc_id", "reason")]
+    assert reasons == ["unreadable", "no_application", "no_event", "several_events"]
+
+    restore(document("a", ends[0]))
+    assert rows_of(read_event_log(spark, f"{tmp_path}/logs"), "left(log_id, 4)", "line_text") == [("a", ends[0]), ("b_c-", timeless)]

@@ -77,6 +77,32 @@ def test_settings_are_read_from_logged_properties(spark):
     assert rows_of(configs, "app_id", "event_host", "event_index", "sink_period") == [("log", "a", None, "5")]
 
 
+def test_every_log_gets_settings_and_its_first_index_sink_counts(spark):
+    sinks = {
+        "*.sink.charts.class": "made.up.ChartSink",
+        "*.sink.charts.host": "charts",
+        "*.sink.search.class": "made.up.ElasticsearchSink",
+        "*.sink.search.host": "shared",
+        "*.sink.search.port": "9201",
+        "driver.sink.search.host": "own",
+        "executor.sink.a.class": "made.up.ElasticsearchSink",
+    }
+    properties = {"spark.app.id": "set", "spark.elasticsearch.host": "events", "spark.driver.host": None}
+    properties |= {f"spark.metrics.conf.{name}": value for name, value in sinks.items()}
+    lines = [
+        line(0, event("EnvironmentUpdate", {"Spark Properties": properties, "System Properties": {"spark.app.name": "no"}})),
+        line(1, event("ApplicationStart", {"App ID": "given", "App Name": "named"})),
+        line(0, event("JobEnd"), log="jobs only"),
+        line(0, None, log="no event"),
+    ]
+    configs = configs_from_logs(table(spark, "event_lines", lines))
+    assert rows_of(configs, "app_id", "app_name", "driver_host", "event_host", "sink_host", "sink_port") == [
+        ("jobs only", None, "", None, None, None),
+        ("no event", None, "", None, None, None),
+        ("set", "named", "", "events", "own", "9201"),
+    ]
+
+
 def test_a_gauge_is_filed_under_its_metric(spark):
     gauge = reading(
         1, "app-1.2.jvm.heap.used", at=10_000, host_name="host-2", application_name="job-1", value_json="1024"

@@ -10,6 +10,7 @@ from emberwatch.sinks.http import HttpTransport, Outcome, RetryPolicy, post_body
 from emberwatch.sinks.index import IndexTarget, index_mappings
 
 BODY = "a1\nd1\na2\nd2\na3\nd3\n"
+PIECES = "request_id STRING, piece_no BIGINT, url STRING, request_body STRING"
 THREE_TRIES = RetryPolicy(attempts=3, pause_seconds=0)
 
 
@@ -20,10 +21,10 @@ def items(*statuses):
 
 def test_only_documents_worth_retrying_are_sent_again():
     transport = Mock(side_effect=[(503, ""), items(201, 429, 400), items(201)])
-    assert post_body("url", BODY + "a4\ncut", transport, THREE_TRIES) == Outcome(
+    assert post_body("url", [BODY + "a4\ncut"], transport, THREE_TRIES) == Outcome(
         200, 3, [201, 201, 400], [None, None, "made_up"]
     )
-    assert [call.args[2] for call in transport.call_args_list] == [BODY, BODY, "a2\nd2\n"]
+    assert ["".join(call.args[2]) for call in transport.call_args_list] == [BODY, BODY, "a2\nd2\n"]
 
 
 @pytest.mark.parametrize(
@@ -38,26 +39,34 @@ def test_only_documents_worth_retrying_are_sent_again():
 )
 def test_retries_are_bounded_and_nothing_counts_as_stored_without_its_item(answer, attempts, status):
     assert post_body(
-        "url", BODY, Mock(return_value=answer), THREE_TRIES
+        "url", [BODY], Mock(return_value=answer), THREE_TRIES
     ) == Outcome(answer[0], attempts, [status] * 3, [None] * 3)
 
 
-def test_a_task_gives_up_on_a_silent_server_but_not_on_others(spark):
-    requests = spark.createDataFrame(
-        [(n, ("up", "down")[n % 2], BODY) for n in range(8)], "n INT, url STRING, request_body STRING"
-    )
-    answers = {"up": items(201, 201, 201), "down": (None, "timeout")}
-    posted = post_requests(
-        requests.coalesce(1), lambda _, url, body: answers[url], RetryPolicy(2, 0, patience=2)
-    ).collect()
-    assert [row.attempts for row in posted] == [1, 2, 1, 2, 1, 0, 1, 0]
-    assert posted[-1].item_statuses == [None] * 3
+def test_every_request_gets_its_tries_after_an_outage(spark):
+    requests = spark.createDataFrame([(str(n), 0, "url", BODY) for n in range(100)], PIECES)
+    answers = iter([(None, "timeout")] * 7 + [items(201, 201, 201)] * 97)
+    posted = post_requests(requests, lambda *_: next(answers), RetryPolicy(2, 0), connections=1).collect()
+    assert [(row.attempts, row.http_status) for row in posted] == [(2, None)] * 3 + [(2, 200)] + [(1, 200)] * 96
+
+
+def test_the_pieces_of_a_request_are_posted_as_one_body_and_share_its_outcome(spark):
+    pieces = spark.createDataFrame([("id", 2, "url", BODY[12:]), ("id", 0, "url", BODY[:12])], PIECES)
+    answers = {BODY: items(201, 400, 200)}
+    posted = post_requests(pieces, lambda method, url, parts: answers["".join(parts)]).collect()
+    assert [(row.piece_no, row.item_statuses) for row in posted] == [(0, [201, 400]), (2, [200])]
+
+
+def test_a_request_resumes_from_the_answer_to_its_first_try():
+    transport = Mock(return_value=items(201))
+    assert post_body("url", [BODY], transport, THREE_TRIES, items(201, 429, 201)).attempts == 2
+    transport.assert_called_once_with("POST", "url", ["a2\nd2\n"])
 
 
 def test_the_transport_speaks_http(monkeypatch):
     socket = Mock(makefile=lambda *_: io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\n{}"))
     monkeypatch.setattr(http.client.HTTPConnection, "connect", lambda connection: setattr(connection, "sock", socket))
-    assert HttpTransport()("POST", "http://search.example:9200/größe//_bulk", "ä\n") == (200, "{}")
+    assert HttpTransport()("POST", "http://search.example:9200/größe//_bulk", ["ä", "\n"]) == (200, "{}")
     sent = b"".join(call.args[0] for call in socket.sendall.call_args_list).decode()
     assert sent.startswith("POST /gr%C3%B6%C3%9Fe/_bulk HTTP/1.1\r\nHost: search.example:9200\r\n")
     assert sent.endswith("Content-Length: 3\r\nContent-Type: application/x-ndjson\r\n\r\nä\n")
@@ -65,8 +74,8 @@ def test_the_transport_speaks_http(monkeypatch):
 
 def test_an_unreachable_or_malformed_address_gives_no_status(monkeypatch):
     monkeypatch.setattr(http.client.HTTPConnection, "connect", Mock(side_effect=TimeoutError))
-    assert HttpTransport()("HEAD", "http://search.example:9200/spark/", "")[0] is None
-    assert HttpTransport()("HEAD", "http://search.example:port/spark/", "")[0] is None
+    assert HttpTransport()("HEAD", "http://search.example:9200/spark/", [])[0] is None
+    assert HttpTransport()("HEAD", "http://search.example:port/spark/", [])[0] is None
 
 
 def test_mappings_make_the_timestamp_a_date_and_other_strings_exact():

@@ -23,6 +23,7 @@ SPELL_DOUBLES = {
 PARTLY_STATED = {
     "ship_current_format": "current_format_documents",
     "migrate_stored_documents": "document_corrections",
+    "reindex_archive": "reindexing_outcomes",
     "stage_workload_clusters": "stage_features",
 }
 
@@ -44,3 +45,11 @@ def test_query_matches_its_statement_in_the_fixed_columns(spark, awkward_dir, na
 def test_main_job_matches_its_statement_on_the_sample_tables(spark, sample_dir, name):
     expected = run_sql(sample_dir, statement(name))
     assert_same_rows(QUERIES[name](spark, sample_dir), expected, free_doubles=name in SPELL_DOUBLES)
+
+
+@pytest.mark.parametrize(
+    ("name", "stated"), [("reindex_archive", "reindexing_outcomes"), ("restore_event_logs", "restored_lines")]
+)
+def test_archive_job_matches_its_statement_on_the_sample_tables(spark, sample_dir, name, stated):
+    expected = run_sql(sample_dir, statement(stated))
+    assert_same_rows(QUERIES[name](spark, sample_dir).select(*expected.column_names), expected)

@@ -5,9 +5,11 @@ import json
 import pytest
 from pyspark import TaskContext
 
+from emberwatch.plans import sizes
 from emberwatch.shipping import metrics
 from emberwatch.shipping.combined import ship_current_format, store_documents
 from emberwatch.shipping.events import ship_events
+from emberwatch.shipping.reports import report_as_configured, report_periodically
 from emberwatch.shipping.routing import route_events
 from emberwatch.sinks.bulk import DeliveryError, require_delivered
 from emberwatch.sinks.index import DEFAULT_TARGET, IndexTarget
@@ -110,11 +112,23 @@ def test_a_second_index_gets_its_own_copy(spark, tmp_path):
     assert rows_of(sender.documents(), "url") == [("http://a:1/first/_bulk",), ("http://a:1/second/_bulk",)]
 
 
-def test_an_oversized_report_continues_in_further_requests(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(metrics, "MAX_REPORT_DOCUMENTS", 2)
-    readings = table(spark, "snapshots", [reading(n, f"a.1.g{n}") for n in range(5)])
-    entries = metrics.ship_metrics(readings, FolderSender(spark, tmp_path), DEFAULT_TARGET)
-    assert rows_of(entries, "items.item_no") == [([0, 1],), ([2, 3],), ([4],)]
+def test_a_report_of_any_size_is_one_body_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "CHUNK_ROWS", 20_000)
+    monkeypatch.setattr(sizes, "PIECE_BYTES", 500_000)
+    readings = table(spark, "snapshots", [reading(n, f"a.1.g{n:05}") for n in range(50_001)])
+    pieces = metrics.ship_metrics(readings, FolderSender(spark, tmp_path), DEFAULT_TARGET).sort("piece_no").collect()
+    assert len({piece.request_id for piece in pieces}) == 1
+    assert max(len(piece.request_body) for piece in pieces) < 501_000
+    actions = "".join(piece.request_body for piece in pieces).splitlines()[::2]
+    assert actions == [f'{{"index":{{"_type":"g{n:05}"}}}}' for n in range(50_001)]
+
+
+def test_a_batch_that_crosses_chunks_is_posted_once_and_in_order(spark, tmp_path, tiny_chunks):
+    index = FakeIndex(tmp_path / "index")
+    lines = table(spark, "event_lines", job_ends(*range(40)) * 2)
+    assert ship_events(lines, table(spark, "app_configs"), tmp_path, index.sender(spark, tmp_path)).count() > 1
+    (call,) = index.calls("POST")
+    assert job_ids(call["stored"]) == list(range(40))
 
 
 def test_withheld_events_are_delivered_by_a_later_run_without_their_input(spark, tmp_path):
@@ -165,13 +179,48 @@ def test_a_rerun_replaces_the_reports_and_each_process_reports_in_one_body(spark
     sender = FolderSender(spark, tmp_path)
     updates = [update(1, "a.1.c", "counter", 0, 2, host_name="h"), update(2, "a.1.g", "gauge", 0, value_json="7")]
     for given in (updates, [*updates, update(3, "a.1.c", "counter", 60_000, 3)]):
-        reports = metrics.report_periodically(
+        reports = report_periodically(
             table(spark, "observations", given), tmp_path, sender, DEFAULT_TARGET, 1, "Minutes"
         )
     assert rows_of(reports.where("kind = 'counter'"), "total") == [(2,), (5,)]
-    assert rows_of(sender.journal.read(), "items.metric_key", "items.host_name") == [(["g", "c"], ["h", "h"])] * 2
+    assert rows_of(sender.bodies(), "items.metric_key", "items.host_name") == [(["g", "c"], ["h", "h"])] * 2
     with pytest.raises(ValueError):
-        metrics.report_periodically(table(spark, "observations"), tmp_path, sender, DEFAULT_TARGET, 10, "secs")
+        report_periodically(table(spark, "observations"), tmp_path, sender, DEFAULT_TARGET, 10, "secs")
+
+
+def test_a_changed_report_replaces_its_body_under_the_same_ids_and_others_stay(spark, tmp_path):
+    sender = FolderSender(spark, tmp_path)
+    early = [update(1, "a.1.c", "counter", 0, 2), update(2, "a.2.c", "counter", 0, 1)]
+    late = [update(3, "a.1.c", "counter", 5, 3), update(4, "a.1.g", "gauge", 5, value_json="7")]
+
+    def delivered(updates):
+        report_periodically(table(spark, "observations", updates), tmp_path, sender, DEFAULT_TARGET)
+        documents = sender.documents().sort("metric_name").collect()
+        values = [json.loads(row.document)[row.metric_key] for row in documents]
+        return values, documents[0].action_line, dict(rows_of(sender.bodies(), "process", "sent_ts"))
+
+    (_, first_action, first_sent), (values, action, sent) = delivered(early), delivered(early + late)
+    assert (values, action, sender.bodies().count()) == ([5, 7, 1], first_action, 2) and "_id" in action
+    assert sent["a.1"] > first_sent["a.1"] and sent["a.2"] == first_sent["a.2"]
+
+
+def test_configured_reports_name_refusals_and_wait_for_their_index(spark, tmp_path):
+    sinks = {"up": ("up", "1", "2"), "down": ("down", "1", None), "portless": ("up", None, None), "slow": ("up", "1", "0")}
+    settings = [
+        {"log_id": name, "app_id": name, "sink_host": host, "sink_port": port, "sink_period": period}
+        for name, (host, port, period) in sinks.items()
+    ]
+    configs = table(spark, "app_configs", settings)
+    updates = [update(10 * n + at, f"{name}.1.t", "timer", at, 5) for n, name in enumerate([*sinks, "new"]) for at in (0, 2000)]
+    sender = FolderSender(spark, tmp_path, table(spark, "index_targets", [{"index_url": "http://up:1/spark/", "head_status": 200}]))
+    account = report_as_configured(table(spark, "observations", updates), configs, tmp_path, sender)
+    assert rows_of(account, "process", "total", "delivered") == [("down.1", 2, False), ("up.1", 1, True), ("up.1", 2, True)]
+    refused = rows_of(Table(spark, tmp_path / "refused").read())
+    assert refused == [("new", "no_settings"), ("portless", "no_port"), ("slow", "bad_period")]
+
+    later = report_as_configured(table(spark, "observations", updates[:2]), configs, tmp_path, FolderSender(spark, tmp_path))
+    assert rows_of(later, "delivered") == [(True,)] * 3 and Table(spark, tmp_path / "withheld").read().isEmpty()
+    assert rows_of(Table(spark, tmp_path / "revisions").read(), "process") == [("down.1",), ("up.1",), ("up.1",)]
 
 
 def test_the_store_takes_overlapping_deliveries_and_leaves_other_days_alone(spark, tmp_path):

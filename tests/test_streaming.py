@@ -1,12 +1,15 @@
 """Each stream gets a few portions, and is stopped and started again between them."""
 
+import json
 from functools import partial
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emberwatch.operators import reports
 from emberwatch.operators.batching import BatchRule
+from emberwatch.operators.event_documents import event_documents
 from emberwatch.operators.reports import periodic_snapshots
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
@@ -17,6 +20,7 @@ from emberwatch.streaming.running import Pace
 from tests.builders import START, event, line, reading, since_start, table, task_event, update, write_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.fake_index import FakeIndex
+from tests.test_sources import packed_by_spark
 
 HOUR = 3_600_000
 
@@ -50,7 +54,7 @@ def feed_with_crash(feed, monkeypatch):
 
         def dying(self, *arguments):
             assert not self.path.endswith(victim), "crash"
-            upsert(self, *arguments)
+            return upsert(self, *arguments)
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(LiveTable, "upsert", dying)
@@ -119,10 +123,42 @@ def test_reports_resume_and_a_late_update_revises_only_those_after_it(spark, fee
     assert_same_rows(
         metrics.current_reports(spark, output), periodic_snapshots(table(spark, "observations", [*updates, late]))
     )
-    revised = Table(spark, f"{output}/reports").read().where("_batch = 2")
+    layers = Table(spark, f"{output}/reports")
+    revised = layers.read().where(f"_batch = {layers.version() - 1}")
     assert rows_of(revised, "kind", f"report_ms - {START}") == [("timer", ms) for ms in range(410_000, 480_001, 10_000)]
 
 
+def test_a_late_update_rereads_only_its_own_series(spark, feed, monkeypatch):
+    updates = [update(n, f"a.{n % 2}.t", "timer", 30_000 * n, n) for n in range(100)]
+    feed(metrics.periodic_metric_reports_stream, "observations", updates[:-1])
+    used, distributions = [], reports.trailing_distributions
+    monkeypatch.setattr(
+        reports, "trailing_distributions", lambda rows, **more: used.extend(rows.collect()) or distributions(rows, **more)
+    )
+    feed(metrics.periodic_metric_reports_stream, "observations", [updates[-1], update(500, "a.0.t", "timer", 5, 1)])
+    assert sum(row.metric_name == "a.0.t" for row in used) == 51
+    assert sorted(row.update_id for row in used if row.metric_name == "a.1.t") == list(range(89, 100, 2))
+
+
+def test_reports_are_delivered_as_they_fall_due_and_again_only_if_they_change(spark, feed, feed_with_crash, output, tmp_path):
+    index = FakeIndex(tmp_path / "index")
+    job = partial(metrics.ship_periodic_reports_stream, sender=index.sender(spark, output), target=DEFAULT_TARGET)
+
+    def bodies():
+        posted = [[json.loads(text) for text in call["stored"]] for call in index.calls("POST")]
+        return sorted((gauge["timestamp"][17:19], gauge["hostName"] or "", counter["c"]) for gauge, counter in posted)
+
+    counts = [update(n, "a.1.c", "counter", at, 1) for n, at in enumerate((0, 25_000, 15_000))]
+    feed(job, "observations", [*counts[:2], update(10, "a.1.g", "gauge", 5, value_json="1")])
+    assert bodies() == [("10", "", 1), ("20", "", 1), ("30", "", 2)]
+    # The late gauge value is older than the reported one, so the first report stays as it is.
+    feed_with_crash(job, "observations", [*counts, update(11, "a.1.g", "gauge", 4, value_json="2")], "series")
+    assert bodies() == [("10", "", 1), ("20", "", 1), ("20", "", 2), ("30", "", 2), ("30", "", 3)]
+    feed(job, "observations", [update(12, "a.1.c", "counter", 26_000, 0, host_name="h")])
+    assert [body for body in bodies() if body[1]] == [("10", "h", 1), ("20", "h", 2), ("30", "h", 3)]
+    assert len({action for call in index.calls("POST") for action in call["body"].splitlines()[::2]}) == 6
+
+
 def test_an_older_reading_never_replaces_a_newer_one(spark, feed, output):
     feed(
         metrics.latest_metrics_stream,
@@ -207,4 +243,29 @@ def test_a_log_file_is_loaded_once_and_only_when_it_is_finished(spark, tmp_path,
     (folder / "events_2_a.inprogress").write_text(f"{event('JobEnd')}\n")
     assert load() == [(1, 2, 0)]
     (folder / "events_2_a").write_text(f"{event('JobEnd')}\n")
-    assert load() == load() == [(1, 2, 0), (2, 0, None)]
+    (folder / "events_3_a.lz4").write_bytes(packed_by_spark(spark, "lz4", f"{event('JobEnd')}\n"))
+    assert load() == load() == [(1, 2, 0), (2, 0, None), (3, 0, None)]
+
+
+def test_a_watched_log_folder_ships_each_finished_file_once_and_equals_the_batch_job(spark, tmp_path, output):
+    sender, configs = FolderSender(spark, output), table(spark, "app_configs")
+
+    def ship():
+        shipping.ship_log_folder_stream(str(tmp_path / "logs"), configs, output, sender).awaitTermination()
+        return [document for _, document in rows_of(sender.documents(), "seq", "document")]
+
+    texts = [event("ApplicationStart", {"App ID": "given", "Timestamp": 1})]
+    texts += [event("JobEnd", {"Completion Time": ms}) for ms in (2, 3)]
+    folder = tmp_path / "logs" / "eventlog_v2_log"
+    folder.mkdir(parents=True)
+    (folder / "appstatus_log.inprogress").touch()
+    (folder / "events_1_log.snappy").write_bytes(packed_by_spark(spark, "snappy", f"{texts[0]}\nno event\n"))
+    (folder / "events_2_log").write_text(f"{texts[1]}\n")
+    assert len(ship()) == 1
+
+    (folder / "events_2_log").write_text(f"{texts[1]}\n{texts[2]}\n")
+    (folder / "events_1_log.snappy").unlink()
+    (folder / "appstatus_log.inprogress").rename(folder / "appstatus_log")
+    expected = event_documents(table(spark, "event_lines", [line(*row) for row in enumerate(texts)]), configs)
+    assert ship() == ship() == [document for _, document in rows_of(expected, "seq", "document")]
+    assert rows_of(Table(spark, f"{output}/rejected_lines").read(), "seq", "line_text") == [((1 << 32) + 1, "no event")]

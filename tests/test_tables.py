@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from emberwatch.session import scratch_folder, shared_folder, tune
+from emberwatch.sinks import tables
 from emberwatch.sinks.tables import LiveTable, Table
 from tests.comparing import rows_of
 
@@ -74,6 +75,35 @@ def test_a_live_table_shows_each_key_from_its_last_portion_and_folds_its_layers(
     assert rows_of(live.read(matching=rows(spark, ("b", 9, 9)))) == [("b", 1, 0)]
 
 
+def test_a_portion_of_one_key_neither_reads_nor_rewrites_other_buckets(spark, tmp_path):
+    live, one = LiveTable(spark, tmp_path, ["k"], bucket_by=["k"], max_layers=2), rows(spark, ("7", 1, -1))
+    live.upsert(spark.range(20_000).selectExpr("string(id) AS k", "1 AS day", "0 AS v"), 0)
+    before = set(live.read().inputFiles())
+    (own,) = live.read(matching=one).inputFiles()
+
+    # The number of buckets is the table's, whatever a later session would choose.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    for batch_id in range(1, 4):
+        LiveTable(session, tmp_path, ["k"], bucket_by=["k"], max_layers=2).upsert(one, batch_id)
+    assert len(before) == 8 and before - set(live.read().inputFiles()) == {own}
+    assert rows_of(live.read(matching=one)) == [("7", 1, -1)] and live.read().count() == 20_000
+
+
+def test_version_files_stay_small_however_many_portions_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LISTED_FOLDERS", 3)
+    table = Table(spark, tmp_path, ["day"])
+    for day in range(11):
+        table.append(spark.range(1).selectExpr("0 AS v", f"{day} AS day"))
+    for day in (0, 10, 0):
+        table.replace_partitions(spark.range(1).selectExpr("1 AS v", f"{day} AS day"))
+    assert max(path.read_text().count("write=") for path in tmp_path.glob("versions/*.json")) <= 4
+    for path in table.unused_paths():
+        if path.endswith(".json"):
+            Path(path).write_text("no longer needed")
+    assert rows_of(Table(spark, tmp_path).read(), "day", "v") == [(day, int(day in (0, 10))) for day in range(11)]
+
+
 def test_intermediate_results_go_to_the_configured_folder_and_a_cluster_must_name_one():
     def cluster(settings):
         return SimpleNamespace(
