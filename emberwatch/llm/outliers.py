@@ -2,8 +2,8 @@
 
 See Rousseeuw and Van Driessen, "A fast algorithm for the minimum covariance determinant estimator",
 Technometrics 1999. A *concentration step* refits a cohort on its rows of least distance, which lowers
-the determinant. Two deterministic starts, the quartiles and the plain moments, are concentrated side
-by side. The one of lower determinant wins and is reweighted.
+the determinant. Several deterministic starts take a few such steps side by side. The one of lowest
+determinant goes on until it settles, and is then reweighted.
 
 Every step is an aggregation over all rows of all cohorts. Rows are summed in narrow shells of distance
 before the shuffle, so a large cohort is never sorted or gathered. Only SQL functions are used.
@@ -24,6 +24,9 @@ from emberwatch.plans.joins import lookup
 # Shells per factor e of the squared distance.
 _SHELLS = 32
 
+# Steps after which only the best start of a cohort goes on.
+_TRIAL_STEPS = 3
+
 # Concentration ends once no logarithm of a determinant falls by more than this.
 _SETTLED = 0.05
 
@@ -49,14 +52,17 @@ def robust_distances(
     vectors = rows.where("cohort IS NOT NULL").selectExpr("cohort", *coordinates)
     fits = stored(_starts(vectors, size), "fits")
     strategy = join_strategy(fits)
-    for _ in range(max_steps):
-        fits = stored(_concentrate(_measure(vectors, fits.hint(strategy), size), size, support), "fits")
-        if (fits.selectExpr("max(previous - log_determinant)").first()[0] or 0) <= _SETTLED:
+    rank = "row_number() OVER (PARTITION BY cohort ORDER BY round(log_determinant, 6), start) AS rank"
+    for step in range(1, max(max_steps, _TRIAL_STEPS) + 1):
+        fits = _concentrate(_measure(vectors, fits.hint(strategy), size), size, support)
+        if step == _TRIAL_STEPS:
+            fits = fits.selectExpr("*", rank).where("rank = 1")
+        fits = stored(fits, "fits")
+        if step >= _TRIAL_STEPS and (fits.selectExpr("max(previous - log_determinant)").first()[0] or 0) <= _SETTLED:
             break
 
-    rank = "row_number() OVER (PARTITION BY cohort ORDER BY round(log_determinant, 6), start) AS rank"
-    best = fits.selectExpr("*", rank).where("rank = 1").hint(strategy)
-    inliers = _measure(vectors, best, size).where(f"distance <= {chi_square_quantile(_REWEIGHTED, size)}")
+    measured = _measure(vectors, fits.hint(strategy), size)
+    inliers = measured.where(f"distance <= {chi_square_quantile(_REWEIGHTED, size)}")
     sums = aggregate(inliers, ["cohort"], *(f"sum({term}) AS {name}" for name, term in _terms(size).items()))
     final = stored(_estimate(sums, ["cohort"], size, _REWEIGHTED), "fits").hint(strategy)
     return _measure(rows.selectExpr("*", *coordinates), final, size, "left").select(*rows.columns, "distance")
@@ -87,18 +93,19 @@ def _terms(size: int) -> dict[str, str]:
 
 
 def _starts(vectors: DataFrame, size: int) -> DataFrame:
-    """Two fits per cohort. Quartiles are taken on a grid, which makes them counts of few values."""
-    quartiles = [f"percentile(round(_x{i}, 1), array(0.25, 0.5, 0.75)) AS q{i}" for i in range(size)]
-    sums = [f"sum({term}) AS {name}" for name, term in _terms(size).items()]
-    cohorts = aggregate(vectors, ["cohort"], *quartiles, *sums)
-    centre = [f"IF(start = 0, q{i}[1], sum{i} / weight)" for i in range(size)]
-    scatter = {}
-    for i, j in _cells(size):
-        spread = f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_RANGE}, 2)" if i == j else "0"
-        scatter[i, j] = f"IF(start = 0, {spread}, sum{i}_{j} / weight - mean{i} * mean{j})"
-    both = cohorts.selectExpr("*", "explode(array(0, 1)) AS start")
-    fits = _factorised(both, ["cohort", "start"], centre, scatter)
-    return fits.selectExpr("* EXCEPT (log_determinant)", "double('inf') AS log_determinant")
+    """Per cohort, a fit around the medians, and one at each end of each coordinate that ignores the others.
+
+    A dense cluster of outliers, such as many copies of one row, can capture the first but not all of the
+    others. Quantiles are taken on a grid, which makes them counts of few values.
+    """
+    quantiles = [f"percentile(round(_x{i}, 1), array(0.1, 0.9, 0.25, 0.5, 0.75)) AS q{i}" for i in range(size)]
+    starts = aggregate(vectors, ["cohort"], *quantiles).selectExpr("*", f"explode(sequence(0, {2 * size})) AS start")
+    centre = [f"q{i}[IF(start div 2 = {i}, start % 2, 3)]" for i in range(size)]
+    scatter = dict.fromkeys(_cells(size), "0D")
+    for i in range(size):
+        central = f"pow((q{i}[4] - q{i}[2]) / {_QUARTILE_RANGE}, 2)"
+        scatter[i, i] = f"CASE start div 2 WHEN {size} THEN {central} WHEN {i} THEN 0 ELSE 1e18 END"
+    return _factorised(starts, ["cohort", "start"], centre, scatter)
 
 
 def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
@@ -106,7 +113,7 @@ def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
     fit, terms = ["cohort", "start", "previous"], _terms(size)
     shells = aggregate(
         measured.withColumn("previous", measured["log_determinant"]),
-        [*fit, f"floor(ln(distance + 0.01) * {_SHELLS}) AS shell"],
+        [*fit, f"floor(ln(distance + 0.0001) * {_SHELLS}) AS shell"],
         *(f"sum({term}) AS {name}" for name, term in terms.items()),
     )
     window = "PARTITION BY cohort, start"
