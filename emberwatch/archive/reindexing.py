@@ -39,7 +39,8 @@ def reindex_archive(
     if withheld.exists():
         documents = documents.unionByName(withheld.read().join(documents.select("doc_id"), "doc_id", "left_anti"))
     addressed = documents.selectExpr("*", f"{index_url(literal(host), literal(str(port)), 'index_name')} AS index_url")
-    setups = sender.set_up(addressed.select("index_url").distinct(), CURRENT).selectExpr("index_url", "outcome AS setup")
+    targets = addressed.select("index_url").distinct()
+    setups = sender.set_up(targets, CURRENT).selectExpr("index_url", "outcome AS setup")
 
     _, doubles = identical_documents(documents)
     repaired = with_repaired_year(correct_documents(addressed)).withColumn("document", with_timestamp("document"))

@@ -114,8 +114,8 @@ def with_documents(labels: DataFrame, lines: DataFrame, chunks: Chunking, form:
     )
     before = "lag(_label) OVER (PARTITION BY log_id, _chunk ORDER BY seq, _is_line)"
     met = chunks(both).selectExpr("log_id", "seq", "_chunk", "line_text", f"{before} AS _found")
-    labelled = met.where("_found IS NOT NULL").selectExpr("* EXCEPT (_found)", "_found.*")
-    return render_documents(strip_properties(labelled), EVENT_ENVELOPE, "event_ts", "event_key", form).drop("event_class")
+    payloads = strip_properties(met.where("_found IS NOT NULL").selectExpr("* EXCEPT (_found)", "_found.*"))
+    return render_documents(payloads, EVENT_ENVELOPE, "event_ts", "event_key", form).drop("event_class")
 
 
 def event_documents(

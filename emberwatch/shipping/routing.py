@@ -89,7 +89,8 @@ def _deliver(
     identity, counted = list(layout.identity), [*layout.request, "index_url"]
     columns = dict.fromkeys([*identity, *counted, *layout.order, layout.stretch, "url", "action_line", "document"])
     labels, withheld = cut_lineage(labels), Table(labels.sparkSession, f"{output}/withheld")
-    earlier = [merge_join(withheld.read(), labels.select(*identity), identity, "left_anti")] if withheld.exists() else []
+    given = labels.select(*identity)
+    earlier = [merge_join(withheld.read(), given, identity, "left_anti")] if withheld.exists() else []
 
     def documents(choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, map(choose, earlier), render(choose(labels)).select(*columns))

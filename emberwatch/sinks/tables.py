@@ -170,7 +170,8 @@ class Table:
             return rows
         folders = self._folders()
         count = folders[0].rpartition("of")[2] if folders else self.spark.conf.get("spark.sql.shuffle.partitions")
-        return rows.selectExpr("*", f"pmod(xxhash64({', '.join(self.bucket_by)}), {count}) || 'of{count}' AS key_bucket")
+        bucket = f"pmod(xxhash64({', '.join(self.bucket_by)}), {count})"
+        return rows.selectExpr("*", f"{bucket} || 'of{count}' AS key_bucket")
 
     def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
         folder, rows = f"write={tier}-{uuid.uuid4().hex}", self._with_buckets(rows)

@@ -16,7 +16,14 @@ from emberwatch.session import cut_lineage
 from emberwatch.sinks.tables import LiveTable, Table
 from emberwatch.sources.event_logs import decoded_lines
 from emberwatch.sources.log_files import LogFile, file_table
-from emberwatch.streaming.running import CATCH_UP, Pace, for_each_portion, stream_writer, watch_log_folder, without_copies
+from emberwatch.streaming.running import (
+    CATCH_UP,
+    Pace,
+    for_each_portion,
+    stream_writer,
+    watch_log_folder,
+    without_copies,
+)
 
 _EVENT = ("log_id", "seq")
 _MEMBER = ("log_id", "is_job", "member_id")

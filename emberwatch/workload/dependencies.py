@@ -42,7 +42,8 @@ def stage_critical_paths(lines: DataFrame) -> DataFrame:
         walked = paths.append(walk_groups(links, _CHUNK, ["stage_id", "parent_id"], _extend_paths, results))
         if crossing.partitions().keys() & wave:
             news = walked.selectExpr("log_id", "stage_id AS parent_id", "path_ms", "depth")
-            inbox.append(lookup(crossing.read(wave), news, _PARENT).selectExpr(*link, "path_ms", "depth", "due AS wave"))
+            handed_on = lookup(crossing.read(wave), news, _PARENT)
+            inbox.append(handed_on.selectExpr(*link, "path_ms", "depth", "due AS wave"))
     return paths.read().drop("_chunk")
 
 
@@ -60,7 +61,8 @@ def stage_failure_reach(lines: DataFrame) -> DataFrame:
         "parent_wave AS wave",
     )
     links, arrival = _by_wave(downwards), (*_CHUNK, "stage_id", "failed_stage_id", "hops", "wave")
-    inbox = _by_wave(stages.where("has_failed").selectExpr("*", "stage_id AS failed_stage_id", "0 AS hops").select(*arrival))
+    failures = stages.where("has_failed").selectExpr("*", "stage_id AS failed_stage_id", "0 AS hops")
+    inbox = _by_wave(failures.select(*arrival))
     found = Table(lines.sparkSession, scratch_folder(lines.sparkSession, "reach"))
     # Lanes share out the failed stages that reach a chunk, so that no task follows more than a few.
     lane = f"dense_rank() OVER (PARTITION BY log_id, _chunk ORDER BY failed_stage_id) div {sizes.SEARCH_SOURCES}"

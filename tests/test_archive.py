@@ -3,9 +3,8 @@
 import json
 
 from emberwatch.archive.documents import migrate_stored_documents, remove_resent_documents, restore_metric_readings
-from emberwatch.archive.fields import exact_term_facets, infer_field_types
 from emberwatch.archive.editing import read_object
-from emberwatch.archive.fields import infer_field_types
+from emberwatch.archive.fields import exact_term_facets, infer_field_types
 from emberwatch.archive.reindexing import reindex_archive
 from emberwatch.archive.requests import post_bulk_requests, replay_failed_documents, store_unpacked
 from emberwatch.archive.restoring import restore_event_logs
@@ -128,15 +127,19 @@ def test_posting_accounts_for_every_request_and_sets_unpaired_lines_aside(spark,
     index = FakeIndex(tmp_path / "index")
     index.refuse("busy")
     # Bodies that are cut off on purpose.
-    bodies = [("a", '{"index":{}}\n{}\n{"index":{}}\n{"busy":1}\n{"ind'), ("a", "lonely\n"), ("unreachable", "{}\n{}\n")]
-    rows = [{"request_id": n, "url": f"http://{host}:1/i//_bulk", "request_body": body} for n, (host, body) in enumerate(bodies)]
+    whole = '{"index":{}}\n{}\n{"index":{}}\n{"busy":1}\n'
+    rows = [
+        {"request_id": n, "url": f"http://{host}:1/i//_bulk", "request_body": body}
+        for n, (host, body) in enumerate([("a", whole + '{"ind'), ("a", "lonely\n"), ("unreachable", "{}\n{}\n")])
+    ]
     account = post_bulk_requests(table(spark, "bulk_requests", rows * 2), tmp_path, index.sender(spark, tmp_path))
     assert rows_of(account, "request_id", "setup", "attempts", "documents", "stored", "outstanding") == [
         (0, "created", 2, 2, 1, 1),
         (1, "created", 0, 0, 0, 0),
         (2, "failed", 0, 1, 0, 1),
     ]
-    assert rows_of(Table(spark, tmp_path / "unpaired_lines").read(), "request_id", "line_text") == [(0, '{"ind'), (1, "lonely")]
+    unpaired = Table(spark, tmp_path / "unpaired_lines").read()
+    assert rows_of(unpaired, "request_id", "line_text") == [(0, '{"ind'), (1, "lonely")]
 
 
 def test_no_valid_document_is_too_deep_or_too_long_to_have_fields(spark):
@@ -170,20 +173,24 @@ def test_reindexing_corrects_delivers_once_and_keeps_what_an_index_cannot_take(s
 
 def test_restored_logs_can_be_read_back_and_a_rerun_replaces_only_its_own(spark, tmp_path, tiny_chunks):
     def restore(*texts):
-        return restore_event_logs(stored(spark, *texts).selectExpr("doc_id", "'spark_event' AS doc_type", "stored_ts", "doc_json"), tmp_path)
+        return restore_event_logs(stored(spark, *texts).replace("m", "spark_event", "doc_type"), tmp_path)
 
     def document(application, *events):
-        return f'{{"applicationId":"{application}",' + ",".join(f'"k{n}" : {text}' for n, text in enumerate(events)) + "}"
+        payloads = ",".join(f'"k{n}" : {text}' for n, text in enumerate(events))
+        return f'{{"applicationId":"{application}",{payloads}}}'
+
+    def lines():
+        return rows_of(read_event_log(spark, f"{tmp_path}/logs"), "left(log_id, 4)", "line_no", "line_text")
 
     timeless = '{"Event": "SparkListenerJobEnd", "Completion Time":0, "x":1.50}'
     ends = [event("JobEnd", {"Completion Time": ms}) for ms in range(1, 11)]
     unusable = ["{", document("", timeless), document("a", event("LogStart")), document("a", timeless, timeless)]
-    restored = restore(*(document("a", text) for text in [ends[4], timeless, *ends[::-1]]), document("b/c", timeless), *unusable)
-    in_order = [*ends[:5], timeless, *ends[5:]]
+    usable = [document("a", text) for text in [ends[4], timeless, *ends[::-1]]]
+    restored = restore(*usable, document("b/c", timeless), *unusable)
     assert rows_of(restored.where("copies > 1"), "line_no", "doc_id", "copies") == [(4, 0, 2)]
-    assert rows_of(read_event_log(spark, f"{tmp_path}/logs").where("log_id = 'a'"), "line_no", "line_text") == list(enumerate(in_order))
+    assert lines()[:-1] == [("a", *line) for line in enumerate([*ends[:5], timeless, *ends[5:]])]
     reasons = [reason for _, reason in rows_of(Table(spark, tmp_path / "unusable").read(), "doc_id", "reason")]
     assert reasons == ["unreadable", "no_application", "no_event", "several_events"]
 
     restore(document("a", ends[0]))
-    assert rows_of(read_event_log(spark, f"{tmp_path}/logs"), "left(log_id, 4)", "line_text") == [("a", ends[0]), ("b_c-", timeless)]
+    assert lines() == [("a", 0, ends[0]), ("b_c-", 0, timeless)]

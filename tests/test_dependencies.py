@@ -1,10 +1,12 @@
 """The stage graph on a deep chain with shortcuts and widely spaced ids, against one pass in Python."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from emberwatch.plans import sizes
+from emberwatch.workload import dependencies
 from emberwatch.workload.dependencies import stage_critical_paths, stage_failure_reach
 from tests.builders import event, line, table
 from tests.comparing import rows_of
@@ -16,9 +18,10 @@ STAGES = [number * 10**9 for number in range(1500)]
 def test_paths_and_reach_follow_chains_of_any_length(spark, monkeypatch, chunk_rows):
     monkeypatch.setattr(sizes, "CHUNK_ROWS", chunk_rows)
     random, failed = Random(1), set(STAGES[::400])
-    texts, paths, hops = [], {}, {}
+    texts, paths, hops, links = [], {}, {}, 0
     for place, stage in enumerate(STAGES):
         parents = sorted({STAGES[place - 1], STAGES[max(0, place - random.randrange(1, 9))]}) if place else []
+        links += len(parents)
         duration = random.choice((0, 0, 5))
         info = {
             "Stage ID": stage, "Parent IDs": [*parents, stage, -1], "Submission Time": 0, "Completion Time": duration
@@ -37,7 +40,14 @@ def test_paths_and_reach_follow_chains_of_any_length(spark, monkeypatch, chunk_r
                 )
 
     lines = table(spark, "event_lines", [line(seq, text) for seq, text in enumerate(texts)])
+    walk_groups = Mock(wraps=dependencies.walk_groups)
+    monkeypatch.setattr(dependencies, "walk_groups", walk_groups)
     found = rows_of(stage_critical_paths(lines), "stage_id", "path_ms", "critical_parent", "depth")
     assert found == [(stage, *path) for stage, path in paths.items()]
     found = rows_of(stage_failure_reach(lines), "failed_stage_id", "stage_id", "hops")
     assert found == sorted((*pair, steps) for pair, steps in hops.items())
+
+    # However many chunks the chain crosses, each query walks every link once.
+    for end in ("parent_id", "child_id"):
+        walked = [call.args[0] for call in walk_groups.call_args_list if end in call.args[0].columns]
+        assert sum(rows.where(f"{end} IS NOT NULL").count() for rows in walked) == links

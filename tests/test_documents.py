@@ -89,8 +89,9 @@ def test_every_log_gets_settings_and_its_first_index_sink_counts(spark):
     }
     properties = {"spark.app.id": "set", "spark.elasticsearch.host": "events", "spark.driver.host": None}
     properties |= {f"spark.metrics.conf.{name}": value for name, value in sinks.items()}
+    environment = {"Spark Properties": properties, "System Properties": {"spark.app.name": "no"}}
     lines = [
-        line(0, event("EnvironmentUpdate", {"Spark Properties": properties, "System Properties": {"spark.app.name": "no"}})),
+        line(0, event("EnvironmentUpdate", environment)),
         line(1, event("ApplicationStart", {"App ID": "given", "App Name": "named"})),
         line(0, event("JobEnd"), log="jobs only"),
         line(0, None, log="no event"),

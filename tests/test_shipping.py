@@ -205,20 +205,25 @@ def test_a_changed_report_replaces_its_body_under_the_same_ids_and_others_stay(s
 
 
 def test_configured_reports_name_refusals_and_wait_for_their_index(spark, tmp_path):
-    sinks = {"up": ("up", "1", "2"), "down": ("down", "1", None), "portless": ("up", None, None), "slow": ("up", "1", "0")}
+    sinks = [("up", "up", "1", "2"), ("down", "down", "1", None), ("shut", "up", None, None), ("slow", "up", "1", "0")]
     settings = [
         {"log_id": name, "app_id": name, "sink_host": host, "sink_port": port, "sink_period": period}
-        for name, (host, port, period) in sinks.items()
+        for name, host, port, period in sinks
     ]
-    configs = table(spark, "app_configs", settings)
-    updates = [update(10 * n + at, f"{name}.1.t", "timer", at, 5) for n, name in enumerate([*sinks, "new"]) for at in (0, 2000)]
-    sender = FolderSender(spark, tmp_path, table(spark, "index_targets", [{"index_url": "http://up:1/spark/", "head_status": 200}]))
-    account = report_as_configured(table(spark, "observations", updates), configs, tmp_path, sender)
-    assert rows_of(account, "process", "total", "delivered") == [("down.1", 2, False), ("up.1", 1, True), ("up.1", 2, True)]
+    names = enumerate(["up", "down", "shut", "slow", "new"])
+    updates = [update(n + at, f"{name}.1.t", "timer", at, 5) for n, name in names for at in (0, 2000)]
+
+    def report(given, answers):
+        observations, configs = table(spark, "observations", given), table(spark, "app_configs", settings)
+        return report_as_configured(observations, configs, tmp_path, FolderSender(spark, tmp_path, answers))
+
+    account = report(updates, table(spark, "index_targets", [{"index_url": "http://up:1/spark/", "head_status": 200}]))
+    outcomes = rows_of(account, "process", "total", "delivered")
+    assert outcomes == [("down.1", 2, False), ("up.1", 1, True), ("up.1", 2, True)]
     refused = rows_of(Table(spark, tmp_path / "refused").read())
-    assert refused == [("new", "no_settings"), ("portless", "no_port"), ("slow", "bad_period")]
+    assert refused == [("new", "no_settings"), ("shut", "no_port"), ("slow", "bad_period")]
 
-    later = report_as_configured(table(spark, "observations", updates[:2]), configs, tmp_path, FolderSender(spark, tmp_path))
+    later = report(updates[:2], None)
     assert rows_of(later, "delivered") == [(True,)] * 3 and Table(spark, tmp_path / "withheld").read().isEmpty()
     assert rows_of(Table(spark, tmp_path / "revisions").read(), "process") == [("down.1",), ("up.1",), ("up.1",)]
 

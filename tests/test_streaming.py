@@ -3,6 +3,7 @@
 import json
 from functools import partial
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -131,16 +132,15 @@ def test_reports_resume_and_a_late_update_revises_only_those_after_it(spark, fee
 def test_a_late_update_rereads_only_its_own_series(spark, feed, monkeypatch):
     updates = [update(n, f"a.{n % 2}.t", "timer", 30_000 * n, n) for n in range(100)]
     feed(metrics.periodic_metric_reports_stream, "observations", updates[:-1])
-    used, distributions = [], reports.trailing_distributions
-    monkeypatch.setattr(
-        reports, "trailing_distributions", lambda rows, **more: used.extend(rows.collect()) or distributions(rows, **more)
-    )
+    distributions = Mock(wraps=reports.trailing_distributions)
+    monkeypatch.setattr(reports, "trailing_distributions", distributions)
     feed(metrics.periodic_metric_reports_stream, "observations", [updates[-1], update(500, "a.0.t", "timer", 5, 1)])
+    used = distributions.call_args.args[0].collect()
     assert sum(row.metric_name == "a.0.t" for row in used) == 51
     assert sorted(row.update_id for row in used if row.metric_name == "a.1.t") == list(range(89, 100, 2))
 
 
-def test_reports_are_delivered_as_they_fall_due_and_again_only_if_they_change(spark, feed, feed_with_crash, output, tmp_path):
+def test_reports_are_sent_when_due_and_again_only_if_they_change(spark, feed, feed_with_crash, output, tmp_path):
     index = FakeIndex(tmp_path / "index")
     job = partial(metrics.ship_periodic_reports_stream, sender=index.sender(spark, output), target=DEFAULT_TARGET)
 
