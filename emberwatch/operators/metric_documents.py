@@ -133,10 +133,10 @@ def metric_documents(
     return with_metric_documents(label_readings(filter_metrics(readings, selection).distinct(), form), form)
 
 
-def assemble_report(labelled: DataFrame) -> DataFrame:
-    """Add ``item_no``: a distinct reading's place in its report, from 0, by kind, name and id."""
+def assemble_report(labelled: DataFrame, report: Sequence[str] = REPORT, copies: bool = False) -> DataFrame:
+    """Add ``item_no``: a reading's place in its ``report``, from 0, by kind, name and id. Any ``copies`` go."""
     ranked = labelled.selectExpr("*", f"array_position(array({literals(KINDS)}), kind) AS _kind_no")
-    placed = numbered(ranked, REPORT, ["_kind_no", "metric_name", "reading_id"], "_place")
+    placed = numbered(ranked, report, ["_kind_no", "metric_name", "reading_id"], "_place", copies)
     return placed.selectExpr("* EXCEPT (_kind_no, _place)", "int(_place) AS item_no")
 
 

@@ -99,8 +99,8 @@ def scheduled_reports(
     series' life. ``previous`` then holds this function's row for the period before ``from_ms``, and only
     the updates since ``HORIZON_MS`` before that row are used. Its column ``updates`` bounds their number.
     """
-    timed = _timed(updates, schedule, period_ms)
-    most = schedule.selectExpr("coalesce(max(updates), 0)").first()[0]
+    series, most = schedule.selectExpr("count(*)", "coalesce(max(updates), 0)").first()
+    timed = _timed(updates, schedule.hint("broadcast") if series <= sizes.BROADCAST_ENTRIES else schedule, period_ms)
     statistics = trailing_distributions(timed.where(HAS_STATISTICS), most_updates=most).drop("samples")
     return merge_join(_levels(timed, schedule, period_ms, previous), statistics, [*SERIES, "report_ms"], "left")
 

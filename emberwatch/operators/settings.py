@@ -29,7 +29,7 @@ def configs_from_logs(lines: DataFrame, event_prefix: str = EVENT_PREFIX, sink_p
     application start and on the first block manager called ``driver``, and at last on the log's id.
     Events go to ``<event_prefix>.host`` and so on. Metrics go to ``<sink_prefix>.host`` and so on. Without
     that prefix, they go to the first sink, by name, that the metrics configuration gives a search-index
-    class, for the driver or else for executors; options of the instance override those for ``*``.
+    class, for the instance ``driver`` or else ``executor``. An instance's options override those for ``*``.
     """
 
     def first(value: str) -> str:

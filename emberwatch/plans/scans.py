@@ -139,9 +139,14 @@ def look_back(
     return measured.where("NOT _borrowed").drop("_chunk", "_borrowed")
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add the column ``name``: each row's place in its key, from 0. Here, keys may be null."""
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, copies: bool = False) -> DataFrame:
+    """Add the column ``name``: each row's place in its key, from 0. Here, keys may be null.
+
+    If the rows may hold ``copies``, those are dropped, in the same shuffle where no key is large.
+    """
     chunks = drawn_chunks(rows, keys, order)
+    if copies:
+        rows = (rows.repartition(*keys) if chunks is WHOLE_KEYS else rows).distinct()
     if chunks is WHOLE_KEYS:
         place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
         return rows.selectExpr("*", f"{place} - 1L AS {name}")

@@ -12,7 +12,7 @@ TILE_METRICS = 128
 # Failed stages whose dependants one task follows.
 SEARCH_SOURCES = 64
 
-# Chunk borders or file offsets that are sent to every executor. More than these are joined by a shuffle.
+# Chunk borders, file offsets or series that are sent to every executor. More than these are joined by a shuffle.
 BROADCAST_ENTRIES = 500_000
 
 # Bytes of a bulk body that are kept in one row. A longer body continues in further rows.

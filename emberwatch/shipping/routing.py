@@ -8,7 +8,7 @@ The other indexes are not held up.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,7 @@ from emberwatch.operators.batching import DEFAULT_RULE, BatchRule
 from emberwatch.operators.documents import LEGACY, DocumentFormat
 from emberwatch.operators.event_documents import with_documents
 from emberwatch.operators.events import log_chunks
-from emberwatch.operators.metric_documents import label_readings
+from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.operators.settings import application_sinks
 from emberwatch.plans import sizes
 from emberwatch.plans.grouping import aggregate
@@ -68,7 +68,10 @@ def route_metrics(
     are accounted for under a null index with the outcome ``unconfigured``.
     """
     labelled = lookup(label_readings(readings.distinct(), form), application_sinks(configs), ["application_id"], "left")
-    render = partial(address_reports, index="index_url", form=form)
+
+    def render(some: DataFrame) -> DataFrame:
+        return address_reports(assemble_report(some), "index_url", form)
+
     sources = "count(DISTINCT application_id) AS applications"
     return _deliver(labelled, render, ONE_REQUEST_PER_REPORT, sources, output, sender, form)
 
