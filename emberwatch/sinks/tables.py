@@ -206,7 +206,7 @@ class Table:
         if number != known:
             chain = []
             while number:
-                chain.append(json.loads(self._files.read(self._version_path(number))))
+                chain.append({"base": 0, "removed": []} | json.loads(self._files.read(self._version_path(number))))
                 number = chain[-1]["base"]
             self._adopt(chain[::-1])
         return self._chain[-1] if self._chain else {"number": 0, "batch_id": -1}
@@ -215,7 +215,7 @@ class Table:
         live: set[str] = set()
         for version in chain:
             live.difference_update(version["removed"])
-            live.update(version["added"])
+            live.update(version["folders"])
         self._chain, self._live = chain, sorted(live)
 
     def _publish(
@@ -225,11 +225,11 @@ class Table:
         kept = set(self._live).difference(replaced)
         if kept and StructType.fromJson(current["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"{self.path} holds rows with other columns; give each job its own output folder")
-        lengths = [len(version["added"]) + len(version["removed"]) for version in self._chain]
+        lengths = [len(version["folders"]) + len(version["removed"]) for version in self._chain]
         if len(kept) < LISTED_FOLDERS or sum(lengths) > 2 * len(kept):
             older, added, replaced = [], [*kept, *added], ()
         elif lengths[-1] < LISTED_FOLDERS:
-            older, added = self._chain[:-1], [*kept.intersection(current["added"]), *added]
+            older, added = self._chain[:-1], [*kept.intersection(current["folders"]), *added]
             replaced = [*current["removed"], *replaced]
         else:
             older = self._chain
@@ -238,7 +238,7 @@ class Table:
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
             "schema": schema.jsonValue(),
             "base": older[-1]["number"] if older else 0,
-            "added": sorted(added),
+            "folders": sorted(added),
             "removed": sorted(replaced),
         }
         self._files.create_whole(self._version_path(version["number"]), json.dumps(version))
@@ -309,4 +309,4 @@ def _partition_of(folder: str) -> str:
 
 
 def _tier_of(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("-")[0])
+    return int(folder.partition("/")[0].removeprefix("write=").rpartition("-")[0] or 0)

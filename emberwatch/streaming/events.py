@@ -39,8 +39,7 @@ def event_log_folder_stream(spark: SparkSession, root: str, output: str, pace: P
     table = Table(spark, f"{output}/events")
     loaded = LiveTable(spark, f"{output}/files", ["log_id", "file_no"], bucket_by=["log_id"])
 
-    def load(listing: list[LogFile], batch_id: int) -> None:
-        finished = [file for file in listing if not file.growing]
+    def load(finished: list[LogFile], batch_id: int) -> None:
         # The portion's files are recorded first, so that a second attempt takes the same ones.
         listed = file_table(spark, finished).select(*loaded.keys)
         news = lookup(listed, loaded.read(matching=listed), loaded.keys, "left_anti") if loaded.exists() else listed
