@@ -134,9 +134,8 @@ def final_messages(events: DataFrame, turns_per_part: int = 1000) -> DataFrame:
 
 def turns_as_events(conversations: DataFrame) -> DataFrame:
     """A log for finished turns (``conv_id``, ``turn``, ``role``, ``text``). Every row is a message, repeats too."""
-    return conversations.selectExpr(
-        "conv_id", "turn", "monotonically_increasing_id() AS message_id", "0L AS seq", "'message' AS kind", "role", "text"
-    )
+    message_id = "monotonically_increasing_id() AS message_id"
+    return conversations.selectExpr("conv_id", "turn", message_id, "0L AS seq", "'message' AS kind", "role", "text")
 
 
 def audit_formatting(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -134,7 +134,7 @@ def _factorised(rows: DataFrame, keys: list[str], centre: list[str], scatter: di
     size = len(centre)
     rows = rows.selectExpr("*", *(f"{value} AS mean{i}" for i, value in enumerate(centre)))
     for j in range(size):
-        rest = {i: " - ".join([scatter[i, j], *(f"root{i}_{k} * root{j}_{k}" for k in range(j))]) for i in range(j, size)}
+        rest = {i: scatter[i, j] + "".join(f" - root{i}_{k} * root{j}_{k}" for k in range(j)) for i in range(j, size)}
         pivot = f"sqrt(greatest({rest.pop(j)}, 0) + 1)"
         below = (f"({value}) / {pivot} AS root{i}_{j}" for i, value in rest.items())
         rows = rows.selectExpr("*", f"{pivot} AS root{j}_{j}", *below)

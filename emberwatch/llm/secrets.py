@@ -33,7 +33,7 @@ class SecretRule:
 
 
 GENERIC_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
@@ -47,7 +47,9 @@ FORMAT_RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"\bBearer ([\w.~+/-]{20,}=*)", 1),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", 1, 4),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"),
+    SecretRule(
+        "private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    ),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES
@@ -79,7 +81,8 @@ def redact_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, ma
     found = _find(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), rules, None).where("size(spans) > 0")
     name = unused_name(documents, "secrets")
     cuts = sized(stored(found.selectExpr("doc_id", f"{merged_spans('spans')} AS {name}"), "secrets"))
-    redacted = documents.join(cuts, "doc_id", "left").withColumn("text", replace_spans(F.col("text"), F.col(name), mask))
+    marked = documents.join(cuts, "doc_id", "left")
+    redacted = marked.withColumn("text", replace_spans(F.col("text"), F.col(name), mask))
     return redacted.select(*map(identifier, documents.columns))
 
 

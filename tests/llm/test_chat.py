@@ -79,7 +79,7 @@ def test_the_sample_conversations_read_back_unchanged(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    turns = [(1, -3, None, "no role"), (1, 0, "assistant", None), (1, 1, "assistant", "twice"), (1, 1, "assistant", "twice")]
+    turns = [(1, -3, None, "no role"), (1, 0, "assistant", None), *[(1, 1, "assistant", "twice")] * 2]
     turns += [(1, 1, "user", ""), (1, None, "assistant", LONG_TEXT), (None, None, None, None)]
     events = turns_as_events(with_clashes(frame(spark, reversed(turns), SCHEMAS["conversations"]), "seq kind"))
     assert audited(format_conversations(events)) == digests(turns)

@@ -23,7 +23,8 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, sample_dir):
     assert len(rows) == read_corpus(spark, sample_dir, "documents").count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.95
 
 
 def test_subwords_classify_unseen_words_and_whole_texts(spark):
@@ -46,7 +47,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
 def test_odd_rows(spark):
     documents = with_clashes(frame(spark, [(1, LONG_TEXT), *ODD_ROWS]), "label chances draw")
     labels = [(1, 0), (-1, 1), (-2, 2), (-4, None), (-5, 1), (-5, 2), (-6, 7), (None, 1), (99, 1)]
-    rows = fit_classifier(documents, with_clashes(frame(spark, labels, LABELS), "text"), SMALL).classify(documents).collect()
+    model = fit_classifier(documents, with_clashes(frame(spark, labels, LABELS), "text"), SMALL)
+    rows = model.classify(documents).collect()
     assert [row.doc_id for row in rows] == [1, *(doc_id for doc_id, _ in ODD_ROWS)]
     assert all(sum(row.chances) == pytest.approx(1) for row in rows)
     assert rows[1].chances == rows[2].chances == rows[3].chances and rows[5] == rows[6]

@@ -72,7 +72,8 @@ def test_the_mix_follows_the_schedules_through_training(spark):
 
 def test_odd_rows(spark):
     rows = [(1, LONG_TEXT, "long"), (2, "no schedule", "unlisted"), (3, None, "hollow"), (4, "no weight", "muted")]
-    schedules = [("long", [1.0]), ("long", [1.0]), (None, [None, 2.0]), ("hollow", [1.0]), ("muted", [-1.0]), ("x", None)]
+    schedules = [("long", [1.0]), ("long", [1.0]), (None, [None, 2.0]), ("hollow", [1.0])]
+    schedules += [("muted", [-1.0]), ("absent", None)]
     documents = with_clashes(frame(spark, [*rows, *((*row, None) for row in ODD_ROWS)], DOCUMENTS), "size target draw")
     plan = plan_mix(documents, frame(spark, schedules, SCHEDULES)).collect()
     assert sorted((row.doc_id, row.size, len(row.positions)) for row in plan) == [

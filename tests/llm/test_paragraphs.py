@@ -19,7 +19,7 @@ def test_paragraph_clusters_match_comparing_all_pairs(spark, tiny_blocks, no_bro
     left = {key: text if classes[key][0] == key[0] else "" for key, text in paragraphs.items()}
 
     def documents(lines):
-        return [(doc_id, "Ünï 😀\n" + "\n".join(lines[doc_id, place] for place in range(3))) for doc_id in range(24)]
+        return [(key, "Ünï 😀\n" + "\n".join(lines[key, place] for place in range(3))) for key in range(24)]
 
     # No text is long enough for an excerpt, so only whole paragraphs go.
     result = remove_repeated_passages(frame(spark, documents(paragraphs)), certain_words=1000)
@@ -45,7 +45,7 @@ def test_odd_rows(spark):
     found = by_id(remove_repeated_passages(with_clashes(frame(spark, rows), "spans start end node changed")))
     assert sorted(found) == [-6, -5, -4, -3, -2, -1, 1, 2, 3, 4]
     assert {doc_id for doc_id, row in found.items() if row.changed} == {2, 3}
-    assert [found[doc_id].text for doc_id in (-1, -2, -6, 1, 3, 4)] == [None, "", "the greater text", LONG_TEXT, "", twice]
+    assert [found[key].text for key in (-1, -2, -6, 1, 3, 4)] == [None, "", "the greater text", LONG_TEXT, "", twice]
     assert found[2].text.startswith(prose(6, 200)) and len(split(found[2].text)) <= 220
 
 

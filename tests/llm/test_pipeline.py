@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 
 from corpus_pipeline import STAGES, run
@@ -31,7 +33,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tables):
         columns, docs = docs.columns, stored(stage(spark, docs, tables), name)
         assert docs.columns == columns
         texts.append(dict(docs.select("doc_id", "text").collect()))
-    changed = [{key for key, _ in before.items() - after.items()} for before, after in zip(texts, texts[1:], strict=False)]
+    changed = [{key for key, _ in before.items() - after.items()} for before, after in pairwise(texts)]
     assert changed == [{50, 51}, {52, 53}, {54}, {55}]
     assert texts[-1][55].endswith("token=[SECRET]")
 

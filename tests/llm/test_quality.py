@@ -50,7 +50,8 @@ def test_documents_are_judged_within_their_cohort_and_odd_rows_each_alone(spark)
     rows += [(200, prose(200, 100).upper(), "en", None), (201, prose(201, 100), None, "shouting")]
     rows += [(202, prose(202, 100).upper(), "de", "pooled"), (203, prose(203, 100).upper(), "fr", "alone")]
     rows += [(None, prose(204, 100), "en", None), rows[0], *((*row, "en", None) for row in ODD_ROWS)]
-    verdicts = judge_quality(with_clashes(frame(spark, rows, DOCUMENTS), "words n_words cohort kept distance")).collect()
+    documents = with_clashes(frame(spark, rows, DOCUMENTS), "words n_words cohort kept distance")
+    verdicts = judge_quality(documents).collect()
     assert len(verdicts) == len(rows)
     assert sum(row.base_failed for row in verdicts) == len(ODD_ROWS)
     assert {row.doc_id for row in verdicts if not row.kept and not row.base_failed} == {200, 201, 202}
@@ -63,7 +64,8 @@ def test_a_third_of_outliers_does_not_move_the_estimate(spark):
     clean = dice.multivariate_normal([10, -5], covariance, 4000)
     # This cluster lies within the range of either coordinate, but against their correlation.
     points = np.vstack([clean, dice.normal([13, -7], 0.2, (2000, 2))])
-    rows = frame(spark, [(key, 0, *point) for key, point in enumerate(points.tolist())], "key INT, cohort INT, x DOUBLE, y DOUBLE")
+    numbered = [(key, 0, *point) for key, point in enumerate(points.tolist())]
+    rows = frame(spark, numbered, "key INT, cohort INT, x DOUBLE, y DOUBLE")
     found = np.array([row.distance for row in sorted(robust_distances(rows, {"x": 0.01, "y": 0.01}).collect())])
     true = np.einsum("ij,jk,ik->i", points - [10, -5], np.linalg.inv(covariance), points - [10, -5])
     # Reweighting widens the estimate for tails that it has not cut here, which shortens distances by 5 %.

@@ -32,12 +32,12 @@ def test_the_sample_pages_match_trying_every_rule(spark, sample_dir):
 
 def test_odd_rows_and_precedence(spark, no_broadcasts):
     rules = [("org", "/", "allow"), ("Example.org", "/en/1", "block"), ("example.org", "/en/1", "allow")]
-    rules += [("a.test", "/x", "allow"), ("test", "/xyz", "block"), ("é.test", None, "allow"), ("é.test", None, "allow")]
+    rules += [("a.test", "/x", "allow"), ("test", "/xyz", "block"), *[("é.test", None, "allow")] * 2]
     rules += [(None, "/", "allow"), ("", "", "allow"), ("net", "/", None), ("exampl", "e/", "allow")]
     urls = [None, "", "example.org/en/1", "://", "http://example.org", "http://example.org?x=/en/1", "x://example/"]
     urls += ["HTTP://WWW.EXAMPLE.ORG/en/17#x", "http://example.org/EN/1", "http://badexample.org/en/1", "x://a.net/"]
-    urls += ["x://a.test/xyz", "x://b.test/xyz", "x://É.test", "x://é.test", "x://example.org:80/en/1", "a?b://org/\n"]
-    urls += [f"x://{'a.' * 5000}example.org/en/1{'0' * 100_000}"]
+    urls += ["x://a.test/xyz", "x://b.test/xyz", "x://É.test", "x://é.test", "x://example.org:80/en/1"]
+    urls += ["a?b://org/\n", f"x://{'a.' * 5000}example.org/en/1{'0' * 100_000}"]
     pages = [*enumerate(urls), (None, "x://org/"), (7, urls[7])]
     clashing = with_clashes(frame(spark, pages, PAGES), "host path rule verdict prefix")
     found = judge_urls(clashing, with_clashes(frame(spark, rules, RULES), "url digest"), "block").collect()

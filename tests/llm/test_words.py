@@ -17,7 +17,8 @@ PATTERNS = {NON_BLANK: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x6
 @settings(deadline=None)
 def test_words_are_the_matches_of_their_pattern(texts, letters):
     words = split_words(pa.array(texts, pa.string()), letters)
-    matches = [(i, found) for i, text in enumerate(texts) for found in re.finditer(PATTERNS[letters], lower(text or ""))]
+    pattern = re.compile(PATTERNS[letters])
+    matches = [(i, found) for i, text in enumerate(texts) for found in pattern.finditer(lower(text or ""))]
     numbers = np.arange(len(words.hashes))
     spelled = [word.decode() for word in words.spelled(numbers).to_pylist()]
     placed = zip(words.text, spelled, *words.spans(numbers, numbers + 1), strict=True)
