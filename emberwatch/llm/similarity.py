@@ -5,8 +5,8 @@ links are looked for only there. Most neighbourhoods are one tile. A crowded one
 three steps, none of which loses a link:
 
 1. It is split by its texts' rarest shingles, which parts texts that only share boilerplate.
-2. What stays crowded is cut into blocks, and each is compared with the next. This unites a large
-   group of near copies in linear time.
+2. What stays crowded is cut into blocks, and each is compared with the next and with the most
+   typical text. This unites a large group of near copies in linear time.
 3. The texts outside the largest class so found are compared with all others, a pair of blocks at a
    time. Only this step is quadratic, and it is spread evenly over tasks.
 """
@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame
 from emberwatch.llm import limits
 from emberwatch.llm.components import connected_components
 from emberwatch.llm.frames import sized, stored
-from emberwatch.llm.minhash import ShingleSets, Similarity
+from emberwatch.llm.minhash import Similarity
+from emberwatch.llm.prefixes import rarest_shingles
 from emberwatch.llm.tiles import link_tiles
-from emberwatch.llm.words import lists, mix, run_bounds, slices, spread
+from emberwatch.llm.words import mix, run_bounds
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 
-# How many of a crowd's commonest shingles are ranked by frequency. Any ranking gives the same links.
-_RANKED_SHINGLES = 200_000
-
 
 def similarity_classes(
     sketches: DataFrame,
@@ -48,7 +46,8 @@ def similarity_classes(
     """
     filled = sketches.where("n_shingles > 0")
     sets = aggregate(filled, ["digest"], "min(node) AS node", "any_value(signature) AS signature")
-    candidates = sketches.join(sized(neighbourhoods(sets.selectExpr("node", f"{keys} AS keys"))), "node")
+    keyed = sets.sortWithinPartitions("digest").selectExpr("node", f"{keys} AS keys")
+    candidates = sketches.join(sized(neighbourhoods(keyed)), "node")
     labels = candidates.select("node", "neighbourhood", "signature").hint("shuffle_hash")
     members = stored(with_texts(candidates).join(labels, "node"), "candidates")
     classes = connected_components(reduce(DataFrame.union, _links(members, similarity, radius)))
@@ -56,7 +55,10 @@ def similarity_classes(
 
 
 def neighbourhoods(keyed: DataFrame) -> DataFrame:
-    """The ``node`` and ``neighbourhood`` of every node that shares one of its ``keys`` with another."""
+    """The ``node`` and ``neighbourhood`` of every node that shares one of its ``keys`` with another.
+
+    The rows must come in a fixed order, so that a task which is run again folds the same ones together.
+    """
     entries = keyed.select("node", "keys").mapInArrow(_fold_keys, "key BIGINT, node BIGINT")
     stars = entries.selectExpr("node AS a", "min(node) OVER (PARTITION BY key) AS b").where("a != b")
     return connected_components(stars.distinct()).toDF("node", "neighbourhood")
@@ -90,13 +92,16 @@ def _links(members: DataFrame, similarity: Similarity, radius: int | None) -> It
     if crowded is None:
         return
 
-    parts = sized(neighbourhoods(_rarest_shingles(crowded, similarity)))
-    roomy, crowded = _by_crowding(members.drop("neighbourhood").join(parts, "node"))
+    rarest = stored(rarest_shingles(crowded, similarity), "rarest")
+    parted = members.drop("neighbourhood").join(sized(neighbourhoods(rarest)), "node")
+    scored = parted.join(sized(rarest.drop("keys")), "node")
+    roomy, crowded = _by_crowding(scored, "max_by(node, typical) AS hub")
     yield link(roomy)
     if crowded is None:
         return
 
-    ring = "explode(array(pmod(hash(node), blocks), pmod(hash(node) + 1L, blocks))) AS low_block"
+    own_and_next = "array(pmod(hash(node), blocks), pmod(hash(node) + 1L, blocks))"
+    ring = f"explode(IF(node = hub, sequence(0, blocks - 1), {own_and_next})) AS low_block"
     early = connected_components(link(crowded.selectExpr("*", ring, "0 AS high_block")))
     yield early.toDF("a", "b")
     yield link(_remaining_tiles(crowded, early))
@@ -108,9 +113,9 @@ def _blocks(condition: str = "true") -> str:
     return f"ceil(sum(IF({condition}, {share}, 0)))"
 
 
-def _by_crowding(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The neighbourhoods that fit a block, as tiles; and the others, if any, with their number of ``blocks``."""
-    crowds = aggregate(members, ["neighbourhood"], f"{_blocks()} AS blocks").where("blocks > 1")
+def _by_crowding(members: DataFrame, *measures: str) -> tuple[DataFrame, DataFrame | None]:
+    """The neighbourhoods that fit a block, as tiles; and the others, if any, with ``blocks`` and ``measures``."""
+    crowds = aggregate(members, ["neighbourhood"], f"{_blocks()} AS blocks", *measures).where("blocks > 1")
     crowds = stored(crowds, "crowds")
     tiles = members.selectExpr("*", "0 AS low_block", "0 AS high_block")
     if crowds.isEmpty():
@@ -119,39 +124,6 @@ def _by_crowding(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return lookup(tiles, crowds, ["neighbourhood"], "anti"), lookup(members, crowds, ["neighbourhood"])
 
 
-def _rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """As ``keys``, so many of each node's rarest shingles that linked nodes must share one.
-
-    This is prefix filtering: Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
-    joins in data cleaning", ICDE 2006.
-    """
-    width, percent = similarity.shingle_words, similarity.percent
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.concatenate([ShingleSets.of_texts(some["text"], width).values for some in slices([batch])])
-            shingles, holders = np.unique(values.view(np.int64), return_counts=True)
-            yield pa.record_batch({"shingle": shingles[holders > 2], "holders": holders[holders > 2]})
-
-    counts = members.select("text").mapInArrow(repeated, "shingle BIGINT, holders BIGINT")
-    totals = aggregate(counts, ["shingle"], "sum(holders) AS holders")
-    commonest = totals.sort("holders", "shingle", ascending=False).limit(_RANKED_SHINGLES).toArrow()
-    ranking = members.sparkSession.sparkContext.broadcast(commonest.sort_by("shingle"))
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, holders = (np.append(values.to_numpy(), 0) for values in ranking.value.columns)
-        for some in slices(batches):
-            sets = ShingleSets.of_texts(some["text"], width)
-            values = sets.values.view(np.int64)
-            found = np.searchsorted(known[:-1], values)
-            owner, place = spread(sets.sizes)
-            order = np.lexsort((np.where(known[found] == values, holders[found], 0), owner))
-            needed = sets.sizes * (100 - percent) // 100 + 1
-            yield pa.record_batch({"node": some["node"], "keys": lists(values[order][place < needed[owner]], needed)})
-
-    return members.select("node", "text").mapInArrow(rarest, "node BIGINT, keys ARRAY<BIGINT>")
-
-
 def _remaining_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Tiles in which every two members of a neighbourhood meet, unless both are in its largest class."""
     key = ["neighbourhood"]

@@ -49,7 +49,8 @@ def link_tiles(members: DataFrame, similarity: Similarity, radius: int | None) -
         for some in batched(edges(batches), _EDGES_PER_BATCH):
             yield pa.record_batch(list(np.array(some, np.int64).T), names=["a", "b"])
 
-    arranged = members.select(*TILE, "node", "signature", "text").repartition(*TILE).sortWithinPartitions(*TILE)
+    # In a fixed order, a task that is run again gives the same forest, which may be mixed with its first.
+    arranged = members.select(*TILE, "node", "signature", "text").repartition(*TILE).sortWithinPartitions(*TILE, "node")
     return arranged.mapInArrow(confirm, "a BIGINT, b BIGINT")
 
 

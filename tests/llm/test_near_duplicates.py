@@ -1,11 +1,14 @@
 import random
+from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
-from emberwatch.llm import limits
+from emberwatch.llm import limits, similarity
 from emberwatch.llm.components import connected_components
 from emberwatch.llm.minhash import Similarity
 from emberwatch.llm.near_duplicates import MultiIndex, near_duplicate_classes
+from emberwatch.llm.prefixes import rarest_shingles
 from emberwatch.llm.queries import near_duplicates
 from emberwatch.llm.tables import read_corpus
 from tests.llm.corpus import (
@@ -58,6 +61,29 @@ def test_crowds_lose_no_link(spark, tiny_blocks, no_broadcasts):
     assert 30 < sum(kept for *_, kept in expected) < 100
 
 
+def test_crowds_on_both_sides_of_the_threshold_cost_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(limits, "BLOCK_TEXTS", 20)
+    link_tiles = Mock(wraps=similarity.link_tiles)
+    monkeypatch.setattr(similarity, "link_tiles", link_tiles)
+    template, original = prose(1, 100), prose(2, 200)
+    texts = [f"{template} {prose(10 + seed, seed % 40 + 5)}" for seed in range(400)] + [template, original]
+    texts += [edited(original, seed, 3 + seed % 5) for seed in range(400)]
+    rows = list(enumerate(texts))
+    assert sorted(near_duplicate_classes(frame(spark, rows)).collect()) == brute_force(rows, 5, 80)
+    assert sum(call.args[0].count() for call in link_tiles.call_args_list) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_linked_texts_always_share_a_rarest_shingle(spark, percent):
+    dice = random.Random(percent)
+    sets = [set(dice.sample(range(size + 4), size)) for size in dice.choices(range(1, 30), k=500)]
+    members = frame(spark, enumerate(" ".join(map(str, own)) for own in sets), "node BIGINT, text STRING")
+    keys = {row.node: set(row["keys"]) for row in rarest_shingles(members, Similarity(1, percent)).collect()}
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert len(links) > 100 and all(keys[a] & keys[b] for a, b in links)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_classes(frame(spark, [])).collect() == []
 
@@ -85,8 +111,8 @@ def test_signatures_share_a_key_exactly_while_a_chunk_is_within_its_errors(spark
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_the_tuned_index_meets_its_bound(percent):
-    similarity = Similarity(percent=percent)
-    assert MultiIndex.tuned(similarity).miss_chance(similarity) <= 1e-6
+    wanted = Similarity(percent=percent)
+    assert MultiIndex.tuned(wanted).miss_chance(wanted) <= 1e-6
 
 
 def test_contraction_labels_chains_and_stars_by_their_least_node(spark, monkeypatch):
