@@ -30,6 +30,8 @@ from emberwatch.llm.words import mix, run_bounds
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 
+_FOLDED_NODES = 2500
+
 
 def similarity_classes(
     sketches: DataFrame,
@@ -65,11 +67,11 @@ def neighbourhoods(keyed: DataFrame) -> DataFrame:
 
 
 def _fold_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each key once per batch, so that no bucket is hot in the shuffle.
+    """Give each key once per some thousand nodes, so that no bucket is hot in the shuffle.
 
     The other holders of a key meet its first holder under a key that is made from that node.
     """
-    for batch in batches:
+    for batch in (whole.slice(row, _FOLDED_NODES) for whole in batches for row in range(0, len(whole), _FOLDED_NODES)):
         keys = batch["keys"].flatten().to_numpy()
         rows = np.repeat(np.arange(len(batch)), batch["keys"].value_lengths().to_numpy())
         order = np.argsort(keys)
