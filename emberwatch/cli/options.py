@@ -139,7 +139,7 @@ class Run:
     def lines(self) -> DataFrame:
         """Event lines, from their table, from raw event logs or from the output of ``load-history``."""
         if self.given.prepared:
-            return Table(self.spark, f"{self.given.input}/lines").read().drop("event_class")
+            return Table(self.spark, f"{self.given.input}/lines").read()
         if self.given.raw:
             staging = Table(self.spark, scratch_folder(self.spark, "lines"))
             return staging.replace(read_event_lines(self.spark, self.given.input))

@@ -127,7 +127,7 @@ def classify_lines(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     usual = f"substr(_object.Event, {len(CLASS_PREFIX) + 1})"
     event_class = f"CASE WHEN startswith(_object.Event, '{CLASS_PREFIX}') THEN {usual} ELSE {checked} END"
     # The generator keeps these two expressions from being copied into every field and filter.
-    events = with_json_object(lines, "line_text", _struct_type(shape), "_object").selectExpr(
+    events = with_json_object(lines.drop("event_class"), "line_text", _struct_type(shape), "_object").selectExpr(
         "* EXCEPT (_object)", f"inline(array(struct(_object, {event_class}))) AS (_event, event_class)"
     )
     return events.selectExpr("* EXCEPT (_event)", *(f"CASE {' '.join(cases[name])} END AS {name}" for name in cases))

@@ -268,4 +268,5 @@ def test_a_watched_log_folder_ships_each_finished_file_once_and_equals_the_batch
     (folder / "appstatus_log.inprogress").rename(folder / "appstatus_log")
     expected = event_documents(table(spark, "event_lines", [line(*row) for row in enumerate(texts)]), configs)
     assert ship() == ship() == [document for _, document in rows_of(expected, "seq", "document")]
-    assert rows_of(Table(spark, f"{output}/rejected_lines").read(), "seq", "line_text") == [((1 << 32) + 1, "no event")]
+    rejected = Table(spark, f"{output}/rejected_lines").read()
+    assert rows_of(rejected, "file_no", "line_no", "line_text") == [(1, 1, "no event")]
