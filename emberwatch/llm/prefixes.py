@@ -7,92 +7,76 @@ Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberwatch.llm.limits import COUNTING_BYTES
+from emberwatch.llm import limits
+from emberwatch.llm.counting import PARTS, cut_counts, joined_counts, shard_bits, total_counts
+from emberwatch.llm.frames import stored
 from emberwatch.llm.minhash import ShingleSets, Similarity
-from emberwatch.llm.words import lists, slices, spread
+from emberwatch.llm.words import slices, spread
 from emberwatch.plans.grouping import aggregate
+from emberwatch.plans.joins import lookup
 
-# How many of the commonest shingles are ranked by frequency. Any ranking gives the same links.
-_RANKED_SHINGLES = 200_000
-
-_NO_SIZE = np.iinfo(np.int64).max
+# The size of the shingle's set, and that of the largest partner with which it can be the first shared one.
+_PREFIX = "node BIGINT, typical DOUBLE, shingle BIGINT, size BIGINT, reach BIGINT"
 
 
 def rarest_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``node``, ``keys`` of which linked nodes must share one, and how ``typical`` its ``text`` is of all.
 
-    Of two linked sets, the smaller is an *anchor* of their first shared shingle: from there, it could
-    still be linked with a set of its own size. A common shingle is a key only of the sets that suit some
+    Shingles are ordered by their exact number of holders, so a text with enough of its own has no key
+    and no row. Of two linked sets, the smaller is an *anchor* of their first shared shingle: from there,
+    it could still be linked with a set of its own size. A shingle is a key only of the sets that suit some
     anchor of it, so texts that just miss the similarity do not stay together.
     """
-    texts, context = members.select("node", "text"), members.sparkSession.sparkContext
-    ranking = context.broadcast(_commonest(texts, similarity.shingle_words))
-    slots = len(ranking.value) + 1
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least_size, most_reach = np.full(slots, _NO_SIZE), np.zeros(slots, np.int64)
-        for some in slices(batches):
-            prefixes = _Prefixes(some["text"], similarity, ranking.value)
-            anchored = prefixes.size <= prefixes.reach
-            np.minimum.at(least_size, prefixes.slot[anchored], prefixes.size[anchored])
-            np.maximum.at(most_reach, prefixes.slot[anchored], prefixes.reach[anchored])
-        used = np.flatnonzero(most_reach)
-        yield pa.record_batch({"slot": used, "size": least_size[used], "reach": most_reach[used]})
-
-    found = texts.mapInArrow(anchors, "slot BIGINT, size BIGINT, reach BIGINT")
-    extremes = context.broadcast(aggregate(found, ["slot"], "min(size)", "max(reach)").toArrow())
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used, sizes, reaches = (values.to_numpy() for values in extremes.value.columns)
-        least_size, most_reach = np.full(slots, _NO_SIZE), np.zeros(slots, np.int64)
-        least_size[used], most_reach[used] = sizes, reaches
-        for some in slices(batches):
-            prefixes = _Prefixes(some["text"], similarity, ranking.value)
-            suited = (least_size[prefixes.slot] <= prefixes.reach) & (prefixes.size <= most_reach[prefixes.slot])
-            listed = lists(prefixes.shingle[suited], np.bincount(prefixes.owner[suited], minlength=len(some)))
-            yield pa.record_batch({"node": some["node"], "keys": listed, "typical": prefixes.typical})
-
-    return texts.mapInArrow(keys, "node BIGINT, keys ARRAY<BIGINT>, typical DOUBLE")
-
-
-def _commonest(texts: DataFrame, width: int) -> pa.Table:
-    """The commonest values of ``shingle``, ascending, with about their number of ``holders``."""
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, COUNTING_BYTES):
-            values = np.concatenate([ShingleSets.of_texts(some["text"], width).values for some in slices([batch])])
-            shingles, holders = np.unique(values.view(np.int64), return_counts=True)
-            yield pa.record_batch({"shingle": shingles[holders > 2], "holders": holders[holders > 2]})
-
-    counts = texts.mapInArrow(repeated, "shingle BIGINT, holders BIGINT")
-    totals = aggregate(counts, ["shingle"], "sum(holders) AS holders")
-    return totals.sort("holders", "shingle", ascending=False).limit(_RANKED_SHINGLES).toArrow().sort_by("shingle")
-
-
-class _Prefixes:
-    """The rarest shingles of some texts. But for ``typical``, the arrays have an entry for each.
-
-    ``slot`` is the shingle's place in the ranking, and all unranked ones share the last. ``size`` is
-    that of its ``owner``'s set, and ``reach`` that of the largest partner with which it can be the first
-    shared shingle. ``typical`` is proportional to the cosine between a set and the ranking's counts.
-    """
+    size = members.selectExpr("sum(octet_length(text))").first()[0]
+    owners = max(size // limits.COUNTING_BYTES + 1, members.sparkSession.sparkContext.defaultParallelism)
+    blocks = members.selectExpr("node", "text", f"pmod(xxhash64(node), {owners}) AS block").groupBy("block")
+    bits = shard_bits(owners)
+
+    def count(block: pa.Table) -> pa.Table:
+        _, shingles, holders = _shingled(block, similarity)
+        return cut_counts(block["block"][0].as_py(), similarity.shingle_words, shingles, holders[None], bits)
+
+    def choose(block: pa.Table, answers: pa.Table) -> pa.Table:
+        (stretches, shingles, _), (holders,) = _shingled(block, similarity), joined_counts(answers)
+        return pa.concat_tables(
+            _shared_prefixes(nodes, sets, holders[np.searchsorted(shingles, sets.values)], similarity.percent)
+            for nodes, sets in stretches
+        )
+
+    totals = stored(total_counts(blocks.applyInArrow(count, PARTS), owners, bits), "counts")
+    prefixes = stored(blocks.cogroup(totals.groupBy("owner")).applyInArrow(choose, _PREFIX), "prefixes")
+    anchors = aggregate(prefixes.where("size <= reach"), ["shingle"], "min(size) AS least", "max(reach) AS most")
+    suited = lookup(prefixes, anchors, ["shingle"]).where("least <= reach AND size <= most")
+    return aggregate(suited, ["node", "typical"], "collect_list(shingle) AS keys")
 
-    def __init__(self, texts: pa.Array, similarity: Similarity, ranking: pa.Table) -> None:
-        known, holders = (np.append(values.to_numpy(), 0) for values in ranking.columns)
-        sets, percent = ShingleSets.of_texts(texts, similarity.shingle_words), similarity.percent
-        values = sets.values.view(np.int64)
-        slot = np.searchsorted(known[:-1], values)
-        slot[known[slot] != values] = len(ranking)
-        owner, place = spread(sets.sizes)
-        early = place <= (sets.sizes * (100 - percent) // 100)[owner]
-        chosen = np.lexsort((holders[slot], owner))[early]
-        self.shingle, self.slot, self.owner = values[chosen], slot[chosen], owner[early]
-        self.size = sets.sizes[self.owner]
-        self.reach = (100 + percent) * (self.size - place[early]) // percent - self.size
-        self.typical = np.bincount(owner, holders[slot], len(texts)) / np.sqrt(np.maximum(sets.sizes, 1))
+
+def _shingled(block: pa.Table, similarity: Similarity) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """The nodes and sets of each stretch of a block, and its distinct shingles with their number of holders."""
+    width = similarity.shingle_words
+    stretches = [(some["node"], ShingleSets.of_texts(some["text"], width)) for some in slices(block.to_batches())]
+    return stretches, *np.unique(np.concatenate([sets.values for _, sets in stretches]), return_counts=True)
+
+
+def _shared_prefixes(nodes: pa.Array, sets: ShingleSets, holders: np.ndarray, percent: int) -> pa.Table:
+    """Those of each set's rarest shingles that have other ``holders`` too.
+
+    ``typical`` is proportional to the cosine between the set and the crowd's counts.
+    """
+    owner, place = spread(sets.sizes)
+    order = np.lexsort((holders, owner))
+    typical = np.bincount(owner, holders, len(nodes)) / np.sqrt(np.maximum(sets.sizes, 1))
+    chosen = (place <= (sets.sizes * (100 - percent) // 100)[owner]) & (holders[order] > 1)
+    owner, size = owner[chosen], sets.sizes[owner[chosen]]
+    return pa.table(
+        {
+            "node": nodes.take(owner),
+            "typical": typical[owner],
+            "shingle": sets.values[order[chosen]].view(np.int64),
+            "size": size,
+            "reach": (100 + percent) * (size - place[chosen]) // percent - size,
+        }
+    )

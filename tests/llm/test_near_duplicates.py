@@ -68,9 +68,11 @@ def test_crowds_on_both_sides_of_the_threshold_cost_linear_work(spark, monkeypat
     template, original = prose(1, 100), prose(2, 200)
     texts = [f"{template} {prose(10 + seed, seed % 40 + 5)}" for seed in range(400)] + [template, original]
     texts += [edited(original, seed, 3 + seed % 5) for seed in range(400)]
+    # With so few words, the texts beside this boilerplate also share many shingles by chance.
+    texts += [f"{prose(3, 100)} {' '.join(random.Random(seed).choices('abcdefghi', k=50))}" for seed in range(400)]
     rows = list(enumerate(texts))
     assert sorted(near_duplicate_classes(frame(spark, rows)).collect()) == brute_force(rows, 5, 80)
-    assert sum(call.args[0].count() for call in link_tiles.call_args_list) < 2 * len(rows)
+    assert sum(call.args[0].count() for call in link_tiles.call_args_list) < 1.3 * len(rows)
 
 
 @pytest.mark.parametrize("percent", [50, 85])
