@@ -6,9 +6,8 @@ Dirichlet prior (MacKay and Peto, 1995). The background's counts are scaled to t
 so that smoothing weighs the same in both.
 
 The counts are exact and grow with the corpus, so no machine ever holds a model. Documents are encoded
-in *blocks*. Each block sends the counts of its distinct n-grams to the *shards* that own them, gets
-back their totals, and scores its documents. A common n-gram thus travels once per block. N-grams
-travel as packed arrays, because a row for each would be several times larger than the text.
+in *blocks*. Each block counts its own n-grams, gets back their totals over the corpus, and scores its
+documents.
 """
 
 from __future__ import annotations
@@ -20,10 +19,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwatch.llm import limits
+from emberwatch.llm.counting import PARTS, cut_counts, joined_counts, pack, shard_bits, total_counts, unpack
 from emberwatch.llm.frames import identified, sized, stored
 from emberwatch.llm.words import NON_BLANK, mix, run_bounds, slices, split_words, spread
 
@@ -33,6 +34,9 @@ _LETTERS = bytes(inside and byte not in b".,;:" for byte, inside in enumerate(NO
 # The hash of the marker that ends a document, and that stands before its first word.
 _BORDER = 0x9E3779B97F4A7C15
 
+# Tokens that are scored at once, in whole documents.
+_SCORED_TOKENS = 1 << 16
+
 _BLOCK = "doc_ids BINARY, in_target BINARY, lengths BINARY, words BINARY, tokens BINARY, size BIGINT, targeted BIGINT"
 _COUNTS = "block BIGINT, length INT, shard BIGINT, background BINARY, target BINARY"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, target_loss DOUBLE, background_loss DOUBLE, score DOUBLE"
@@ -72,27 +76,25 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, order: int
     chosen = stored(target.selectExpr("bigint(doc_id) AS doc_id", "1L AS in_target").distinct(), "target")
     blocks = texts.join(sized(chosen), "doc_id", "left").mapInArrow(partial(_encode, limits.COUNTING_BYTES), _BLOCK)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    tokens, targeted = blocks.selectExpr("coalesce(sum(size), 0)", "coalesce(sum(targeted), 0)").first()
+    count, tokens, targeted = blocks.selectExpr("count(*)", "nvl(sum(size), 0)", "nvl(sum(targeted), 0)").first()
 
-    shards = max(tokens // limits.SHARD_GRAMS + 1, texts.sparkSession.sparkContext.defaultParallelism)
-    counts = blocks.mapInArrow(partial(_count, order, shards), f"{_COUNTS}, grams BINARY")
-    totals = counts.groupBy("length", "shard").applyInArrow(_sum_counts, f"{_COUNTS}, new_grams BIGINT")
-    totals = stored(totals, "counts")
-    vocabulary = totals.where("length = 1").selectExpr("coalesce(sum(new_grams), 0)").first()[0]
+    bits = shard_bits(count)
+    totals = stored(total_counts(blocks.mapInArrow(partial(_count, order, bits), PARTS), count, bits), "counts")
+    vocabulary = totals.where("length = 1").selectExpr("nvl(sum(new_grams), 0)").first()[0]
     models = _Models(order, prior, vocabulary, tokens, targeted)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(models, _Block(block.to_pylist()[0]), answers.sort_by("shard").to_pylist())
+        return _score(models, _Block(block.to_pylist()[0]), answers)
 
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    return blocks.groupBy("block").cogroup(totals.groupBy("owner")).applyInArrow(score, _SCORES)
 
 
 class _Block:
     """The tokens of some documents. ``document``, ``place``, ``previous`` and ``targeted`` have an entry for each."""
 
     def __init__(self, row: dict) -> None:
-        self.doc_ids, self.in_target, self.lengths = (_unpack(row[key]) for key in ("doc_ids", "in_target", "lengths"))
-        self.words, self.tokens = _unpack(row["words"]).view(np.uint64), _unpack(row["tokens"])
+        self.doc_ids, self.in_target, self.lengths = (unpack(row[key]) for key in ("doc_ids", "in_target", "lengths"))
+        self.words, self.tokens = unpack(row["words"]).view(np.uint64), unpack(row["tokens"])
         self.document, self.place = spread(self.lengths)
         self.targeted = self.in_target[self.document] == 1
         self.previous = np.arange(len(self.tokens)) - 1
@@ -116,77 +118,46 @@ def _encode(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         words, tokens = np.unique(hashes, return_inverse=True)
         doc_ids, in_target = block["doc_id"].to_numpy(), block["in_target"].fill_null(0).to_numpy()
         arrays = {"doc_ids": doc_ids, "in_target": in_target, "lengths": lengths, "words": words, "tokens": tokens}
-        row = {name: _pack(values) for name, values in arrays.items()}
+        row = {name: pack(values) for name, values in arrays.items()}
         yield pa.RecordBatch.from_pylist([row | {"size": len(tokens), "targeted": lengths @ in_target}])
 
 
-def _count(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block, length and shard. A shard owns a range of hashes, so their gaps pack well."""
+def _count(order: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each block has each of its n-grams, in its target documents and in all."""
     for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch))):
         block = _Block(row)
         for length, grams, numbers in block.grams(order):
-            background = np.bincount(numbers)
-            target = np.bincount(numbers[block.targeted], minlength=len(grams))
-            shard = ((grams >> 32) * shards >> 32).view(np.int64)
-            bounds = run_bounds(shard)
-            parts = [slice(*ends) for ends in pairwise(bounds)]
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(parts), row["block"]),
-                    "length": np.full(len(parts), length, np.int32),
-                    "shard": shard[bounds[:-1]],
-                    "background": [_pack(background[part]) for part in parts],
-                    "target": [_pack(target[part]) for part in parts],
-                    "grams": [_pack(np.diff(grams[part], prepend=np.uint64(0))) for part in parts],
-                }
-            )
-
-
-def _sum_counts(counts: pa.Table) -> pa.Table:
-    """Replace every block's counts by the corpus's. The first row also tells the shard's distinct n-grams."""
-    grams = [np.cumsum(_unpack(gaps)) for gaps in counts["grams"].to_pylist()]
-    distinct, numbers = np.unique(np.concatenate(grams), return_inverse=True)
-    asked = np.split(numbers, np.cumsum([len(own) for own in grams])[:-1])
-    answers = counts.select(["block", "length", "shard"])
-    for model in ("background", "target"):
-        totals = np.zeros(len(distinct), np.int64)
-        np.add.at(totals, numbers, np.concatenate([_unpack(own) for own in counts[model].to_pylist()]))
-        answers = answers.append_column(model, pa.array([_pack(totals[own]) for own in asked]))
-    return answers.append_column("new_grams", pa.array([len(distinct)] + [0] * (len(counts) - 1)))
-
-
-def _score(models: _Models, block: _Block, answers: list[dict]) -> pa.Table:
-    size = (models.target_tokens - block.lengths * block.in_target)[block.document]
-    weights = {"target": 1, "background": size / np.maximum(models.background_tokens - block.lengths, 1)[block.document]}
-    chances, contexts = {}, {}
-    for length, grams, numbers in block.grams(models.order):
-        _, within, repeats = np.unique(block.document * len(grams) + numbers, return_inverse=True, return_counts=True)
-        own = {"target": repeats[within] * block.targeted, "background": repeats[within]}
-        for model, weight in weights.items():
-            totals = np.concatenate([_unpack(answer[model]) for answer in answers if answer["length"] == length])
-            counts = (totals[numbers] - own[model]) * weight
-            if length == 1:
-                chances[model] = (counts + 1) / (size + models.vocabulary)
-            else:
-                refined = (counts + models.prior * chances[model]) / (contexts[model] + models.prior)
-                chances[model] = np.where(block.place >= length - 2, refined, chances[model])
-            contexts[model] = counts[block.previous]
-    target, background = (np.bincount(block.document, -np.log2(chances[model])) / block.lengths for model in weights)
+            counts = np.array([np.bincount(own, minlength=len(grams)) for own in (numbers[block.targeted], numbers)])
+            yield from cut_counts(row["block"], length, grams, counts, bits).to_batches()
+
+
+def _score(models: _Models, block: _Block, answers: pa.Table) -> pa.Table:
+    orders = [
+        (numbers, joined_counts(answers.filter(pc.equal(answers["length"], length))))
+        for length, _, numbers in block.grams(models.order)
+    ]
+    starts = np.append(0, np.cumsum(block.lengths))
+    stretches = (slice(*ends) for ends in pairwise(starts[run_bounds(starts[:-1] // _SCORED_TOKENS)]))
+    target, background = np.hstack([_bits(models, block, orders, tokens) for tokens in stretches]) / block.lengths
     columns = [block.doc_ids, block.lengths, target, background, target - background]
     return pa.table(columns, names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed byte plane by byte plane. Planes of leading zeros are left out."""
-    planes = max(1, (int(values.view(np.uint64).max()).bit_length() + 7) // 8)
-    laid_out = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
-    return np.array([planes, len(values)], np.uint32).tobytes() + pa.compress(laid_out, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes, count = np.frombuffer(packed, np.uint32, 2).tolist()
-    laid_out = np.frombuffer(pa.decompress(packed[8:], planes * count, "zstd"), np.uint8)
-    values = np.zeros((count, 8), np.uint8)
-    for number, plane in enumerate(laid_out.reshape(planes, count)):
-        values[:, number] = plane
-    return values.view(np.int64).ravel()
+def _bits(models: _Models, block: _Block, orders: list[tuple[np.ndarray, np.ndarray]], tokens: slice) -> np.ndarray:
+    """The bits that the target and the background model need for each document of a stretch of ``tokens``."""
+    document, targeted = block.document[tokens], block.targeted[tokens]
+    size = models.target_tokens - block.lengths[document] * targeted
+    scale = size / np.maximum(models.background_tokens - block.lengths[document], 1)
+
+    def counts_elsewhere(numbers: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        _, within, repeats = np.unique(document << 32 | numbers[tokens], return_inverse=True, return_counts=True)
+        target, background = totals[:, numbers[tokens]]
+        return np.array([target - repeats[within] * targeted, (background - repeats[within]) * scale])
+
+    counts = [counts_elsewhere(*order) for order in orders]
+    chances = (counts[0] + 1) / (size + models.vocabulary)
+    for earlier_words, (shorter, longer) in enumerate(pairwise(counts)):
+        contexts = shorter[:, block.previous[tokens] - tokens.start]
+        refined = (longer + models.prior * chances) / (contexts + models.prior)
+        chances = np.where(block.place[tokens] >= earlier_words, refined, chances)
+    return np.array([np.bincount(document - document[0], -np.log2(own)) for own in chances])

@@ -16,4 +16,3 @@ BLOCK_BYTES = 4 << 20
 # Bytes of text whose n-grams are counted together before a shuffle, and such counts merged at once after it.
 COUNTING_BYTES = 8 << 20
 MERGED_PARTS = 512
-SHARD_GRAMS = 2_000_000

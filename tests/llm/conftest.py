@@ -13,7 +13,5 @@ def no_broadcasts(monkeypatch: pytest.MonkeyPatch) -> None:
 
 @pytest.fixture
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few rows take the ways that are meant for millions."""
+    """Make a few similar texts take the ways that are meant for crowds."""
     monkeypatch.setattr(limits, "BLOCK_TEXTS", 6)
-    monkeypatch.setattr(limits, "COUNTING_BYTES", 2000)
-    monkeypatch.setattr(limits, "SHARD_GRAMS", 5000)

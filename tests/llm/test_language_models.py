@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from emberwatch.llm import limits
 from emberwatch.llm.language_models import cross_entropy_difference
 from emberwatch.llm.queries import language_model_scores
 from emberwatch.llm.tables import read_corpus
@@ -12,9 +13,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, frame, lower, pr
 
 def brute_force(rows, target, order, prior):
     """Each document's tokens and its two losses, from models that are counted without it."""
-    texts = {
-        key: [None, *re.findall(r"[^\x20\x09-\x0D.,;:]+", lower(text)), None] for key, text in documents_of(rows).items()
-    }
+    token = re.compile(r"[^\x20\x09-\x0D.,;:]+")
+    texts = {key: [None, *token.findall(lower(text)), None] for key, text in documents_of(rows).items()}
 
     def grams(tokens, end):
         return [tuple(tokens[end - size : end]) for size in range(1, min(order, end) + 1)]
@@ -24,7 +24,7 @@ def brute_force(rows, target, order, prior):
         return Counter(found) + Counter((*gram[:-1], "any word") for gram in found)
 
     everything, chosen = count(texts), count(target & texts.keys())
-    vocabulary = len({token for tokens in texts.values() for token in tokens})
+    vocabulary = len(set().union(*texts.values()))
 
     def loss(key, counts, own, size):
         weight = size / max(counts["any word",] - own["any word",], 1)
@@ -47,8 +47,10 @@ def brute_force(rows, target, order, prior):
     return results
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_losses_match_counting_in_one_place(spark, tiny_blocks, no_broadcasts, order):
+@pytest.mark.parametrize(("order", "merged_parts"), [(2, 4), (3, 100)])
+def test_losses_match_counting_in_one_place(spark, monkeypatch, no_broadcasts, order, merged_parts):
+    monkeypatch.setattr(limits, "COUNTING_BYTES", 1000)
+    monkeypatch.setattr(limits, "MERGED_PARTS", merged_parts)
     rows = [(key, f"{prose(key % 7, 30)}. Common, words;\n{prose(key, key)}") for key in range(40)]
     rows += [(40, LONG_TEXT), *ODD_ROWS]
     target = [*range(0, 40, 3), 3, -1, 999, None]
