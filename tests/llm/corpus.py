@@ -7,8 +7,11 @@ import re
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SYLLABLES = "ka lo mi ren tu sha vé ñu ber ist on da pel ü qui nor".split()
 
@@ -50,7 +53,9 @@ ODD_ROWS = [
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id BIGINT, text STRING") -> DataFrame:
-    return spark.createDataFrame(list(rows), schema).coalesce(3)
+    shape = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(shape.names, row, strict=True)) for row in rows], to_arrow_schema(shape))
+    return spark.createDataFrame(table, shape).coalesce(3)
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
