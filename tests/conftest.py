@@ -35,6 +35,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def compile_only_for_samples(request: pytest.FixtureRequest) -> None:
+    """For a handful of rows, generating code takes longer than interpreting the plan."""
+    if "spark" in request.fixturenames:
+        settings, compiled = request.getfixturevalue("spark").conf, "data_root" in request.fixturenames
+        settings.set("spark.sql.codegen.wholeStage", compiled)
+        settings.set("spark.sql.codegen.factoryMode", "FALLBACK" if compiled else "NO_CODEGEN")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
