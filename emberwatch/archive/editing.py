@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 from typing import NamedTuple, NoReturn
@@ -22,7 +23,7 @@ class Member(NamedTuple):
 
 
 def read_object(text: str | None) -> dict | None:
-    """The text's object, with ``Decimal`` for integers; None unless the text is exactly one complete JSON object."""
+    """The text's object, whose integers may be ``Decimal``; None unless it is exactly one complete JSON object."""
     try:
         value, end = _read_value(text or "", _BLANKS.match(text or "").end())
     except ValueError:
@@ -58,7 +59,8 @@ def _refuse(constant: str) -> NoReturn:
 
 def _read_value(text: str, at: int) -> tuple[object, int]:
     """The value that starts ``at`` that place, and where it ends. Unlike ``int``, ``Decimal`` takes any length."""
-    decode = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse).raw_decode
+    integer = Decimal if len(text) > sys.get_int_max_str_digits() else int
+    decode = json.JSONDecoder(parse_int=integer, parse_constant=_refuse).raw_decode
     try:
         return decode(text, at)
     except RecursionError:

@@ -21,7 +21,7 @@ from emberwatch.session import cut_lineage
 
 # The one member that the mappings make a date. All other strings are exact terms.
 _DATE_MEMBER = "timestamp"
-_TYPE_NAMES = {dict: "object", str: "string", bool: "boolean", Decimal: "long", float: "double"}
+_TYPE_NAMES = {dict: "object", str: "string", bool: "boolean", int: "long", Decimal: "long", float: "double"}
 
 
 def infer_field_types(documents: DataFrame) -> DataFrame:
