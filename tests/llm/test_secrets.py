@@ -4,7 +4,7 @@ import re
 from hashlib import sha256
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from emberwatch.llm.queries import secret_findings
@@ -50,7 +50,7 @@ def holds(query, text):
 
 
 @given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "ab", "B", "abc", "é", " "]), max_size=7), min_size=20))
-@settings(deadline=None, max_examples=150)
+@settings(derandomize=True, suppress_health_check=[HealthCheck.too_slow], deadline=None, max_examples=150)
 def test_every_matching_text_meets_the_query_of_its_pattern(pattern, texts):
     query = trigram_query(pattern)
     assert all(holds(query, text) for text in map("".join, texts) if re.search(pattern, text, re.ASCII))

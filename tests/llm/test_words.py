@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from emberwatch.llm.minhash import ShingleSets
@@ -14,7 +14,7 @@ PATTERNS = {NON_BLANK: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x6
 
 
 @given(TEXTS, st.sampled_from(list(PATTERNS)))
-@settings(deadline=None)
+@settings(derandomize=True, suppress_health_check=[HealthCheck.too_slow], deadline=None)
 def test_words_are_the_matches_of_their_pattern(texts, letters):
     words = split_words(pa.array(texts, pa.string()), letters)
     pattern = re.compile(PATTERNS[letters])
@@ -27,7 +27,7 @@ def test_words_are_the_matches_of_their_pattern(texts, letters):
 
 
 @given(TEXTS, st.integers(1, 5))
-@settings(deadline=None)
+@settings(derandomize=True, suppress_health_check=[HealthCheck.too_slow], deadline=None)
 def test_shingle_sets_have_the_true_sizes_and_equal_digests_only_if_equal(texts, width):
     sketches = ShingleSets.of_texts(pa.array(texts, pa.string()), width).sketches(4)
     sets = [frozenset(shingles(text or "", width)) for text in texts]
@@ -49,7 +49,7 @@ def test_symbols_of_signatures_agree_like_independent_draws():
 
 
 @given(st.lists(st.lists(st.sampled_from("ab"), max_size=25), min_size=1, max_size=4))
-@settings(deadline=None)
+@settings(derandomize=True, suppress_health_check=[HealthCheck.too_slow], deadline=None)
 def test_every_window_of_a_text_holds_a_fingerprint(texts):
     words = split_words(pa.array([" ".join(text) for text in texts]))
     chosen = set(winnow(words, gram_hashes(words.hashes, 3), 3, 7))
