@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents, by winnowing.
 
 Both sides keep the least k-gram hash of every sliding window. Whatever shares a whole window shares
-such a fingerprint, so a join of fingerprints finds every shared span. Each hit is then extended in
-both directions on the words themselves, which also rules out collisions of hashes.
+such a fingerprint, so a join of fingerprints finds every shared span. Each hit is then extended to the
+windows around it, and these are matched on the words themselves, which also rules out collisions of
+hashes. Both sides are extended on their own, so a stock phrase never pairs its documents with its items.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from emberwatch.llm.words import ALPHANUMERIC, Words, gram_hashes, lists, mix, s
 from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 
-# A fingerprint, the length of the windows that it stands for, its word's number in the text, and the
-# words that such a window may reach: backwards from that word, and onwards from it.
-_FINGERPRINT = "fingerprint BIGINT, window_words INT, place INT, before ARRAY<BINARY>, onward ARRAY<BINARY>"
+# A fingerprint, the length of the windows that it stands for, the words that such a window may reach,
+# and the number of the first of them in the text.
+_FINGERPRINT = "fingerprint BIGINT, window_words INT, context ARRAY<BINARY>, place INT"
 
 # The bitmap of the benchmark's fingerprints has four cells of 64 bits for each, within these bounds.
 _MIN_CELLS, _MAX_CELLS = 1 << 16, 1 << 22
@@ -48,21 +49,9 @@ def benchmark_overlaps(
     texts = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "text"))
     scanned = stored(_document_fingerprints(texts, tests, gram_words), "fingerprints")
 
-    seeds = scanned.selectExpr("doc_id", "inline(fingerprints)")
-    extended = lookup(seeds, sized(tests), ["fingerprint", "window_words"]).selectExpr(
-        "doc_id",
-        "item_id",
-        "window_words",
-        f"place - {_common_prefix('before', 'item_before')} AS start",
-        f"place + {_common_prefix('onward', 'item_onward')} AS end",
-    )
-    hits = aggregate(
-        extended.where("end - start >= window_words"),
-        ["doc_id"],
-        "sort_array(collect_set(item_id)) AS item_ids",
-        "collect_set(struct(start, end)) AS hits",
-    ).selectExpr("doc_id", "item_ids", f"{merged_spans('hits')} AS spans")
-    return scanned.join(hits, "doc_id", "left").selectExpr(
+    known = sized(stored(tests.select("fingerprint").distinct(), "benchmark"))
+    hits = lookup(scanned.selectExpr("doc_id", "inline(fingerprints)"), known, ["fingerprint"], "semi")
+    return scanned.join(_shared_windows(hits, tests), "doc_id", "left").selectExpr(
         "doc_id",
         "n_words",
         "coalesce(aggregate(spans, 0L, (total, span) -> total + span.end - span.start), 0) AS n_hit",
@@ -72,6 +61,33 @@ def benchmark_overlaps(
     )
 
 
+def _shared_windows(hits: DataFrame, tests: DataFrame) -> DataFrame:
+    """Per document that holds a window of the benchmark: the ``item_ids`` and merged ``spans`` of all it holds.
+
+    A window names its set of items by a digest, ``holders``. A document thus takes a long list once, and
+    not once per window.
+    """
+    windows = aggregate(_extended(tests), ["fingerprint", "passage"], "sort_array(collect_set(item_id)) AS item_ids")
+    windows = stored(windows.selectExpr("*", "unhex(sha2(to_json(item_ids), 224)) AS holders"), "windows")
+    item_lists = stored(windows.select("holders", "item_ids").distinct(), "items")
+    matched = lookup(_extended(hits), sized(windows.drop("item_ids")), ["fingerprint", "passage"])
+    span = "struct(start, start + window_words AS end)"
+    places = aggregate(matched, ["doc_id", "holders"], f"collect_set({span}) AS places")
+    return aggregate(
+        lookup(places, sized(item_lists), ["holders"]),
+        ["doc_id"],
+        "sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids",
+        "flatten(collect_list(places)) AS places",
+    ).selectExpr("doc_id", "item_ids", f"{merged_spans('places')} AS spans")
+
+
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint once per window around it, with that window's ``start`` and its words as ``passage``."""
+    passage = "concat_ws(' ', CAST(slice(context, start - place + 1, window_words) AS ARRAY<STRING>))"
+    starts = "explode(sequence(place, place + size(context) - window_words)) AS start"
+    return fingerprints.selectExpr("*", starts).selectExpr("*", f"{passage} AS passage")
+
+
 def _benchmark_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL")
 
@@ -85,8 +101,7 @@ def _benchmark_fingerprints(benchmark: DataFrame, window_words: int, gram_words:
                 found = _described(words, chosen[own], hashes[own], window, gram_words)
                 yield found.append_column("item_id", some["item_id"].take(words.text[chosen[own]]))
 
-    found = items.mapInArrow(fingerprint, f"{_FINGERPRINT}, item_id {items.schema['item_id'].dataType.simpleString()}")
-    return found.drop("place").withColumnsRenamed({"before": "item_before", "onward": "item_onward"}).distinct()
+    return items.mapInArrow(fingerprint, f"{_FINGERPRINT}, item_id {items.schema['item_id'].dataType.simpleString()}")
 
 
 def _document_fingerprints(texts: DataFrame, tests: DataFrame, gram_words: int) -> DataFrame:
@@ -129,22 +144,14 @@ def _winnowed(words: Words, window: int, gram_words: int) -> tuple[np.ndarray, n
 
 def _described(words: Words, chosen: np.ndarray, hashes: np.ndarray, window: int, gram_words: int) -> pa.RecordBatch:
     text = words.text[chosen]
-    place = chosen - words.bounds[text]
-    back = np.minimum(place, max(window - gram_words, 0))
-    ahead = np.minimum(words.bounds[text + 1] - chosen, window)
-    (earlier, steps_back), (later, steps_ahead) = spread(back), spread(ahead)
+    first = np.maximum(chosen - max(window - gram_words, 0), words.bounds[text])
+    lengths = np.minimum(chosen + window, words.bounds[text + 1]) - first
+    owner, step = spread(lengths)
     return pa.record_batch(
         {
             "fingerprint": hashes.view(np.int64),
             "window_words": np.full(len(chosen), window, np.int32),
-            "place": place.astype(np.int32),
-            "before": lists(words.spelled(chosen[earlier] - 1 - steps_back), back),
-            "onward": lists(words.spelled(chosen[later] + steps_ahead), ahead),
+            "context": lists(words.spelled(first[owner] + step), lengths),
+            "place": (first - words.bounds[text]).astype(np.int32),
         }
     )
-
-
-def _common_prefix(left: str, right: str) -> str:
-    """SQL for the number of leading elements that two arrays share."""
-    same = f"zip_with({left}, {right}, (ours, theirs) -> ours <=> theirs)"
-    return f"int(array_position(array_append({same}, false), false) - 1)"

@@ -62,6 +62,15 @@ def test_texts_of_two_words_in_which_hashes_tie_all_the_time(spark, no_broadcast
     assert outcome(overlaps) == brute_force(rows, items)
 
 
+def test_stock_phrases_that_many_documents_and_items_share(spark):
+    short, long = prose(1, 9), prose(2, 25)
+    items = [(key, f"{prose(100 + key, 4)} {(short, long)[key % 2]} {prose(200 + key, 4)}") for key in range(60)]
+    rows = [(key, f"before{key} {(short, long, items[key][1])[key % 3]} after{key}") for key in range(60)]
+    found = outcome(benchmark_overlaps(frame(spark, rows), frame(spark, items, ITEMS)))
+    assert found == brute_force(rows, items)
+    assert [found[key][2] for key in range(3)] == [[], list(range(1, 60, 2)), [2]]
+
+
 def test_odd_rows(spark):
     items = [(1, prose(901, 100)), (2, "Said, TWICE!"), (2, "greater"), (3, "greater"), (3, "greater")]
     items += [(4, None), (5, "?!"), (None, "the"), (6, prose(7, 30))]
