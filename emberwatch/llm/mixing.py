@@ -21,6 +21,9 @@ from emberwatch.plans.grouping import aggregate
 from emberwatch.plans.joins import lookup
 from emberwatch.plans.scans import numbered, running, running_sum
 
+# From the document at which a source reaches its target, this many line up shortest first.
+_CLOSING_DOCUMENTS = 256
+
 
 def cycled_schedules(documents: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Deal ``schedules`` out to the sources in turn, by code point and with the null source last."""
@@ -37,10 +40,10 @@ def plan_mix(
 
     The sources share ``budget`` times the words of the corpus by the mean of their ``schedules``
     (``source``, ``weights``). No target exceeds ``max_epochs`` times its source; the excess is shared
-    among the others by weight. Documents are taken whole, so a source misses its target by at most half
-    a document. The columns are ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
-    ``target``, and ``positions``: for each epoch that takes the document, the words of the mix before
-    its middle. The same rows and ``seed`` give the same plan.
+    among the others by weight. Documents are taken whole, and a source closes with short ones, so it
+    misses its target by at most half of such a document. The columns are ``doc_id``, ``source``, ``size``
+    in words, ``source_size``, the source's ``target``, and ``positions``: for each epoch that takes the
+    document, the words of the mix before its middle. The same rows and ``seed`` give the same plan.
 
     A null or empty text has size 0 and is never taken, and texts of any length count whole. A null
     source is a source like any other, and one without a schedule is not taken. Null and negative
@@ -56,15 +59,11 @@ def plan_mix(
     knots = aggregate(demands.selectExpr("posexplode(rates)"), ["pos"], "sum(CAST(col AS DECIMAL(30, 9))) AS rate")
     total_rates = [float(rate) for _, rate in sorted(knots.collect())] or [0, 0]
 
-    # Leading bits of the draw cut every source into chunks, about as many as a chunk has documents.
-    bits = max(8, counted.count().bit_length() // 2)
-    drawn = counted.selectExpr("*", "struct(source) AS line", f"xxhash64(doc_id, {seed}) AS draw")
-    chunks = chunks_by(f"shiftright(draw, {64 - bits})")
-    queued = running(drawn, ["line"], chunks, ["draw", "doc_id"], ahead=running_sum("size", before=True))
+    demands = sized(demands)
     middles = f"transform(sequence(0, {max_epochs - 1}), epoch -> epoch * source_size + ahead + size / 2)"
     taken = f"filter({middles}, middle -> size > 0 AND middle < target)"
     positions = f"transform({taken}, middle -> {_position('middle', total_rates)}) AS positions"
-    placed = lookup(queued, sized(demands), ["source"])
+    placed = lookup(_closed_with_short_documents(_queues(counted, seed), demands), demands, ["source"])
     return placed.selectExpr("doc_id", "source", "size", "source_size", "target", positions)
 
 
@@ -79,6 +78,28 @@ def training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     return ordered.select(*map(identifier, documents.columns), "epoch", "position")
 
 
+def _queues(counted: DataFrame, seed: int) -> DataFrame:
+    """Line up each source's documents. Each gets its ``place``, and the words ``ahead`` of it."""
+    # Leading bits of the draw cut every source into chunks, about as many as a chunk has documents.
+    bits = max(8, counted.count().bit_length() // 2)
+    drawn = counted.selectExpr("*", "struct(source) AS line", f"xxhash64(doc_id, {seed}) AS draw")
+    sums = {"place": running_sum("1L", before=True), "ahead": running_sum("size", before=True)}
+    queued = running(drawn, ["line"], chunks_by(f"shiftright(draw, {64 - bits})"), ["draw", "doc_id"], **sums)
+    return stored(queued.select(*counted.columns, *sums), "queues")
+
+
+def _closed_with_short_documents(queues: DataFrame, demands: DataFrame) -> DataFrame:
+    """Reorder each queue where its last epoch ends, so that no long document straddles the target."""
+    last_epoch = "try_mod(target, source_size)"
+    straddling = lookup(queues, demands, ["source"]).where(f"ahead < {last_epoch} AND {last_epoch} < ahead + size")
+    borders = stored(straddling.selectExpr("source", "place AS border", "ahead AS settled"), "borders")
+    bordered = lookup(queues, sized(borders), ["source"], "left")
+    closing = f"(place - border BETWEEN 0 AND {_CLOSING_DOCUMENTS - 1})"
+    ahead = F.expr("settled + sum(size) OVER (PARTITION BY source ORDER BY size, place) - size")
+    reordered = bordered.where(closing).withColumn("ahead", ahead)
+    return bordered.where(f"{closing} IS NOT TRUE").union(reordered).select(*queues.columns)
+
+
 def _demands(counted: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Per source: its size and target, and at each knot its ``rates`` in words per segment and its ``demand``."""
     given = aggregate(schedules, ["source"], "max(CAST(weights AS ARRAY<DOUBLE>)) AS given")

@@ -70,6 +70,16 @@ def test_the_mix_follows_the_schedules_through_training(spark):
     assert Counter(row.epoch for row in ordered) == {0: 750, 1: 150} and ordered[0].size == "extra"
 
 
+def test_long_documents_do_not_make_a_source_miss_its_target(spark):
+    rows = [(key, "word " * (10 if key // 4 % 50 else 500), f"source{key % 4}") for key in range(1200)]
+    documents = frame(spark, rows, DOCUMENTS)
+    plan = plan_mix(documents, cycled_schedules(documents, [[1]]), budget=1.333).collect()
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source]
+        assert abs(sum(row.size * len(row.positions) for row in own) - own[0].target) <= 5
+    assert {(row.size, len(row.positions)) for row in plan} == {(10, 1), (10, 2), (500, 1), (500, 2)}
+
+
 def test_odd_rows(spark):
     rows = [(1, LONG_TEXT, "long"), (2, "no schedule", "unlisted"), (3, None, "hollow"), (4, "no weight", "muted")]
     schedules = [("long", [1.0]), ("long", [1.0]), (None, [None, 2.0]), ("hollow", [1.0])]
