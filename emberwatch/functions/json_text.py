@@ -23,6 +23,10 @@ _STRICT = (
     + ")"
 )
 
+# No option lifts the parser's limit of 50,000 UTF-16 units in a member's name. This many characters always fit.
+_NAME_CHARACTERS = 25_000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
 
 def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataFrame:
     """Add the column ``name``: ``text`` read as ``shape``, a struct or map type.
@@ -30,11 +34,11 @@ def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataF
     It is null unless the text is exactly one complete JSON object. Spark's parser overlooks whatever
     follows the first value, so the text is read as the middle one of three elements. The outer two hold
     a hash of the text, so the text cannot supply them itself. A member of an unexpected type is null
-    and spoils nothing else.
+    and spoils nothing else. Names of any length are valid, and are read up to their 25,000th character.
     """
     is_struct = shape.startswith("STRUCT<")
     element = shape.replace("<", "<_seal: BIGINT, ", 1) if is_struct else shape
-    wrapped = f"""concat('{{"found":[{{"_seal":', _seal, '}},', {text}, ',{{"_seal":', _seal, '}}]}}')"""
+    wrapped = f"""concat('{{"found":[{{"_seal":', _seal, '}},', {_with_short_names(text)}, ',{{"_seal":', _seal, '}}]}}')"""
     wrapper = literal(f"found ARRAY<{element}>, bad STRING")
 
     def sealed(found: str) -> str:
@@ -53,6 +57,14 @@ def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataF
     return parsed.withColumn(name, value).drop("_json", "_seal")
 
 
+def _with_short_names(text: str) -> str:
+    """JSON text with its overlong member names cut. It is valid exactly if ``text`` is."""
+    long_name = rf'("{_CHARACTER}{{{_NAME_CHARACTERS}}}+){_CHARACTER}++("\s*+:)'
+    # Other strings are matched too, even unclosed, so that a closing quote is never taken for an opening one.
+    pattern = literal(f"{long_name}|({_STRING}?)")
+    return f"IF(octet_length({text}) > {_NAME_CHARACTERS}, regexp_replace({text}, {pattern}, '$1$2$3'), {text})"
+
+
 def string_value(variant: str) -> str:
     """The text of a variant that is a JSON string, else null."""
     return f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS STRING), NULL)"

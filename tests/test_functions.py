@@ -142,3 +142,12 @@ def test_no_valid_object_is_too_deep_or_too_long_to_be_read(spark, member):
     text = f"""'{{{member},"b":' || value || ',"c":3}}'"""
     for shape in ("STRUCT<a: INT, c: INT>", "STRUCT<a: INT, b: STRING, c: INT>"):
         assert with_json_object(texts, text, shape, "found").select("found.c").collect() == [(3,)] * 3
+
+
+def test_a_member_name_of_any_length_is_valid_unless_it_is_corrupt(spark):
+    valid = ["x" * 60_000, "\U0001f600" * 30_000, "\\u00e9\\\"" * 30_000]
+    # Corrupt names, made up for the test.
+    corrupt = ["x" * 60_000 + ending for ending in ("\\q", "\t", '"')]
+    texts = [(f'{{"a":"{"y" * 60_000}","{name}" :{{"{name}":2}},"c":3}}',) for name in valid + corrupt]
+    read = with_json_object(spark.createDataFrame(texts, "text STRING"), "text", "STRUCT<a: STRING, c: INT>", "found")
+    assert read.selectExpr("length(found.a)", "found.c").collect() == [(60_000, 3)] * 3 + [(None, None)] * 3
