@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -15,10 +16,10 @@ from emberwatch.sources.tables import SCHEMAS
 _STRING_OR_DOUBLE = re.compile(r'("(?:[^"\\]|\\.)*")|(-?\d+(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))')
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB over the tables of a folder."""
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """Run a statement in DuckDB over the ``tables`` of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return pa.table(connection.sql(sql))
 
