@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwatch.llm.chat import format_conversations, turns_as_events
 from emberwatch.llm.classifier import fit_classifier
 from emberwatch.llm.decontamination import benchmark_overlaps
 from emberwatch.llm.language_models import cross_entropy_difference
@@ -35,6 +36,11 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 GOOD_SCORE = 0.3
 
 
+def formatted_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as training text, with a loss mask over what the assistant says."""
+    return format_conversations(turns_as_events(read_corpus(spark, sf_dir, "conversations")))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the paragraphs and passages that an earlier one holds."""
     return remove_repeated_passages(read_corpus(spark, sf_dir, "documents"))
