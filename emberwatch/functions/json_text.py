@@ -38,7 +38,8 @@ def with_json_object(rows: DataFrame, text: str, shape: str, name: str) -> DataF
     """
     is_struct = shape.startswith("STRUCT<")
     element = shape.replace("<", "<_seal: BIGINT, ", 1) if is_struct else shape
-    wrapped = f"""concat('{{"found":[{{"_seal":', _seal, '}},', {_with_short_names(text)}, ',{{"_seal":', _seal, '}}]}}')"""
+    readable = _with_short_names(text)
+    wrapped = f"""concat('{{"found":[{{"_seal":', _seal, '}},', {readable}, ',{{"_seal":', _seal, '}}]}}')"""
     wrapper = literal(f"found ARRAY<{element}>, bad STRING")
 
     def sealed(found: str) -> str:
