@@ -24,12 +24,14 @@ class SecretRule:
     """A secret is the ``group`` of a leftmost, non-overlapping match, if it has ``min_length`` characters or more.
 
     ``pattern`` is read with ``re.ASCII``. A match that is too short is dropped, but still uses up its text.
+    With ``whole_match``, the span covers all of the match, such as the name that a secret is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 GENERIC_RULES = (
@@ -100,6 +102,7 @@ def _find(texts: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None
             for match in patterns[number].finditer(text):
                 start, end = match.span(rules[number].group)
                 if start >= 0 and end - start >= rules[number].min_length:
+                    start, end = match.span() if rules[number].whole_match else (start, end)
                     found.append((start, number, end))
         return [(rules[number].kind, start, end) for start, number, end in sorted(found)]
 

@@ -33,9 +33,9 @@ PATTERNS = st.recursive(
 )
 
 
-def scan(text, rules=RULES):
+def scan(text, rules=RULES, whole=False):
     found = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if whole else rule.group), number, match.end(0 if whole else rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -83,7 +83,7 @@ def test_the_sample_corpus_matches_the_plain_patterns(spark, sample_dir):
     plain.append(SecretRule("hex", "[0-9a-f]+", 0, 16))
     expected = {}
     for doc_id, text in documents_of(read_corpus(spark, sample_dir, "documents").collect()).items():
-        spans = scan(text, plain)
+        spans = scan(text, plain, whole=True)
         digest = sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()
         expected[doc_id] = (*(sum(span[0] == rule.kind for span in spans) for rule in plain), digest)
     assert {row.doc_id: row[1:5] for row in secret_findings(spark, sample_dir).collect()} == expected
@@ -102,3 +102,10 @@ def test_redaction_masks_overlapping_secrets_once_and_keeps_other_columns(spark)
 @pytest.mark.parametrize("rules", [RULES, RULES[2:3]])
 def test_no_documents_give_no_rows(spark, rules):
     assert find_secrets(frame(spark, []), rules).collect() == []
+
+
+def test_an_assignment_is_reported_with_its_name_and_judged_by_its_value(spark, tmp_path):
+    documents = frame(spark, [(1, "😀 Token = '0123456789abcdef' password=too-short")])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:27,hex:11:27"
+    assert secret_findings(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
