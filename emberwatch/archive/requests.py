@@ -135,6 +135,8 @@ def post_bulk_requests(requests: DataFrame, output: str, sender: Sender, form: D
     pieces = _as_pieces(requests).selectExpr("request_id", "piece_no", "url", "request_body", _INDEX_URL)
     Table(requests.sparkSession, f"{output}/unpaired_lines").replace(unpaired_lines(pieces))
     setups = sender.set_up(pieces.select("index_url").distinct(), form).selectExpr("index_url", "outcome AS setup")
+    # Indexes are few, while requests only look small because they compress well.
+    setups = setups.hint("broadcast")
     ready = lookup(pieces, setups.where("setup != 'failed'"), ["index_url"], "left_semi")
     entries = _send_again(_pairs(_split_bodies(ready)), sender)
 
