@@ -10,12 +10,11 @@ from emberwatch.functions.quoting import literals
 from emberwatch.functions.times import MINUTE_MS, utc_day
 from emberwatch.operators.events import EXECUTOR, NOT_RESUBMITTED, SCHEDULER_CLASSES, SUCCEEDED, parse_events
 from emberwatch.plans.grouping import aggregate
-from emberwatch.plans.joins import lookup
+from emberwatch.plans.joins import merge_join
 from emberwatch.plans.sessions import mark_sessions
 from emberwatch.session import cut_lineage
 from emberwatch.sinks.tables import LiveTable, Table
 from emberwatch.sources.event_logs import decoded_lines
-from emberwatch.sources.log_files import LogFile, file_table
 from emberwatch.streaming.running import (
     CATCH_UP,
     Pace,
@@ -39,13 +38,17 @@ def event_log_folder_stream(spark: SparkSession, root: str, output: str, pace: P
     table = Table(spark, f"{output}/events")
     loaded = LiveTable(spark, f"{output}/files", ["log_id", "file_no"], bucket_by=["log_id"])
 
-    def load(finished: list[LogFile], batch_id: int) -> None:
-        # The portion's files are recorded first, so that a second attempt takes the same ones.
-        listed = file_table(spark, finished).select(*loaded.keys)
-        news = lookup(listed, loaded.read(matching=listed), loaded.keys, "left_anti") if loaded.exists() else listed
-        loaded.upsert(news.selectExpr("*", f"{batch_id}L AS portion"), batch_id)
-        own = set(loaded.read(matching=listed).where(f"portion = {batch_id}").select(*loaded.keys).collect())
-        lines = decoded_lines(spark, [file for file in finished if (file.log_id, file.file_no) in own], ["own_ms"])
+    def load(finished: DataFrame, batch_id: int) -> None:
+        if not loaded.has_batch(batch_id):
+            news = finished.select(*loaded.keys)
+            if loaded.exists():
+                news = cut_lineage(merge_join(news, loaded.read(), loaded.keys, "left_anti"))
+                if news.isEmpty():
+                    return
+            # The portion's files are recorded first, so that a second attempt takes the same ones.
+            loaded.upsert(news.selectExpr("*", f"{batch_id}L AS portion"), batch_id)
+        own = merge_join(finished, loaded.read().where(f"portion = {batch_id}"), loaded.keys, "left_semi")
+        lines = decoded_lines(cut_lineage(own), ["own_ms"])
         events = lines.where(f"event_class IN ({literals(SCHEDULER_CLASSES)})")
         table.append(
             events.selectExpr("log_id", "file_no", "line_no", "event_class", "timestamp_millis(own_ms) AS event_ts"),

@@ -17,11 +17,11 @@ from emberwatch.sinks.senders import FolderSender
 from emberwatch.sinks.tables import LiveTable, Table
 from emberwatch.sources.tables import stream_table
 from emberwatch.streaming import events, metrics, shipping
-from emberwatch.streaming.running import Pace
+from emberwatch.streaming.running import Pace, stream_writer, watch_log_folder
 from tests.builders import START, event, line, reading, since_start, table, task_event, update, write_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.fake_index import FakeIndex
-from tests.test_sources import packed_by_spark
+from tests.test_sources import packed_by_spark, write_file
 
 HOUR = 3_600_000
 
@@ -270,3 +270,23 @@ def test_a_watched_log_folder_ships_each_finished_file_once_and_equals_the_batch
     assert ship() == ship() == [document for _, document in rows_of(expected, "seq", "document")]
     rejected = Table(spark, f"{output}/rejected_lines").read()
     assert rows_of(rejected, "file_no", "line_no", "line_text") == [(1, 1, "no event")]
+
+
+def test_a_watched_folder_is_shipped_without_gathering_its_names(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", Mock(side_effect=AssertionError("names were gathered")))
+    for log in range(40):
+        write_file(tmp_path / "logs", f"eventlog_v2_{log}/events_1_{log}", event("JobEnd"))
+    sender, configs = FolderSender(spark, output), table(spark, "app_configs")
+    for _ in range(2):
+        shipping.ship_log_folder_stream(str(tmp_path / "logs"), configs, output, sender).awaitTermination()
+    assert sender.documents().count() == 40 and sender.journal.version() == 1
+
+
+def test_portions_are_numbered_on_from_the_checkpoint_of_a_file_source(spark, tmp_path, output):
+    write_file(tmp_path / "logs", "eventlog_v2_a/events_1_a", event("JobEnd"))
+    root, apply = str(tmp_path / "logs"), Mock()
+    arrivals = spark.readStream.text(root, recursiveFileLookup=True)
+    stream_writer(arrivals, output, Pace()).foreachBatch(apply).start().awaitTermination()
+    for _ in range(2):
+        watch_log_folder(spark, root, apply, output, Pace()).awaitTermination()
+    assert [call.args[1] for call in apply.call_args_list] == [0, 1, 2]
