@@ -48,7 +48,7 @@ def event_log_folder_stream(spark: SparkSession, root: str, output: str, pace: P
             # The portion's files are recorded first, so that a second attempt takes the same ones.
             loaded.upsert(news.selectExpr("*", f"{batch_id}L AS portion"), batch_id)
         own = merge_join(finished, loaded.read().where(f"portion = {batch_id}"), loaded.keys, "left_semi")
-        lines = decoded_lines(cut_lineage(own), ["own_ms"])
+        lines = decoded_lines(cut_lineage(own), ["own_ms"], text=False)
         events = lines.where(f"event_class IN ({literals(SCHEDULER_CLASSES)})")
         table.append(
             events.selectExpr("log_id", "file_no", "line_no", "event_class", "timestamp_millis(own_ms) AS event_ts"),

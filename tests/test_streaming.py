@@ -290,3 +290,13 @@ def test_portions_are_numbered_on_from_the_checkpoint_of_a_file_source(spark, tm
     for _ in range(2):
         watch_log_folder(spark, root, apply, output, Pace()).awaitTermination()
     assert [call.args[1] for call in apply.call_args_list] == [0, 1, 2]
+
+
+def test_a_watched_folder_is_loaded_without_gathering_its_names(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", Mock(side_effect=AssertionError("names were gathered")))
+    for log in range(40):
+        write_file(tmp_path / "logs", f"eventlog_v2_{log}/events_1_{log}", event("JobEnd"))
+    for _ in range(2):
+        events.event_log_folder_stream(spark, str(tmp_path / "logs"), output).awaitTermination()
+    loaded = Table(spark, f"{output}/events")
+    assert loaded.read().count() == 40 and loaded.version() == 1
