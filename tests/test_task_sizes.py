@@ -4,6 +4,9 @@ import pytest
 
 from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.plans import sizes
+from emberwatch.shipping.metrics import ship_metrics
+from emberwatch.sinks.index import DEFAULT_TARGET
+from emberwatch.sinks.senders import FolderSender
 from tests.builders import reading, table
 
 ROWS = 3000
@@ -21,9 +24,19 @@ def assert_spread(rows, task="spark_partition_id()", total=ROWS):
     assert sum(counts) == total and max(counts) <= 2 * TASK_ROWS
 
 
+def assert_sent_by_small_tasks(sender):
+    assert_spread(sender.bodies().selectExpr("input_file_name() AS file", "explode(items)"), "file")
+
+
 def readings_twice(spark):
     return table(spark, "snapshots", [reading(n, "a.1.g", at=n // 2) for n in range(ROWS)] * 2)
 
 
 def test_reports_are_assembled_in_small_tasks(spark):
     assert_spread(assemble_report(label_readings(readings_twice(spark)), copies=True).where("item_no < 2"))
+
+
+def test_readings_are_rendered_and_sent_by_small_tasks(spark, tmp_path):
+    sender = FolderSender(spark, tmp_path)
+    ship_metrics(readings_twice(spark), sender, DEFAULT_TARGET)
+    assert_sent_by_small_tasks(sender)
