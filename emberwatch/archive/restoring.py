@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +18,7 @@ from emberwatch.operators.documents import EVENT_DOC_TYPE
 from emberwatch.operators.events import CLASS_PREFIX, SCHEDULER_CLASSES, classify_lines
 from emberwatch.plans import sizes
 from emberwatch.plans.chunks import drawn_chunks
-from emberwatch.plans.grouping import aggregate
+from emberwatch.plans.grouping import aggregate, spread
 from emberwatch.plans.joins import merge_join
 from emberwatch.plans.scans import last_given, numbered, running
 from emberwatch.session import cut_lineage
@@ -89,7 +93,7 @@ def _scheduler_events(text: str) -> list[str]:
 
 
 def _write_logs(events: DataFrame, output: str) -> None:
-    """Tasks write the files. Spark cannot name them, so each is then renamed, and each log appears in one step."""
+    """Tasks write the files to a staging folder, from where each log appears in one step."""
     run = uuid.uuid4().hex
     staging, files = f"{output}/staging/{run}", SharedFiles(events.sparkSession, output)
     lines = events.selectExpr(
@@ -99,9 +103,15 @@ def _write_logs(events: DataFrame, output: str) -> None:
         # In valid JSON, a line break is only ever white space.
         r"replace(line_text, '\n', ' ') AS line_text",
     )
-    ordered = lines.repartition("log", "number").sortWithinPartitions("log", "number", "line_no")
-    ordered.drop("line_no").write.partitionBy("log", "number").option("maxRecordsPerFile", 0).text(staging)
-
+    dealt = spread(lines.repartition("log", "number"), ["log", "number"], events.count())
+    ordered = dealt.sortWithinPartitions("log", "number", "line_no").drop("line_no")
+    if root := files.mounted(output):
+        staged = cut_lineage(ordered.mapInArrow(partial(_stage_logs, root, run), "folder STRING, replaces BOOLEAN"))
+        staged.foreach(lambda log: _publish_log(root, run, *log))
+        return
+
+    # Tasks reach other stores only through Spark, which cannot name the files, so each is renamed from here.
+    ordered.write.partitionBy("log", "number").option("maxRecordsPerFile", 0).text(staging)
     for partition in (name for name in files.names(staging) if name.startswith("log=")):
         log = partition.removeprefix("log=")
         folder = f"eventlog_v2_{log}"
@@ -112,3 +122,29 @@ def _write_logs(events: DataFrame, output: str) -> None:
         if files.exists(f"{output}/logs/{folder}"):
             files.move(f"{output}/logs/{folder}", f"{output}/replaced/{run}/{folder}")
         files.move(f"{staging}/{folder}", f"{output}/logs/{folder}")
+
+
+def _stage_logs(output: str, run: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write sorted lines to their files. Gives each log's ``folder`` once, and whether it ``replaces`` another."""
+    staging, logs = Path(output, "staging", run), []
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for (log, number), lines in groupby(rows, lambda row: row[:2]):
+        folder, draft = staging / f"eventlog_v2_{log}", staging / f"{uuid.uuid4().hex}.draft"
+        folder.mkdir(parents=True, exist_ok=True)
+        with draft.open("xb") as stream:
+            stream.writelines(f"{text}\n".encode() for *_, text in lines)
+        draft.replace(folder / f"events_{number}_{log}")
+        if number == 1:
+            logs.append({"folder": folder.name, "replaces": Path(output, "logs", folder.name).exists()})
+    if logs:
+        yield pa.RecordBatch.from_pylist(logs)
+
+
+def _publish_log(output: str, run: str, folder: str, replaces: bool) -> None:
+    """Set the earlier log aside and move the staged one in. A repeated task skips the moves that were made."""
+    current = Path(output, "logs", folder)
+    moves = [(current, Path(output, "replaced", run, folder))] if replaces else []
+    for source, target in [*moves, (Path(output, "staging", run, folder), current)]:
+        if not target.exists():
+            target.parent.mkdir(parents=True, exist_ok=True)
+            source.rename(target)

@@ -1,6 +1,7 @@
 """What the archive jobs store and send. Their results are held against SQL in test_queries."""
 
 import json
+from unittest.mock import Mock
 
 from emberwatch.archive.documents import migrate_stored_documents, remove_resent_documents, restore_metric_readings
 from emberwatch.archive.editing import read_object
@@ -10,6 +11,7 @@ from emberwatch.archive.requests import post_bulk_requests, replay_failed_docume
 from emberwatch.archive.restoring import restore_event_logs
 from emberwatch.archive.timestamps import repair_week_year_timestamps
 from emberwatch.operators.metric_documents import metric_documents
+from emberwatch.sinks.files import SharedFiles
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sinks.tables import Table
 from emberwatch.sources.event_logs import read_event_log
@@ -194,3 +196,14 @@ def test_restored_logs_can_be_read_back_and_a_rerun_replaces_only_its_own(spark,
 
     restore(document("a", ends[0]))
     assert lines() == [("a", 0, ends[0]), ("b_c-", 0, timeless)]
+
+
+def test_tasks_put_restored_logs_in_place_and_keep_the_earlier_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SharedFiles, "move", Mock(side_effect=AssertionError("moved one by one")))
+    old, new = (event("JobEnd", {"Note": note}) for note in ("old", "néw"))
+    for text in (old, new):
+        documents = stored(spark, *(f'{{"applicationId":"a{n}","jobEnd":{text}}}' for n in range(20)))
+        restore_event_logs(documents.replace("m", "spark_event", "doc_type"), tmp_path)
+    for folder, text in (("logs", new), ("replaced/*", old)):
+        written = tmp_path.glob(f"{folder}/eventlog_v2_a*/events_1_a*")
+        assert [path.read_bytes() for path in written] == [f"{text}\n".encode()] * 20
