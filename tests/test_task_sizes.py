@@ -7,7 +7,9 @@ from emberwatch.plans import sizes
 from emberwatch.shipping.metrics import ship_metrics
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
-from tests.builders import reading, table
+from emberwatch.sources.event_logs import load_history_folder
+from tests.builders import event, reading, table
+from tests.test_sources import write_file
 
 ROWS = 3000
 TASK_ROWS = 100
@@ -40,3 +42,10 @@ def test_readings_are_rendered_and_sent_by_small_tasks(spark, tmp_path):
     sender = FolderSender(spark, tmp_path)
     ship_metrics(readings_twice(spark), sender, DEFAULT_TARGET)
     assert_sent_by_small_tasks(sender)
+
+
+def test_a_history_folder_is_stored_by_the_small_tasks_that_sort_it(spark, tmp_path):
+    for log in range(ROWS // 2):
+        write_file(tmp_path / "logs", f"log-{log}", f"{event('JobEnd')}\n" * 2)
+    events = load_history_folder(spark, str(tmp_path / "logs"), tmp_path / "out", buckets=1)
+    assert_spread(events, "input_file_name()")
