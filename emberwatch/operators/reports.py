@@ -23,7 +23,7 @@ from emberwatch.operators.distributions import DEFAULT_DECAY, HORIZON_MS, traili
 from emberwatch.operators.settings import application_periods
 from emberwatch.plans import sizes
 from emberwatch.plans.chunks import hourly
-from emberwatch.plans.grouping import aggregate, distinct_rows
+from emberwatch.plans.grouping import aggregate, distinct_rows, spread
 from emberwatch.plans.joins import lookup, merge_join
 from emberwatch.plans.quantiles import exact_quantiles
 from emberwatch.plans.scans import Fold, decayed_sum, last_given, running, running_sum
@@ -99,16 +99,19 @@ def scheduled_reports(
     series' life. ``previous`` then holds this function's row for the period before ``from_ms``, and only
     the updates since ``HORIZON_MS`` before that row are used. Its column ``updates`` bounds their number.
     """
-    series, most = schedule.selectExpr("count(*)", "coalesce(max(updates), 0)").first()
+    reports = f"coalesce(sum((until_ms - from_ms) div {period_ms} + 1), 0)"
+    series, most, report_count = schedule.selectExpr("count(*)", "coalesce(max(updates), 0)", reports).first()
     timed = _timed(updates, schedule.hint("broadcast") if series <= sizes.BROADCAST_ENTRIES else schedule, period_ms)
     statistics = trailing_distributions(timed.where(HAS_STATISTICS), most_updates=most).drop("samples")
-    return merge_join(_levels(timed, schedule, period_ms, previous), statistics, [*SERIES, "report_ms"], "left")
+    levels, key = _levels(timed, schedule, period_ms, previous, report_count), [*SERIES, "report_ms"]
+    return merge_join(spread(levels, key, report_count), statistics, key, "left")
 
 
 def reports_of_spans(observations: DataFrame, spans: DataFrame, period_ms: int | str) -> DataFrame:
     """All reports of the series in stored ``spans``, whose ``period_ms`` is a number or one of their columns."""
     schedule = cut_lineage(report_schedule(spans, period_ms))
-    return publish(scheduled_reports(usable_updates(observations).distinct(), schedule, period_ms))
+    updates = spread(usable_updates(observations), ["update_id"], observations.count()).distinct()
+    return publish(scheduled_reports(updates, schedule, period_ms))
 
 
 def publish(reports: DataFrame) -> DataFrame:
@@ -243,7 +246,11 @@ def _timed(updates: DataFrame, schedule: DataFrame, period_ms: int | str) -> Dat
 
 
 def _levels(
-    timed: DataFrame, schedule: DataFrame, period_ms: int | str, previous: DataFrame | None = None
+    timed: DataFrame,
+    schedule: DataFrame,
+    period_ms: int | str,
+    previous: DataFrame | None = None,
+    report_count: int = 0,
 ) -> DataFrame:
     """The gauge value, count and decayed rate sums of every scheduled report."""
     # An update counts from the first report after it, and its tick from the first at or after the tick's end.
@@ -265,15 +272,16 @@ def _levels(
             previous.selectExpr(*SERIES, "NULL", "report_ms", "total", "struct(value_json)", f"struct({faded})")
         )
     rates = {f"faded_{name}": decayed_sum(f"rates.{name}", "report_ms", ms) for name, ms in RATE_WINDOWS_MS.items()}
-    return _carry_to_reports(schedule.withColumn("period_ms", F.expr(f"bigint({period_ms})")), changes, **rates)
+    periodic = schedule.withColumn("period_ms", F.expr(f"bigint({period_ms})"))
+    return _carry_to_reports(periodic, changes, report_count, **rates)
 
 
-def _carry_to_reports(schedule: DataFrame, changes: DataFrame, **folds: Fold) -> DataFrame:
+def _carry_to_reports(schedule: DataFrame, changes: DataFrame, report_count: int = 0, **folds: Fold) -> DataFrame:
     """One row per scheduled report, with the count, gauge value and ``folds`` of the changes so far."""
     # A long life is spread over tasks in stretches before it is unrolled into reports.
     stretch_ms = f"period_ms * {sizes.CHUNK_ROWS}"
     stretches = schedule.selectExpr("*", f"explode(sequence(from_ms, until_ms, {stretch_ms})) AS start_ms")
-    due = stretches.repartition(*SERIES, "start_ms").selectExpr(
+    due = spread(stretches.repartition(*SERIES, "start_ms"), [*SERIES, "start_ms"], report_count).selectExpr(
         *SERIES,
         "first_ms",
         "period_ms",
@@ -286,6 +294,7 @@ def _carry_to_reports(schedule: DataFrame, changes: DataFrame, **folds: Fold) ->
         SERIES,
         hourly("report_ms"),
         ["report_ms", "is_report"],
+        report_count,
         counted=running_sum("added"),
         gauge=last_given("set_to"),
         **folds,

@@ -5,10 +5,11 @@ import pytest
 from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.plans import sizes
 from emberwatch.shipping.metrics import ship_metrics
+from emberwatch.shipping.reports import report_as_configured
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sources.event_logs import load_history_folder
-from tests.builders import event, reading, table
+from tests.builders import event, reading, table, update
 from tests.test_sources import write_file
 
 ROWS = 3000
@@ -30,6 +31,11 @@ def assert_sent_by_small_tasks(sender):
     assert_spread(sender.bodies().selectExpr("input_file_name() AS file", "explode(items)"), "file")
 
 
+def updates_for_two_reports_each(spark):
+    updates = [update(n, f"a.{n // 2}.t", "timer", n % 2 * 10_000, n) for n in range(ROWS)]
+    return table(spark, "observations", updates)
+
+
 def readings_twice(spark):
     return table(spark, "snapshots", [reading(n, "a.1.g", at=n // 2) for n in range(ROWS)] * 2)
 
@@ -49,3 +55,10 @@ def test_a_history_folder_is_stored_by_the_small_tasks_that_sort_it(spark, tmp_p
         write_file(tmp_path / "logs", f"log-{log}", f"{event('JobEnd')}\n" * 2)
     events = load_history_folder(spark, str(tmp_path / "logs"), tmp_path / "out", buckets=1)
     assert_spread(events, "input_file_name()")
+
+
+def test_configured_reports_are_sent_by_small_tasks(spark, tmp_path):
+    configs = table(spark, "app_configs", [{"log_id": "a", "app_id": "a", "sink_host": "host", "sink_port": "1"}])
+    sender = FolderSender(spark, tmp_path)
+    report_as_configured(updates_for_two_reports_each(spark), configs, tmp_path, sender)
+    assert_sent_by_small_tasks(sender)
