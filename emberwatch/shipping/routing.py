@@ -49,7 +49,7 @@ def route_events(
     )
 
     def render(some: DataFrame) -> DataFrame:
-        return address_events(with_documents(some, lines_of(some), chunks, form), "index_url", form)
+        return address_events(with_documents(some, lines_of(some), chunks, form, lines.count()), "index_url", form)
 
     def lines_of(some: DataFrame) -> DataFrame:
         logs = cut_lineage(some.select("log_id").distinct())

@@ -9,7 +9,9 @@ from emberwatch.shipping.reports import report_as_configured
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sources.event_logs import load_history_folder
-from tests.builders import event, reading, table, update
+from emberwatch.sources.tables import stream_table
+from emberwatch.streaming.shipping import ship_events_stream
+from tests.builders import event, line, reading, table, update, write_table
 from tests.test_sources import write_file
 
 ROWS = 3000
@@ -36,6 +38,10 @@ def updates_for_two_reports_each(spark):
     return table(spark, "observations", updates)
 
 
+def lines_twice():
+    return [line(n, event("JobEnd", {"Job ID": n}), log=f"log-{n // 2}") for n in range(ROWS)] * 2
+
+
 def readings_twice(spark):
     return table(spark, "snapshots", [reading(n, "a.1.g", at=n // 2) for n in range(ROWS)] * 2)
 
@@ -62,3 +68,10 @@ def test_configured_reports_are_sent_by_small_tasks(spark, tmp_path):
     sender = FolderSender(spark, tmp_path)
     report_as_configured(updates_for_two_reports_each(spark), configs, tmp_path, sender)
     assert_sent_by_small_tasks(sender)
+
+
+def test_streamed_events_are_sent_by_the_small_tasks_that_render_them(spark, tmp_path):
+    write_table(tmp_path / "inbox/lines.parquet", "event_lines", lines_twice())
+    lines, sender = stream_table(spark, f"{tmp_path}/inbox", "event_lines"), FolderSender(spark, tmp_path / "out")
+    ship_events_stream(lines, table(spark, "app_configs"), f"{tmp_path}/out", sender).awaitTermination()
+    assert_sent_by_small_tasks(sender)
