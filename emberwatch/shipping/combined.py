@@ -10,8 +10,8 @@ from emberwatch.operators.documents import CURRENT, EVENT_DOC_TYPE, index_action
 from emberwatch.operators.event_documents import event_documents, strip_properties
 from emberwatch.operators.events import EVENT_MS, SCHEDULER_CLASSES, distinct_events
 from emberwatch.operators.metric_documents import label_readings, metric_documents, metric_payload, published_numbers
-from emberwatch.plans.grouping import aggregate
-from emberwatch.sinks.bulk import DEFAULT_REQUEST_SIZE, pack_requests, write_bulk
+from emberwatch.plans.grouping import aggregate, spread
+from emberwatch.sinks.bulk import DEFAULT_REQUEST_SIZE, write_in_place
 from emberwatch.sinks.index import DEFAULT_TARGET, IndexTarget
 from emberwatch.sinks.senders import Sender
 from emberwatch.sinks.tables import Table
@@ -40,7 +40,7 @@ def ship_current_format(
     maxima = " ".join(
         f"WHEN '{kind}' THEN {published_numbers(kind, CURRENT)['max']}" for kind in ("histogram", "timer")
     )
-    metrics = metric_documents(readings, form=CURRENT).selectExpr(
+    metrics = metric_documents(spread(readings, ["reading_id"], readings.count()), form=CURRENT).selectExpr(
         _METRIC_ORIGIN,
         "metric_key AS payload_key",
         "ts",
@@ -54,7 +54,7 @@ def ship_current_format(
         f"{literal(target.bulk_url())} AS url",
         f"{index_action(_id='origin')} AS action_line",
     )
-    return write_bulk(*pack_requests(documents, ["doc_id"], lines.count() + readings.count(), request_size), sender)
+    return write_in_place(documents, ["doc_id"], sender, request_size=request_size)
 
 
 def store_documents(lines: DataFrame, readings: DataFrame, path: str) -> DataFrame:

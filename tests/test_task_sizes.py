@@ -4,6 +4,7 @@ import pytest
 
 from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.plans import sizes
+from emberwatch.shipping.combined import ship_current_format
 from emberwatch.shipping.metrics import ship_metrics
 from emberwatch.shipping.reports import report_as_configured
 from emberwatch.sinks.index import DEFAULT_TARGET
@@ -29,8 +30,8 @@ def assert_spread(rows, task="spark_partition_id()", total=ROWS):
     assert sum(counts) == total and max(counts) <= 2 * TASK_ROWS
 
 
-def assert_sent_by_small_tasks(sender):
-    assert_spread(sender.bodies().selectExpr("input_file_name() AS file", "explode(items)"), "file")
+def assert_sent_by_small_tasks(sender, total=ROWS):
+    assert_spread(sender.bodies().selectExpr("input_file_name() AS file", "explode(items)"), "file", total)
 
 
 def updates_for_two_reports_each(spark):
@@ -75,3 +76,10 @@ def test_streamed_events_are_sent_by_the_small_tasks_that_render_them(spark, tmp
     lines, sender = stream_table(spark, f"{tmp_path}/inbox", "event_lines"), FolderSender(spark, tmp_path / "out")
     ship_events_stream(lines, table(spark, "app_configs"), f"{tmp_path}/out", sender).awaitTermination()
     assert_sent_by_small_tasks(sender)
+
+
+def test_events_and_readings_are_sent_by_the_small_tasks_that_render_them(spark, tmp_path):
+    lines, sender = table(spark, "event_lines", lines_twice()), FolderSender(spark, tmp_path)
+    entries = ship_current_format(lines, table(spark, "app_configs"), readings_twice(spark), sender, request_size=30)
+    assert_sent_by_small_tasks(sender, 2 * ROWS)
+    assert entries.selectExpr("max(size(items))", "count(*) - count(DISTINCT request_id)").first() == (30, 0)
