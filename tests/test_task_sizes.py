@@ -10,6 +10,7 @@ from emberwatch.shipping.reports import report_as_configured
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sources.event_logs import load_history_folder
+from emberwatch.sources.metric_files import as_snapshots, read_metric_snapshots
 from emberwatch.sources.tables import stream_table
 from emberwatch.streaming.shipping import ship_events_stream
 from tests.builders import event, line, reading, table, update, write_table
@@ -83,3 +84,11 @@ def test_events_and_readings_are_sent_by_the_small_tasks_that_render_them(spark,
     entries = ship_current_format(lines, table(spark, "app_configs"), readings_twice(spark), sender, request_size=30)
     assert_sent_by_small_tasks(sender, 2 * ROWS)
     assert entries.selectExpr("max(size(items))", "count(*) - count(DISTINCT request_id)").first() == (30, 0)
+
+
+def test_the_readings_of_one_long_file_are_sent_by_small_tasks(spark, tmp_path):
+    text = "t,count\n" + "".join(f"{n},{n}\n" for n in range(ROWS))
+    files = table(spark, "metric_files", [{"file_path": "host/a.1.c.csv", "file_text": text}])
+    sender = FolderSender(spark, tmp_path)
+    ship_metrics(as_snapshots(read_metric_snapshots(files)), sender, DEFAULT_TARGET)
+    assert_sent_by_small_tasks(sender)
