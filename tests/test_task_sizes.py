@@ -2,6 +2,7 @@
 
 import pytest
 
+from emberwatch.operators.events import filter_reported_events
 from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.plans import sizes
 from emberwatch.shipping.combined import ship_current_format
@@ -92,3 +93,7 @@ def test_the_readings_of_one_long_file_are_sent_by_small_tasks(spark, tmp_path):
     sender = FolderSender(spark, tmp_path)
     ship_metrics(as_snapshots(read_metric_snapshots(files)), sender, DEFAULT_TARGET)
     assert_sent_by_small_tasks(sender)
+
+
+def test_whole_lines_lose_their_copies_in_small_tasks(spark):
+    assert_spread(filter_reported_events(table(spark, "event_lines", lines_twice())))
