@@ -2,6 +2,7 @@
 
 import pytest
 
+from emberwatch.operators.event_documents import strip_properties
 from emberwatch.operators.events import filter_reported_events
 from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.plans import sizes
@@ -97,3 +98,9 @@ def test_the_readings_of_one_long_file_are_sent_by_small_tasks(spark, tmp_path):
 
 def test_whole_lines_lose_their_copies_in_small_tasks(spark):
     assert_spread(filter_reported_events(table(spark, "event_lines", lines_twice())))
+
+
+def test_properties_are_stripped_in_small_tasks(spark):
+    starts = [line(n, event("JobStart", {"Properties": {"a.b": "c"}})) for n in range(ROWS)]
+    payloads = strip_properties(filter_reported_events(table(spark, "event_lines", starts * 2)))
+    assert_spread(payloads.where(payloads.payload == event("JobStart")))
