@@ -62,6 +62,7 @@ def store_documents(lines: DataFrame, readings: DataFrame, path: str) -> DataFra
 
     The store is laid out by day, and only days that the delivery has documents for are rewritten.
     A document that is already stored is replaced, so deliveries may overlap or be repeated.
+    Documents are written by the tasks that drop their copies, so their text is shuffled once.
     """
     events = strip_properties(distinct_events(lines, SCHEDULER_CLASSES, "own_ms", "ingest_ts", "line_text")).selectExpr(
         _EVENT_ORIGIN,
@@ -70,10 +71,10 @@ def store_documents(lines: DataFrame, readings: DataFrame, path: str) -> DataFra
         "log_id AS source",
         "payload",
     )
-    metrics = label_readings(readings.distinct()).selectExpr(
+    metrics = label_readings(spread(readings, ["reading_id"], readings.count()).distinct()).selectExpr(
         _METRIC_ORIGIN, "ts", "metric_key AS doc_type", "metric_name AS source", f"{metric_payload(CURRENT)} AS payload"
     )
-    store = Table(lines.sparkSession, path, ["doc_day"])
+    store = Table(lines.sparkSession, path, ["doc_day"], bulky=True)
     store.merge(events.union(metrics).selectExpr("*", f"{utc_day('unix_millis(ts)')} AS doc_day"), ["origin"])
     return store.read()
 

@@ -6,7 +6,7 @@ from emberwatch.operators.event_documents import strip_properties
 from emberwatch.operators.events import filter_reported_events
 from emberwatch.operators.metric_documents import assemble_report, label_readings
 from emberwatch.plans import sizes
-from emberwatch.shipping.combined import ship_current_format
+from emberwatch.shipping.combined import ship_current_format, store_documents
 from emberwatch.shipping.metrics import ship_metrics
 from emberwatch.shipping.reports import report_as_configured
 from emberwatch.sinks.index import DEFAULT_TARGET
@@ -104,3 +104,8 @@ def test_properties_are_stripped_in_small_tasks(spark):
     starts = [line(n, event("JobStart", {"Properties": {"a.b": "c"}})) for n in range(ROWS)]
     payloads = strip_properties(filter_reported_events(table(spark, "event_lines", starts * 2)))
     assert_spread(payloads.where(payloads.payload == event("JobStart")))
+
+
+def test_documents_are_stored_by_the_small_tasks_that_drop_their_copies(spark, tmp_path):
+    store = store_documents(table(spark, "event_lines", lines_twice()), readings_twice(spark), tmp_path)
+    assert_spread(store, "input_file_name()", 2 * ROWS)
