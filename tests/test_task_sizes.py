@@ -8,7 +8,7 @@ from emberwatch.operators.metric_documents import assemble_report, label_reading
 from emberwatch.plans import sizes
 from emberwatch.shipping.combined import ship_current_format, store_documents
 from emberwatch.shipping.metrics import ship_metrics
-from emberwatch.shipping.reports import report_as_configured
+from emberwatch.shipping.reports import report_as_configured, report_periodically
 from emberwatch.sinks.index import DEFAULT_TARGET
 from emberwatch.sinks.senders import FolderSender
 from emberwatch.sources.event_logs import load_history_folder
@@ -109,3 +109,9 @@ def test_properties_are_stripped_in_small_tasks(spark):
 def test_documents_are_stored_by_the_small_tasks_that_drop_their_copies(spark, tmp_path):
     store = store_documents(table(spark, "event_lines", lines_twice()), readings_twice(spark), tmp_path)
     assert_spread(store, "input_file_name()", 2 * ROWS)
+
+
+def test_periodic_reports_are_sent_by_small_tasks(spark, tmp_path):
+    sender = FolderSender(spark, tmp_path)
+    report_periodically(updates_for_two_reports_each(spark), tmp_path, sender, DEFAULT_TARGET)
+    assert_sent_by_small_tasks(sender)
