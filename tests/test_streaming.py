@@ -300,3 +300,14 @@ def test_a_watched_folder_is_loaded_without_gathering_its_names(spark, tmp_path,
         events.event_log_folder_stream(spark, str(tmp_path / "logs"), output).awaitTermination()
     loaded = Table(spark, f"{output}/events")
     assert loaded.read().count() == 40 and loaded.version() == 1
+
+
+def test_revised_bodies_are_completed_without_reading_the_revised_reports_again(spark, feed, output, monkeypatch):
+    sender, read, tables = FolderSender(spark, output), LiveTable.read, []
+    job = partial(metrics.ship_periodic_reports_stream, sender=sender, target=DEFAULT_TARGET)
+    monkeypatch.setattr(LiveTable, "read", lambda self, matching=None: tables.append(self.path) or read(self, matching))
+    feed(job, "observations", [update(1, "a.1.c", "counter", -15_000, 1), update(2, "a.1.d", "counter", 15_000, 2)])
+    feed(job, "observations", [update(3, "a.1.d", "counter", -12_000, 4)])
+    assert f"{output}/reports" not in tables
+    bodies = rows_of(sender.bodies(), since_start("ts"), "array_join(items.metric_key, '')")
+    assert bodies == [(ms, "cd") for ms in range(-10_000, 20_001, 10_000)]
