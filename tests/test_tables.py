@@ -119,3 +119,14 @@ def test_tuning_keeps_settings_that_are_made(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.openCostInBytes", "77")
     assert tune(session).conf.get("spark.sql.files.openCostInBytes") == "77"
+
+
+def test_ranges_of_a_live_table_give_the_last_rows_of_their_keys(spark, tmp_path, capsys):
+    live = LiveTable(spark, tmp_path, ["k", "day"], bucket_by=["k"])
+    live.upsert(rows(spark, *((key, day, 0) for key in ("a", "b", None) for day in range(4))))
+    live.upsert(rows(spark, ("a", 2, 1), (None, 0, 1)))
+    ranges = spark.createDataFrame([("a", 1, 2), (None, 0, 0)], "k STRING, low INT, high INT")
+    found = live.read_between("day", ranges)
+    assert rows_of(found, "nvl(k, '')", "day", "v") == [("", 0, 1), ("a", 1, 0), ("a", 2, 1)]
+    live.read().explain()
+    assert "xxhash64" in capsys.readouterr().out
