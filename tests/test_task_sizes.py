@@ -115,3 +115,13 @@ def test_periodic_reports_are_sent_by_small_tasks(spark, tmp_path):
     sender = FolderSender(spark, tmp_path)
     report_periodically(updates_for_two_reports_each(spark), tmp_path, sender, DEFAULT_TARGET)
     assert_sent_by_small_tasks(sender)
+
+
+def test_one_long_report_leaves_all_reports_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "CHUNK_ROWS", 20)
+    readings = [reading(n, "a.1.g", at=0 if n < 300 else n // 2) for n in range(ROWS)]
+    sender = FolderSender(spark, tmp_path)
+    ship_metrics(table(spark, "snapshots", readings * 2), sender, DEFAULT_TARGET)
+    assert_sent_by_small_tasks(sender)
+    long_report = sender.documents().where("reading_id < 300")
+    assert long_report.selectExpr("count(DISTINCT request_id)", "count_if(item_no = reading_id)").first() == (1, 300)
