@@ -125,3 +125,24 @@ def test_one_long_report_leaves_all_reports_in_small_tasks(spark, tmp_path, monk
     assert_sent_by_small_tasks(sender)
     long_report = sender.documents().where("reading_id < 300")
     assert long_report.selectExpr("count(DISTINCT request_id)", "count_if(item_no = reading_id)").first() == (1, 300)
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Spark plans as if every table were large."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 10])
+def test_readings_from_files_are_named_without_a_sort(spark, monkeypatch, no_automatic_broadcast, broadcast_entries):
+    monkeypatch.setattr(sizes, "BROADCAST_ENTRIES", broadcast_entries)
+    files = [{"file_path": f"host/{app}.1.c.csv", "file_text": "t,count\n1,2\n"} for app in "ab"]
+    configs = table(spark, "app_configs", [{"log_id": "a", "app_id": "a", "app_name": "nightly"}])
+    named = as_snapshots(read_metric_snapshots(table(spark, "metric_files", files)), configs)
+    names = named.select("metric_name", "application_name")
+    assert sorted(names.collect()) == [("a.1.c", "nightly"), ("b.1.c", None)]
+    plan = spark.sql("EXPLAIN SELECT * FROM {names}", names=names).first().plan
+    assert "HashJoin" in plan and "SortMergeJoin" not in plan
