@@ -2,6 +2,7 @@
 
 import pytest
 
+from emberwatch.operators.distributions import trailing_distributions
 from emberwatch.operators.event_documents import strip_properties
 from emberwatch.operators.events import filter_reported_events
 from emberwatch.operators.metric_documents import assemble_report, label_readings
@@ -146,3 +147,19 @@ def test_readings_from_files_are_named_without_a_sort(spark, monkeypatch, no_aut
     assert sorted(names.collect()) == [("a.1.c", "nightly"), ("b.1.c", None)]
     plan = spark.sql("EXPLAIN SELECT * FROM {names}", names=names).first().plan
     assert "HashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, ROWS])
+def test_periodic_statistics_are_computed_by_small_tasks(spark, tmp_path, monkeypatch, broadcast_entries):
+    steps = []
+
+    def watched(updates, **options):
+        steps.extend([updates, trailing_distributions(updates, **options)])
+        return steps[-1]
+
+    monkeypatch.setattr(sizes, "BROADCAST_ENTRIES", broadcast_entries)
+    monkeypatch.setattr("emberwatch.operators.reports.trailing_distributions", watched)
+    report_periodically(updates_for_two_reports_each(spark), tmp_path, FolderSender(spark, tmp_path), DEFAULT_TARGET)
+    updates, statistics = steps
+    assert_spread(updates)
+    assert_spread(statistics)
